@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugeyard.functions.columns import concatenated
 from gaugeyard.operators.flatten import HOST_KEY
-from gaugeyard.operators.inference import TAG, infer_columns
+from gaugeyard.operators.inference import infer_columns, mark_hash_keys
 from gaugeyard.operators.reuse import materialize
 from gaugeyard.operators.routing import TABLE
 from gaugeyard.operators.skew import salted_join
@@ -19,10 +19,9 @@ def change_plan(points: DataFrame, listing: DataFrame) -> DataFrame:
     known = concatenated(F.array("key_tags", "field_names")).alias("known")
     databases = listing.select("db", F.lit(True).alias("db_exists")).distinct()
     is_table, is_new_table = F.col("column_name").isNull(), F.col("known").isNull()
-    is_key = is_new_table & F.col("on_first_point") & (F.col("role") == TAG)
     change_type = (
         F.when(is_table, "create_table")
-        .when(is_key, "key_tag")
+        .when(is_new_table & F.col("is_key"), "key_tag")
         .otherwise(F.concat(F.lit("add_"), "role"))
     )
     own_change = F.struct("metric", "column_name", change_type.alias("change_type"))
@@ -33,7 +32,7 @@ def change_plan(points: DataFrame, listing: DataFrame) -> DataFrame:
     )
     changes = F.array(own_change, F.when(is_table & F.col("db_exists").isNull(), database_change))
     return (
-        infer_columns(points)
+        mark_hash_keys(infer_columns(points))
         .join(listing.select(*TABLE, known), TABLE, "left")
         .where(is_new_table | ~F.array_contains("known", F.col("column_name")))
         .join(databases, "db", "left")

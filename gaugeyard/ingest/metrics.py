@@ -42,6 +42,9 @@ class LoadOptions(TableOptions):
     abandon_entry: bool = False
 
 
+STRICT = LoadOptions(int_as_zero=True, reject_late_tags=True, abandon_entry=True)
+
+
 def load_requests(
     store: WideStore,
     requests: DataFrame,

@@ -35,6 +35,7 @@ def replay_quarantine(store: WideStore, options: TableOptions = TableOptions())
     if not held:
         return {}
     verdict = key_faults(F.map_keys("tags"), F.map_keys("fields"))
+    points = store.read(QUARANTINE, held).withColumns(verdict)
     with store.transaction():
         store.drop(held)
-        return store_or_quarantine(store, store.read(QUARANTINE, held).withColumns(verdict), options)
+        return store_or_quarantine(store, points, options)

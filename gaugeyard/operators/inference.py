@@ -13,8 +13,8 @@ def infer_columns(points: DataFrame) -> DataFrame:
     """One row per table and ``column_name`` that the points use, and one per table with none.
 
     ``n_points`` counts the points that have the column, or all of the table's. The ``first`` of
-    them by arrival gives the ``role``, 'tag' or 'field', and ``on_first_point`` tells whether it
-    is also the table's first point. The tags of that point make the table's hash key.
+    them by arrival gives the ``role``, 'tag' or 'field'. The tags whose first point is also the
+    table's make its hash key.
     """
 
     def uses(keys: str, role: str) -> Column:
@@ -28,14 +28,18 @@ def infer_columns(points: DataFrame) -> DataFrame:
         *TABLE, F.map_keys("tags").alias("tag_keys"), F.map_keys("fields").alias("field_keys")
     ).agg(F.count("*").alias("n_points"), F.min("arrival").alias("first"))
     all_uses = F.concat(F.array(F.lit(None)), uses("tag_keys", TAG), uses("field_keys", FIELD))
-    columns = (
+    return (
         shapes.select(*TABLE, "n_points", "first", F.inline(all_uses))
         .groupBy(*TABLE, "column_name")
         .agg(F.sum("n_points").alias("n_points"), F.min(F.struct("first", "role")).alias("use"))
         .select(*TABLE, "column_name", "n_points", "use.*")
     )
+
+
+def mark_hash_keys(columns: DataFrame) -> DataFrame:
+    """Add ``is_key`` to inferred columns: whether a new table would be partitioned by it."""
     first_of_table = F.min("first").over(Window.partitionBy(*TABLE))
-    return columns.withColumn("on_first_point", F.col("first") == first_of_table)
+    return columns.withColumn("is_key", (F.col("role") == TAG) & (F.col("first") == first_of_table))
 
 
 def first_tag_keys(points: DataFrame) -> DataFrame:

@@ -103,7 +103,8 @@ def asof_join(
         offers.groupBy(*keys, "_slice")
         .agg(F.max("match").alias("match"))
         .withColumn("_until", F.least(next_offer, last_useful))
-        .select(*keys, "match", F.explode(F.sequence(F.col("_slice") + 1, "_until")).alias("_slice"))
+        .withColumn("_slice", F.explode(F.sequence(F.col("_slice") + 1, "_until")))
+        .drop("_until")
     )
     so_far = (
         Window.partitionBy(*keys, "_slice")

@@ -72,6 +72,6 @@ def _ranges_of_heavy_groups(
 
 
 def _snapped(value: Column, ranges: Column) -> Column:
-    at_or_below = F.transform(ranges, lambda r: F.when(r["low"] <= value, F.least(value, r["high"])))
-    moved = F.coalesce(F.array_max(at_or_below), F.array_min(ranges["low"]))
+    below = F.transform(ranges, lambda r: F.when(r["low"] <= value, F.least(value, r["high"])))
+    moved = F.coalesce(F.array_max(below), F.array_min(ranges["low"]))
     return F.when(ranges.isNull() | value.isNull(), value).otherwise(moved)

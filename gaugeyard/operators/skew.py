@@ -14,9 +14,12 @@ MAX_SALTS = 4096
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """The keys too large for one task, with their ``n_rows``; few enough to broadcast."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
-    return sizes.where(F.col("n_rows") > heavy_rows).orderBy(F.desc("n_rows"), *keys).limit(
-        MAX_HEAVY_KEYS
+    return (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("n_rows"))
+        .where(F.col("n_rows") > heavy_rows)
+        .orderBy(F.desc("n_rows"), *keys)
+        .limit(MAX_HEAVY_KEYS)
     )
 
 
@@ -42,8 +45,8 @@ def salted_join(
     def sized(side: DataFrame) -> DataFrame:
         return side.select("*", key_hash).join(F.broadcast(heavy), "_key_hash", "left")
 
-    spread = sized(facts).select(*facts.columns, F.pmod(F.xxhash64(spread_by), n_salts).alias("_salt"))
-    copied = sized(lookup).select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
-    )
+    one_salt = F.pmod(F.xxhash64(spread_by), n_salts)
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    spread = sized(facts).select(*facts.columns, one_salt.alias("_salt"))
+    copied = sized(lookup).select(*lookup.columns, every_salt.alias("_salt"))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

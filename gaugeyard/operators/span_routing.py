@@ -101,9 +101,8 @@ def route_spans(spans: DataFrame, rules: SpanRules) -> DataFrame:
     )
 
     def value(key: Column) -> Column:
-        own = F.col("attributes")
-        found = F.when(F.map_contains_key(own, key), own[key]).otherwise(F.col("resource_attrs")[key])
-        return or_empty(found)
+        own, shared = F.col("attributes"), F.col("resource_attrs")
+        return or_empty(F.when(F.map_contains_key(own, key), own[key]).otherwise(shared[key]))
 
     def picked(keys: str, otherwise: list[str]) -> Column:
         chosen = F.coalesce(keys, F.lit(otherwise))
@@ -126,9 +125,10 @@ def compare_routings(spans: DataFrame, configurations: Iterable[SpanRules]) -> D
     One pass counts the spans per key under all configurations; only those counts meet the rules.
     """
     configurations = list(configurations)
-    keys = F.array(
-        *(F.struct(F.lit(c.key_scope), c.route_key, F.lit(c.fallback.table)) for c in configurations)
-    ).cast("array<struct<key_scope string, route_key string, fallback string>>")
+    each = (
+        F.struct(F.lit(c.key_scope), c.route_key, F.lit(c.fallback.table)) for c in configurations
+    )
+    keys = F.array(*each).cast("array<struct<key_scope string, route_key string, fallback string>>")
     routes = lookup_table(
         spans.sparkSession,
         ((c.key_scope, key, target.table) for c in configurations for key, target in c.routes),

@@ -12,7 +12,7 @@ from gaugeyard.functions.times import DAY
 from gaugeyard.plans.site import TODAY
 from gaugeyard.sources.tables import Inputs
 from gaugeyard.store.group import TableGroup
-from gaugeyard.store.readings import READINGS, bulk_append, look_up
+from gaugeyard.store.readings import READINGS, append_readings, look_up
 
 
 def readings_bulk_append(
@@ -22,8 +22,8 @@ def readings_bulk_append(
     readings = Inputs(spark, data_dir).readings()
     tables = TableGroup(spark, scratch_folder(spark, "readings"))
     affected = [
-        bulk_append(tables, readings.where(F.col("ts") < split_at), load_no=1),
-        bulk_append(tables, readings.where(F.col("ts") >= split_at), load_no=2),
+        append_readings(tables, readings.where(F.col("ts") < split_at), load_no=1),
+        append_readings(tables, readings.where(F.col("ts") >= split_at), load_no=2),
     ]
     return (
         tables.read(READINGS)

@@ -18,17 +18,21 @@ def statement_names() -> list[str]:
 
 def statement(name: str) -> str:
     """A job's statement as one self-contained query."""
+    return completed((_FOLDER / f"{name}.sql").read_text())
+
+
+def completed(query: str) -> str:
+    """A query with its macros expanded, after the shared relations that it uses."""
     relations: dict[str, str] = {}
 
-    def add(relation: str, path: Path) -> None:
-        text = path.read_text()
+    def add(relation: str, text: str) -> None:
         for used in re.findall(r"(?:FROM|JOIN) (\w+)", text):
             shared = _FOLDER / "shared" / f"{used}.sql"
             if used not in relations and shared.exists():
-                add(used, shared)
+                add(used, shared.read_text())
         relations[relation] = text
 
-    add("answer", _FOLDER / f"{name}.sql")
+    add("answer", query)
     named = ",\n".join(f"{relation} AS (\n{text})" for relation, text in relations.items())
     return _expanded(f"WITH {named}\nSELECT * FROM answer")
 

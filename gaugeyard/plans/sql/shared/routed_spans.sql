@@ -17,7 +17,9 @@ FROM (
         END, '') AS route_key
     FROM (
         SELECT *, unnest((
-            SELECT list_distinct(list_concat(list(key_scope), ['name', 'attributes.messaging.system']))
+            SELECT list_distinct(list_concat(
+                list(key_scope), ['name', 'kind', 'status_code', 'attributes.messaging.system']
+            ))
             FROM span_rules
         )) AS key_scope
         FROM trace_spans

@@ -9,9 +9,8 @@ FROM (
             WHEN reason IS NOT NULL THEN 'clash'
             WHEN NOT list_has_all(first_tag_keys, tag_keys) THEN 'late_tag'
         END AS fault
-    FROM judged_points
+    FROM offered_points
     LEFT JOIN first_points USING (db, metric)
-    WHERE NOT shadowed AND service IS NOT NULL
 )
 WINDOW earlier_in_entry AS (
     PARTITION BY request_id, resource_pos ORDER BY arrival

@@ -31,7 +31,7 @@ from gaugeyard.streaming.traces import follow_traces, read_traces
 def metrics_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the requests into an empty store, and summarise each series that it then holds."""
     store = WideStore(spark, scratch_folder(spark, "store"))
-    stream_requests(store, _request_feed(spark, data_dir)).awaitTermination()
+    stream_requests(store, request_feed(spark, data_dir)).awaitTermination()
     return series_summary(store.points())
 
 
@@ -40,7 +40,7 @@ def metrics_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     location = scratch_folder(spark, "store")
     run_with_restart(
         lambda feed: stream_requests(WideStore(spark, location), feed),
-        _request_feed(spark, data_dir),
+        request_feed(spark, data_dir),
     )
     return (
         outcomes(WideStore(spark, location))
@@ -56,14 +56,14 @@ def metrics_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the requests, and list the tables and columns that the store registered on the way."""
     location = scratch_folder(spark, "store")
-    stream_requests(WideStore(spark, location), _request_feed(spark, data_dir)).awaitTermination()
+    stream_requests(WideStore(spark, location), request_feed(spark, data_dir)).awaitTermination()
     return WideStore(spark, location).registry()
 
 
 def metrics_stream_retention(spark: SparkSession, data_dir: str, ttl_hours: int = 6) -> DataFrame:
     """Stream the requests while old rows expire, and tell what each table kept and lost."""
     store = WideStore(spark, scratch_folder(spark, "store"))
-    feed, options = _request_feed(spark, data_dir), LoadOptions(ttl_hours=ttl_hours)
+    feed, options = request_feed(spark, data_dir), LoadOptions(ttl_hours=ttl_hours)
     stream_requests(store, feed, options, expiring=True).awaitTermination()
     return retention_report(store).select(*TABLE, "n_kept", "oldest_ts", "n_expired")
 
@@ -96,7 +96,7 @@ def span_stream_export(
     location = scratch_folder(spark, "spans")
     run_with_restart(
         lambda feed: stream_spans(SpanStore(spark, location), feed, rules),
-        _span_feed(spark, data_dir),
+        span_feed(spark, data_dir),
     )
     return (
         SpanStore(spark, location)
@@ -123,7 +123,7 @@ def stream_dedup_points(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda feed: live_tables.follow_points(
             TableGroup(spark, location), feed, live_tables.pass_first_copies
         ),
-        _request_feed(spark, data_dir),
+        request_feed(spark, data_dir),
     )
     return TableGroup(spark, location).read(live_tables.PASSED_POINTS).drop("fields", "hour_no")
 
@@ -143,21 +143,22 @@ def stream_host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trace_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary per trace, assembled from the stream of spans."""
     tables = TableGroup(spark, scratch_folder(spark, "traces"))
-    follow_traces(tables, _span_feed(spark, data_dir)).awaitTermination()
+    follow_traces(tables, span_feed(spark, data_dir)).awaitTermination()
     return read_traces(tables)
 
 
 def _followed(spark: SparkSession, data_dir: str, update: Callable) -> TableGroup:
     tables = TableGroup(spark, scratch_folder(spark, "live"))
-    live_tables.follow_points(tables, _request_feed(spark, data_dir), update).awaitTermination()
+    live_tables.follow_points(tables, request_feed(spark, data_dir), update).awaitTermination()
     return tables
 
 
-def _request_feed(spark: SparkSession, data_dir: str) -> Feed:
+def request_feed(spark: SparkSession, data_dir: str) -> Feed:
+    """The requests in their order of arrival."""
     requests = Inputs(spark, data_dir).table("metric_requests", schemas.request_schema())
     return feed_from(requests, "request_id")
 
 
-def _span_feed(spark: SparkSession, data_dir: str) -> Feed:
-    """Spans are sent when they end, so children mostly come before their parents."""
+def span_feed(spark: SparkSession, data_dir: str) -> Feed:
+    """The spans in the order in which they end, so children mostly precede their parents."""
     return feed_from(Inputs(spark, data_dir).spans(), "end_ts", "span_id")

@@ -47,6 +47,7 @@ class TableInfo:
     partitions: int
     ttl_hours: int
     columns: dict[str, ColumnInfo] = field(default_factory=dict)
+    first_request_id: int | None = None
     rows_expired: int = 0
 
     @classmethod
@@ -59,9 +60,9 @@ class TableInfo:
         first_request_id: int | None = None,
     ) -> "TableInfo":
         """An empty table whose only tags so far are its hash key."""
-        keys = sorted(key_tags)
+        keys, ttl_hours = sorted(key_tags), options.ttl_hours or DEFAULT_TTL_HOURS
         columns = dict.fromkeys(keys, ColumnInfo(TAG, first_request_id))
-        return cls(db, metric, keys, options.partitions, options.ttl_hours or DEFAULT_TTL_HOURS, columns)
+        return cls(db, metric, keys, options.partitions, ttl_hours, columns, first_request_id)
 
     @classmethod
     def from_dict(cls, saved: dict) -> "TableInfo":

@@ -38,7 +38,7 @@ class Layout:
 
 
 class Segment(str):
-    """What one write put into one partition: a folder such as ``rollup/write=w1f/day=2025-03-10``."""
+    """What one write put into one partition, such as ``rollup/write=w1f/day=2025-03-10``."""
 
     @property
     def values(self) -> dict[str, str]:
@@ -210,8 +210,9 @@ class TableGroup:
     def _discard_unused(self, segments: Iterable[Segment]) -> None:
         live = set(self._live)
         live_writes = {segment.write_path for segment in live}
-        unused = {s if s.write_path in live_writes else s.write_path for s in segments if s not in live}
-        for path in self.paths(unused):
+        unused = set(segments) - live
+        folders = {s if s.write_path in live_writes else s.write_path for s in unused}
+        for path in self.paths(folders):
             self._files.discard(path)
 
     def _commit_path(self, version: int) -> str:

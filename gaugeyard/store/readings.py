@@ -13,7 +13,7 @@ from gaugeyard.store.group import Layout, TableGroup
 READINGS = Layout("readings", f"{schemas.READINGS}, load_no int", partition_by=("load_no",))
 
 
-def bulk_append(tables: TableGroup, batch: DataFrame, load_no: int) -> int:
+def append_readings(tables: TableGroup, batch: DataFrame, load_no: int) -> int:
     """Append a batch to the readings table, which is created if missing; return the rows stored.
 
     A batch with other columns or types, or with a null ``ts``, is refused whole. The count and

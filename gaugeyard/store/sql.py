@@ -30,7 +30,8 @@ def run_sql(
         else:
             view = tables.scan_wide(0, []).select(*tables.value_columns)
         missing = (name for name in expects.get(metric, ()) if name not in view.columns)
-        view.select("*", *(F.lit("").alias(name) for name in missing)).createTempView(_quoted(metric))
+        view = view.select("*", *(F.lit("").alias(name) for name in missing))
+        view.createTempView(_quoted(metric))
     result = session.sql(statement, args=dict(args or {}))
     # A union belongs to the session of its left side, so this hands the plan back to the caller's.
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in result.schema)

@@ -7,13 +7,12 @@ tags, fields, arrival), so that one Spark job serves all tables however many the
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gaugeyard.functions.times import storage_day
 from gaugeyard.operators.bounded import collect_metadata, local_table, lookup_table
@@ -66,34 +65,39 @@ class WideStore(TableGroup):
 
     def evolve(self, points: DataFrame, options: TableOptions = TableOptions()) -> RowCounts:
         """Create the tables and columns that points need, and count the points per table."""
-        uses = defaultdict(list)
-        for use in collect_metadata(infer_columns(points), "columns in one load"):
-            uses[use.db, use.metric].append(use)
+        totals, uses = {}, defaultdict(list)
+        for row in collect_metadata(infer_columns(points), "columns in one load"):
+            if row.column_name is None:
+                totals[row.db, row.metric] = row
+            else:
+                uses[row.db, row.metric].append(row)
         with self.transaction():
-            for name, found in uses.items():
-                self._evolve_table(name, [use for use in found if use.role], options)
-        return {name: max(use.n_points for use in found) for name, found in sorted(uses.items())}
+            for name, total in totals.items():
+                self._evolve_table(name, total.first, uses[name], options)
+        return {name: totals[name].n_points for name in sorted(totals)}
 
     def write_points(self, points: DataFrame, counts: RowCounts) -> None:
         """Append points to the tables named in ``counts``, which have all their columns."""
-        groups = by_width(self.tables[name] for name in counts)
-        key_values = F.transform("key_tags", lambda key: F.coalesce(F.col("tags")[key], F.lit("")))
-        cells = F.transform(
-            "columns", lambda key: F.coalesce(F.col("tags")[key], F.col("fields")[key])
-        )
+
+        def cell(i: int) -> Column:
+            name = f"get(columns, {i})"
+            return F.expr(f"coalesce(tags[{name}], fields[{name}], '') AS {slot(i)}")
+
+        def key_value(i: int) -> Column:
+            return F.expr(f"if({i} < size(key_tags), coalesce(tags[key_tags[{i}]], ''), null)")
+
         with self.transaction():
-            for width, tables in groups.items():
-                located = points.join(self.lookup(tables), TABLE).select(
+            for width, tables in by_width(self.tables[name] for name in counts).items():
+                n_keys = max(len(table.key_tags) for table in tables)
+                wide = points.join(self.lookup(tables), TABLE).select(
                     *self.value_columns,
+                    *map(cell, range(width)),
+                    F.coalesce(F.map_keys("fields"), F.array()).alias("field_keys"),
                     *self.hidden_columns,
                     *FOLDERS,
                     storage_day("ts").alias("day"),
-                    hash_bucket(key_values, F.col("partitions")).alias("bucket"),
-                    F.coalesce(F.map_keys("fields"), F.array()).alias("field_keys"),
-                    cells.alias("cells"),
+                    hash_bucket(map(key_value, range(n_keys)), F.col("partitions")).alias("bucket"),
                 )
-                slots = (f"coalesce(get(cells, {i}), '') AS {slot(i)}" for i in range(width))
-                wide = located.selectExpr("*", *slots).drop("cells")
                 self.write_wide(self.arranged(wide, sum(counts[t.name] for t in tables)))
 
     def arranged(self, wide: DataFrame, n_rows: int) -> DataFrame:
@@ -111,34 +115,33 @@ class WideStore(TableGroup):
         """One table in wide form. Given its ``key`` tags' values, only their partition is read."""
         table = self.tables[db, metric]
         rows = self.scan_wide(len(table.columns), self.segments_of([table]))
-        slots = {name: F.col(slot(i)) for i, name in enumerate(table.columns)}
+        cells = {name: F.col(slot(i)) for i, name in enumerate(table.columns)}
         if key is not None:
             if unknown := set(key) - set(table.key_tags):
                 raise ValueError(f"not key tags of {metric}: {sorted(unknown)}")
             values = {name: F.lit(key.get(name, "")) for name in table.key_tags}
-            bucket = hash_bucket(F.array(*values.values()), F.lit(table.partitions))
-            matches = (slots[name] == value for name, value in values.items())
-            rows = rows.where(reduce(lambda a, b: a & b, matches, F.col("bucket") == bucket))
-        return rows.select(*self.value_columns, *(cell.alias(name) for name, cell in slots.items()))
+            bucket = hash_bucket(values.values(), F.lit(table.partitions))
+            rows = rows.where(F.col("bucket") == bucket)
+            for name, value in values.items():
+                rows = rows.where(cells[name] == value)
+        return rows.select(*self.value_columns, *(cell.alias(name) for name, cell in cells.items()))
 
     def points(self, segments: Sequence[Segment] | None = None) -> DataFrame:
         """All tables in long form, with ``day`` and ``bucket``. The maps omit empty values."""
 
         def long_form(width: int, tables: list[TableInfo]) -> DataFrame:
-            cells = F.expr(f"array({', '.join(map(slot, range(width)))})").cast("array<string>")
-            pairs = F.map_from_arrays("columns", F.slice(cells, 1, F.size("columns")))
-
-            def filled(as_field: bool) -> Column:
-                return F.map_filter(
-                    pairs, lambda k, v: (v != "") & (F.array_contains("field_keys", k) == as_field)
-                )
-
+            cells = f"cast(array({', '.join(map(slot, range(width)))}) AS array<string>)"
+            tags = f"""map_filter(
+                map_from_arrays(columns, slice({cells}, 1, size(columns))),
+                (k, v) -> v != '' AND NOT array_contains(field_keys, k))"""
+            field_values = f"transform(field_keys, k -> {cells}[array_position(columns, k) - 1])"
+            fields = f"map_filter(map_from_arrays(field_keys, {field_values}), (k, v) -> v != '')"
             rows = self.scan_wide(width, self.segments_of(tables, segments))
-            return rows.join(self.lookup(tables), FOLDERS).select(
+            return rows.join(self.lookup(tables), FOLDERS).selectExpr(
                 *TABLE,
                 *self.value_columns,
-                filled(as_field=False).alias("tags"),
-                filled(as_field=True).alias("fields"),
+                f"{tags} AS tags",
+                f"{fields} AS fields",
                 *self.hidden_columns,
                 "day",
                 "bucket",
@@ -150,7 +153,7 @@ class WideStore(TableGroup):
         """For each column of a table with rows: the table's ``n_rows`` and its ``n_filled``."""
 
         def counted(width: int, tables: list[TableInfo]) -> DataFrame:
-            filled = F.array(*(F.count_if(F.col(slot(i)) != "") for i in range(width)))
+            filled = F.array(*(F.expr(f"count_if({slot(i)} != '')") for i in range(width)))
             return (
                 self.scan_wide(width, self.segments_of(tables))
                 .groupBy(*FOLDERS)
@@ -164,7 +167,7 @@ class WideStore(TableGroup):
 
     def scan_wide(self, width: int, segments: Sequence[Segment]) -> DataFrame:
         """Segments in the form of the files, with ``width`` tag and field columns."""
-        schema: StructType = WIDE.schema
+        schema = WIDE.schema
         for i in range(width):
             # A column default, unlike a coalesce, still lets filters reach the Parquet reader.
             schema.add(slot(i), "string", metadata={"EXISTS_DEFAULT": "''"})
@@ -191,11 +194,9 @@ class WideStore(TableGroup):
     def registry(self) -> DataFrame:
         """One row per table and column, telling what the column is and when it came."""
 
-        def described(table: TableInfo) -> Iterable[tuple]:
-            ids = (column.first_request_id for column in table.columns.values())
-            created_by = next(ids, None)
+        def described(table: TableInfo) -> Iterator[tuple]:
             roles = zip(self.value_columns, (TIME, VALUE), strict=False)
-            fixed = {name: ColumnInfo(role, created_by) for name, role in roles}
+            fixed = {name: ColumnInfo(role, table.first_request_id) for name, role in roles}
             for name, column in (fixed | table.columns).items():
                 kind = column.role, DATA_TYPES[column.role], name in table.key_tags
                 yield *table.name, name, *kind, column.added_later, column.first_request_id
@@ -209,15 +210,16 @@ class WideStore(TableGroup):
         groups = by_width(self.tables.values()) or {0: []}
         return reduce(DataFrame.unionByName, (read(*group) for group in groups.items()))
 
-    def _evolve_table(self, name: tuple[str, str], uses: list[Row], options: TableOptions) -> None:
-        key_uses = [use for use in uses if use.on_first_point and use.role == TAG]
+    def _evolve_table(
+        self, name: tuple[str, str], first: Row | None, uses: list[Row], options: TableOptions
+    ) -> None:
+        """``first`` is the arrival of the table's first point; None if rows have no order."""
         is_new = name not in self.tables
         if is_new:
-            created_by = key_uses[0].first.request_id if key_uses else None
-            key_tags = [use.column_name for use in key_uses]
-            self.create_table(TableInfo.new(*name, key_tags, options, created_by))
+            key_tags = [u.column_name for u in uses if first and u.first == first and u.role == TAG]
+            self.create_table(TableInfo.new(*name, key_tags, options, first and first.request_id))
         for use in sorted(uses, key=lambda use: (use.first or (), use.column_name)):
-            added_later = not is_new or use.on_first_point is False
+            added_later = not is_new or use.first != first
             column = ColumnInfo(use.role, use.first and use.first.request_id, added_later)
             self.tables[name].add_column(use.column_name, column)
 
@@ -229,9 +231,9 @@ class WideStore(TableGroup):
         self.tables = {t.name: t for t in map(TableInfo.from_dict, state.get("tables", ()))}
 
 
-def hash_bucket(key_values: Column, partitions: Column) -> Column:
-    """The hash partition of a row, from the array of its key tags' values in key order."""
-    return F.pmod(F.xxhash64(key_values), partitions).cast("int")
+def hash_bucket(key_values: Iterable[Column], partitions: Column) -> Column:
+    """The hash partition for the values of a table's key tags, in key order; nulls are skipped."""
+    return F.pmod(F.xxhash64(F.lit(0), *key_values), partitions).cast("int")
 
 
 def slot(position: int) -> str:
@@ -246,11 +248,11 @@ def folders_of(segment: Segment) -> tuple[str, str]:
 
 
 def by_width(tables: Iterable[TableInfo]) -> dict[int, list[TableInfo]]:
-    """Tables in a few groups of similar width, under the greatest width of each group.
+    """Tables in groups of up to 64, 512, 4096, ... columns, under each group's greatest width.
 
-    A group shares one Spark job. One very wide table does not slow down all the others.
+    A group shares one Spark job, and one very wide table does not slow down all the others.
     """
     groups = defaultdict(list)
     for table in tables:
-        groups[math.ceil(math.log(max(len(table.columns), 64), 8))].append(table)
+        groups[math.ceil(math.log2(max(len(table.columns), 64)) / 3)].append(table)
     return {max(len(table.columns) for table in group): group for group in groups.values()}

@@ -1,6 +1,8 @@
 """Continuous loads of requests, payloads and spans into their stores."""
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,20 +27,16 @@ def stream_requests(
     Expiry goes by the latest receive time seen so far and not by the wall clock, so a stream that
     is catching up behaves like one that kept up.
     """
-
-    def apply(batch: DataFrame) -> None:
-        load_requests(store, batch, options)
-        if expiring:
-            _advance_clock(store, batch)
-
+    apply = partial(_load_batch, load_requests, store, options, expiring)
     return feed.start(store, schemas.request_schema(), apply)
 
 
 def stream_payloads(
-    store: WideStore, feed: Feed, options: LoadOptions = LoadOptions()
+    store: WideStore, feed: Feed, options: LoadOptions = LoadOptions(), expiring: bool = False
 ) -> StreamingQuery:
     """Load arriving JSON payloads. Bad bodies become dead letters and do not stop the stream."""
-    return feed.start(store, schemas.PAYLOADS, lambda batch: load_payloads(store, batch, options))
+    apply = partial(_load_batch, load_payloads, store, options, expiring)
+    return feed.start(store, schemas.PAYLOADS, apply)
 
 
 def stream_spans(
@@ -48,6 +46,14 @@ def stream_spans(
     return feed.start(store, schemas.SPANS, lambda rows: export_spans(store, rows, rules, options))
 
 
+def _load_batch(
+    load: Callable, store: WideStore, options: LoadOptions, expiring: bool, batch: DataFrame
+) -> None:
+    load(store, batch, options)
+    if expiring:
+        _advance_clock(store, batch)
+
+
 def _advance_clock(store: WideStore, batch: DataFrame) -> None:
     saved = F.lit(store.properties.get("clock_us"))
     (clock_us,) = batch.agg(F.greatest(saved, F.unix_micros(F.max("received_at")))).first()

@@ -36,8 +36,8 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows, each as often, in any order; doubles may differ in their last digits."""
-    found = rows_of(actual) if isinstance(actual, DataFrame) else actual
-    found, wanted = (sorted((tuple(map(_plain, r)) for r in x), key=_order) for x in (found, expected))
+    found = _in_order(rows_of(actual) if isinstance(actual, DataFrame) else actual)
+    wanted = _in_order(expected)
     for row, other in zip(found, wanted, strict=False):
         assert len(row) == len(other) and all(map(_same, row, other)), f"{row} is not {other}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
@@ -57,6 +57,10 @@ def _plain(value: object) -> object:
     return dict(sorted(value.items())) if isinstance(value, dict) else value
 
 
+def _in_order(rows: Iterable[tuple]) -> list[tuple]:
+    return sorted((tuple(map(_plain, row)) for row in rows), key=_order)
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     doubles = [value for value in row if isinstance(value, float)]
