@@ -176,8 +176,9 @@ def _daily_profiles(points: DataFrame) -> DataFrame:
 
 
 def _assign_clusters(profiles: DataFrame, n_clusters: int) -> DataFrame:
-    n_profiles = profiles.count()
-    if n_profiles < 2:
+    n_profiles, n_distinct = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
+    n_clusters = min(n_clusters, n_distinct)
+    if n_clusters < 2:
         return profiles.withColumn("cluster_no", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
     # The seed picks rows by their place, so reruns agree only if the rows lie the same way.

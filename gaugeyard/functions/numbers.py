@@ -1,6 +1,7 @@
 """Finite values, whole-number division and the text form of doubles."""
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,12 +44,25 @@ def double_text(value: Column) -> Column:
         scientific.cast("decimal(38,16)").cast("string")
     )
     return (
-        F.when((size >= PLAIN_FROM) & (size < PLAIN_BELOW), F.regexp_replace(padded, r"\.?0*$", ""))
+        F.when((size >= 2.0**53) & (size < 2.0**63), _shortest_integer(value))
+        .when((size >= PLAIN_FROM) & (size < PLAIN_BELOW), F.regexp_replace(padded, r"\.?0*$", ""))
         .when((size > 0) & (size < math.inf), F.regexp_replace(scientific, "e-0", "e-"))
         .otherwise(F.regexp_replace(value.cast("string"), r"\.0$", ""))
     )
 
 
+def _shortest_integer(value: Column) -> Column:
+    """In this range the JVM's formatting can be off in the last digit, so use the exact value."""
+
+    def attempt(found: Column, unit: Column) -> Column:
+        shifted = value.cast("bigint").cast("decimal(20,0)") + unit / F.lit(Decimal(2))
+        nearest = (shifted - F.pmod(shifted, unit)).cast("decimal(20,0)").cast("string")
+        return F.coalesce(found, F.when(nearest.cast("double") == value, nearest))
+
+    units = F.lit([10**zeros for zeros in range(4, -1, -1)])
+    return F.aggregate(units, F.lit(None).cast("string"), attempt)
+
+
 def _shortest_scientific(value: Column) -> Column:
     def attempt(found: Column, decimals: Column) -> Column:
         text = F.printf(F.format_string("%%.%de", decimals), value)

@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -51,6 +53,13 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
         assert_rows(result, expected.fetchall())
 
 
+def plan_of(result: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
