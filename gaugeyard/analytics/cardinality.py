@@ -1,14 +1,14 @@
 """How many series there are, which tags multiply them, and how fast they come and go."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeyard.functions.columns import ColumnLike, or_zero
-from gaugeyard.functions.labels import filled_pairs
+from gaugeyard.functions.columns import or_zero
+from gaugeyard.functions.labels import filled_pairs, fingerprint
 from gaugeyard.functions.times import HOUR, hour_start, micros, micros_between
 from gaugeyard.operators.reuse import materialize
-from gaugeyard.operators.routing import SERIES, TABLE
-from gaugeyard.operators.series import counting, per_series
+from gaugeyard.operators.routing import TABLE
+from gaugeyard.operators.series import series_id
 
 
 def tag_impact(points: DataFrame) -> DataFrame:
@@ -30,10 +30,11 @@ def tag_impact(points: DataFrame) -> DataFrame:
         F.count_distinct("tag.value").alias("n_values"),
         F.count("*").alias("n_with_tag"),
     )
+    rest = F.array_remove("pairs", F.col("tag"))
     new_rests = (
-        tags.select(*per_tag, _digest(F.array_remove("pairs", F.col("tag"))))
+        tags.select(*per_tag, fingerprint(*TABLE, rest).alias("id"))
         .distinct()
-        .join(series.select(*TABLE, _digest("pairs")), [*TABLE, "digest"], "anti")
+        .join(series.select(fingerprint(*TABLE, "pairs").alias("id")), "id", "anti")
         .groupBy(*per_tag)
         .agg(F.count("*").alias("n_new_rests"))
     )
@@ -46,11 +47,15 @@ def tag_impact(points: DataFrame) -> DataFrame:
 
 
 def churn(points: DataFrame) -> DataFrame:
-    """Per service and hour, the series that are active, and the new, resumed and ending ones."""
-    by_hour = Window.partitionBy(*SERIES).orderBy("hour_start")
+    """Per service and hour, the series that are active, and the new, resumed and ending ones.
+
+    A series enters the window with one row per hour, however many points it has.
+    """
+    by_hour = Window.partitionBy("series_id.high", "series_id.low").orderBy("hour_start")
     pause = micros_between(F.lag("hour_start").over(by_hour), "hour_start")
     return (
-        per_series(points, hour_start("ts"), n_rows=counting())
+        points.select("db", series_id(), hour_start("ts"))
+        .distinct()
         .withColumns({"pause": pause, "next_hour": F.lead("hour_start").over(by_hour)})
         .groupBy("db", "hour_start")
         .agg(
@@ -60,7 +65,3 @@ def churn(points: DataFrame) -> DataFrame:
             F.count_if(F.col("next_hour").isNull()).alias("n_last"),
         )
     )
-
-
-def _digest(pairs: ColumnLike) -> Column:
-    return F.unhex(F.sha2(F.to_json(pairs), 256)).alias("digest")

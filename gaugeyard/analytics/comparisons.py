@@ -11,7 +11,7 @@ from gaugeyard.operators.flatten import HOST_KEY
 from gaugeyard.operators.ranks import exact_percentiles
 from gaugeyard.operators.reuse import materialize
 from gaugeyard.operators.routing import SERIES, TABLE
-from gaugeyard.operators.series import counting, per_series
+from gaugeyard.operators.series import counting, per_series, series_id
 
 ZONE_KEY = "zone"
 
@@ -20,15 +20,27 @@ CONSTANT_WITHIN = 1e-9
 
 
 def heaviest_series(points: DataFrame, n_top: int = 5) -> DataFrame:
-    """Per metric and day, the ``n_top`` series with the greatest exact 95th percentile."""
-    values = points.where(is_finite("val")).select(
-        *TABLE, as_label("tags"), day_of("ts").alias("day_date"), "val"
+    """Per metric and day, the ``n_top`` series with the greatest exact 95th percentile.
+
+    The values are ranked under compact series ids. Labels are made once per series and joined
+    to the percentiles.
+    """
+    measured = points.where(is_finite("val"))
+    values = measured.select(series_id(), day_of("ts").alias("day_date"), "val")
+    halves = ["high", "low"]
+    percentiles = exact_percentiles(
+        materialize(values.select("series_id.*", "day_date", "val")),
+        [*halves, "day_date"],
+        "val",
+        {"p95": 95},
     )
-    percentiles = exact_percentiles(materialize(values), [*SERIES, "day_date"], "val", {"p95": 95})
+    spellings = measured.groupBy(*TABLE, "tags").count()
+    names = spellings.select(series_id(), *TABLE, as_label("tags")).select("series_id.*", *SERIES)
     # Spark applies a limit on this rank in every task before it shuffles.
     by_weight = Window.partitionBy("metric", "day_date").orderBy(F.desc("p95"), "db", "tags")
     return (
-        percentiles.withColumn("rank_no", F.row_number().over(by_weight))
+        percentiles.join(names.distinct(), halves)
+        .withColumn("rank_no", F.row_number().over(by_weight))
         .where(F.col("rank_no") <= n_top)
         .select("metric", "day_date", "rank_no", "db", "tags", "p95", "n_values")
     )

@@ -23,9 +23,10 @@ SERIES_SKETCHES = Layout(
 
 def sketch_series(tables: TableGroup, points: DataFrame) -> None:
     """Save a HyperLogLog sketch of the series of each service and day, replacing those days."""
-    series_hash = F.xxhash64(*TABLE, filled_pairs("tags"))
-    sketches = points.groupBy("db", day_of("ts").alias("day_date")).agg(
-        F.count("*").alias("n_rows"), F.hll_sketch_agg(series_hash, REGISTER_BITS).alias("sketch")
+    series_hash = F.xxhash64(*TABLE, filled_pairs("tags")).alias("series")
+    hashed = points.select("db", day_of("ts").alias("day_date"), series_hash)
+    sketches = hashed.groupBy("db", "day_date").agg(
+        F.count("*").alias("n_rows"), F.hll_sketch_agg("series", REGISTER_BITS).alias("sketch")
     )
     tables.replace_partitions(SERIES_SKETCHES, sketches)
 

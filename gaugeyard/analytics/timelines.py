@@ -3,9 +3,10 @@
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gaugeyard.functions.columns import hash_first
 from gaugeyard.functions.numbers import floor_div, is_finite
 from gaugeyard.functions.times import HOUR, MINUTE, micros, micros_between, period_no
 from gaugeyard.operators.ordered import asof_join, with_neighbours, with_running
@@ -30,7 +31,7 @@ def resample(
         first=(F.min, F.struct("ts", (-F.col("val")).alias("negated"))),
         last=(F.max, F.struct("ts", "val")),
     )
-    following = F.lead("first").over(Window.partitionBy(*SERIES).orderBy("cell_no"))
+    following = F.lead("first").over(_along_series("cell_no"))
     reached = F.sequence("cell_no", F.col("cell_no") + max_age // step)
     age, distance = micros_between("last.ts", "grid_ts"), micros_between("last.ts", "next.ts")
     value, next_value = F.col("last.val"), -F.col("next.negated")
@@ -54,7 +55,7 @@ def gaps(points: DataFrame, now: datetime, longer_than: timedelta = 40 * MINUTE)
     """
     period = period_no("ts", longer_than).alias("period_no")
     periods = per_series(points, period, first_ts=(F.min, "ts"), gap_start=(F.max, "ts"))
-    gap_end = F.lead("first_ts").over(Window.partitionBy(*SERIES).orderBy("period_no"))
+    gap_end = F.lead("first_ts").over(_along_series("period_no"))
     return (
         periods.select(*SERIES, "gap_start", gap_end.alias("gap_end"))
         .withColumn("gap_us", micros_between("gap_start", F.coalesce("gap_end", F.lit(now))))
@@ -143,3 +144,8 @@ def time_weighted_means(readings: DataFrame, max_hold: timedelta = 15 * MINUTE)
             (F.sum(held * F.col("value")) / F.sum(held)).alias("avg_value"),
         )
     )
+
+
+def _along_series(period: str) -> WindowSpec:
+    """For rows that are one per series and period, so that time alone bounds the window."""
+    return Window.partitionBy(*hash_first(*SERIES)).orderBy(period)

@@ -55,12 +55,7 @@ def call_graph(rows: DataFrame) -> DataFrame:
     children = (
         spans.where(F.col("parent_span_id").isNotNull())
         .groupBy("trace_id", _parent_as_span(), F.col("service").alias("callee"))
-        .agg(
-            F.count("*").alias("n_calls"),
-            F.count_if("is_error").alias("n_errors"),
-            F.count("duration_us").alias("n_timed"),
-            F.sum(F.col("duration_us").cast("double")).alias("total_us"),
-        )
+        .agg(*_tallies())
     )
     parents = distinct_spans(rows, "service").withColumnRenamed("service", "caller")
     return (
@@ -68,10 +63,10 @@ def call_graph(rows: DataFrame) -> DataFrame:
         .where(F.col("caller") != F.col("callee"))
         .groupBy("caller", "callee")
         .agg(
-            F.sum("n_calls").alias("n_calls"),
+            F.sum("n_spans").alias("n_calls"),
             F.sum("n_errors").alias("n_errors"),
             F.count_distinct("trace_id").alias("n_traces"),
-            F.try_divide(F.sum("total_us"), F.sum("n_timed")).alias("avg_us"),
+            _mean_duration(),
         )
     )
 
@@ -81,9 +76,11 @@ def latency_by_host_load(
 ) -> DataFrame:
     """Per service, its spans' errors and mean duration by the load that their host last reported.
 
-    ``loads`` are the points of a utilisation metric.
+    ``loads`` are the points of a utilisation metric. Spans that start together on one host are
+    tallied first and matched once.
     """
-    spans = distinct_spans(rows, "service", "host", "ts", "is_error", "duration_us").drop(*SPAN)
+    start = ["service", "host", "ts"]
+    spans = distinct_spans(rows, *start, "is_error", "duration_us").groupBy(*start).agg(*_tallies())
     can_match = F.col("ts").isNotNull() & (F.col("host") != "")
     reports = (
         loads.withColumn("host", F.col("tags")[HOST_KEY])
@@ -104,9 +101,9 @@ def latency_by_host_load(
         .unionByName(spans.where(~can_match), allowMissingColumns=True)
         .groupBy("service", band.alias("load_band"))
         .agg(
-            F.count("*").alias("n_spans"),
-            F.count_if("is_error").alias("n_errors"),
-            F.avg("duration_us").alias("avg_us"),
+            F.sum("n_spans").alias("n_spans"),
+            F.sum("n_errors").alias("n_errors"),
+            _mean_duration(),
         )
     )
 
@@ -173,5 +170,18 @@ def error_origins(rows: DataFrame) -> DataFrame:
     )
 
 
+def _tallies() -> list[Column]:
+    return [
+        F.count("*").alias("n_spans"),
+        F.count_if("is_error").alias("n_errors"),
+        F.count("duration_us").alias("n_timed"),
+        F.sum(F.col("duration_us").cast("double")).alias("total_us"),
+    ]
+
+
+def _mean_duration() -> Column:
+    return F.try_divide(F.sum("total_us"), F.sum("n_timed")).alias("avg_us")
+
+
 def _parent_as_span() -> Column:
     return F.col("parent_span_id").alias("span_id")

@@ -22,6 +22,18 @@ class Files:
         self._fs = self._path(location).getFileSystem(settings)
         self.location = self._fs.makeQualified(self._path(location)).toString()
 
+    @property
+    def write_options(self) -> dict[str, str]:
+        """Options for writing Parquet here, which has checksums of its own.
+
+        On a local disk Hadoop adds a checksum file to every file, at the cost of one more process
+        each, unless it is told to use the raw file system.
+        """
+        if not self.location.startswith("file:"):
+            return {}
+        raw = "org.apache.hadoop.fs.RawLocalFileSystem"
+        return {"fs.file.impl": raw, "fs.file.impl.disable.cache": "true"}
+
     def new_folder(self, prefix: str) -> str:
         """A path that nobody has used, ``prefix`` plus a random suffix, owned by this run."""
         path = f"{prefix}{uuid.uuid4().hex}"

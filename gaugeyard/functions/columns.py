@@ -28,6 +28,15 @@ def concatenated(lists: Column) -> Column:
     return F.coalesce(F.flatten(F.array_compact(lists)), F.array())
 
 
+def hash_first(*keys: ColumnLike) -> list[ColumnLike]:
+    """Keys for a grouping or window that Spark will sort by, led by their hash.
+
+    Spark sorts on the first eight bytes of the first key and compares whole rows only on a tie.
+    Database names and labels start alike, so without the hash every comparison is a tie.
+    """
+    return [F.xxhash64(*keys).alias("_hash"), *keys]
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, computing ``value`` once however often ``use`` mentions it.
 

@@ -1,6 +1,5 @@
 """Labels: the one canonical text of a set of tags, which names a series within its table."""
 
-import re
 from functools import cache
 
 from pyspark.sql import Column
@@ -19,19 +18,11 @@ def label(pairs: ColumnLike, keep_empty: bool = False) -> Column:
     tell an empty tag from an absent one.
     """
 
-    def joined(escape: bool) -> Column:
-        def written(pair: Column) -> Column:
-            key, value = pair["key"], or_empty(pair["value"])
-            left, right = (_escaped(key), _escaped(value)) if escape else (key, value)
-            text = F.concat(left, F.lit("="), right)
-            return text if keep_empty else F.when(value != "", text)
+    def written(pair: Column) -> Column:
+        text = F.concat(_escaped(pair["key"]), F.lit("="), _escaped(or_empty(pair["value"])))
+        return text if keep_empty else F.when(pair["value"] != "", text)
 
-        return F.array_join(F.transform(F.sort_array(F.map_entries(pairs)), written), ",")
-
-    # Escaping is half of the cost, and one search of the whole map shows that few rows need it.
-    all_text = F.concat_ws("", F.map_keys(pairs), F.map_values(pairs))
-    needs_escape = all_text.rlike(f"[{re.escape(ESCAPED)}]")
-    return or_empty(F.when(needs_escape, joined(True)).otherwise(joined(False)))
+    return or_empty(F.array_join(F.transform(F.sort_array(F.map_entries(pairs)), written), ","))
 
 
 @cache
@@ -42,10 +33,20 @@ def as_label(name: str, keep_empty: bool = False) -> Column:
 
 def filled_pairs(pairs: ColumnLike) -> Column:
     """The pairs that a label lists, as a sorted array of (key, value); never null."""
-    filled = F.map_entries(F.map_filter(pairs, lambda _, value: value != ""))
+    filled = F.filter(F.map_entries(pairs), lambda pair: pair["value"] != "")
     return F.coalesce(F.sort_array(filled), F.array())
 
 
+def fingerprint(*parts: ColumnLike) -> Column:
+    """A 128-bit hash that stands in for the parts in groupings and joins.
+
+    It costs a third of a label and is far smaller to shuffle. Among a trillion different inputs,
+    the chance that any two collide is about 1e-15.
+    """
+    halves = (F.xxhash64(F.lit(name), *parts).alias(name) for name in ("high", "low"))
+    return F.struct(*halves)
+
+
 def _escaped(text: Column) -> Column:
     for mark in ESCAPED:
         text = F.replace(text, F.lit(mark), F.lit("\\" + mark))

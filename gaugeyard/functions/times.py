@@ -65,3 +65,8 @@ def day_of(ts: ColumnLike) -> Column:
 def storage_day(ts: ColumnLike) -> Column:
     """The day under which a row is filed; rows without a time go under 1970-01-01."""
     return F.coalesce(day_of(ts), F.lit(date(1970, 1, 1)))
+
+
+def storage_hour(ts: ColumnLike) -> Column:
+    """The number of the hour under which a row is filed; rows without a time go under 0."""
+    return F.coalesce(period_no(ts, HOUR), F.lit(0))

@@ -13,7 +13,7 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 def collect_metadata(rows: DataFrame, what: str, most: int = MAX_METADATA_ROWS) -> list[Row]:
     """All rows of a list of tables, columns or rules; an error if there are implausibly many."""
-    found = rows.coalesce(1).take(most + 1)
+    found = rows.take(most + 1)
     if len(found) > most:
         raise ValueError(f"more than {most} {what}")
     return found

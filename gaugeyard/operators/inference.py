@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeyard.functions.columns import hash_first
 from gaugeyard.operators.routing import TABLE
 
 TIME, VALUE, TAG, FIELD = "time", "value", "tag", "field"
@@ -24,9 +25,10 @@ def infer_columns(points: DataFrame) -> DataFrame:
         )
 
     # Points repeat a few combinations of keys, so only those are exploded.
-    shapes = points.groupBy(
-        *TABLE, F.map_keys("tags").alias("tag_keys"), F.map_keys("fields").alias("field_keys")
-    ).agg(F.count("*").alias("n_points"), F.min("arrival").alias("first"))
+    shape = (F.map_keys("tags").alias("tag_keys"), F.map_keys("fields").alias("field_keys"))
+    shapes = points.groupBy(*hash_first(*TABLE, *shape)).agg(
+        F.count("*").alias("n_points"), F.min("arrival").alias("first")
+    )
     all_uses = F.concat(F.array(F.lit(None)), uses("tag_keys", TAG), uses("field_keys", FIELD))
     return (
         shapes.select(*TABLE, "n_points", "first", F.inline(all_uses))

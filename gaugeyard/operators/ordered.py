@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from gaugeyard.functions.columns import ColumnLike, column
+from gaugeyard.functions.columns import ColumnLike, column, hash_first
 from gaugeyard.functions.numbers import floor_div
 from gaugeyard.functions.times import MINUTE, micros, micros_between, period_no
 
 SLICE_TIME = 5 * MINUTE
-SLICE_IDS = 2**20
+SLICE_IDS = 2**16
 
 # An aggregate that also merges its own results (sum, min or max), and the column it takes.
 Mergeable = tuple[Callable[[Column], Column], ColumnLike]
@@ -33,8 +33,8 @@ def with_neighbours(
     """
     offsets = [offset for _, offset in shifted.values()]
     back, ahead = -min(0, *offsets), max(0, *offsets)
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(order)
-    in_series = Window.partitionBy(*keys).orderBy(order)
+    in_slice = _window(*keys, "_slice").orderBy(order)
+    in_series = _window(*keys).orderBy(order)
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
         return {new: F.lead(name, offset).over(window) for new, (name, offset) in shifted.items()}
@@ -65,14 +65,14 @@ def with_running(
     sliced = rows.withColumns({"_slice": _slice_no(rows, order), **inputs})
 
     # Each slice gets one more row, which sorts first and stands for all earlier slices.
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _window(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*keys, "_slice")
         .agg(*(value.alias(name) for name, value in merged.items()))
         .withColumns({name: value.over(earlier) for name, value in merged.items()})
     )
     so_far = (
-        Window.partitionBy(*keys, "_slice")
+        _window(*keys, "_slice")
         .orderBy(F.asc_nulls_first(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -97,7 +97,7 @@ def asof_join(
 
     # The last sample of a slice is repeated at the start of the following ones, for as long as it
     # is neither too old nor replaced.
-    next_offer = F.lead("_slice").over(Window.partitionBy(*keys).orderBy("_slice"))
+    next_offer = F.lead("_slice").over(_window(*keys).orderBy("_slice"))
     last_useful = F.col("_slice") + tolerance // SLICE_TIME + 1
     carried = (
         offers.groupBy(*keys, "_slice")
@@ -107,7 +107,7 @@ def asof_join(
         .drop("_until")
     )
     so_far = (
-        Window.partitionBy(*keys, "_slice")
+        _window(*keys, "_slice")
         .orderBy(F.asc_nulls_first("ts"), F.asc_nulls_first("_is_event"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -122,6 +122,10 @@ def asof_join(
     )
 
 
+def _window(*keys: str) -> WindowSpec:
+    return Window.partitionBy(*hash_first(*keys))
+
+
 def _slice_no(rows: DataFrame, order: str) -> Column:
     if isinstance(rows.schema[order].dataType, TimestampType):
         return period_no(order, SLICE_TIME)

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeyard.functions.columns import column
-from gaugeyard.functions.labels import as_label
+from gaugeyard.functions.columns import column, hash_first
+from gaugeyard.functions.labels import as_label, filled_pairs, fingerprint
 from gaugeyard.functions.numbers import is_finite
 from gaugeyard.operators.ordered import Mergeable
 from gaugeyard.operators.routing import SERIES, TABLE
@@ -17,6 +17,11 @@ def counting(condition: Column | None = None) -> Mergeable:
     return F.sum, F.lit(1) if condition is None else F.when(condition, 1).otherwise(0)
 
 
+def series_id() -> Column:
+    """A compact stand-in for the series of a point, for work that does not show its label."""
+    return fingerprint(*TABLE, filled_pairs("tags")).alias("series_id")
+
+
 def per_series(points: DataFrame, *by: Column, **aggregates: Mergeable) -> DataFrame:
     """Aggregate points per series and the named columns ``by``.
 
@@ -24,14 +29,16 @@ def per_series(points: DataFrame, *by: Column, **aggregates: Mergeable) -> DataF
     tags as they are spelled, and only those groups are labelled and merged.
     """
     spelling = (F.map_keys("tags").alias("_keys"), F.map_values("tags").alias("_values"))
-    reduced = points.groupBy(*by, *TABLE, *spelling).agg(
+    by_names = points.select(*by).columns
+    reduced = points.groupBy(*hash_first(*by, *TABLE, *spelling)).agg(
         *(merge(column(value)).alias(name) for name, (merge, value) in aggregates.items())
     )
     return (
         reduced.withColumn("tags", F.map_from_arrays("_keys", "_values"))
         .withColumn("tags", as_label("tags"))
-        .groupBy(*SERIES, *reduced.columns[: len(by)])
+        .groupBy(*hash_first(*SERIES, *by_names))
         .agg(*(merge(F.col(name)).alias(name) for name, (merge, _) in aggregates.items()))
+        .drop("_hash")
     )
 
 
@@ -44,4 +51,4 @@ def samples(points: DataFrame, *traits: Column) -> DataFrame:
 def last_arrived(points: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
     """Per key, the ``values`` of the point that arrived last, so that corrections win."""
     winner = F.max_by(F.struct(*values), "arrival").alias("_winner")
-    return points.groupBy(*keys).agg(winner).select(*keys, "_winner.*")
+    return points.groupBy(*hash_first(*keys)).agg(winner).select(*keys, "_winner.*")

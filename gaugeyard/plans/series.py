@@ -12,7 +12,7 @@ from gaugeyard.functions.times import DAY, day_of, utc
 from gaugeyard.operators.bounded import collect_metadata
 from gaugeyard.operators.routing import accepted_points
 from gaugeyard.plans import site
-from gaugeyard.sources.tables import Inputs, use_all_cores
+from gaugeyard.sources.tables import Inputs
 from gaugeyard.store.group import LoadId, TableGroup
 
 
@@ -84,7 +84,7 @@ def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five heaviest series of each metric and day, by their 95th percentile."""
-    return comparisons.heaviest_series(use_all_cores(_points(spark, data_dir)))
+    return comparisons.heaviest_series(_points(spark, data_dir))
 
 
 def series_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

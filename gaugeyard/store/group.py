@@ -7,6 +7,7 @@ is repeated finds its id in the commit. A location takes one writer at a time.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -133,14 +134,16 @@ class TableGroup:
         before, self._written = self._live, []
         try:
             yield
+            # Should the commit fail, it may still have landed, so from here on no new file may go.
+            written, self._written = self._written, []
             self._write_commit()
         except BaseException:
             self._read_commit()
+            self._discard_unused(self._written)
             raise
-        else:
-            self._discard_unused([*before, *self._written])
         finally:
             self._written = None
+        self._discard_unused([*before, *written])
 
     def append(self, layout: Layout, rows: DataFrame) -> list[Segment]:
         """Add rows to a table, in files of even size however skewed its partitions are."""
@@ -151,7 +154,8 @@ class TableGroup:
         """Add rows as they are arranged; ``subfolders`` are columns that partition each segment."""
         with self.transaction():
             folder = self._files.new_folder(f"{self.location}/{layout.name}/write=w")
-            rows.write.partitionBy(*layout.partition_by, *subfolders).parquet(folder)
+            writer = rows.write.options(**self._files.write_options)
+            writer.partitionBy(*layout.partition_by, *subfolders).parquet(folder)
             levels = [folder.removeprefix(f"{self.location}/")]
             levels += [f"{name}=*" for name in layout.partition_by]
             added = [Segment(path) for path in self._files.glob(self.location, "/".join(levels))]
@@ -236,9 +240,23 @@ class TableGroup:
         self._files.discard(self._commit_path(self._version - 2))
 
     def _state(self) -> dict:
-        return {"properties": self.properties, "loads": self._loads, "segments": self._live}
+        """Most writes touch the same partitions, so each is spelled out once and then numbered."""
+        numbers, writes = {}, defaultdict(list)
+        for segment in self._live:
+            number = numbers.setdefault(segment.partition_path, len(numbers))
+            writes[segment.write_path].append(number)
+        return {
+            "properties": self.properties,
+            "loads": self._loads,
+            "partitions": list(numbers),
+            "writes": writes,
+        }
 
     def _restore(self, state: dict) -> None:
         self.properties = state.get("properties", {})
         self._loads: dict[str, int] = state.get("loads", {})
-        self._live = [Segment(path) for path in state.get("segments", ())]
+        self._live = [
+            Segment(f"{write}/{state['partitions'][number]}".rstrip("/"))
+            for write, numbers in state.get("writes", {}).items()
+            for number in numbers
+        ]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeyard.functions.columns import or_zero
-from gaugeyard.functions.times import storage_day
+from gaugeyard.functions.times import storage_hour
 from gaugeyard.operators.reuse import cached
 from gaugeyard.operators.spans import SPAN, distinct_spans
 from gaugeyard.sources import schemas
@@ -17,15 +17,15 @@ from gaugeyard.streaming.feed import Feed
 SEEN_SPANS = Layout(
     "seen_spans",
     """trace_id string, span_id string, parent_span_id string, service string, is_error boolean,
-       ts timestamp, end_ts timestamp, day date""",
-    partition_by=("day",),
+       ts timestamp, end_ts timestamp, hour_no bigint""",
+    partition_by=("hour_no",),
 )
 AWAITED_PARENTS = Layout("awaited_parents", "trace_id string, span_id string, n_orphans bigint")
 TRACES = Layout(
     "traces",
     """trace_id string, n_spans bigint, n_errors bigint, n_roots bigint, n_orphans bigint,
-       services array<string>, start_ts timestamp, end_ts timestamp, day date""",
-    partition_by=("day",),
+       services array<string>, start_ts timestamp, end_ts timestamp, hour_no bigint""",
+    partition_by=("hour_no",),
 )
 _COUNTS = ("n_spans", "n_errors", "n_roots", "n_orphans")
 
@@ -47,11 +47,15 @@ def update_traces(tables: TableGroup, rows: DataFrame) -> None:
         return tables.read(layout, tables.append(layout, additions))
 
     spans = distinct_spans(rows, "parent_span_id", "service", "is_error", "ts", "end_ts")
-    with tables.transaction(), cached(spans.withColumn("day", storage_day("ts"))) as batch:
-        same_days = tables.read(SEEN_SPANS, tables.segments_like(SEEN_SPANS, batch))
-        new = recorded(SEEN_SPANS, batch.join(same_days, SPAN, "anti"))
+    with tables.transaction(), cached(spans.withColumn("hour_no", storage_hour("ts"))) as batch:
+        same_hours = tables.read(SEEN_SPANS, tables.segments_like(SEEN_SPANS, batch))
+        new = recorded(SEEN_SPANS, batch.join(same_hours, SPAN, "anti"))
         adopted = tables.read(AWAITED_PARENTS).join(new, SPAN, "semi")
-        orphaned = recorded(AWAITED_PARENTS, _missing_parents(tables, new))
+        with cached(_parents_elsewhere(new)) as wanted:
+            # Once counted, their size is known, and Spark broadcasts them if they are few.
+            earlier = tables.read(SEEN_SPANS, None if wanted.count() else [])
+            found = earlier.join(wanted, SPAN, "semi")
+            orphaned = recorded(AWAITED_PARENTS, wanted.join(found, SPAN, "anti"))
         touched = tables.segments_holding(TRACES, new.select("trace_id").distinct())
         summaries = _added_up(
             tables.read(TRACES, touched),
@@ -59,7 +63,7 @@ def update_traces(tables: TableGroup, rows: DataFrame) -> None:
             orphaned,
             adopted.withColumn("n_orphans", -F.col("n_orphans")),
         )
-        tables.replace(TRACES, touched, summaries.withColumn("day", storage_day("end_ts")))
+        tables.replace(TRACES, touched, summaries.withColumn("hour_no", storage_hour("end_ts")))
 
 
 def read_traces(tables: TableGroup) -> DataFrame:
@@ -75,15 +79,14 @@ def read_traces(tables: TableGroup) -> DataFrame:
     )
 
 
-def _missing_parents(tables: TableGroup, new: DataFrame) -> DataFrame:
+def _parents_elsewhere(new: DataFrame) -> DataFrame:
     """Most parents come in the same batch, so few ids are left to look for among all spans."""
-    wanted = (
+    return (
         new.where(F.col("parent_span_id").isNotNull())
         .groupBy("trace_id", F.col("parent_span_id").alias("span_id"))
         .agg(F.count("*").alias("n_orphans"))
         .join(new, SPAN, "anti")
     )
-    return wanted.join(tables.read(SEEN_SPANS).join(wanted, SPAN, "semi"), SPAN, "anti")
 
 
 def _as_summaries(spans: DataFrame) -> DataFrame:
