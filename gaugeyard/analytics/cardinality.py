@@ -8,7 +8,7 @@ from gaugeyard.functions.labels import filled_pairs, fingerprint
 from gaugeyard.functions.times import HOUR, hour_start, micros, micros_between
 from gaugeyard.operators.reuse import materialize
 from gaugeyard.operators.routing import TABLE
-from gaugeyard.operators.series import series_id
+from gaugeyard.operators.series import SERIES_ID, series_id
 
 
 def tag_impact(points: DataFrame) -> DataFrame:
@@ -32,9 +32,9 @@ def tag_impact(points: DataFrame) -> DataFrame:
     )
     rest = F.array_remove("pairs", F.col("tag"))
     new_rests = (
-        tags.select(*per_tag, fingerprint(*TABLE, rest).alias("id"))
+        tags.select(*per_tag, F.struct(*fingerprint(*TABLE, rest)).alias("id"))
         .distinct()
-        .join(series.select(fingerprint(*TABLE, "pairs").alias("id")), "id", "anti")
+        .join(series.select(F.struct(*fingerprint(*TABLE, "pairs")).alias("id")), "id", "anti")
         .groupBy(*per_tag)
         .agg(F.count("*").alias("n_new_rests"))
     )
@@ -51,10 +51,10 @@ def churn(points: DataFrame) -> DataFrame:
 
     A series enters the window with one row per hour, however many points it has.
     """
-    by_hour = Window.partitionBy("series_id.high", "series_id.low").orderBy("hour_start")
+    by_hour = Window.partitionBy(*SERIES_ID).orderBy("hour_start")
     pause = micros_between(F.lag("hour_start").over(by_hour), "hour_start")
     return (
-        points.select("db", series_id(), hour_start("ts"))
+        points.select("db", *series_id(), hour_start("ts"))
         .distinct()
         .withColumns({"pause": pause, "next_hour": F.lead("hour_start").over(by_hour)})
         .groupBy("db", "hour_start")

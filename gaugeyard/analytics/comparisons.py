@@ -4,14 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeyard.functions.columns import or_empty
-from gaugeyard.functions.labels import as_label
 from gaugeyard.functions.numbers import is_finite
 from gaugeyard.functions.times import day_of, hour_start
 from gaugeyard.operators.flatten import HOST_KEY
 from gaugeyard.operators.ranks import exact_percentiles
 from gaugeyard.operators.reuse import materialize
-from gaugeyard.operators.routing import SERIES, TABLE
-from gaugeyard.operators.series import counting, per_series, series_id
+from gaugeyard.operators.routing import SERIES
+from gaugeyard.operators.series import SERIES_ID, counting, per_series, series_id, series_names
 
 ZONE_KEY = "zone"
 
@@ -20,26 +19,14 @@ CONSTANT_WITHIN = 1e-9
 
 
 def heaviest_series(points: DataFrame, n_top: int = 5) -> DataFrame:
-    """Per metric and day, the ``n_top`` series with the greatest exact 95th percentile.
-
-    The values are ranked under compact series ids. Labels are made once per series and joined
-    to the percentiles.
-    """
-    measured = points.where(is_finite("val"))
-    values = measured.select(series_id(), day_of("ts").alias("day_date"), "val")
-    halves = ["high", "low"]
-    percentiles = exact_percentiles(
-        materialize(values.select("series_id.*", "day_date", "val")),
-        [*halves, "day_date"],
-        "val",
-        {"p95": 95},
-    )
-    spellings = measured.groupBy(*TABLE, "tags").count()
-    names = spellings.select(series_id(), *TABLE, as_label("tags")).select("series_id.*", *SERIES)
+    """Per metric and day, the ``n_top`` series with the greatest exact 95th percentile."""
+    day = day_of("ts").alias("day_date")
+    values = materialize(points.where(is_finite("val")).select(*series_id(), day, "val"))
+    percentiles = exact_percentiles(values, [*SERIES_ID, "day_date"], "val", {"p95": 95})
     # Spark applies a limit on this rank in every task before it shuffles.
     by_weight = Window.partitionBy("metric", "day_date").orderBy(F.desc("p95"), "db", "tags")
     return (
-        percentiles.join(names.distinct(), halves)
+        percentiles.join(series_names(points), SERIES_ID)
         .withColumn("rank_no", F.row_number().over(by_weight))
         .where(F.col("rank_no") <= n_top)
         .select("metric", "day_date", "rank_no", "db", "tags", "p95", "n_values")

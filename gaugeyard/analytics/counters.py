@@ -9,7 +9,7 @@ from gaugeyard.functions.numbers import is_finite
 from gaugeyard.functions.times import HOUR, SECOND, hour_start, micros, micros_between, period_no
 from gaugeyard.operators.ordered import with_neighbours, with_running
 from gaugeyard.operators.routing import SERIES, accepted_points
-from gaugeyard.operators.series import last_arrived, samples
+from gaugeyard.operators.series import SERIES_ID, last_arrived, samples, series_id
 from gaugeyard.sources.schemas import CUMULATIVE, DELTA, Detail
 
 COUNTERS = Detail(
@@ -64,8 +64,8 @@ def budget_burn(points: DataFrame, budget: float = 0.001, hours: int = 6) -> Dat
     ``burn`` is that share over the last ``hours`` clock hours as a multiple of the ``budget``.
     """
     is_error = or_empty(F.col("tags")[STATUS_KEY]).startswith("5").alias("is_error")
-    counts = samples(points.where(F.col("val") >= 0), is_error)
-    steps = with_neighbours(counts, SERIES, "ts", before=("val", -1))
+    counts = samples(points.where(F.col("val") >= 0), *series_id(), "db", is_error)
+    steps = with_neighbours(counts, SERIES_ID, "ts", before=("val", -1))
     increase = F.col("val") - F.when(F.col("val") < F.col("before"), 0).otherwise(F.col("before"))
     hourly = (
         steps.where(F.col("before").isNotNull())

@@ -14,7 +14,14 @@ from gaugeyard.operators.ordered import with_neighbours
 from gaugeyard.operators.ranks import exact_percentiles
 from gaugeyard.operators.reuse import materialize
 from gaugeyard.operators.routing import SERIES
-from gaugeyard.operators.series import counting, per_series, samples
+from gaugeyard.operators.series import (
+    SERIES_ID,
+    counting,
+    per_series,
+    samples,
+    series_id,
+    series_names,
+)
 from gaugeyard.operators.skew import salted_join
 from gaugeyard.store.group import Layout, TableGroup
 
@@ -27,8 +34,10 @@ MAX_LEVEL = 1e15
 
 BASELINES = Layout(
     "seasonal_baselines",
-    "db string, metric string, tags string, hour_of_day int, expected_val double, spread double",
+    """db string, metric string, tags string, hour_of_day int, expected_val double, spread double,
+       id_high bigint, id_low bigint""",
 )
+_SLOT = [*SERIES_ID, "hour_of_day"]
 CLUSTER_PROFILES = Layout("cluster_profiles", "cluster_no int, n_series bigint, mean array<double>")
 
 
@@ -86,24 +95,22 @@ def forecast_hours(
 
 def learn_baselines(tables: TableGroup, points: DataFrame, min_samples: int = 100) -> None:
     """Save each series' median by hour of day, and its median distance from those medians."""
-    history = materialize(samples(points).withColumn("hour_of_day", hour_of_day("ts")))
-    slot = [*SERIES, "hour_of_day"]
-    medians = exact_percentiles(history, slot, "val", {"expected_val": 50})
+    history = materialize(_samples_by_hour(points))
+    medians = exact_percentiles(history, _SLOT, "val", {"expected_val": 50})
     levels = materialize(medians.drop("n_values"))
-    deviations = salted_join(history, levels, slot, spread_by="ts").select(
-        *SERIES, F.abs(F.col("val") - F.col("expected_val")).alias("deviation")
+    deviations = salted_join(history, levels, _SLOT, spread_by="ts").select(
+        *SERIES_ID, F.abs(F.col("val") - F.col("expected_val")).alias("deviation")
     )
-    spreads = exact_percentiles(materialize(deviations), SERIES, "deviation", {"spread": 50})
-    trained = levels.join(spreads.where(F.col("n_values") >= min_samples), SERIES)
-    tables.replace(BASELINES, tables.segments(BASELINES), trained)
+    spreads = exact_percentiles(materialize(deviations), SERIES_ID, "deviation", {"spread": 50})
+    trained = spreads.where(F.col("n_values") >= min_samples).join(series_names(points), SERIES_ID)
+    tables.replace(BASELINES, tables.segments(BASELINES), levels.join(trained, SERIES_ID))
 
 
 def find_anomalies(tables: TableGroup, points: DataFrame, max_score: float = 6.0) -> DataFrame:
     """The samples that lie more than ``max_score`` spreads from their saved baseline."""
-    recent = samples(points).withColumn("hour_of_day", hour_of_day("ts"))
     baselines = tables.read(BASELINES).where(F.col("spread") > 0)
     return (
-        salted_join(recent, baselines, [*SERIES, "hour_of_day"], spread_by="ts")
+        salted_join(materialize(_samples_by_hour(points)), baselines, _SLOT, spread_by="ts")
         .withColumn("score", F.try_divide(F.col("val") - F.col("expected_val"), "spread"))
         .where(F.abs("score") > max_score)
         .select(*SERIES, "ts", "val", "expected_val", "spread", "score")
@@ -121,23 +128,25 @@ def growth_since_restart(
 
     A sample below ``restart_below`` times the one before marks a restart.
     """
-    past = samples(points.where(F.col("ts") < now))
-    paired = with_neighbours(past, SERIES, "ts", before=("val", -1))
+    past = samples(points.where(F.col("ts") < now), *series_id())
+    paired = with_neighbours(past, SERIES_ID, "ts", before=("val", -1))
     begins = F.coalesce(F.col("val") < restart_below * F.col("before"), F.lit(True))
-    history = materialize(paired.select(*SERIES, "ts", "val", begins.alias("begins")))
-    beginnings = history.where("begins").groupBy(*SERIES).agg(F.max("ts").alias("since_ts"))
+    history = materialize(paired.select(*SERIES_ID, "ts", "val", begins.alias("begins")))
+    beginnings = history.where("begins").groupBy(*SERIES_ID).agg(F.max("ts").alias("since_ts"))
     hours = micros_between(F.lit(now + horizon), "ts") / micros(HOUR)
     slope = F.when(F.min("val") == F.max("val"), 0.0).otherwise(F.regr_slope("val", hours))
     return (
-        salted_join(history, beginnings, SERIES, spread_by="ts")
+        salted_join(history, beginnings, SERIES_ID, spread_by="ts")
         .where(F.col("ts") >= F.col("since_ts"))
-        .groupBy(*SERIES, "since_ts")
+        .groupBy(*SERIES_ID, "since_ts")
         .agg(
             F.count("*").alias("n_samples"),
             slope.alias("slope_per_hour"),
             (F.avg("val") - slope * F.avg(hours)).alias("projected_val"),
         )
         .where(F.col("n_samples") >= min_samples)
+        .join(series_names(points), SERIES_ID)
+        .select(*SERIES, "since_ts", "n_samples", "slope_per_hour", "projected_val")
     )
 
 
@@ -161,6 +170,10 @@ def cluster_profiles(tables: TableGroup, points: DataFrame, n_clusters: int = 4)
     )
 
 
+def _samples_by_hour(points: DataFrame) -> DataFrame:
+    return samples(points, *series_id()).withColumn("hour_of_day", hour_of_day("ts"))
+
+
 def _daily_profiles(points: DataFrame) -> DataFrame:
     values = points.where(is_finite("val"))
     hours = per_series(values, hour_of_day("ts").alias("hour"), total=(F.sum, "val"), n=counting())

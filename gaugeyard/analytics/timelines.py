@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeyard.functions.columns import hash_first
+from gaugeyard.functions.labels import as_label
 from gaugeyard.functions.numbers import floor_div, is_finite
 from gaugeyard.functions.times import HOUR, MINUTE, micros, micros_between, period_no
 from gaugeyard.operators.ordered import asof_join, with_neighbours, with_running
 from gaugeyard.operators.reuse import materialize
 from gaugeyard.operators.routing import SERIES
-from gaugeyard.operators.series import per_series, samples
+from gaugeyard.operators.series import SERIES_ID, per_series, samples, series_id, series_names
+from gaugeyard.operators.skew import salted_join
 
 
 def resample(
@@ -67,7 +69,8 @@ def usage_against_limit(
     usage: DataFrame, limits: DataFrame, max_age: timedelta = 2 * HOUR
 ) -> DataFrame:
     """Each usage sample with the latest limit of the same service and tags, and their ratio."""
-    matched = asof_join(samples(usage), samples(limits), ["db", "tags"], max_age)
+    used, allowed = (samples(points, "db", as_label("tags")) for points in (usage, limits))
+    matched = asof_join(used, allowed, ["db", "tags"], max_age)
     limit = F.col("match.val")
     return matched.select(
         "db",
@@ -91,11 +94,12 @@ def alert_episodes(
     A sample at or below the threshold ends a run, as does a silence longer than ``max_gap``.
     The alert fires on the sample that makes the run long enough.
     """
+    watched = points.where(F.col("metric").isin(*thresholds))
     limits = F.map_from_arrays(F.lit(list(thresholds)), F.lit(list(thresholds.values())))
-    threshold = limits[F.col("metric")]
+    threshold = F.col("threshold")
     paired = with_neighbours(
-        samples(points.where(F.col("metric").isin(*thresholds))),
-        SERIES,
+        samples(watched, *series_id(), limits[F.col("metric")].alias("threshold")),
+        SERIES_ID,
         "ts",
         before_ts=("ts", -1),
         before_val=("val", -1),
@@ -104,11 +108,11 @@ def alert_episodes(
     is_close = micros_between("before_ts", "ts") <= micros(max_gap)
     opens = F.when(is_close & (F.col("before_val") > threshold), None).otherwise(F.col("ts"))
     above = paired.where(F.col("val") > threshold).select(
-        *SERIES, "ts", "val", "would_fire", opens.alias("opens")
+        *SERIES_ID, "ts", "val", "would_fire", opens.alias("opens")
     )
-    return (
-        with_running(materialize(above), SERIES, "ts", start_ts=(F.max, "opens"))
-        .groupBy(*SERIES, "start_ts")
+    episodes = materialize(
+        with_running(materialize(above), SERIES_ID, "ts", start_ts=(F.max, "opens"))
+        .groupBy(*SERIES_ID, "start_ts")
         .agg(
             F.min("would_fire").alias("fired_ts"),
             F.max("ts").alias("end_ts"),
@@ -117,6 +121,8 @@ def alert_episodes(
         )
         .where(F.col("n_samples") >= min_samples)
     )
+    named = salted_join(episodes, series_names(watched), SERIES_ID, spread_by="start_ts")
+    return named.select(*SERIES, "start_ts", "fired_ts", "end_ts", "n_samples", "peak_val")
 
 
 def time_weighted_means(readings: DataFrame, max_hold: timedelta = 15 * MINUTE) -> DataFrame:

@@ -37,14 +37,13 @@ def filled_pairs(pairs: ColumnLike) -> Column:
     return F.coalesce(F.sort_array(filled), F.array())
 
 
-def fingerprint(*parts: ColumnLike) -> Column:
-    """A 128-bit hash that stands in for the parts in groupings and joins.
+def fingerprint(*parts: ColumnLike) -> list[Column]:
+    """A 128-bit hash, as two columns, that stands in for the parts in groupings and joins.
 
-    It costs a third of a label and is far smaller to shuffle. Among a trillion different inputs,
-    the chance that any two collide is about 1e-15.
+    It costs half as much as a label and is far smaller to shuffle. Among a trillion different
+    inputs, the chance that any two collide is about 1e-15.
     """
-    halves = (F.xxhash64(F.lit(name), *parts).alias(name) for name in ("high", "low"))
-    return F.struct(*halves)
+    return [F.xxhash64(F.lit(seed), *parts) for seed in (1, 2)]
 
 
 def _escaped(text: Column) -> Column:

@@ -5,11 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeyard.functions.labels import as_label
 from gaugeyard.functions.times import storage_day
 from gaugeyard.operators.reuse import cached
 from gaugeyard.operators.routing import TABLE, accepted_points
-from gaugeyard.operators.series import last_arrived
+from gaugeyard.operators.series import SERIES_ID, last_arrived, series_id
 from gaugeyard.store.catalog import TableOptions
 from gaugeyard.store.wide import WIDE, RowCounts, WideStore
 
@@ -39,7 +38,7 @@ def backfill(
         located = points.join(store.lookup(), TABLE).withColumn("day", storage_day("ts"))
         touched = store.segments_like(WIDE, located)
         both = points.unionByName(store.points(touched).select(*points.columns))
-        labelled = both.withColumn("series", as_label("tags"))
-        store.write_points(last_arrived(labelled, [*TABLE, "series", "ts"], *_VALUES), counts)
+        winners = last_arrived(both.select("*", *series_id()), [*SERIES_ID, "ts"], *TABLE, *_VALUES)
+        store.write_points(winners, counts)
         store.drop(touched)
     return counts

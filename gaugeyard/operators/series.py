@@ -1,53 +1,67 @@
-"""From points, whose tags are maps, to series, whose tags are labels."""
+"""From points, whose tags are maps, to series.
+
+A series is named by db, metric and the label of its tags. Labels are long and cost several times
+as much as reading their row, so work on single samples runs under compact ids instead, and the
+names are joined to its results.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeyard.functions.columns import column, hash_first
+from gaugeyard.functions.columns import ColumnLike, column, hash_first
 from gaugeyard.functions.labels import as_label, filled_pairs, fingerprint
 from gaugeyard.functions.numbers import is_finite
 from gaugeyard.operators.ordered import Mergeable
 from gaugeyard.operators.routing import SERIES, TABLE
 
+# The two halves of a series' fingerprint.
+SERIES_ID = ["id_high", "id_low"]
+
+
+def series_id() -> list[Column]:
+    """The ``SERIES_ID`` columns of a point."""
+    halves = fingerprint(*TABLE, filled_pairs("tags"))
+    return [half.alias(name) for half, name in zip(halves, SERIES_ID, strict=True)]
+
+
+def series_names(points: DataFrame) -> DataFrame:
+    """One row per series, with its id and its name."""
+    # Were the count unused, Spark would drop this grouping and label every point.
+    spellings = points.groupBy(*TABLE, "tags").count().where(F.col("count") > 0)
+    return spellings.select(*series_id(), *TABLE, as_label("tags")).distinct()
+
+
+def samples(points: DataFrame, *identity: ColumnLike) -> DataFrame:
+    """One finite ``val`` per ``ts``, the greatest, for each series as ``identity`` names it."""
+    named = points.where(is_finite("val")).select(*identity, "ts", "val")
+    return named.groupBy(*named.columns[:-1]).agg(F.max("val").alias("val"))
+
 
 def counting(condition: Column | None = None) -> Mergeable:
     """A count of all rows, or of those that meet ``condition``."""
     return F.sum, F.lit(1) if condition is None else F.when(condition, 1).otherwise(0)
 
 
-def series_id() -> Column:
-    """A compact stand-in for the series of a point, for work that does not show its label."""
-    return fingerprint(*TABLE, filled_pairs("tags")).alias("series_id")
-
-
 def per_series(points: DataFrame, *by: Column, **aggregates: Mergeable) -> DataFrame:
-    """Aggregate points per series and the named columns ``by``.
+    """Aggregate points per named series and the columns ``by``.
 
-    A label costs several times as much as reading its row. So points are first reduced by their
-    tags as they are spelled, and only those groups are labelled and merged.
+    Points are first reduced by their tags as they are spelled. Only those groups are labelled,
+    and merged where their labels agree.
     """
     spelling = (F.map_keys("tags").alias("_keys"), F.map_values("tags").alias("_values"))
-    by_names = points.select(*by).columns
-    reduced = points.groupBy(*hash_first(*by, *TABLE, *spelling)).agg(
-        *(merge(column(value)).alias(name) for name, (merge, value) in aggregates.items())
-    )
     return (
-        reduced.withColumn("tags", F.map_from_arrays("_keys", "_values"))
+        points.groupBy(*hash_first(*by, *TABLE, *spelling))
+        .agg(*(merge(column(value)).alias(name) for name, (merge, value) in aggregates.items()))
+        .withColumn("tags", F.map_from_arrays("_keys", "_values"))
         .withColumn("tags", as_label("tags"))
-        .groupBy(*hash_first(*SERIES, *by_names))
+        .groupBy(*hash_first(*SERIES, *points.select(*by).columns))
         .agg(*(merge(F.col(name)).alias(name) for name, (merge, _) in aggregates.items()))
         .drop("_hash")
     )
 
 
-def samples(points: DataFrame, *traits: Column) -> DataFrame:
-    """One finite ``val`` per series and ``ts``, the greatest; ``traits`` derive from the tags."""
-    labelled = points.where(is_finite("val")).select(*TABLE, as_label("tags"), *traits, "ts", "val")
-    return labelled.groupBy(*labelled.columns[:-1]).agg(F.max("val").alias("val"))
-
-
 def last_arrived(points: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
     """Per key, the ``values`` of the point that arrived last, so that corrections win."""
     winner = F.max_by(F.struct(*values), "arrival").alias("_winner")

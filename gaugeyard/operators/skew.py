@@ -1,4 +1,4 @@
-"""Find heavy keys, and join on keys that may hold a large share of all rows."""
+"""Keep tasks even: find heavy keys, join on them, and spread small scans."""
 
 from collections.abc import Sequence
 
@@ -50,3 +50,12 @@ def salted_join(
     spread = sized(facts).select(*facts.columns, one_salt.alias("_salt"))
     copied = sized(lookup).select(*lookup.columns, every_salt.alias("_salt"))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def use_all_cores(scan: DataFrame, waves: float = 0.5) -> DataFrame:
+    """Deal out the rows of a scan with at most ``waves`` splits per core; leave a larger one be.
+
+    Telemetry compresses so well that one small file can hold many seconds of work.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= waves * cores else scan

@@ -4,5 +4,7 @@ SELECT db, metric, listed.db IS NULL AS is_new,
     if(partition_num > 0, partition_num, 4) AS n_partitions,
     if(listed.ttl_hours > 0, listed.ttl_hours, 24) AS ttl_hours
 FROM first_points
-JOIN (SELECT db, metric, list(column_name) AS used FROM used_columns GROUP BY ALL) USING (db, metric)
+JOIN (
+    SELECT db, metric, list(column_name) AS used FROM used_columns GROUP BY ALL
+) USING (db, metric)
 FULL JOIN store_tables listed USING (db, metric)

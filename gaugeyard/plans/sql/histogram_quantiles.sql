@@ -12,7 +12,9 @@ WITH kept AS (
         sum(sum(own)) OVER (PARTITION BY db, metric, hour_start, edges ORDER BY i) AS so_far,
         sum(sum(own)) OVER (PARTITION BY db, metric, hour_start, edges) AS total,
         if(i = 1, least(0, edges[1]), edges[i - 1]) AS low
-    FROM (SELECT *, unnest(bucket_counts) AS own, generate_subscripts(bucket_counts, 1) AS i FROM kept)
+    FROM (
+        SELECT *, unnest(bucket_counts) AS own, generate_subscripts(bucket_counts, 1) AS i FROM kept
+    )
     GROUP BY db, metric, hour_start, edges, i
 ), reached AS (
     SELECT *, low + (coalesce(edges[i], low) - low) * (pct * total / 100 - (so_far - n)) / n AS val

@@ -15,7 +15,11 @@ WITH all_rows AS (
 ), all_tables AS (
     SELECT db, metric, coalesce(n_rows, 0) AS n_rows, key_tags,
         listed.db IS NOT NULL OR had_rows AS old_table
-    FROM (SELECT db, metric, count(*) AS n_rows, bool_or(is_old) AS had_rows FROM all_rows GROUP BY ALL)
+    FROM (
+        SELECT db, metric, count(*) AS n_rows, bool_or(is_old) AS had_rows
+        FROM all_rows
+        GROUP BY db, metric
+    )
     FULL JOIN store_tables listed USING (db, metric)
 )
 SELECT db, metric, column_name,

@@ -9,7 +9,8 @@ WITH held AS (
     )
 ), pieces AS (
     SELECT sid, value, hour_start,
-        epoch_us(least(till, hour_start + INTERVAL 1 HOUR)) - epoch_us(greatest(since, hour_start)) AS us
+        epoch_us(least(till, hour_start + INTERVAL 1 HOUR))
+            - epoch_us(greatest(since, hour_start)) AS us
     FROM (
         SELECT *, unnest(range(date_trunc('hour', since), till, INTERVAL 1 HOUR)) AS hour_start
         FROM held

@@ -9,7 +9,9 @@ SELECT db, metric, tags, count(*) AS n_hours,
         WHEN max(x) - min(x) > 1e-9 * max(abs(x)) AND max(y) - min(y) > 1e-9 * max(abs(y))
         THEN corr(x, y)
     END AS correlation
-FROM (SELECT db, metric, tags, hour_start, avg(val) AS x FROM marked WHERE NOT is_target GROUP BY ALL)
+FROM (
+    SELECT db, metric, tags, hour_start, avg(val) AS x FROM marked WHERE NOT is_target GROUP BY ALL
+)
 JOIN (SELECT hour_start, avg(val) AS y FROM marked WHERE is_target GROUP BY ALL) USING (hour_start)
 GROUP BY db, metric, tags
 HAVING count(*) >= 24

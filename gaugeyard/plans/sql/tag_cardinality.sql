@@ -1,5 +1,6 @@
 WITH usage AS (
-    SELECT db, metric, pair.key AS tag_key, count(*) AS n_rows, count(DISTINCT pair.value) AS n_values
+    SELECT db, metric, pair.key AS tag_key, count(*) AS n_rows,
+        count(DISTINCT pair.value) AS n_values
     FROM (SELECT db, metric, unnest(tag_pairs) AS pair FROM stored_rows)
     WHERE pair.value <> ''
     GROUP BY db, metric, tag_key

@@ -3,7 +3,8 @@ WITH judged AS (
     FROM stored_samples
     WHERE metric IN ('process.cpu.utilization', 'gateway.queue.depth')
 ), linked AS (
-    SELECT *, lag(is_above) OVER in_time AND ts <= lag(ts) OVER in_time + INTERVAL 40 MINUTE AS goes_on
+    SELECT *,
+        lag(is_above) OVER in_time AND ts <= lag(ts) OVER in_time + INTERVAL 40 MINUTE AS goes_on
     FROM judged
     WINDOW in_time AS (PARTITION BY db, metric, tags ORDER BY ts)
 )

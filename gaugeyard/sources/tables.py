@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeyard.operators.skew import use_all_cores
 from gaugeyard.sources import schemas
 from gaugeyard.sources.schemas import VALUES_ONLY, Detail, request_schema
 
@@ -24,15 +25,6 @@ def read_points(spark: SparkSession, path: str) -> DataFrame:
     return points.withColumnRenamed("field_values", "fields")
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores; leave any other as it is.
-
-    Telemetry compresses so well that one small file can hold seconds of work.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
 @dataclass(frozen=True)
 class Inputs:
     """A folder that holds each input table as ``<name>.parquet``."""

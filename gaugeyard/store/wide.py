@@ -14,11 +14,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from gaugeyard.functions.columns import or_empty
 from gaugeyard.functions.times import storage_day
 from gaugeyard.operators.bounded import collect_metadata, local_table, lookup_table
 from gaugeyard.operators.flatten import ARRIVAL_TYPE
 from gaugeyard.operators.inference import DATA_TYPES, TAG, TIME, VALUE, infer_columns
 from gaugeyard.operators.routing import TABLE
+from gaugeyard.operators.skew import use_all_cores
 from gaugeyard.store.catalog import ColumnInfo, TableInfo, TableOptions
 from gaugeyard.store.group import Layout, Segment, TableGroup
 
@@ -83,12 +85,11 @@ class WideStore(TableGroup):
             name = f"get(columns, {i})"
             return F.expr(f"coalesce(tags[{name}], fields[{name}], '') AS {slot(i)}")
 
-        def key_value(i: int) -> Column:
-            return F.expr(f"if({i} < size(key_tags), coalesce(tags[key_tags[{i}]], ''), null)")
-
+        # The lambda also keeps Spark from fusing all cells into one method, which would be too
+        # large for the JVM to compile.
+        key_values = F.transform("key_tags", lambda key: or_empty(F.col("tags")[key]))
         with self.transaction():
             for width, tables in by_width(self.tables[name] for name in counts).items():
-                n_keys = max(len(table.key_tags) for table in tables)
                 wide = points.join(self.lookup(tables), TABLE).select(
                     *self.value_columns,
                     *map(cell, range(width)),
@@ -96,7 +97,7 @@ class WideStore(TableGroup):
                     *self.hidden_columns,
                     *FOLDERS,
                     storage_day("ts").alias("day"),
-                    hash_bucket(map(key_value, range(n_keys)), F.col("partitions")).alias("bucket"),
+                    hash_bucket(key_values, F.col("partitions")).alias("bucket"),
                 )
                 self.write_wide(self.arranged(wide, sum(counts[t.name] for t in tables)))
 
@@ -120,7 +121,7 @@ class WideStore(TableGroup):
             if unknown := set(key) - set(table.key_tags):
                 raise ValueError(f"not key tags of {metric}: {sorted(unknown)}")
             values = {name: F.lit(key.get(name, "")) for name in table.key_tags}
-            bucket = hash_bucket(values.values(), F.lit(table.partitions))
+            bucket = hash_bucket(F.array(*values.values()), F.lit(table.partitions))
             rows = rows.where(F.col("bucket") == bucket)
             for name, value in values.items():
                 rows = rows.where(cells[name] == value)
@@ -136,7 +137,8 @@ class WideStore(TableGroup):
                 (k, v) -> v != '' AND NOT array_contains(field_keys, k))"""
             field_values = f"transform(field_keys, k -> {cells}[array_position(columns, k) - 1])"
             fields = f"map_filter(map_from_arrays(field_keys, {field_values}), (k, v) -> v != '')"
-            rows = self.scan_wide(width, self.segments_of(tables, segments))
+            # Spark packs the largest files into one task, and in a small store they are most of it.
+            rows = use_all_cores(self.scan_wide(width, self.segments_of(tables, segments)), waves=4)
             return rows.join(self.lookup(tables), FOLDERS).selectExpr(
                 *TABLE,
                 *self.value_columns,
@@ -231,9 +233,9 @@ class WideStore(TableGroup):
         self.tables = {t.name: t for t in map(TableInfo.from_dict, state.get("tables", ()))}
 
 
-def hash_bucket(key_values: Iterable[Column], partitions: Column) -> Column:
-    """The hash partition for the values of a table's key tags, in key order; nulls are skipped."""
-    return F.pmod(F.xxhash64(F.lit(0), *key_values), partitions).cast("int")
+def hash_bucket(key_values: Column, partitions: Column) -> Column:
+    """The hash partition for an array with the values of a table's key tags, in their order."""
+    return F.pmod(F.xxhash64(key_values), partitions).cast("int")
 
 
 def slot(position: int) -> str:

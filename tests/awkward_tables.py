@@ -36,12 +36,15 @@ def write(folder: Path, seed: int, size: float = 1.0) -> str:
         "reading_lookups": (_lookups(), schemas.LOOKUPS),
     }
     for name, (rows, schema) in contents.items():
-        write_parquet(folder / f"{name}.parquet", random.sample(rows, int(len(rows) * size)), schema)
+        shuffled = random.sample(rows, int(len(rows) * size))
+        write_parquet(folder / f"{name}.parquet", shuffled, schema)
     return str(folder)
 
 
 def _some(random: Random, make, most: int) -> list | None:
-    return None if random.random() < 0.05 else [make(random) for _ in range(random.randint(0, most))]
+    if random.random() < 0.05:
+        return None
+    return [make(random) for _ in range(random.randint(0, most))]
 
 
 def _odd_pairs(random: Random, chance: float) -> list[tuple]:
@@ -56,12 +59,14 @@ def _number(random: Random, usual: float) -> float | None:
 def _point(random: Random) -> dict:
     def side() -> dict | None:
         counts = _some(random, lambda r: r.randint(-1, 4), 5)
-        return random.choice([None, {"offset": random.choice([None, -7, 3]), "bucket_counts": counts}])
+        offset = random.choice([None, -7, 3])
+        return random.choice([None, {"offset": offset, "bucket_counts": counts}])
 
+    time = nanos(20 * random.randint(-6, 72)) + 999
     bounds = random.choice([[1.0, 2.5], [1.0, 2.5], [-3.0, 1e21], [2.0, 2.0], [1.0, math.inf], []])
     return {
         "attributes": attrs(_odd_pairs(random, 0.12)) or None,
-        "time_unix_nano": random.choice([None, 0, *[nanos(20 * random.randint(-6, 72)) + 999] * 12]),
+        "time_unix_nano": random.choice([None, 0, *[time] * 12]),
         "start_time_unix_nano": random.choice([None, 0, 0, 0, 7]),
         "as_double": random.choice([None, _number(random, random.randint(0, 3) / 2)]),
         "as_int": random.choice([None, 1, 2, 9]),
@@ -144,7 +149,7 @@ def _stored_points(random: Random) -> list[dict]:
         for tags in tag_sets:
             minute, end = -72 * 60, random.choice([-200, -40, 60])
             while minute <= end:
-                spelled = [*tags.items(), *random.choice([[], [], [("gone", "")], [("gone", None)]])]
+                spelled = [*(tags | random.choice([{}, {}, {"gone": ""}, {"gone": None}])).items()]
                 odd = metric != site.MEMORY_USAGE or random.random() < 0.2
                 val = random.choice(usual)
                 rows.append(
@@ -181,19 +186,19 @@ def _spans(random: Random) -> list[dict]:
     for trace_no in range(40):
         n_spans = random.randint(1, 30)
         for i in range(n_spans):
-            parents = [None, "", "ffff", f"{random.randrange(n_spans):x}", *[f"{max(i - 1, 0):x}"] * 4]
+            others = [0, 0xFFFF, random.randrange(n_spans), *[max(i - 1, 0)] * 4]
             start = -10 * random.randint(0, 140)
             rows.append(
                 {
                     "trace_id": f"{trace_no:x}",
                     "span_id": f"{i:x}",
-                    "parent_span_id": random.choice([*parents, "0"]),
+                    "parent_span_id": random.choice([None, "", *(f"{no:x}" for no in others)]),
                     "name": random.choice([None, "", "get", "Get", "get ", "put"]),
                     "kind": random.choice([None, "SERVER", "CLIENT"]),
                     "status_code": random.choice([None, "OK", "ERROR", "ERROR", "ERROR", "ERROR"]),
                     "ts": random.choice([None, *[at(start)] * 15]),
                     "end_ts": random.choice([None, at(start - 1), at(start), *[at(10)] * 9]),
-                    "attributes": some_of(messaging_system=["q", "", None], zone=["south", "", None]),
+                    "attributes": some_of(messaging_system=["q", "", None], zone=["s", "", None]),
                     "resource_attrs": some_of(
                         service_name=[*SERVICES, None], host_name=["h1", "h2", ""], zone=["north"]
                     ),

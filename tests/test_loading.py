@@ -72,7 +72,8 @@ def test_any_name_is_accepted_and_similar_names_stay_apart(store):
 
 def test_a_very_wide_table_lives_beside_narrow_ones(store):
     many = {f"k{i}": str(i) for i in range(90)}
-    load_requests(store, requests(request(1, entry(gauge("wide", point(1, many)), gauge("m", point(2))))))
+    sent = entry(gauge("wide", point(1, many)), gauge("m", point(2)))
+    load_requests(store, requests(request(1, sent)))
     service = {"service.name": "shop"}
     assert_rows(store.points().select("metric", "tags"), [("wide", many | service), ("m", service)])
 

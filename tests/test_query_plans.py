@@ -18,7 +18,8 @@ def steps(plan: str, name: str) -> int:
 
 
 def test_flattening_is_one_scan_without_a_shuffle_or_python(spark, sample_dir):
-    plan = plan_of(accepted_points(Inputs(spark, sample_dir).table("metric_requests", request_schema())))
+    scan = Inputs(spark, sample_dir).table("metric_requests", request_schema())
+    plan = plan_of(accepted_points(scan))
     assert (steps(plan, "Scan"), steps(plan, "Exchange")) == (1, 0)
     assert "Python" not in plan and "bucket_counts" not in plan
 

@@ -84,7 +84,8 @@ def test_percentiles_are_exact_for_heavy_and_light_groups(spark, heavy_rows):
     expected = []
     for key, values in groups.items():
         ranked = sorted(value for value in values if value is not None)
-        picks = [ranked[-(-p * len(ranked) // 100) - 1] if ranked else None for p in (1, 50, 99, 100)]
+        ranks = [(percent * len(ranked) + 99) // 100 for percent in percents.values()]
+        picks = [ranked[rank - 1] if ranked else None for rank in ranks]
         expected.append((key, len(ranked), *picks))
     rows = frame([(k, v) for k, values in groups.items() for v in values], "key string, v double")
     assert_rows(exact_percentiles(rows, ["key"], "v", percents, heavy_rows), expected)

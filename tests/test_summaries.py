@@ -21,7 +21,8 @@ def exact(folder: str, query: str) -> list[tuple]:
 
 
 def test_the_catalog_recognises_a_load_that_it_has(tables):
-    rollups.update_catalog(tables, points(stored(0, 1.0, k="a"), stored(0, 1.0, k="b")), LoadId("1"))
+    old = points(stored(0, 1.0, k="a"), stored(0, 1.0, k="b"))
+    rollups.update_catalog(tables, old, LoadId("1"))
     for _ in range(2):
         load = points(stored(5, 1.0, k="b"), stored(5, None, k="c"))
         rollups.update_catalog(tables, load, LoadId("2"))
@@ -48,7 +49,8 @@ def test_downsampling_a_day_again_replaces_that_day(tables):
     rollups.downsample(tables, points(stored(-DAY, 1.0), stored(0, 2.0), stored(60, 3.0)))
     rollups.downsample(tables, points(stored(0, 9.0)))
     for resolution in ("hour", "day"):
-        assert_rows(rollups.read_downsampled(tables, resolution).select("avg_val"), [(1.0,), (9.0,)])
+        means = rollups.read_downsampled(tables, resolution).select("avg_val")
+        assert_rows(means, [(1.0,), (9.0,)])
 
 
 @pytest.fixture

@@ -121,7 +121,8 @@ def test_no_loaded_series_is_split_over_partitions(spark, awkward_dir):
     totals = hash_partition(spark, awkward_dir).groupBy("db", "metric").sum("n_rows", "n_series")
     expected = """SELECT db, metric, count(*) AS n, count(DISTINCT tags) AS n_series
         FROM accepted_points GROUP BY ALL"""
-    assert_matches_sql(totals.toDF("db", "metric", "n", "n_series"), awkward_dir, completed(expected))
+    named = totals.toDF("db", "metric", "n", "n_series")
+    assert_matches_sql(named, awkward_dir, completed(expected))
 
 
 def test_sql_sees_one_database_with_exact_names_and_bound_values(spark, store):
@@ -163,6 +164,7 @@ def test_readings_are_appended_and_wrong_batches_are_refused_whole(tables):
 
 
 def test_a_single_binding_is_answered_like_a_table_of_them(spark):
-    readings = frame([(NOON, 1, 2.0, 0), (at(1), 1, 1.0, 1), (at(2), None, 9.0, 1)], schemas.READINGS)
+    rows = [(NOON, 1, 2.0, 0), (at(1), 1, 1.0, 1), (at(2), None, 9.0, 1)]
+    readings = frame(rows, schemas.READINGS)
     assert_rows(look_up(readings, 1), [(0, 1, 2, at(1), 1.0, 1)])
     assert_rows(look_up(readings, None), [(0, None, 0, None, None, None)])
