@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugeyard.functions.columns import or_empty
 from gaugeyard.functions.numbers import is_finite
 from gaugeyard.functions.times import day_of, hour_start
+from gaugeyard.operators.bounded import broadcast_if_few
 from gaugeyard.operators.flatten import HOST_KEY
 from gaugeyard.operators.ranks import exact_percentiles
 from gaugeyard.operators.reuse import materialize
@@ -37,8 +38,7 @@ def correlate_with(points: DataFrame, db: str, metric: str, min_hours: int = 24)
     """The Pearson correlation of each other series' hourly means with those of one table."""
     values, hour = points.where(is_finite("val")), hour_start("ts")
     is_target = (F.col("db") == db) & (F.col("metric") == metric)
-    # One row per hour: adaptive execution measures it and broadcasts it unless it is huge.
-    target = values.where(is_target).groupBy(hour).agg(F.avg("val").alias("y"))
+    target = materialize(values.where(is_target).groupBy(hour).agg(F.avg("val").alias("y")))
     hourly = per_series(values.where(~is_target), hour, total=(F.sum, "val"), n=counting())
 
     def varies(name: str) -> Column:
@@ -48,7 +48,7 @@ def correlate_with(points: DataFrame, db: str, metric: str, min_hours: int = 24)
     clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
     return (
         hourly.withColumn("x", F.col("total") / F.col("n"))
-        .join(target, "hour_start")
+        .join(broadcast_if_few(target), "hour_start")
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("n_hours"),

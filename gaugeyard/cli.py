@@ -128,7 +128,8 @@ def _describe(spark: SparkSession, args: Args) -> None:
 
 def _sql(spark: SparkSession, args: Args) -> None:
     """Run a query in one database of a store."""
-    _deliver(run_sql(WideStore(spark, args.store), args.db, args.statement, args.bind), args)
+    store, days = WideStore(spark, args.store), (args.first_day, args.last_day)
+    _deliver(run_sql(store, args.db, args.statement, args.bind, days=days), args)
 
 
 def _job(spark: SparkSession, args: Args) -> None:
@@ -205,6 +206,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command(_sql, "store", "db", "statement", groups=[_output_flags])
     add("--bind", type=json.loads, help="a JSON object with the values of the :name markers")
+    add("--first-day", type=date.fromisoformat, default=date.min, help="read no earlier day")
+    add("--last-day", type=date.fromisoformat, default=date.max, help="read no later day")
 
     add = command(_job, groups=[_output_flags])
     add("name", choices=sorted(jobs()), metavar="name", help="one of: %(choices)s")

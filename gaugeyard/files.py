@@ -58,7 +58,7 @@ class Files:
     def create_text(self, path: str, text: str) -> None:
         """Write a new file that appears whole or not at all."""
         folder, name = path.rsplit("/", 1)
-        draft = self.new_folder(f"{folder}/.{name}.")
+        draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
         stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(text.encode())

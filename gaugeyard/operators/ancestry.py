@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeyard.functions.columns import or_zero
+from gaugeyard.operators.bounded import broadcast_if_few
 from gaugeyard.operators.reuse import materialize
 from gaugeyard.operators.skew import salted_join
 from gaugeyard.operators.spans import SPAN
@@ -44,7 +45,7 @@ def with_ancestry(
     n_groups = max(n_spans // spans_per_task, 4 * cores)
     if largest <= spans_per_task:
         return _walk_in_tasks(spans, gather, n_groups)
-    large = materialize(sizes.where(F.col("count") > spans_per_task).select("trace_id"))
+    large = broadcast_if_few(materialize(sizes.where(F.col("count") > spans_per_task)))
     return _walk_in_tasks(spans.join(large, "trace_id", "anti"), gather, n_groups).unionByName(
         _walk_by_joins(spans.join(large, "trace_id", "semi"), gather)
     )

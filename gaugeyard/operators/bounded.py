@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 MAX_METADATA_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_BROADCAST_ROWS = 200_000
 
 
 def collect_metadata(rows: DataFrame, what: str, most: int = MAX_METADATA_ROWS) -> list[Row]:
@@ -34,6 +35,14 @@ def lookup_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Dat
     return spark.createDataFrame(table, schema).hint(strategy)
 
 
+def broadcast_if_few(narrow: DataFrame) -> DataFrame:
+    """Materialized rows of a few small columns as one side of a join: broadcast if they are few.
+
+    Otherwise the join is shuffled, and adaptive execution splits the partitions of heavy keys.
+    """
+    return narrow.hint("broadcast" if narrow.count() <= MAX_BROADCAST_ROWS else "merge")
+
+
 def _arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)

@@ -13,9 +13,9 @@ DATA_TYPES = {TIME: "timestamp", VALUE: "double", TAG: "string", FIELD: "string"
 def infer_columns(points: DataFrame) -> DataFrame:
     """One row per table and ``column_name`` that the points use, and one per table with none.
 
-    ``n_points`` counts the points that have the column, or all of the table's. The ``first`` of
-    them by arrival gives the ``role``, 'tag' or 'field'. The tags whose first point is also the
-    table's make its hash key.
+    ``n_points`` counts the points that have the column, or all of the table's, and ``oldest_us``
+    is their least ts. The ``first`` of them by arrival gives the ``role``, 'tag' or 'field'. The
+    tags whose first point is also the table's make its hash key.
     """
 
     def uses(keys: str, role: str) -> Column:
@@ -27,14 +27,20 @@ def infer_columns(points: DataFrame) -> DataFrame:
     # Points repeat a few combinations of keys, so only those are exploded.
     shape = (F.map_keys("tags").alias("tag_keys"), F.map_keys("fields").alias("field_keys"))
     shapes = points.groupBy(*hash_first(*TABLE, *shape)).agg(
-        F.count("*").alias("n_points"), F.min("arrival").alias("first")
+        F.count("*").alias("n_points"),
+        F.min("arrival").alias("first"),
+        F.min(F.unix_micros("ts")).alias("oldest_us"),
     )
     all_uses = F.concat(F.array(F.lit(None)), uses("tag_keys", TAG), uses("field_keys", FIELD))
     return (
-        shapes.select(*TABLE, "n_points", "first", F.inline(all_uses))
+        shapes.select("*", F.inline(all_uses))
         .groupBy(*TABLE, "column_name")
-        .agg(F.sum("n_points").alias("n_points"), F.min(F.struct("first", "role")).alias("use"))
-        .select(*TABLE, "column_name", "n_points", "use.*")
+        .agg(
+            F.sum("n_points").alias("n_points"),
+            F.min(F.struct("first", "role")).alias("use"),
+            F.min("oldest_us").alias("oldest_us"),
+        )
+        .select(*TABLE, "column_name", "n_points", "oldest_us", "use.*")
     )
 
 

@@ -1,7 +1,8 @@
 """What each job returns, stated once more as plain DuckDB SQL over the input tables.
 
 The tests compare every job with its statement. A statement may use the relations in ``shared/``
-by name, and the expressions in ``macros/`` as ``$name(argument)``.
+by name, and the expressions in ``macros/`` as ``$name(argument)``. Where SQL cannot state a
+whole result, as for estimates, ``partial/`` states the exact facts that it is checked against.
 """
 
 import re

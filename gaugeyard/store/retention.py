@@ -19,15 +19,15 @@ _SEGMENT = ["write", *WIDE.partition_by]
 def expire(store: WideStore, now: datetime) -> RowCounts:
     """Remove the rows with a ``ts`` before ``now`` minus their retention; count them per table.
 
-    Days after the cut-off are not opened, segments that have wholly expired are dropped, and only
-    those that straddle the cut-off are rewritten. Emptied tables keep their definition.
+    Segments that start after the cut-off are not opened, those that have wholly expired are
+    dropped, and only those that straddle it are rewritten. Emptied tables keep their definition.
     """
     tables = {table.folders: table for table in store.tables.values()}
     now_us = micros(now - EPOCH)
 
     def may_have_expired(segment: Segment) -> bool:
-        age = now - EPOCH - (segment.day() - EPOCH.date())
-        return age > tables[folders_of(segment)].ttl_hours * HOUR
+        cutoff_us = now_us - tables[folders_of(segment)].ttl_hours * micros(HOUR)
+        return store.none_older_than(segment) < cutoff_us
 
     suspects = {tuple(s.values.values()): s for s in store.segments(WIDE) if may_have_expired(s)}
     if not suspects:

@@ -1,6 +1,7 @@
 """Run SQL in one database of a store."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +15,21 @@ def run_sql(
     statement: str,
     args: Mapping[str, object] | None = None,
     expects: Mapping[str, Sequence[str]] | None = None,
+    days: tuple[date, date] = (date.min, date.max),
 ) -> DataFrame:
     """The result of a query in which bare table names are the metrics of ``db``.
 
     Names match exactly and times are in UTC. ``args`` binds the ``:name`` markers as values.
     Tables and columns only come into being with their first point, so ``expects`` may name the
-    tables, each with its columns, that should read as empty until then.
+    tables, each with its columns, that should read as empty until then. The tables hold only
+    the rows from the first to the last of ``days``, which spares listing and opening the rest.
     """
     session = _private_session(store.spark)
     tables = WideStore(session, store.location)
-    expects = expects or {}
+    segments, expects = tables.segments_between(*days), expects or {}
     for metric in {name for database, name in tables.tables if database == db} | set(expects):
         if (db, metric) in tables.tables:
-            view = tables.table(db, metric)
+            view = tables.table(db, metric, segments=segments)
         else:
             view = tables.scan_wide(0, []).select(*tables.value_columns)
         missing = (name for name in expects.get(metric, ()) if name not in view.columns)

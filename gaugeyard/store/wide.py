@@ -9,13 +9,14 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gaugeyard.functions.columns import or_empty
-from gaugeyard.functions.times import storage_day
+from gaugeyard.functions.times import EPOCH, micros, storage_day
 from gaugeyard.operators.bounded import collect_metadata, local_table, lookup_table
 from gaugeyard.operators.flatten import ARRIVAL_TYPE
 from gaugeyard.operators.inference import DATA_TYPES, TAG, TIME, VALUE, infer_columns
@@ -61,22 +62,18 @@ class WideStore(TableGroup):
         ``points`` is read twice, so cache it if it is costly.
         """
         with self.transaction():
-            counts = self.evolve(points, options)
+            earlier = {segment.write_path for segment in self.segments(WIDE)}
+            totals = self._evolve(points, options)
+            counts = {name: total.n_points for name, total in totals.items()}
             self.write_points(points, counts)
+            for write in {segment.write_path for segment in self.segments(WIDE)} - earlier:
+                self._oldest_us[write] = min(total.oldest_us or 0 for total in totals.values())
         return counts
 
     def evolve(self, points: DataFrame, options: TableOptions = TableOptions()) -> RowCounts:
         """Create the tables and columns that points need, and count the points per table."""
-        totals, uses = {}, defaultdict(list)
-        for row in collect_metadata(infer_columns(points), "columns in one load"):
-            if row.column_name is None:
-                totals[row.db, row.metric] = row
-            else:
-                uses[row.db, row.metric].append(row)
         with self.transaction():
-            for name, total in totals.items():
-                self._evolve_table(name, total.first, uses[name], options)
-        return {name: totals[name].n_points for name in sorted(totals)}
+            return {name: total.n_points for name, total in self._evolve(points, options).items()}
 
     def write_points(self, points: DataFrame, counts: RowCounts) -> None:
         """Append points to the tables named in ``counts``, which have all their columns."""
@@ -112,10 +109,16 @@ class WideStore(TableGroup):
         """Append rows that are in the form of the files, as they are spread over tasks."""
         self.write(WIDE, wide.sortWithinPartitions(*LEAF, "ts"), "bucket")
 
-    def table(self, db: str, metric: str, key: Mapping[str, str] | None = None) -> DataFrame:
+    def table(
+        self,
+        db: str,
+        metric: str,
+        key: Mapping[str, str] | None = None,
+        segments: Sequence[Segment] | None = None,
+    ) -> DataFrame:
         """One table in wide form. Given its ``key`` tags' values, only their partition is read."""
         table = self.tables[db, metric]
-        rows = self.scan_wide(len(table.columns), self.segments_of([table]))
+        rows = self.scan_wide(len(table.columns), self.segments_of([table], segments))
         cells = {name: F.col(slot(i)) for i, name in enumerate(table.columns)}
         if key is not None:
             if unknown := set(key) - set(table.key_tags):
@@ -183,6 +186,15 @@ class WideStore(TableGroup):
         among = self.segments(WIDE) if among is None else among
         return [segment for segment in among if folders_of(segment) in wanted]
 
+    def segments_between(self, first_day: date, last_day: date) -> list[Segment]:
+        """The segments of a range of days, so that a read need not even list the others."""
+        return [s for s in self.segments(WIDE) if first_day <= s.day() <= last_day]
+
+    def none_older_than(self, segment: Segment) -> int:
+        """A time, in microseconds since 1970, that no row of the segment lies before."""
+        day_start = micros(segment.day() - EPOCH.date())
+        return max(day_start, self._oldest_us.get(segment.write_path, day_start))
+
     def lookup(self, tables: Iterable[TableInfo] | None = None) -> DataFrame:
         """The definitions of some or all tables, to be joined to their rows."""
         rows = (
@@ -212,6 +224,17 @@ class WideStore(TableGroup):
         groups = by_width(self.tables.values()) or {0: []}
         return reduce(DataFrame.unionByName, (read(*group) for group in groups.items()))
 
+    def _evolve(self, points: DataFrame, options: TableOptions) -> dict[tuple[str, str], Row]:
+        totals, uses = {}, defaultdict(list)
+        for row in collect_metadata(infer_columns(points), "columns in one load"):
+            if row.column_name is None:
+                totals[row.db, row.metric] = row
+            else:
+                uses[row.db, row.metric].append(row)
+        for name, total in totals.items():
+            self._evolve_table(name, total.first, uses[name], options)
+        return totals
+
     def _evolve_table(
         self, name: tuple[str, str], first: Row | None, uses: list[Row], options: TableOptions
     ) -> None:
@@ -226,10 +249,14 @@ class WideStore(TableGroup):
             self.tables[name].add_column(use.column_name, column)
 
     def _state(self) -> dict:
-        return super()._state() | {"tables": [asdict(table) for table in self.tables.values()]}
+        writes = {segment.write_path for segment in self.segments(WIDE)}
+        self._oldest_us = {write: us for write, us in self._oldest_us.items() if write in writes}
+        tables = [asdict(table) for table in self.tables.values()]
+        return super()._state() | {"tables": tables, "oldest_us": self._oldest_us}
 
     def _restore(self, state: dict) -> None:
         super()._restore(state)
+        self._oldest_us: dict[str, int] = state.get("oldest_us", {})
         self.tables = {t.name: t for t in map(TableInfo.from_dict, state.get("tables", ()))}
 
 

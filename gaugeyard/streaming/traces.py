@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeyard.functions.columns import or_zero
 from gaugeyard.functions.times import storage_hour
+from gaugeyard.operators.bounded import broadcast_if_few
 from gaugeyard.operators.reuse import cached
 from gaugeyard.operators.spans import SPAN, distinct_spans
 from gaugeyard.sources import schemas
@@ -48,13 +49,12 @@ def update_traces(tables: TableGroup, rows: DataFrame) -> None:
 
     spans = distinct_spans(rows, "parent_span_id", "service", "is_error", "ts", "end_ts")
     with tables.transaction(), cached(spans.withColumn("hour_no", storage_hour("ts"))) as batch:
+        earlier = tables.read(SEEN_SPANS)
         same_hours = tables.read(SEEN_SPANS, tables.segments_like(SEEN_SPANS, batch))
         new = recorded(SEEN_SPANS, batch.join(same_hours, SPAN, "anti"))
         adopted = tables.read(AWAITED_PARENTS).join(new, SPAN, "semi")
         with cached(_parents_elsewhere(new)) as wanted:
-            # Once counted, their size is known, and Spark broadcasts them if they are few.
-            earlier = tables.read(SEEN_SPANS, None if wanted.count() else [])
-            found = earlier.join(wanted, SPAN, "semi")
+            found = earlier.join(broadcast_if_few(wanted), SPAN, "semi")
             orphaned = recorded(AWAITED_PARENTS, wanted.join(found, SPAN, "anti"))
         touched = tables.segments_holding(TRACES, new.select("trace_id").distinct())
         summaries = _added_up(

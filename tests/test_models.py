@@ -9,9 +9,9 @@ import pytest
 
 from gaugeyard.analytics.models import CLUSTER_PROFILES, cluster_profiles, forecast_hours
 from gaugeyard.plans.series import cpu_forecast, load_profile_clusters
-from gaugeyard.plans.sql import completed
+from gaugeyard.plans.sql import statement
 from tests.builders import NOON, points, stored
-from tests.comparison import assert_rows, duckdb_over, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, duckdb_over, rows_of
 
 
 def rhythm(host: str, peak_hour: int, level: float, hours: range) -> list[dict]:
@@ -22,7 +22,10 @@ def rhythm(host: str, peak_hour: int, level: float, hours: range) -> list[dict]:
 
 
 def test_the_forecast_beats_the_plain_mean_on_held_out_hours(spark, sample_dir):
-    errors = cpu_forecast(spark, sample_dir).selectExpr(
+    result = cpu_forecast(spark, sample_dir)
+    facts = statement("partial/past_and_actual_load")
+    assert_matches_sql(result.drop("forecast_val"), sample_dir, facts)
+    errors = result.selectExpr(
         "avg(abs(forecast_val - actual_val))", "avg(abs(baseline_val - actual_val))"
     )
     of_forecast, of_baseline = errors.first()
@@ -72,15 +75,9 @@ def test_fewer_distinct_profiles_than_clusters_share_one(tables, n_hosts):
 
 
 def test_clusters_at_least_halve_the_squared_distances(spark, sample_dir):
-    query = """
-        SELECT db, tags, list(mean ORDER BY hour_of_day)
-        FROM (
-            SELECT db, tags, hour(ts) AS hour_of_day, avg(val) AS mean FROM stored_rows
-            WHERE metric = 'process.cpu.utilization' AND isfinite(val) GROUP BY ALL
-        )
-        GROUP BY ALL HAVING count(*) = 24 AND avg(mean) > 0"""
+    query = statement("partial/load_by_hour_of_day")
     with duckdb_over(sample_dir) as connection:
-        means = {row[:2]: np.array(row[2]) for row in connection.sql(completed(query)).fetchall()}
+        means = {row[:2]: np.array(row[2]) for row in connection.sql(query).fetchall()}
     profiles = {key: day / day.mean() for key, day in means.items()}
     found = rows_of(load_profile_clusters(spark, sample_dir))
     members = defaultdict(list)

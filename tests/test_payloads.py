@@ -9,7 +9,7 @@ from gaugeyard.ingest.metrics import DEAD_LETTERS, load_export_folder, load_payl
 from gaugeyard.operators.routing import accepted_points
 from gaugeyard.plans.loads import metrics_ingest_payloads
 from gaugeyard.plans.requests import nested_attribute_text
-from gaugeyard.plans.sql import completed
+from gaugeyard.plans.sql import statement
 from gaugeyard.plans.streams import payload_stream_ingest
 from gaugeyard.sources.payloads import decode_payloads
 from gaugeyard.sources.schemas import PAYLOADS
@@ -127,34 +127,14 @@ def test_export_lines_keep_their_ids_and_bad_ones_their_file(spark, tmp_path):
     assert_rows(stores[0].read(DEAD_LETTERS).select("file_name", "body"), [("b.jsonl", "{cut off")])
 
 
-OVER_DECODED_PAYLOADS = {
-    metrics_ingest_payloads: """
-        SELECT payload_id, if(r.request_id IS NULL, 'bad', 'ok') AS status,
-            count(p.db) - count(reason) AS n_stored, count(reason) AS n_rejected,
-            count(DISTINCT (db, metric)) FILTER (db IS NOT NULL AND reason IS NULL) AS n_tables,
-            $finite_sum(CASE WHEN reason IS NULL THEN val END) AS sum_val
-        FROM metric_payloads
-        LEFT JOIN metric_requests r ON r.request_id = payload_id
-        LEFT JOIN offered_points p ON p.request_id = payload_id
-        GROUP BY payload_id, status""",
-    nested_attribute_text: """
-        SELECT attr_key, value_text, count(*) AS n_uses
-        FROM sent_attributes WHERE value_type IN ('array', 'kvlist') GROUP BY ALL""",
-    payload_stream_ingest: """
-        SELECT date_trunc('hour', ts) AS hour_start, count(*) - count(db) AS n_bad,
-            count(db) AS n_rows, count(DISTINCT (db, metric)) FILTER (db IS NOT NULL) AS n_tables,
-            $finite_sum(val) AS sum_val
-        FROM (
-            SELECT ts, db, metric, val FROM accepted_points
-            UNION ALL BY NAME
-            SELECT $utc(received_at) AS ts FROM metric_payloads
-            WHERE payload_id NOT IN (SELECT request_id FROM metric_requests)
-        )
-        GROUP BY hour_start""",
-}
-
-
-@pytest.mark.parametrize("job", OVER_DECODED_PAYLOADS)
-def test_payload_jobs_agree_with_the_plain_decoder(spark, sample_dir, tmp_path, job):
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (metrics_ingest_payloads, "partial/payload_outcomes"),
+        (nested_attribute_text, "partial/nested_attribute_counts"),
+        (payload_stream_ingest, "partial/hourly_payload_outcomes"),
+    ],
+)
+def test_payload_jobs_agree_with_the_plain_decoder(spark, sample_dir, tmp_path, job, expected):
     decoded = decode_folder(sample_dir, tmp_path)
-    assert_matches_sql(job(spark, sample_dir), decoded, completed(OVER_DECODED_PAYLOADS[job]))
+    assert_matches_sql(job(spark, sample_dir), decoded, statement(expected))

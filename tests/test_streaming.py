@@ -1,5 +1,8 @@
 """Streams: batch boundaries, restarts and late data."""
 
+from dataclasses import replace
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,6 +10,7 @@ from gaugeyard.ingest.metrics import LoadOptions
 from gaugeyard.ingest.quarantine import QUARANTINE
 from gaugeyard.operators.routing import accepted_points
 from gaugeyard.sources.schemas import SPANS
+from gaugeyard.store.compaction import compact
 from gaugeyard.store.wide import WideStore
 from gaugeyard.streaming import live_tables
 from gaugeyard.streaming.feed import Feed
@@ -74,6 +78,14 @@ def test_a_second_stream_into_a_store_is_not_mistaken_for_a_repeat(store, tmp_pa
     assert store.points().count() == 2
 
 
+def test_a_running_stream_can_compact_between_its_batches(store):
+    sent = requests(*(request(i, entry(gauge("m", point(i)))) for i in range(3)))
+    feed = replace(feed_from(sent, "request_id"), after_batch=lambda _: compact(store, date.max))
+    stream_requests(store, feed).awaitTermination()
+    assert_rows(store.points().select("val"), [(0.0,), (1.0,), (2.0,)])
+    assert len(data_files(store.location)) == 1
+
+
 def test_the_expiry_clock_counts_empty_requests_and_survives_a_restart(spark, tmp_path):
     feed = Feed(str(tmp_path / "in"), str(tmp_path / "checkpoint"))
     arrivals = [

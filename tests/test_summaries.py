@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeyard.analytics import rollups, sketches
 from gaugeyard.plans import series
-from gaugeyard.plans.sql import completed
+from gaugeyard.plans.sql import statement
 from gaugeyard.store.group import LoadId
 from tests.builders import NOON, at, data_files, points, stored
 from tests.comparison import assert_rows, duckdb_over, rows_of
@@ -17,7 +17,7 @@ DAY = 24 * 60
 
 def exact(folder: str, query: str) -> list[tuple]:
     with duckdb_over(folder) as connection:
-        return connection.sql(completed(query)).fetchall()
+        return connection.sql(query).fetchall()
 
 
 def test_the_catalog_recognises_a_load_that_it_has(tables):
@@ -80,16 +80,14 @@ def test_a_heavy_value_is_found_among_far_more_values_than_counters(many_series)
 
 
 def test_series_estimates_match_exact_counts(spark, sample_dir):
-    query = """SELECT db, day_date, count(*), count(DISTINCT (db, metric, tags))
-        FROM (SELECT *, ts::DATE AS day_date FROM stored_rows) GROUP BY ROLLUP (db, day_date)"""
+    query = statement("partial/exact_series_counts")
     truth = {row[:3]: row[3] for row in exact(sample_dir, query)}
     found = {r[1:4]: r[4] for r in rows_of(series.approx_series_cardinality(spark, sample_dir))}
     assert found == pytest.approx(truth, rel=0.05, abs=2)
 
 
 def test_quantile_estimates_are_within_half_a_percent_in_rank(spark, sample_dir):
-    query = """SELECT db, metric, ts::DATE, list(val ORDER BY val)
-        FROM stored_rows WHERE isfinite(val) GROUP BY ALL"""
+    query = statement("partial/sorted_daily_values")
     truth = {row[:3]: row[3] for row in exact(sample_dir, query)}
     found = {row[:3]: row[3:] for row in rows_of(series.approx_value_quantiles(spark, sample_dir))}
     assert found.keys() == truth.keys()
@@ -102,9 +100,7 @@ def test_quantile_estimates_are_within_half_a_percent_in_rank(spark, sample_dir)
 
 
 def test_heavy_tag_values_match_exact_counts(spark, sample_dir):
-    query = """SELECT pair.key, pair.value, count(*), sum(count(*)) OVER (PARTITION BY pair.key)
-        FROM (SELECT unnest(tag_pairs) AS pair FROM stored_rows)
-        WHERE pair.value <> '' GROUP BY pair.key, pair.value"""
+    query = statement("partial/exact_tag_value_counts")
     found = {row[:2]: row[2:] for row in rows_of(series.approx_heavy_tag_values(spark, sample_dir))}
     for key, value, n_rows, n_key_rows in exact(sample_dir, query):
         if (key, value) in found:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from gaugeyard.ingest.adoption import import_points
-from gaugeyard.plans.sql import completed
+from gaugeyard.plans.sql import statement
 from gaugeyard.plans.tables import hash_partition
 from gaugeyard.plans.upkeep import store_compaction, store_hash_partition
 from gaugeyard.sources import schemas
@@ -39,6 +39,13 @@ def test_expiry_removes_old_rows_from_storage_and_keeps_emptied_tables(spark, st
     assert data_files(store.location) == files
 
 
+def test_expiry_does_not_open_a_write_that_starts_after_the_cut_off(spark, store, monkeypatch):
+    import_points(store, points(stored(-DAY, 1.0), stored(0, 1.0)))
+    reopened = WideStore(spark, store.location)
+    monkeypatch.setattr(reopened, "scan", pytest.fail)
+    assert expire(reopened, NOON) == {}
+
+
 @pytest.fixture
 def fragmented(store):
     for i in range(3):
@@ -78,11 +85,8 @@ def test_compaction_that_stops_midway_loses_and_doubles_nothing(spark, fragmente
 
 def test_the_compaction_job_keeps_every_row(spark, awkward_dir):
     result = store_compaction(spark, awkward_dir)
-    expected = """
-        SELECT db, metric, ts::DATE AS day_date, count(*) AS n_rows,
-            count(DISTINCT tags) AS n_series, $finite_sum(val) AS sum_val
-        FROM stored_rows GROUP BY db, metric, day_date"""
-    assert_matches_sql(result.drop("files_before", "files_after"), awkward_dir, completed(expected))
+    expected = statement("partial/daily_table_contents")
+    assert_matches_sql(result.drop("files_before", "files_after"), awkward_dir, expected)
     for day, before, after in rows_of(result.select("day_date", "files_before", "files_after")):
         assert before > 1 and after == (1 if day < TODAY else before)
 
@@ -105,24 +109,16 @@ def test_series_spread_evenly_and_each_is_read_from_one_partition(store):
 
 def test_the_partition_job_finds_each_key_in_one_partition(spark, awkward_dir):
     result = store_hash_partition(spark, awkward_dir)
-    expected = """
-        SELECT db, metric, $label(key_pairs) AS key_label, count(*) AS n_rows,
-            if(partition_num > 0, partition_num, 4) AS n_partitions
-        FROM (
-            SELECT *, list_filter(tag_pairs, lambda p: list_contains(key_tags, p.key)) AS key_pairs
-            FROM stored_rows LEFT JOIN store_tables USING (db, metric)
-        )
-        GROUP BY db, metric, key_label, n_partitions"""
+    expected = statement("partial/rows_per_hash_key")
     in_range = result.where("bucket_no BETWEEN 0 AND n_partitions - 1")
-    assert_matches_sql(in_range.drop("bucket_no"), awkward_dir, completed(expected))
+    assert_matches_sql(in_range.drop("bucket_no"), awkward_dir, expected)
 
 
 def test_no_loaded_series_is_split_over_partitions(spark, awkward_dir):
     totals = hash_partition(spark, awkward_dir).groupBy("db", "metric").sum("n_rows", "n_series")
-    expected = """SELECT db, metric, count(*) AS n, count(DISTINCT tags) AS n_series
-        FROM accepted_points GROUP BY ALL"""
-    named = totals.toDF("db", "metric", "n", "n_series")
-    assert_matches_sql(named, awkward_dir, completed(expected))
+    expected = statement("partial/loaded_series_counts")
+    named = totals.toDF("db", "metric", "n_rows", "n_series")
+    assert_matches_sql(named, awkward_dir, expected)
 
 
 def test_sql_sees_one_database_with_exact_names_and_bound_values(spark, store):
@@ -148,6 +144,13 @@ def test_sql_sees_one_database_with_exact_names_and_bound_values(spark, store):
         run_sql(store, "other", "SELECT * FROM `CPU.load`")
 
 
+def test_sql_over_a_range_of_days_touches_only_their_files(store):
+    import_points(store, points(*(stored(i * DAY, float(i)) for i in (-1, 0, 1))))
+    result = run_sql(store, "d", "SELECT val FROM m", days=(TODAY, TODAY))
+    assert_rows(result, [(0.0,)])
+    assert len(result.inputFiles()) == 1
+
+
 def test_readings_are_appended_and_wrong_batches_are_refused_whole(tables):
     batch = frame([(NOON, 1, 12.5, 0), (NOON, None, None, None)], schemas.READINGS)
     assert append_readings(tables, batch, load_no=1) == 2
