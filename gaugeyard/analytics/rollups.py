@@ -8,13 +8,13 @@ from gaugeyard.functions.times import DAY, HOUR, day_of, hour_start, period_star
 from gaugeyard.operators.routing import SERIES, TABLE
 from gaugeyard.operators.series import counting, per_series
 from gaugeyard.store.group import Layout, LoadId, TableGroup
-from gaugeyard.store.upsert import merge_into, service_shard
+from gaugeyard.store.upsert import upsert_and_refile, upsert_in_place
 
 SERIES_CATALOG = Layout(
     "series_catalog",
     """db string, metric string, tags string, first_ts timestamp, last_ts timestamp,
-       n_rows bigint, first_merge int, last_merge int, shard int""",
-    partition_by=("shard",),
+       n_rows bigint, first_merge int, last_merge int, last_day date""",
+    partition_by=("last_day",),
 )
 TABLE_ROLLUP = Layout(
     "table_rollup",
@@ -37,12 +37,10 @@ def update_catalog(tables: TableGroup, points: DataFrame, load: LoadId) -> None:
         return
     merge_no = tables.properties.get("catalog_merges", 0) + 1
     series = per_series(points, first_ts=(F.min, "ts"), last_ts=(F.max, "ts"), n_rows=counting())
-    stamped = series.withColumns(
-        {"first_merge": F.lit(merge_no), "last_merge": F.lit(merge_no), "shard": service_shard()}
-    )
+    stamped = series.withColumns({"first_merge": F.lit(merge_no), "last_merge": F.lit(merge_no)})
     merges = dict(first_ts=F.min, last_ts=F.max, n_rows=F.sum, first_merge=F.min, last_merge=F.max)
     with tables.transaction(load):
-        merge_into(tables, SERIES_CATALOG, stamped, SERIES, **merges)
+        upsert_and_refile(tables, SERIES_CATALOG, stamped, SERIES, day_of("last_ts"), **merges)
         tables.properties["catalog_merges"] = merge_no
 
 
@@ -83,7 +81,7 @@ def update_rollup(
     )
     merges = dict(n_values=F.sum, sum_val=F.sum, min_val=F.min, max_val=F.max, n_merged=F.sum)
     with tables.transaction(load):
-        merge_into(tables, TABLE_ROLLUP, hours, [*TABLE, "hour_start"], **merges)
+        upsert_in_place(tables, TABLE_ROLLUP, hours, [*TABLE, "hour_start"], **merges)
 
 
 def read_rollup(tables: TableGroup) -> DataFrame:

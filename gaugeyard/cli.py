@@ -4,7 +4,7 @@ import argparse
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,7 +61,7 @@ def _stream(spark: SparkSession, args: Args) -> None:
     """Load the requests or payloads that arrive in a folder."""
     start = stream_payloads if args.format == "payloads" else stream_requests
     store = WideStore(spark, args.store)
-    start(store, _feed(args), _load_options(args), args.expire).awaitTermination()
+    start(store, _feed(args), _load_options(args), args.expire_every).awaitTermination()
 
 
 def _follow(spark: SparkSession, args: Args) -> None:
@@ -184,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command(_stream, "source", "store", "checkpoint", groups=[_table_flags, _strict_flags])
     add("--format", choices=["requests", "payloads"], default="requests")
-    add("--expire", action="store_true", help="remove old rows after each batch")
+    add("--expire-every", type=_minutes, help="minutes between expiries; 0 means every batch")
     _feed_flags(add)
 
     add = command(_follow, "source", "store", "checkpoint", groups=[_feed_flags])
@@ -219,6 +219,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 def _table_flags(add: Callable) -> None:
     add("--partitions", type=int, default=DEFAULT_PARTITIONS, help="hash partitions of new tables")
     add("--ttl-hours", type=int, default=0, help="retention of new tables; 0 means 24")

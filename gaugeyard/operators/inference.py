@@ -1,6 +1,6 @@
 """Infer from routed points which tables, hash keys and columns they need."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeyard.functions.columns import hash_first
@@ -9,6 +9,13 @@ from gaugeyard.operators.routing import TABLE
 TIME, VALUE, TAG, FIELD = "time", "value", "tag", "field"
 DATA_TYPES = {TIME: "timestamp", VALUE: "double", TAG: "string", FIELD: "string"}
 
+# The null stands for the table itself.
+_USES = f"""concat(
+    array(null),
+    transform(coalesce(tag_keys, array()), key -> struct(key AS column_name, '{TAG}' AS role)),
+    transform(coalesce(field_keys, array()), key -> struct(key AS column_name, '{FIELD}' AS role))
+)"""
+
 
 def infer_columns(points: DataFrame) -> DataFrame:
     """One row per table and ``column_name`` that the points use, and one per table with none.
@@ -17,13 +24,6 @@ def infer_columns(points: DataFrame) -> DataFrame:
     is their least ts. The ``first`` of them by arrival gives the ``role``, 'tag' or 'field'. The
     tags whose first point is also the table's make its hash key.
     """
-
-    def uses(keys: str, role: str) -> Column:
-        return F.transform(
-            F.coalesce(keys, F.array()),
-            lambda key: F.struct(key.alias("column_name"), F.lit(role).alias("role")),
-        )
-
     # Points repeat a few combinations of keys, so only those are exploded.
     shape = (F.map_keys("tags").alias("tag_keys"), F.map_keys("fields").alias("field_keys"))
     shapes = points.groupBy(*hash_first(*TABLE, *shape)).agg(
@@ -31,9 +31,8 @@ def infer_columns(points: DataFrame) -> DataFrame:
         F.min("arrival").alias("first"),
         F.min(F.unix_micros("ts")).alias("oldest_us"),
     )
-    all_uses = F.concat(F.array(F.lit(None)), uses("tag_keys", TAG), uses("field_keys", FIELD))
     return (
-        shapes.select("*", F.inline(all_uses))
+        shapes.select("*", F.inline(F.expr(_USES)))
         .groupBy(*TABLE, "column_name")
         .agg(
             F.sum("n_points").alias("n_points"),

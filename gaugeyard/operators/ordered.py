@@ -16,8 +16,9 @@ from pyspark.sql.types import TimestampType
 from gaugeyard.functions.columns import ColumnLike, column, hash_first
 from gaugeyard.functions.numbers import floor_div
 from gaugeyard.functions.times import MINUTE, micros, micros_between, period_no
+from gaugeyard.operators.reuse import materialize
 
-SLICE_TIME = 5 * MINUTE
+SLICE_TIME = MINUTE
 SLICE_IDS = 2**16
 
 # An aggregate that also merges its own results (sum, min or max), and the column it takes.
@@ -58,7 +59,7 @@ def with_running(
 ) -> DataFrame:
     """Add aggregates over each row and all earlier ones, such as ``total=(F.sum, "val")``.
 
-    ``order`` is a timestamp or integer column that is never null and unique within each key.
+    ``order`` is a timestamp or integer column that is never null. Rows that tie count each other.
     """
     inputs = {name: column(value) for name, (_, value) in aggregates.items()}
     merged = {name: merge(F.col(name)) for name, (merge, _) in aggregates.items()}
@@ -71,11 +72,7 @@ def with_running(
         .agg(*(value.alias(name) for name, value in merged.items()))
         .withColumns({name: value.over(earlier) for name, value in merged.items()})
     )
-    so_far = (
-        _window(*keys, "_slice")
-        .orderBy(F.asc_nulls_first(order))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = _window(*keys, "_slice").orderBy(F.asc_nulls_first(order))
     return (
         sliced.unionByName(carried, allowMissingColumns=True)
         .withColumns({name: value.over(so_far) for name, value in merged.items()})
@@ -92,32 +89,12 @@ def asof_join(
     The match is null if that sample is older than ``tolerance``. Among samples with equal ts the
     greatest val counts. Neither side may have a null ts.
     """
-    slice_no = period_no("ts", SLICE_TIME).alias("_slice")
-    offers = samples.select(*keys, "ts", slice_no, F.struct("ts", "val").alias("match"))
-
-    # The last sample of a slice is repeated at the start of the following ones, for as long as it
-    # is neither too old nor replaced.
-    next_offer = F.lead("_slice").over(_window(*keys).orderBy("_slice"))
-    last_useful = F.col("_slice") + tolerance // SLICE_TIME + 1
-    carried = (
-        offers.groupBy(*keys, "_slice")
-        .agg(F.max("match").alias("match"))
-        .withColumn("_until", F.least(next_offer, last_useful))
-        .withColumn("_slice", F.explode(F.sequence(F.col("_slice") + 1, "_until")))
-        .drop("_until")
-    )
-    so_far = (
-        _window(*keys, "_slice")
-        .orderBy(F.asc_nulls_first("ts"), F.asc_nulls_first("_is_event"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    offers = samples.select(*keys, "ts", F.struct("ts", "val").alias("_offer"))
+    timeline = materialize(events.unionByName(offers, allowMissingColumns=True))
     is_recent = micros_between("match.ts", "ts") <= micros(tolerance)
     return (
-        events.select("*", slice_no, F.lit(True).alias("_is_event"))
-        .unionByName(offers, allowMissingColumns=True)
-        .unionByName(carried, allowMissingColumns=True)
-        .withColumn("match", F.max("match").over(so_far))
-        .where("_is_event")
+        with_running(timeline, keys, "ts", match=(F.max, "_offer"))
+        .where(F.col("_offer").isNull())
         .select(*events.columns, F.when(is_recent, F.col("match")).alias("match"))
     )
 

@@ -1,6 +1,7 @@
 """Jobs that play an input table through a stream, and answer from the tables that it wrote."""
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +65,7 @@ def metrics_stream_retention(spark: SparkSession, data_dir: str, ttl_hours: int
     """Stream the requests while old rows expire, and tell what each table kept and lost."""
     store = WideStore(spark, scratch_folder(spark, "store"))
     feed, options = request_feed(spark, data_dir), LoadOptions(ttl_hours=ttl_hours)
-    stream_requests(store, feed, options, expiring=True).awaitTermination()
+    stream_requests(store, feed, options, expire_every=timedelta(0)).awaitTermination()
     return retention_report(store).select(*TABLE, "n_kept", "oldest_ts", "n_expired")
 
 

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the default cache holds, and a stream repeats them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

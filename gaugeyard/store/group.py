@@ -96,9 +96,10 @@ class TableGroup:
         return self._matching(layout, rows, layout.partition_by)
 
     def segments_holding(self, layout: Layout, keys: DataFrame) -> list[Segment]:
-        """The segments that have a row with one of these ``keys``."""
+        """The segments that may have a row with one of these ``keys``, judged by their hashes."""
+        key_hash = F.xxhash64(*keys.columns).alias("_hash")
         rows = self.scan(layout, schema=layout.schema.add("write", "string"))
-        found = rows.join(keys, keys.columns, "semi")
+        found = rows.select("*", key_hash).join(keys.select(key_hash), "_hash", "semi")
         return self._matching(layout, found, ("write", *layout.partition_by))
 
     def read(self, layout: Layout, segments: Sequence[Segment] | None = None) -> DataFrame:
@@ -147,8 +148,7 @@ class TableGroup:
 
     def append(self, layout: Layout, rows: DataFrame) -> list[Segment]:
         """Add rows to a table, in files of even size however skewed its partitions are."""
-        ordered = rows.select(*(F.col(f.name).cast(f.dataType) for f in layout.schema))
-        return self.write(layout, ordered.hint("rebalance", *layout.partition_by))
+        return self.write(layout, rows.to(layout.schema).hint("rebalance", *layout.partition_by))
 
     def write(self, layout: Layout, rows: DataFrame, *subfolders: str) -> list[Segment]:
         """Add rows as they are arranged; ``subfolders`` are columns that partition each segment."""

@@ -1,6 +1,10 @@
-"""Keep tables of aggregates up to date without reading their source rows again."""
+"""Keep tables of aggregates up to date without reading their source rows again.
 
-from collections.abc import Callable, Sequence
+Both upserts combine each column of a stored row and a changed one with the aggregate that is
+passed under the column's name, such as ``n_rows=F.sum``.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,31 +12,40 @@ from pyspark.sql import functions as F
 from gaugeyard.operators.reuse import cached
 from gaugeyard.store.group import Layout, TableGroup
 
-SERVICE_SHARDS = 16
+Merge = Callable[[Column], Column]
+
 
+def upsert_in_place(
+    tables: TableGroup, layout: Layout, changes: DataFrame, keys: Sequence[str], **merges: Merge
+) -> None:
+    """Upsert rows whose key decides their partition. Other partitions are not even read."""
+    with cached(changes) as new_rows:
+        touched = tables.segments_like(layout, new_rows)
+        both = tables.read(layout, touched).unionByName(new_rows)
+        tables.replace(layout, touched, _merged(both, [*keys, *layout.partition_by], merges))
 
-def merge_into(
+
+def upsert_and_refile(
     tables: TableGroup,
     layout: Layout,
     changes: DataFrame,
     keys: Sequence[str],
-    **merges: Callable[[Column], Column],
+    last_active: Column,
+    **merges: Merge,
 ) -> None:
-    """Upsert ``changes`` by key, combining each column with its aggregate, such as ``n=F.sum``.
+    """Upsert rows into a table that is partitioned by when each row was ``last_active``.
 
-    Only the partitions that the changes fall into are read and rewritten.
+    Rows that keep changing move on to the newest partition. Those that have gone quiet, in time
+    nearly all, stay behind in partitions that are searched for keys but no longer rewritten.
     """
+    (partition,) = layout.partition_by
     with cached(changes) as new_rows:
-        touched = tables.segments_like(layout, new_rows)
-        merged = (
-            tables.read(layout, touched)
-            .unionByName(new_rows)
-            .groupBy(*keys, *layout.partition_by)
-            .agg(*(merge(F.col(name)).alias(name) for name, merge in merges.items()))
-        )
-        tables.replace(layout, touched, merged)
-
-
-def service_shard() -> Column:
-    """The partition of a row in a table of series, so that a load rewrites only its services."""
-    return F.pmod(F.xxhash64("db"), F.lit(SERVICE_SHARDS)).cast("int")
+        touched = tables.segments_holding(layout, new_rows.select(*keys))
+        both = tables.read(layout, touched).drop(partition).unionByName(new_rows)
+        refiled = _merged(both, keys, merges).withColumn(partition, last_active)
+        tables.replace(layout, touched, refiled)
+
+
+def _merged(rows: DataFrame, keys: Sequence[str], merges: Mapping[str, Merge]) -> DataFrame:
+    combined = (merge(F.col(name)).alias(name) for name, merge in merges.items())
+    return rows.groupBy(*keys).agg(*combined)

@@ -62,11 +62,9 @@ class WideStore(TableGroup):
         ``points`` is read twice, so cache it if it is costly.
         """
         with self.transaction():
-            earlier = {segment.write_path for segment in self.segments(WIDE)}
             totals = self._evolve(points, options)
             counts = {name: total.n_points for name, total in totals.items()}
-            self.write_points(points, counts)
-            for write in {segment.write_path for segment in self.segments(WIDE)} - earlier:
+            for write in {segment.write_path for segment in self.write_points(points, counts)}:
                 self._oldest_us[write] = min(total.oldest_us or 0 for total in totals.values())
         return counts
 
@@ -75,7 +73,7 @@ class WideStore(TableGroup):
         with self.transaction():
             return {name: total.n_points for name, total in self._evolve(points, options).items()}
 
-    def write_points(self, points: DataFrame, counts: RowCounts) -> None:
+    def write_points(self, points: DataFrame, counts: RowCounts) -> list[Segment]:
         """Append points to the tables named in ``counts``, which have all their columns."""
 
         def cell(i: int) -> Column:
@@ -85,6 +83,7 @@ class WideStore(TableGroup):
         # The lambda also keeps Spark from fusing all cells into one method, which would be too
         # large for the JVM to compile.
         key_values = F.transform("key_tags", lambda key: or_empty(F.col("tags")[key]))
+        added = []
         with self.transaction():
             for width, tables in by_width(self.tables[name] for name in counts).items():
                 wide = points.join(self.lookup(tables), TABLE).select(
@@ -96,7 +95,8 @@ class WideStore(TableGroup):
                     storage_day("ts").alias("day"),
                     hash_bucket(key_values, F.col("partitions")).alias("bucket"),
                 )
-                self.write_wide(self.arranged(wide, sum(counts[t.name] for t in tables)))
+                added += self.write_wide(self.arranged(wide, sum(counts[t.name] for t in tables)))
+        return added
 
     def arranged(self, wide: DataFrame, n_rows: int) -> DataFrame:
         """About ``n_rows`` rows in the form of the files, spread over tasks for writing."""
@@ -105,9 +105,9 @@ class WideStore(TableGroup):
         # Adaptive execution splits the partition of a heavy series over many tasks and files.
         return wide.hint("rebalance", *LEAF)
 
-    def write_wide(self, wide: DataFrame) -> None:
+    def write_wide(self, wide: DataFrame) -> list[Segment]:
         """Append rows that are in the form of the files, as they are spread over tasks."""
-        self.write(WIDE, wide.sortWithinPartitions(*LEAF, "ts"), "bucket")
+        return self.write(WIDE, wide.sortWithinPartitions(*LEAF, "ts"), "bucket")
 
     def table(
         self,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeyard.functions.times import EPOCH
+from gaugeyard.functions.times import EPOCH, micros
 from gaugeyard.ingest.metrics import LoadOptions, load_payloads, load_requests
 from gaugeyard.ingest.spans import SpanStore, export_spans
 from gaugeyard.operators.span_routing import SpanRules
@@ -20,22 +20,29 @@ from gaugeyard.streaming.feed import Feed
 
 
 def stream_requests(
-    store: WideStore, feed: Feed, options: LoadOptions = LoadOptions(), expiring: bool = False
+    store: WideStore,
+    feed: Feed,
+    options: LoadOptions = LoadOptions(),
+    expire_every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Load arriving requests. With ``expiring``, old rows leave all tables after each batch.
+    """Load arriving requests, and expire old rows whenever ``expire_every`` has passed.
 
-    Expiry goes by the latest receive time seen so far and not by the wall clock, so a stream that
-    is catching up behaves like one that kept up.
+    With a span of zero that is after each batch; a longer one rewrites the rows at the cut-off
+    less often. Time goes by the latest receive time seen so far and not by the wall clock, so a
+    stream that is catching up behaves like one that kept up.
     """
-    apply = partial(_load_batch, load_requests, store, options, expiring)
+    apply = partial(_load_batch, load_requests, store, options, expire_every)
     return feed.start(store, schemas.request_schema(), apply)
 
 
 def stream_payloads(
-    store: WideStore, feed: Feed, options: LoadOptions = LoadOptions(), expiring: bool = False
+    store: WideStore,
+    feed: Feed,
+    options: LoadOptions = LoadOptions(),
+    expire_every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Load arriving JSON payloads. Bad bodies become dead letters and do not stop the stream."""
-    apply = partial(_load_batch, load_payloads, store, options, expiring)
+    """The same for JSON payloads. Bad bodies become dead letters and do not stop the stream."""
+    apply = partial(_load_batch, load_payloads, store, options, expire_every)
     return feed.start(store, schemas.PAYLOADS, apply)
 
 
@@ -47,16 +54,18 @@ def stream_spans(
 
 
 def _load_batch(
-    load: Callable, store: WideStore, options: LoadOptions, expiring: bool, batch: DataFrame
+    load: Callable,
+    store: WideStore,
+    options: LoadOptions,
+    expire_every: timedelta | None,
+    batch: DataFrame,
 ) -> None:
     load(store, batch, options)
-    if expiring:
-        _advance_clock(store, batch)
-
-
-def _advance_clock(store: WideStore, batch: DataFrame) -> None:
-    saved = F.lit(store.properties.get("clock_us"))
-    (clock_us,) = batch.agg(F.greatest(saved, F.unix_micros(F.max("received_at")))).first()
-    if clock_us is not None:
-        store.properties["clock_us"] = clock_us
+    if expire_every is None:
+        return
+    saved = store.properties
+    newest = F.greatest(F.lit(saved.get("clock_us")), F.unix_micros(F.max("received_at")))
+    clock_us = saved["clock_us"] = batch.agg(newest).first()[0]
+    if clock_us is not None and clock_us >= saved.get("next_expiry_us", clock_us):
         expire(store, EPOCH + timedelta(microseconds=clock_us))
+        saved["next_expiry_us"] = clock_us + micros(expire_every)

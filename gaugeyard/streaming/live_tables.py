@@ -21,7 +21,7 @@ from gaugeyard.operators.routing import SERIES, TABLE, accepted_points
 from gaugeyard.operators.series import per_series
 from gaugeyard.sources.schemas import request_schema
 from gaugeyard.store.group import Layout, TableGroup
-from gaugeyard.store.upsert import merge_into, service_shard
+from gaugeyard.store.upsert import upsert_and_refile, upsert_in_place
 from gaugeyard.streaming.feed import Feed
 
 WINDOWS = Layout(
@@ -46,8 +46,8 @@ LATEST_VALUES = Layout(
     "latest_values",
     f"""db string, metric string, tags string,
         latest struct<point_ts timestamp, arrival {ARRIVAL_TYPE}, val double, fields string>,
-        shard int""",
-    partition_by=("shard",),
+        last_day date""",
+    partition_by=("last_day",),
 )
 HOST_SESSIONS = Layout(
     "host_sessions",
@@ -90,7 +90,7 @@ def update_windows(
             .withColumn("day", day_of("window_start"))
         )
         merges = dict(n_values=F.sum, sum_val=F.sum, max_val=F.max, n_late=F.sum)
-        merge_into(tables, WINDOWS, windows, [*TABLE, "window_start"], **merges)
+        upsert_in_place(tables, WINDOWS, windows, [*TABLE, "window_start"], **merges)
 
 
 def read_windows(tables: TableGroup) -> DataFrame:
@@ -127,8 +127,9 @@ def update_latest_values(tables: TableGroup, points: DataFrame) -> None:
     """Keep each series' point with the latest time, so late points never overwrite newer ones."""
     point_ts = F.coalesce("point_ts", "received_at").alias("point_ts")
     latest = F.struct(point_ts, "arrival", "val", as_label("fields"))
-    series = per_series(points, latest=(F.max, latest)).withColumn("shard", service_shard())
-    merge_into(tables, LATEST_VALUES, series, SERIES, latest=F.max)
+    series = per_series(points, latest=(F.max, latest))
+    last_day = day_of("latest.point_ts")
+    upsert_and_refile(tables, LATEST_VALUES, series, SERIES, last_day, latest=F.max)
 
 
 def read_latest_values(tables: TableGroup) -> DataFrame:

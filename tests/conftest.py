@@ -15,7 +15,6 @@ def spark():
         "spark.driver.memory": "6g",
         # The tests run thousands of tiny jobs, for which optimising compilation never pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         # A zone with an odd offset shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",

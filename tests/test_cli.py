@@ -1,10 +1,13 @@
 """The command line, from input files to answers."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from gaugeyard.cli import main
+from gaugeyard.plans.index import jobs
 from gaugeyard.store.group import TableGroup
 from gaugeyard.streaming.live_tables import read_latest_values
 from tests.builders import REQUESTS, entry, gauge, point, request, write_parquet
@@ -68,3 +71,8 @@ def test_adoption_span_export_and_ready_made_jobs(spark, run, awkward_dir, tmp_p
         assert sum(line["rows"] for line in report) == spark.read.parquet(path(source)).count()
     run("job", "readings_lookup", awkward_dir, "--output", tmp_path / "answer")
     assert spark.read.parquet(str(tmp_path / "answer")).count() == 6
+
+
+def test_the_list_of_jobs_is_complete():
+    text = (Path(__file__).parents[1] / "JOBS.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)` \|", text, re.MULTILINE)) == set(jobs())

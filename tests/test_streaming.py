@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gaugeyard.functions.times import MINUTE
 from gaugeyard.ingest.metrics import LoadOptions
 from gaugeyard.ingest.quarantine import QUARANTINE
 from gaugeyard.operators.routing import accepted_points
@@ -97,11 +98,19 @@ def test_the_expiry_clock_counts_empty_requests_and_survives_a_restart(spark, tm
     for i, (sent, n_files) in enumerate(arrivals):
         write_parquet(tmp_path / f"in/{i}.parquet", [sent], REQUESTS)
         store = WideStore(spark, str(tmp_path / "store"))
-        stream_requests(store, feed, LoadOptions(ttl_hours=1), expiring=True).awaitTermination()
+        stream_requests(store, feed, LoadOptions(ttl_hours=1), 0 * MINUTE).awaitTermination()
         assert len(data_files(store.location)) == n_files
     assert {t.metric: t.rows_expired for t in store.tables.values()} == {"quiet": 1, "late": 1}
 
 
+@pytest.mark.parametrize(("every", "n_kept"), [(70, 2), (71, 3)])
+def test_expiry_waits_until_it_is_due(store, every, n_kept):
+    sent = (request(m, entry(gauge("m", point(1))), minute=m) for m in (0, 65, 70))
+    feed = feed_from(requests(*sent), "request_id")
+    stream_requests(store, feed, LoadOptions(ttl_hours=1), every * MINUTE).awaitTermination()
+    assert store.points().count() == n_kept
+
+
 def test_very_late_points_go_to_the_side_table(tables):
     sent = point(1.0, minute=-120), point(9.0, {"k": "v"}, minute=-121)
     live_tables.update_windows(tables, batch_of(*sent))

@@ -32,6 +32,15 @@ def test_the_catalog_recognises_a_load_that_it_has(tables):
     )
 
 
+def test_the_catalog_does_not_rewrite_series_that_have_gone_quiet(tables):
+    old = points(stored(-2 * DAY, 1.0, k="quiet"), stored(-DAY, 1.0, k="busy"))
+    rollups.update_catalog(tables, old, LoadId("1"))
+    before = data_files(tables.location)
+    rollups.update_catalog(tables, points(stored(0, 1.0, k="busy")), LoadId("2"))
+    (kept,) = before & data_files(tables.location)
+    assert kept.parent.name == "last_day=2025-03-08"
+
+
 def test_a_rollup_merge_counts_once_and_leaves_other_days_alone(tables):
     old = points(stored(-DAY, 1.0), stored(0, 2.0))
     rollups.update_rollup(tables, old, LoadId("old"), initial=True)
