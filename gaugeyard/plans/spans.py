@@ -7,6 +7,7 @@ from gaugeyard.analytics import traces
 from gaugeyard.files import scratch_folder
 from gaugeyard.functions.labels import as_label
 from gaugeyard.ingest.spans import SpanStore, export_spans
+from gaugeyard.operators.skew import use_all_cores
 from gaugeyard.operators.span_routing import compare_routings, read_rules, rules_of_scope
 from gaugeyard.plans.site import CPU
 from gaugeyard.sources.tables import Inputs
@@ -17,7 +18,7 @@ def span_export(spark: SparkSession, data_dir: str, key_scope: str = "name") ->
     inputs = Inputs(spark, data_dir)
     rules = rules_of_scope(inputs.span_rules(), key_scope)
     store = SpanStore(spark, scratch_folder(spark, "spans"))
-    export_spans(store, inputs.spans(), rules)
+    export_spans(store, use_all_cores(inputs.spans()), rules)
     return store.spans().select("target_table", "ts", as_label("tags"), as_label("fields"))
 
 

@@ -1,10 +1,9 @@
 """Merge the small files that continuous appends leave behind."""
 
-from collections import Counter
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gaugeyard.operators.bounded import collect_metadata, lookup_table
@@ -20,25 +19,26 @@ _LEAF_COLUMNS = "database string, table string, day date, bucket int"
 def compact(store: WideStore, before: date, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite the fragmented days before ``before``; return how many segments were replaced.
 
-    A table's day is rewritten if several writes made it and one of its hash partitions has more
-    files than its size calls for. Afterwards one write has made it, so a second run leaves it
-    alone. The new files replace the old ones in one commit.
+    A table's day is rewritten if it has had a write since it was last compacted, and one of its
+    hash partitions has more files than its size calls for. The new files replace the old ones in
+    one commit, and a second run leaves them alone.
     """
-    closed = [s for s in store.segments(WIDE) if s.day() < before]
-    n_writes = Counter(segment.partition_path for segment in closed)
-    appended = [segment for segment in closed if n_writes[segment.partition_path] > 1]
-    if not appended:
+    closed = [segment for segment in store.segments(WIDE) if segment.day() < before]
+    compacted = set(store.properties.get("compacted_writes", ()))
+    changed = {s.partition_path for s in closed if s.write_path not in compacted}
+    candidates = [segment for segment in closed if segment.partition_path in changed]
+    if not candidates:
         return 0
     n_wanted = F.least("n_files", F.ceil(F.col("n_bytes") / target_bytes)).alias("n_wanted")
-    leaves = collect_metadata(file_counts(store, appended).select("*", n_wanted), "partitions")
+    leaves = collect_metadata(file_counts(store, candidates).select("*", n_wanted), "partitions")
     days = {(r.database, r.table, r.day) for r in leaves if r.n_wanted < r.n_files}
-    fragmented = [s for s in appended if (*folders_of(s), s.day()) in days]
+    fragmented = [s for s in candidates if (*folders_of(s), s.day()) in days]
     if fragmented:
-        plan = [(*(leaf[name] for name in LEAF), leaf.n_wanted) for leaf in leaves]
-        n_tasks = sum(leaf.n_bytes for leaf in leaves) // target_bytes
         with store.transaction():
-            _rewrite(store, fragmented, plan, n_tasks)
+            compacted |= {s.write_path for s in _rewrite(store, fragmented, leaves, target_bytes)}
             store.drop(fragmented)
+            live = {segment.write_path for segment in store.segments(WIDE)}
+            store.properties["compacted_writes"] = sorted(compacted & live)
     return len(fragmented)
 
 
@@ -52,14 +52,19 @@ def file_counts(store: WideStore, segments: Sequence[Segment] | None = None) ->
     return counts.join(store.lookup(), FOLDERS).select("db", "metric", *counts.columns)
 
 
-def _rewrite(store: WideStore, segments: list[Segment], plan: list[tuple], n_tasks: int) -> None:
-    """Deal each partition's rows out to exactly as many files as ``plan`` wants for it."""
+def _rewrite(
+    store: WideStore, segments: list[Segment], leaves: list[Row], target_bytes: int
+) -> list[Segment]:
+    """Deal each hash partition's rows out to no more files than are wanted for it."""
+    plan = ((*(leaf[name] for name in LEAF), leaf.n_wanted) for leaf in leaves)
     wanted = lookup_table(store.spark, plan, f"{_LEAF_COLUMNS}, n_wanted bigint")
-    n_tasks = max(n_tasks, store.spark.sparkContext.defaultParallelism)
+    n_full_files = sum(leaf.n_bytes for leaf in leaves) // target_bytes
+    n_tasks, added = max(n_full_files, store.spark.sparkContext.defaultParallelism), []
     for width, tables in by_width(store.tables.values()).items():
         if own := store.segments_of(tables, segments):
             # A row's place in its file spreads even identical rows, the same way on every attempt.
             place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")
             rows = store.scan_wide(width, own).select("*", place).join(wanted, LEAF)
             dealt = rows.repartition(n_tasks, *LEAF, F.pmod("place", "n_wanted"))
-            store.write_wide(dealt.drop("write", "place", "n_wanted"))
+            added += store.write_wide(dealt.drop("write", "place", "n_wanted"))
+    return added

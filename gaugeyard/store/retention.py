@@ -39,15 +39,19 @@ def expire(store: WideStore, now: datetime) -> RowCounts:
         .agg(F.count_if(_is_expired(now_us)).alias("n_expired"), F.count("*").alias("n_rows"))
         .where(F.col("n_expired") > 0)
     )
-    expired, survivors = Counter(), {}
+    expired, surviving, affected, straddling = Counter(), Counter(), [], []
     for *names, n_expired, n_rows in collect_metadata(tallies, "segments to expire"):
         segment = suspects[tuple(names)]
-        expired[tables[folders_of(segment)].name] += n_expired
-        survivors[segment] = n_rows - n_expired
-    if expired:
+        name = tables[folders_of(segment)].name
+        expired[name] += n_expired
+        affected.append(segment)
+        if n_expired < n_rows:
+            surviving[name] += n_rows - n_expired
+            straddling.append(segment)
+    if affected:
         with store.transaction():
-            _rewrite_survivors(store, {s: n for s, n in survivors.items() if n}, now_us)
-            store.drop(survivors)
+            _rewrite_survivors(store, straddling, surviving, now_us)
+            store.drop(affected)
             for name, n_expired in expired.items():
                 store.tables[name].rows_expired += n_expired
     return dict(expired)
@@ -71,10 +75,10 @@ def _is_expired(now_us: int) -> Column:
     return F.coalesce(F.unix_micros("ts") < cutoff, F.lit(False))
 
 
-def _rewrite_survivors(store: WideStore, survivors: dict[Segment, int], now_us: int) -> None:
-    for width, tables in by_width(store.tables.values()).items():
-        if segments := store.segments_of(tables, list(survivors)):
-            rows = store.scan_wide(width, segments).drop("write")
-            kept = rows.join(store.lookup(tables), FOLDERS).where(~_is_expired(now_us))
-            n_rows = sum(survivors[segment] for segment in segments)
-            store.write_wide(store.arranged(kept.select(*rows.columns), n_rows))
+def _rewrite_survivors(
+    store: WideStore, straddling: list[Segment], counts: RowCounts, now_us: int
+) -> None:
+    for width, tables in by_width(store.tables[name] for name in counts).items():
+        rows = store.scan_wide(width, store.segments_of(tables, straddling)).drop("write")
+        kept = rows.join(store.lookup(tables), FOLDERS).where(~_is_expired(now_us))
+        store.write_wide(store.arranged(kept.select(*rows.columns), counts))

@@ -21,7 +21,7 @@ from gaugeyard.operators.bounded import collect_metadata, local_table, lookup_ta
 from gaugeyard.operators.flatten import ARRIVAL_TYPE
 from gaugeyard.operators.inference import DATA_TYPES, TAG, TIME, VALUE, infer_columns
 from gaugeyard.operators.routing import TABLE
-from gaugeyard.operators.skew import use_all_cores
+from gaugeyard.operators.skew import HEAVY_ROWS, use_all_cores
 from gaugeyard.store.catalog import ColumnInfo, TableInfo, TableOptions
 from gaugeyard.store.group import Layout, Segment, TableGroup
 
@@ -95,15 +95,24 @@ class WideStore(TableGroup):
                     storage_day("ts").alias("day"),
                     hash_bucket(key_values, F.col("partitions")).alias("bucket"),
                 )
-                added += self.write_wide(self.arranged(wide, sum(counts[t.name] for t in tables)))
+                added += self.write_wide(self.arranged(wide, counts))
         return added
 
-    def arranged(self, wide: DataFrame, n_rows: int) -> DataFrame:
-        """About ``n_rows`` rows in the form of the files, spread over tasks for writing."""
+    def arranged(self, wide: DataFrame, counts: RowCounts) -> DataFrame:
+        """Rows in the form of the files, spread over tasks by their rough ``counts`` per table.
+
+        A table with more than one core's share of the rows is salted, since all of them may be
+        one series. In a large write, adaptive execution also splits by size.
+        """
+        cores, n_rows = self.spark.sparkContext.defaultParallelism, sum(counts.values())
+        share = max(n_rows / cores, HEAVY_ROWS)
+        salts = ((*self.tables[name].folders, math.ceil(n / share)) for name, n in counts.items())
+        salted = wide.join(
+            lookup_table(self.spark, salts, "database string, table string, salt int"), FOLDERS
+        ).withColumn("salt", F.spark_partition_id() % F.col("salt"))
         if n_rows <= SMALL_WRITE_ROWS:
-            return wide.repartition(self.spark.sparkContext.defaultParallelism, *FOLDERS, "day")
-        # Adaptive execution splits the partition of a heavy series over many tasks and files.
-        return wide.hint("rebalance", *LEAF)
+            return salted.repartition(cores, *FOLDERS, "day", "salt").drop("salt")
+        return salted.hint("rebalance", *LEAF, "salt").drop("salt")
 
     def write_wide(self, wide: DataFrame) -> list[Segment]:
         """Append rows that are in the form of the files, as they are spread over tasks."""

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from gaugeyard.ingest.adoption import import_points
 from gaugeyard.plans.sql import statement
@@ -72,6 +73,18 @@ def test_compaction_splits_a_large_partition_even_if_its_rows_are_identical(frag
     assert files_by_day(fragmented)["day=2025-03-09"] == 2
 
 
+def test_one_heavy_series_is_written_by_several_tasks_and_can_be_compacted(spark, store):
+    (row,) = points(stored(-DAY, 1.0)).select("db", "metric", "ts", "val").collect()
+    copies = spark.range(100_000, numPartitions=8).withColumns(
+        {name: F.lit(value) for name, value in row.asDict().items()}
+        | {name: F.create_map(F.lit(name), F.lit("x")) for name in ("tags", "fields")}
+    )
+    import_points(store, copies)
+    assert files_by_day(store).total() > 2
+    compact(store, TODAY)
+    assert (files_by_day(store).total(), store.points().count()) == (1, 100_000)
+
+
 def test_compaction_that_stops_midway_loses_and_doubles_nothing(spark, fragmented, monkeypatch):
     rows = rows_of(fragmented.points())
     monkeypatch.setattr(fragmented, "drop", lambda segments: 1 / 0)
