@@ -3,7 +3,7 @@
 import argparse
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from gaugeyard.ingest.backfill import backfill
 from gaugeyard.ingest.metrics import LoadOptions, load_export_folder, load_payloads, load_requests
 from gaugeyard.ingest.quarantine import replay_quarantine
 from gaugeyard.ingest.spans import SPAN_DATABASE, SpanStore, export_spans
-from gaugeyard.operators.span_routing import rules_of_scope
+from gaugeyard.operators.span_routing import SpanRules, Target, rules_of_scope
 from gaugeyard.plans.index import jobs
 from gaugeyard.session import build_session
 from gaugeyard.sources import schemas
@@ -90,6 +90,8 @@ def _adopt(spark: SparkSession, args: Args) -> None:
 def _spans(spark: SparkSession, args: Args) -> None:
     """Export spans to tables by rules; with a checkpoint, as a stream."""
     rules = rules_of_scope(spark.read.schema(schemas.SPAN_RULES).parquet(args.rules), args.scope)
+    fallback = Target(args.fallback_table, tuple(args.dimensions), tuple(args.fields))
+    rules = replace(rules, fallback=fallback)
     store, options = SpanStore(spark, args.store), _table_options(args)
     if args.checkpoint:
         stream_spans(store, _feed(args), rules, options).awaitTermination()
@@ -197,6 +199,9 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_spans, "source", "rules", "store", groups=[_table_flags, _feed_flags])
     add("--scope", default="name", help="the key scope whose rules apply")
     add("--checkpoint")
+    add("--fallback-table", default=SpanRules.fallback.table, help="for spans without a rule")
+    add("--dimensions", nargs="*", default=SpanRules.fallback.dimensions, help="its tags")
+    add("--fields", nargs="*", default=SpanRules.fallback.fields, help="its fields")
 
     add = command(_expire, "store")
     add("--now", type=utc, default=now)

@@ -25,7 +25,7 @@ def run_sql(
     the rows from the first to the last of ``days``, which spares listing and opening the rest.
     """
     session = _private_session(store.spark)
-    tables = WideStore(session, store.location)
+    tables = type(store)(session, store.location)
     segments, expects = tables.segments_between(*days), expects or {}
     for metric in {name for database, name in tables.tables if database == db} | set(expects):
         if (db, metric) in tables.tables:

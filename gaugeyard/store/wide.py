@@ -261,12 +261,14 @@ class WideStore(TableGroup):
         writes = {segment.write_path for segment in self.segments(WIDE)}
         self._oldest_us = {write: us for write, us in self._oldest_us.items() if write in writes}
         tables = [asdict(table) for table in self.tables.values()]
-        return super()._state() | {"tables": tables, "oldest_us": self._oldest_us}
+        self.properties |= {"tables": tables, "oldest_us": self._oldest_us}
+        return super()._state()
 
     def _restore(self, state: dict) -> None:
         super()._restore(state)
-        self._oldest_us: dict[str, int] = state.get("oldest_us", {})
-        self.tables = {t.name: t for t in map(TableInfo.from_dict, state.get("tables", ()))}
+        self._oldest_us: dict[str, int] = self.properties.get("oldest_us", {})
+        tables = map(TableInfo.from_dict, self.properties.get("tables", ()))
+        self.tables = {table.name: table for table in tables}
 
 
 def hash_bucket(key_values: Column, partitions: Column) -> Column:

@@ -4,7 +4,10 @@ Values come from short lists and times from a coarse grid, so ties, repeats and
 occur all the time.
 """
 
+import base64
+import json
 import math
+import re
 from pathlib import Path
 from random import Random
 
@@ -20,14 +23,16 @@ ODD_VALUES = [
     *("", "5", "a,b=c\\", "line\nbreak", " ", "'; --", 5, 5.0, 1e21, 1e-7, True, b"\xff" * 70),
     *(None, {}, {"array_value": "[1]"}, {"kvlist_value": "{}", "int_value": 2**63 - 1}),
 ]
+NESTED_ON_THE_WIRE = {"array_value": {"values": [{"intValue": "1"}]}, "kvlist_value": {}}
 
 
 def write(folder: Path, seed: int, size: float = 1.0) -> str:
     """Write all input tables; with a ``size`` of 0 they are empty."""
     random = Random(seed)
+    requests = _requests(random)
     contents = {
-        "metric_requests": (_requests(random), REQUESTS),
-        "metric_payloads": ([], schemas.PAYLOADS),
+        "metric_requests": (requests, REQUESTS),
+        "metric_payloads": (_payloads(random, requests), schemas.PAYLOADS),
         "stored_points": (_stored_points(random), schemas.STORED_POINTS),
         "store_tables": (_store_tables(), schemas.STORE_TABLES),
         "trace_spans": (_spans(random), schemas.SPANS),
@@ -129,6 +134,34 @@ def _requests(random: Random) -> list[dict]:
     ]
 
 
+def _payloads(random: Random, requests: list[dict]) -> list[dict]:
+    """Each request as JSON under its own id, and beside some a copy corrupted on purpose."""
+
+    def wire(name: str, value: object) -> object:
+        if name in NESTED_ON_THE_WIRE:
+            return NESTED_ON_THE_WIRE[name]
+        if isinstance(value, dict):
+            members = random.sample(list(value.items()), len(value))
+            return {re.sub("_(.)", lambda m: m[1].upper(), k): wire(k, v) for k, v in members}
+        if isinstance(value, list):
+            return [wire(name, element) for element in value]
+        if isinstance(value, bytes):
+            return base64.b64encode(value).decode()
+        if isinstance(value, float) and not math.isfinite(value):
+            return json.dumps(value)
+        return random.choice([value, str(value)]) if type(value) is int else value
+
+    rows = []
+    for request in requests:
+        sent = wire("", {"resource_metrics": request["resource_metrics"]})
+        body = json.dumps(sent, indent=random.choice([None, 1]), ensure_ascii=random.random() < 0.5)
+        rows.append(request | {"payload_id": request["request_id"], "body": body})
+        if random.random() < 0.2:
+            corrupt = random.choice([None, "", body[:-1], body + "}", f"[{body}]"])
+            rows.append(request | {"payload_id": request["request_id"] + 1, "body": corrupt})
+    return rows
+
+
 def _stored_points(random: Random) -> list[dict]:
     tag_sets = [
         {"host.name": "h1", "zone": "north", "http.status_code": "503"},

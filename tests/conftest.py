@@ -36,6 +36,12 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
+@pytest.fixture(params=["awkward_dir", "sample_dir"])
+def data_dir(request) -> str:
+    """Each of those two folders in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> WideStore:
     return WideStore(spark, str(tmp_path / "store"))

@@ -73,6 +73,14 @@ def test_adoption_span_export_and_ready_made_jobs(spark, run, awkward_dir, tmp_p
     assert spark.read.parquet(str(tmp_path / "answer")).count() == 6
 
 
+def test_spans_without_a_rule_go_to_the_configured_fallback(run, awkward_dir, tmp_path):
+    inputs = f"{awkward_dir}/trace_spans.parquet", f"{awkward_dir}/span_rules.parquet"
+    fallback = "--fallback-table=rest", "--fields", "zone", "--dimensions"
+    run("spans", *inputs, tmp_path, "--scope=kind", *fallback)
+    (table,) = run("describe", tmp_path)
+    assert (table["metric"], list(table["columns"])) == ("rest", ["trace_id", "span_id", "zone"])
+
+
 def test_the_list_of_jobs_is_complete():
     text = (Path(__file__).parents[1] / "JOBS.md").read_text()
     assert set(re.findall(r"^\| `(\w+)` \|", text, re.MULTILINE)) == set(jobs())

@@ -21,11 +21,13 @@ def rhythm(host: str, peak_hour: int, level: float, hours: range) -> list[dict]:
     return [stored(60 * hour, val, host=host) for hour, val in zip(hours, noisy, strict=True)]
 
 
+def test_the_forecast_job_reports_exact_baselines_and_actual_values(spark, data_dir):
+    facts = cpu_forecast(spark, data_dir).drop("forecast_val")
+    assert_matches_sql(facts, data_dir, statement("partial/past_and_actual_load"))
+
+
 def test_the_forecast_beats_the_plain_mean_on_held_out_hours(spark, sample_dir):
-    result = cpu_forecast(spark, sample_dir)
-    facts = statement("partial/past_and_actual_load")
-    assert_matches_sql(result.drop("forecast_val"), sample_dir, facts)
-    errors = result.selectExpr(
+    errors = cpu_forecast(spark, sample_dir).selectExpr(
         "avg(abs(forecast_val - actual_val))", "avg(abs(baseline_val - actual_val))"
     )
     of_forecast, of_baseline = errors.first()

@@ -6,6 +6,7 @@ import pytest
 
 from gaugeyard.functions.nested_values import plain_json
 from gaugeyard.ingest.metrics import DEAD_LETTERS, load_export_folder, load_payloads
+from gaugeyard.operators.flatten import long_points
 from gaugeyard.operators.routing import accepted_points
 from gaugeyard.plans.loads import metrics_ingest_payloads
 from gaugeyard.plans.requests import nested_attribute_text
@@ -13,6 +14,7 @@ from gaugeyard.plans.sql import statement
 from gaugeyard.plans.streams import payload_stream_ingest
 from gaugeyard.sources.payloads import decode_payloads
 from gaugeyard.sources.schemas import PAYLOADS
+from gaugeyard.sources.tables import Inputs
 from gaugeyard.store.wide import WideStore
 from tests.builders import NOON, frame
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
@@ -135,6 +137,15 @@ def test_export_lines_keep_their_ids_and_bad_ones_their_file(spark, tmp_path):
         (payload_stream_ingest, "partial/hourly_payload_outcomes"),
     ],
 )
-def test_payload_jobs_agree_with_the_plain_decoder(spark, sample_dir, tmp_path, job, expected):
-    decoded = decode_folder(sample_dir, tmp_path)
-    assert_matches_sql(job(spark, sample_dir), decoded, statement(expected))
+def test_payload_jobs_agree_with_the_plain_decoder(spark, data_dir, tmp_path, job, expected):
+    decoded = decode_folder(data_dir, tmp_path)
+    assert_matches_sql(job(spark, data_dir), decoded, statement(expected))
+
+
+def test_requests_give_the_same_points_after_a_trip_through_json(spark, awkward_dir):
+    inputs = Inputs(spark, awkward_dir)
+    direct, decoded = (
+        long_points(requests).drop("payload_id", "body", "is_bad", "sender")
+        for requests in (inputs.requests(), decode_payloads(inputs.payloads()))
+    )
+    assert_rows(decoded.select(*direct.columns), rows_of(direct))

@@ -88,17 +88,17 @@ def test_a_heavy_value_is_found_among_far_more_values_than_counters(many_series)
     assert n_rows == pytest.approx(4000, abs=200)
 
 
-def test_series_estimates_match_exact_counts(spark, sample_dir):
+def test_series_estimates_match_exact_counts(spark, data_dir):
     query = statement("partial/exact_series_counts")
-    truth = {row[:3]: row[3] for row in exact(sample_dir, query)}
-    found = {r[1:4]: r[4] for r in rows_of(series.approx_series_cardinality(spark, sample_dir))}
+    truth = {row[:3]: row[3] for row in exact(data_dir, query)}
+    found = {r[1:4]: r[4] for r in rows_of(series.approx_series_cardinality(spark, data_dir))}
     assert found == pytest.approx(truth, rel=0.05, abs=2)
 
 
-def test_quantile_estimates_are_within_half_a_percent_in_rank(spark, sample_dir):
+def test_quantile_estimates_are_within_half_a_percent_in_rank(spark, data_dir):
     query = statement("partial/sorted_daily_values")
-    truth = {row[:3]: row[3] for row in exact(sample_dir, query)}
-    found = {row[:3]: row[3:] for row in rows_of(series.approx_value_quantiles(spark, sample_dir))}
+    truth = {row[:3]: row[3] for row in exact(data_dir, query)}
+    found = {row[:3]: row[3:] for row in rows_of(series.approx_value_quantiles(spark, data_dir))}
     assert found.keys() == truth.keys()
     for key, values in truth.items():
         n = len(values)
@@ -108,10 +108,10 @@ def test_quantile_estimates_are_within_half_a_percent_in_rank(spark, sample_dir)
             assert values[low - 1] <= estimate <= values[high - 1]
 
 
-def test_heavy_tag_values_match_exact_counts(spark, sample_dir):
+def test_heavy_tag_values_match_exact_counts(spark, data_dir):
     query = statement("partial/exact_tag_value_counts")
-    found = {row[:2]: row[2:] for row in rows_of(series.approx_heavy_tag_values(spark, sample_dir))}
-    for key, value, n_rows, n_key_rows in exact(sample_dir, query):
+    found = {row[:2]: row[2:] for row in rows_of(series.approx_heavy_tag_values(spark, data_dir))}
+    for key, value, n_rows, n_key_rows in exact(data_dir, query):
         if (key, value) in found:
             estimate, total = found.pop((key, value))
             assert total == n_key_rows and n_rows >= 0.01 * total >= abs(estimate - n_rows)

@@ -1,13 +1,16 @@
 """Commits, repeated loads, and what is and is not deleted."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from gaugeyard import files
 from gaugeyard.files import CHECKPOINT_DIR, Files, scratch_folder
+from gaugeyard.ingest.adoption import import_points
 from gaugeyard.store.group import Layout, LoadId, TableGroup
-from tests.builders import data_files, frame
+from gaugeyard.store.wide import WideStore
+from tests.builders import data_files, frame, points, stored
 from tests.comparison import assert_rows
 
 NOTES = Layout("notes", "text string, part int", partition_by=("part",))
@@ -82,6 +85,12 @@ def test_a_writer_that_missed_a_commit_is_refused(tables):
     assert_rows(reopened(tables).read(NOTES), [("a", 1)])
 
 
+def test_other_tables_may_share_the_location_of_a_store(spark, store):
+    import_points(store, points(stored(0, 1.0, host="a")))
+    TableGroup(spark, store.location).append(NOTES, notes(("a", 1)))
+    assert_rows(WideStore(spark, store.location).table("d", "m").drop("ts"), [(1.0, "a")])
+
+
 def test_a_location_may_have_spaces_and_accents(spark, tmp_path):
     tables = TableGroup(spark, str(tmp_path / "café 50%"))
     tables.append(NOTES, notes(("a", 1)))
@@ -92,3 +101,9 @@ def test_scratch_space_is_under_the_folder_that_the_session_names(spark):
     folder = scratch_folder(spark, "test")
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     assert Path(folder.removeprefix("file:")).parent == Path(shared.removeprefix("file:"))
+
+
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
