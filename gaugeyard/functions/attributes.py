@@ -22,7 +22,7 @@ def value_text(value: Column) -> Column:
         value["string_value"],
         value["bool_value"].cast("string"),
         value["int_value"].cast("string"),
-        F.when(value["double_value"].isNotNull(), bind(value["double_value"], double_text)),
+        F.when(value["double_value"].isNotNull(), double_text(value["double_value"])),
         F.replace(F.base64(value["bytes_value"]), F.lit("\r\n")),
         value["array_value"],
         value["kvlist_value"],

@@ -1,7 +1,7 @@
 """Finite values, whole-number division and the text form of doubles."""
 
 import math
-from decimal import Decimal
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,33 +39,32 @@ def double_text(value: Column) -> Column:
     as the integer 5. A cast would give ``5.0`` and ``1.0E7``, at times with a digit too many.
     """
     size = F.abs(value)
-    scientific = _shortest_scientific(value)
-    padded = F.when(size < 1, scientific.cast("decimal(38,23)").cast("string")).otherwise(
-        scientific.cast("decimal(38,16)").cast("string")
-    )
-    return (
-        F.when((size >= 2.0**53) & (size < 2.0**63), _shortest_integer(value))
-        .when((size >= PLAIN_FROM) & (size < PLAIN_BELOW), F.regexp_replace(padded, r"\.?0*$", ""))
-        .when((size > 0) & (size < math.inf), F.regexp_replace(scientific, "e-0", "e-"))
-        .otherwise(F.regexp_replace(value.cast("string"), r"\.0$", ""))
-    )
 
+    def with_decimals(n: Column) -> Column:
+        return F.printf(F.format_string("%%.%de", n), value)
 
-def _shortest_integer(value: Column) -> Column:
-    """In this range the JVM's formatting can be off in the last digit, so use the exact value."""
+    def in_units_of(unit: Column) -> Column:
+        return (F.bround(value.cast("bigint").cast("decimal(20,0)") / unit) * unit).cast("string")
 
-    def attempt(found: Column, unit: Column) -> Column:
-        shifted = value.cast("bigint").cast("decimal(20,0)") + unit / F.lit(Decimal(2))
-        nearest = (shifted - F.pmod(shifted, unit)).cast("decimal(20,0)").cast("string")
-        return F.coalesce(found, F.when(nearest.cast("double") == value, nearest))
+    def spelled(scientific: Column) -> Column:
+        padded = F.when(size < 1, scientific.cast("decimal(38,23)").cast("string")).otherwise(
+            scientific.cast("decimal(38,16)").cast("string")
+        )
+        is_plain = (size >= PLAIN_FROM) & (size < PLAIN_BELOW)
+        plain = F.regexp_replace(padded, r"\.?0*$", "")
+        return F.when(is_plain, plain).otherwise(F.regexp_replace(scientific, "e-0", "e-"))
 
-    units = F.lit([10**zeros for zeros in range(4, -1, -1)])
-    return F.aggregate(units, F.lit(None).cast("string"), attempt)
+    def shortest(choices: Column, write: Callable, finish: Callable | None = None) -> Column:
+        def unless_found(text: Column, choice: Column) -> Column:
+            return F.when(text.cast("double") == value, text).otherwise(write(choice))
 
+        return F.aggregate(choices, F.lit(None).cast("string"), unless_found, finish)
 
-def _shortest_scientific(value: Column) -> Column:
-    def attempt(found: Column, decimals: Column) -> Column:
-        text = F.printf(F.format_string("%%.%de", decimals), value)
-        return F.coalesce(found, F.when(text.cast("double") == value, text))
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(16)), F.lit(None).cast("string"), attempt)
+    # In this range the JVM's formatting can be off in the last digit, but a bigint is exact.
+    is_large_integer = (size >= 2.0**53) & (size < 2.0**63)
+    units, decimals = F.lit([10_000, 1000, 100, 10, 1]), F.sequence(F.lit(0), F.lit(16))
+    return (
+        F.when(is_large_integer, shortest(units, in_units_of))
+        .when((size > 0) & (size < math.inf), shortest(decimals, with_decimals, spelled))
+        .otherwise(F.regexp_replace(value.cast("string"), r"\.0$", ""))
+    )
