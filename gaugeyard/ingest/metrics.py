@@ -35,11 +35,14 @@ class LoadOptions(TableOptions):
     ``int_as_zero`` stores 0 for a point that has only an integer value. ``reject_late_tags``
     fails a point with a tag outside its table's hash key instead of adding a column.
     ``abandon_entry`` gives up the rest of an entry after its first failed point.
+
+    Given ``now``, points that are already past their table's retention count as expired at once.
     """
 
     int_as_zero: bool = False
     reject_late_tags: bool = False
     abandon_entry: bool = False
+    now: datetime | None = None
 
 
 STRICT = LoadOptions(int_as_zero=True, reject_late_tags=True, abandon_entry=True)
@@ -62,9 +65,9 @@ def load_requests(
     with store.transaction(load), cached(offered.select(*QUARANTINE.schema.names)) as points:
         if options.reject_late_tags or options.abandon_entry:
             with cached(_judged_strictly(store, points, options)) as judged:
-                written = store_or_quarantine(store, judged, options)
+                written = store_or_quarantine(store, judged, options, options.now)
         else:
-            written = store_or_quarantine(store, points, options)
+            written = store_or_quarantine(store, points, options, options.now)
     for (db, metric), n_rows in written.items():
         log.info("wrote %d rows to %r in %r", n_rows, metric, db)
     return written

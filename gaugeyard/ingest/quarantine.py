@@ -1,5 +1,7 @@
 """The points that a load could not store, kept beside the tables so that none is lost."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from gaugeyard.operators.routing import key_faults
 from gaugeyard.operators.strict import ABANDONED, LATE_TAG
 from gaugeyard.store.catalog import TableOptions
 from gaugeyard.store.group import Layout
+from gaugeyard.store.retention import insert_unexpired
 from gaugeyard.store.wide import RowCounts, WideStore
 
 QUARANTINE = Layout(
@@ -18,11 +21,16 @@ QUARANTINE = Layout(
 )
 
 
-def store_or_quarantine(store: WideStore, points: DataFrame, options: TableOptions) -> RowCounts:
+def store_or_quarantine(
+    store: WideStore, points: DataFrame, options: TableOptions, now: datetime | None = None
+) -> RowCounts:
     """Store the points without a ``reason`` and quarantine the others, in one commit."""
+    accepted = points.where(F.col("reason").isNull())
     with store.transaction():
         store.append(QUARANTINE, points.where(F.col("reason").isNotNull()))
-        return store.insert(points.where(F.col("reason").isNull()), options)
+        if now:
+            return insert_unexpired(store, accepted, options, now)
+        return store.insert(accepted, options)
 
 
 def replay_quarantine(store: WideStore, options: TableOptions = TableOptions()) -> RowCounts:

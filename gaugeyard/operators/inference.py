@@ -18,7 +18,7 @@ _USES = f"""concat(
 
 
 def infer_columns(points: DataFrame) -> DataFrame:
-    """One row per table and ``column_name`` that the points use, and one per table with none.
+    """One row per table and ``column_name`` in use, and one with a null name for the table.
 
     ``n_points`` counts the points that have the column, or all of the table's, and ``oldest_us``
     is their least ts. The ``first`` of them by arrival gives the ``role``, 'tag' or 'field'. The

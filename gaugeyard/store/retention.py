@@ -10,6 +10,7 @@ from gaugeyard.functions.columns import or_zero
 from gaugeyard.functions.times import EPOCH, HOUR, micros
 from gaugeyard.operators.bounded import collect_metadata, local_table
 from gaugeyard.operators.routing import TABLE
+from gaugeyard.store.catalog import TableOptions
 from gaugeyard.store.group import Segment
 from gaugeyard.store.wide import FOLDERS, WIDE, RowCounts, WideStore, by_width, folders_of
 
@@ -57,6 +58,22 @@ def expire(store: WideStore, now: datetime) -> RowCounts:
     return dict(expired)
 
 
+def insert_unexpired(
+    store: WideStore, points: DataFrame, options: TableOptions, now: datetime
+) -> RowCounts:
+    """Like ``store.insert``, but points already past their retention are counted, not written.
+
+    They still create their tables and columns.
+    """
+    with store.transaction():
+        offered = store.evolve(points, options)
+        fresh = points.join(store.lookup(), TABLE).where(~_is_expired(micros(now - EPOCH)))
+        written = store.insert(fresh.select(*points.columns), options)
+        for name, n_points in offered.items():
+            store.tables[name].rows_expired += n_points - written.get(name, 0)
+    return written
+
+
 def retention_report(store: WideStore) -> DataFrame:
     """Per table: its retention, the rows expired so far, and the count and age of those left."""
     tables = local_table(

@@ -1,6 +1,7 @@
 """Continuous loads of requests, payloads and spans into their stores."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gaugeyard.functions.columns import or_zero
 from gaugeyard.functions.times import EPOCH, micros
 from gaugeyard.ingest.metrics import LoadOptions, load_payloads, load_requests
 from gaugeyard.ingest.spans import SpanStore, export_spans
@@ -27,7 +29,7 @@ def stream_requests(
 ) -> StreamingQuery:
     """Load arriving requests, and expire old rows whenever ``expire_every`` has passed.
 
-    With a span of zero that is after each batch; a longer one rewrites the rows at the cut-off
+    With a span of zero that is with each batch; a longer one rewrites the rows at the cut-off
     less often. Time goes by the latest receive time seen so far and not by the wall clock, so a
     stream that is catching up behaves like one that kept up.
     """
@@ -60,12 +62,12 @@ def _load_batch(
     expire_every: timedelta | None,
     batch: DataFrame,
 ) -> None:
-    load(store, batch, options)
-    if expire_every is None:
-        return
-    saved = store.properties
-    newest = F.greatest(F.lit(saved.get("clock_us")), F.unix_micros(F.max("received_at")))
-    clock_us = saved["clock_us"] = batch.agg(newest).first()[0]
-    if clock_us is not None and clock_us >= saved.get("next_expiry_us", clock_us):
-        expire(store, EPOCH + timedelta(microseconds=clock_us))
-        saved["next_expiry_us"] = clock_us + micros(expire_every)
+    saved, now = store.properties, None
+    if expire_every is not None:
+        newest = F.greatest(F.lit(saved.get("clock_us")), F.unix_micros(F.max("received_at")))
+        clock_us = saved["clock_us"] = batch.agg(or_zero(newest)).first()[0]
+        now = EPOCH + timedelta(microseconds=clock_us)
+        if clock_us >= saved.get("next_expiry_us", clock_us):
+            expire(store, now)
+            saved["next_expiry_us"] = clock_us + micros(expire_every)
+    load(store, batch, replace(options, now=now))
