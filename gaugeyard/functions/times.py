@@ -1,6 +1,6 @@
 """Time arithmetic in UTC, whatever time zone the session uses."""
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+UNTIMED_HOUR = 0
 
 
 def utc(text: str) -> datetime:
@@ -64,9 +65,9 @@ def day_of(ts: ColumnLike) -> Column:
 
 def storage_day(ts: ColumnLike) -> Column:
     """The day under which a row is filed; rows without a time go under 1970-01-01."""
-    return F.coalesce(day_of(ts), F.lit(date(1970, 1, 1)))
+    return F.coalesce(day_of(ts), F.lit(EPOCH.date()))
 
 
 def storage_hour(ts: ColumnLike) -> Column:
     """The number of the hour under which a row is filed; rows without a time go under 0."""
-    return F.coalesce(period_no(ts, HOUR), F.lit(0))
+    return F.coalesce(period_no(ts, HOUR), F.lit(UNTIMED_HOUR))

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeyard.store.group import LoadId, TableGroup
@@ -27,10 +27,15 @@ class Feed:
     interval: str | None = None
     after_batch: Callable[[int], None] | None = None
 
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The arriving rows as a streaming DataFrame."""
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.max_files)
+        return reader.parquet(self.source)
+
     def start(
-        self, tables: TableGroup, schema: str, apply: Callable[[DataFrame], object]
+        self, stream: DataFrame, tables: TableGroup, apply: Callable[[DataFrame], object]
     ) -> StreamingQuery:
-        """Start a stream that calls ``apply`` on each batch, within one transaction of ``tables``.
+        """Start calling ``apply`` on each batch of a stream, in one transaction of ``tables``.
 
         Spark repeats a batch that was written but not yet recorded in the checkpoint. The
         tables' commit names the batch, so the repeat is recognised and skipped.
@@ -47,10 +52,7 @@ class Feed:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            tables.spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", self.max_files)
-            .parquet(self.source)
-            .writeStream.foreachBatch(on_batch)
+            stream.writeStream.foreachBatch(on_batch)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()

@@ -34,7 +34,7 @@ def stream_requests(
     stream that is catching up behaves like one that kept up.
     """
     apply = partial(_load_batch, load_requests, store, options, expire_every)
-    return feed.start(store, schemas.request_schema(), apply)
+    return feed.start(feed.read(store.spark, schemas.request_schema()), store, apply)
 
 
 def stream_payloads(
@@ -45,14 +45,15 @@ def stream_payloads(
 ) -> StreamingQuery:
     """The same for JSON payloads. Bad bodies become dead letters and do not stop the stream."""
     apply = partial(_load_batch, load_payloads, store, options, expire_every)
-    return feed.start(store, schemas.PAYLOADS, apply)
+    return feed.start(feed.read(store.spark, schemas.PAYLOADS), store, apply)
 
 
 def stream_spans(
     store: SpanStore, feed: Feed, rules: SpanRules, options: TableOptions = TableOptions()
 ) -> StreamingQuery:
     """Export arriving spans to the tables that the rules choose."""
-    return feed.start(store, schemas.SPANS, lambda rows: export_spans(store, rows, rules, options))
+    spans = feed.read(store.spark, schemas.SPANS)
+    return feed.start(spans, store, lambda batch: export_spans(store, batch, rules, options))
 
 
 def _load_batch(

@@ -60,7 +60,10 @@ def follow_points(
     tables: TableGroup, feed: Feed, update: Callable[[TableGroup, DataFrame], None]
 ) -> StreamingQuery:
     """Call ``update``, such as one of those below, with the accepted points of each batch."""
-    return feed.start(tables, request_schema(), lambda rows: update(tables, accepted_points(rows)))
+    points = accepted_points(feed.read(tables.spark, request_schema())).select(
+        *SERIES, "fields", "val", "point_ts", "received_at", "request_id", "arrival"
+    )
+    return feed.start(points, tables, lambda batch: update(tables, batch))
 
 
 def update_windows(

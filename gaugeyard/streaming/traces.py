@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeyard.functions.columns import or_zero
-from gaugeyard.functions.times import storage_hour
+from gaugeyard.functions.times import HOUR, UNTIMED_HOUR, period_no, storage_hour
 from gaugeyard.operators.bounded import broadcast_if_few
 from gaugeyard.operators.reuse import cached
 from gaugeyard.operators.spans import SPAN, distinct_spans
@@ -33,7 +33,8 @@ _COUNTS = ("n_spans", "n_errors", "n_roots", "n_orphans")
 
 def follow_traces(tables: TableGroup, feed: Feed) -> StreamingQuery:
     """Keep the trace summaries current as spans arrive."""
-    return feed.start(tables, schemas.SPANS, lambda batch: update_traces(tables, batch))
+    spans = feed.read(tables.spark, schemas.SPANS)
+    return feed.start(spans, tables, partial(update_traces, tables))
 
 
 def update_traces(tables: TableGroup, rows: DataFrame) -> None:
@@ -49,20 +50,17 @@ def update_traces(tables: TableGroup, rows: DataFrame) -> None:
 
     spans = distinct_spans(rows, "parent_span_id", "service", "is_error", "ts", "end_ts")
     with tables.transaction(), cached(spans.withColumn("hour_no", storage_hour("ts"))) as batch:
-        earlier = tables.read(SEEN_SPANS)
         same_hours = tables.read(SEEN_SPANS, tables.segments_like(SEEN_SPANS, batch))
         new = recorded(SEEN_SPANS, batch.join(same_hours, SPAN, "anti"))
+        touched = tables.segments_holding(TRACES, new.select("trace_id").distinct())
+        known = tables.read(TRACES, touched)
+
         adopted = tables.read(AWAITED_PARENTS).join(new, SPAN, "semi")
         with cached(_parents_elsewhere(new)) as wanted:
-            found = earlier.join(broadcast_if_few(wanted), SPAN, "semi")
-            orphaned = recorded(AWAITED_PARENTS, wanted.join(found, SPAN, "anti"))
-        touched = tables.segments_holding(TRACES, new.select("trace_id").distinct())
-        summaries = _added_up(
-            tables.read(TRACES, touched),
-            _as_summaries(new),
-            orphaned,
-            adopted.withColumn("n_orphans", -F.col("n_orphans")),
-        )
+            missing = wanted.join(_seen_before(tables, known, wanted), SPAN, "anti")
+            orphaned = recorded(AWAITED_PARENTS, missing)
+        fewer_orphans = adopted.withColumn("n_orphans", -F.col("n_orphans"))
+        summaries = _added_up(known, _as_summaries(new), orphaned, fewer_orphans)
         tables.replace(TRACES, touched, summaries.withColumn("hour_no", storage_hour("end_ts")))
 
 
@@ -80,7 +78,7 @@ def read_traces(tables: TableGroup) -> DataFrame:
 
 
 def _parents_elsewhere(new: DataFrame) -> DataFrame:
-    """Most parents come in the same batch, so few ids are left to look for among all spans."""
+    """Most parents come in the same batch, so few ids are left to look for in the history."""
     return (
         new.where(F.col("parent_span_id").isNotNull())
         .groupBy("trace_id", F.col("parent_span_id").alias("span_id"))
@@ -89,6 +87,18 @@ def _parents_elsewhere(new: DataFrame) -> DataFrame:
     )
 
 
+def _seen_before(tables: TableGroup, known: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted spans that have arrived. None is older than the known start of its trace."""
+    theirs = known.join(wanted.select("trace_id").distinct(), "trace_id", "semi")
+    (first_hour,) = theirs.agg(period_no(F.min("start_ts"), HOUR)).first()
+
+    def may_hold_one(hour_no: int) -> bool:
+        return hour_no == UNTIMED_HOUR or (first_hour is not None and hour_no >= first_hour)
+
+    segments = [s for s in tables.segments(SEEN_SPANS) if may_hold_one(int(s.values["hour_no"]))]
+    return tables.read(SEEN_SPANS, segments).join(broadcast_if_few(wanted), SPAN, "semi")
+
+
 def _as_summaries(spans: DataFrame) -> DataFrame:
     return spans.select(
         "trace_id",

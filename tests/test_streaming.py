@@ -41,8 +41,8 @@ def batch_of(*sent: dict, request_id: int = 1, minute: int = 0):
 def test_a_replay_delivers_all_rows_in_order_in_three_batches_or_more(spark, tables, n_rows):
     batches = []
     feed = feed_from(spark.range(n_rows).repartition(2), "id")
-    query = feed.start(tables, "id bigint", lambda rows: batches.append(sorted(rows.collect())))
-    query.awaitTermination()
+    ids = feed.read(spark, "id bigint")
+    feed.start(ids, tables, lambda rows: batches.append(sorted(rows.collect()))).awaitTermination()
     assert len(batches) >= 3
     assert [row.id for batch in batches for row in batch] == list(range(n_rows))
 
@@ -66,7 +66,7 @@ def test_a_batch_that_was_written_but_not_recorded_is_not_doubled(spark, tmp_pat
 def test_a_real_failure_is_not_taken_for_the_planned_stop(spark, tables):
     with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
         run_with_restart(
-            lambda feed: feed.start(tables, "id bigint", lambda rows: 1 / 0),
+            lambda feed: feed.start(feed.read(spark, "id bigint"), tables, lambda rows: 1 / 0),
             feed_from(spark.range(9), "id"),
         )
 
@@ -142,3 +142,12 @@ def test_a_late_parent_adopts_its_orphans_once(tables):
     for spans, summary in steps:
         update_traces(tables, frame(spans, SPANS))
         assert_rows(read_traces(tables).select("n_spans", "n_orphans", "is_complete"), [summary])
+
+
+@pytest.mark.parametrize("parent_ts", [at(-3000), at(3000), None])
+def test_a_child_finds_a_parent_that_came_earlier_whatever_its_time(tables, parent_ts):
+    parent = {"trace_id": "t", "span_id": "p", "ts": parent_ts}
+    child = {"trace_id": "t", "span_id": "c", "parent_span_id": "p", "ts": at(0)}
+    for span in (parent, child):
+        update_traces(tables, frame([span], SPANS))
+    assert_rows(read_traces(tables).select("n_spans", "is_complete"), [(2, True)])
