@@ -27,7 +27,8 @@ def run_sql(
     session = _private_session(store.spark)
     tables = type(store)(session, store.location)
     segments, expects = tables.segments_between(*days), expects or {}
-    for metric in {name for database, name in tables.tables if database == db} | set(expects):
+    metrics = {name for database, name in tables.tables if database == db} | set(expects)
+    for metric in (name for name in metrics if _may_use(statement, name)):
         if (db, metric) in tables.tables:
             view = tables.table(db, metric, segments=segments)
         else:
@@ -52,5 +53,10 @@ def _private_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+def _may_use(statement: str, table: str) -> bool:
+    """A view lists its table's files, so make only those that the statement can possibly name."""
+    return _quoted(table)[1:-1] in statement or "IDENTIFIER" in statement.upper()
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

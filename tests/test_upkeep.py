@@ -143,11 +143,13 @@ def test_sql_sees_one_database_with_exact_names_and_bound_values(spark, store):
         stored(0, 3.0, "CPU.load"),
         stored(0, 4.0, "cpu.load", db="other"),
         stored(0, 5.0, ""),
+        stored(0, 6.0, "a`b"),
     ]
     import_points(store, points(*rows))
     statement = "SELECT val, Zone FROM `cpu.load` WHERE zone = :zone"
     assert_rows(run_sql(store, "d", statement, {"zone": "a"}), [(1.0, "b")])
     assert_rows(run_sql(store, "d", statement, {"zone": hostile}), [(2.0, "")])
+    assert_rows(run_sql(store, "d", "SELECT val FROM `a``b`"), [(6.0,)])
     upper = run_sql(store, "d", "SELECT hour(ts), val FROM `CPU.load`")
     assert_rows(upper, [(12, 3.0)])
     assert upper.sparkSession is spark and not spark.catalog.tableExists("`cpu.load`")
