@@ -1,5 +1,6 @@
 """Short ways to write input rows by hand. All such rows are made up for the tests."""
 
+import json
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -54,6 +55,15 @@ def request(request_id: int, *entries: dict, minute: float = 0) -> dict:
     return {"request_id": request_id, "received_at": at(minute), "resource_metrics": list(entries)}
 
 
+def body(point: dict | None = None, value: object = None, **metric: object) -> str:
+    """A JSON body with one gauge point of service 'shop' with the attribute 'k'."""
+    sent = {"asDouble": 1.5, "attributes": [{"key": "k", "value": value}]} | (point or {})
+    resource = {"attributes": [{"key": "service.name", "value": {"stringValue": "shop"}}]}
+    metrics = [{"name": "m", "gauge": {"dataPoints": [sent]}} | metric]
+    entry = {"resource": resource, "scopeMetrics": [{"metrics": metrics}]}
+    return json.dumps({"resourceMetrics": [entry]})
+
+
 def stored(minute: float, val: float | None, metric: str = "m", db: str = "d", **tags: str) -> dict:
     return {"db": db, "metric": metric, "ts": at(minute), "val": val, "tags": tags}
 

@@ -8,9 +8,10 @@ import pytest
 
 from gaugeyard.cli import main
 from gaugeyard.plans.index import jobs
+from gaugeyard.sources.schemas import PAYLOADS
 from gaugeyard.store.group import TableGroup
 from gaugeyard.streaming.live_tables import read_latest_values
-from tests.builders import REQUESTS, entry, gauge, point, request, write_parquet
+from tests.builders import NOON, REQUESTS, body, entry, gauge, point, request, write_parquet
 from tests.comparison import assert_rows
 
 
@@ -52,6 +53,15 @@ def test_a_store_from_its_first_load_to_expiry(spark, run, inbox, tmp_path):
     assert list(run("describe", store)[0]["columns"]) == ["service.name", "late"]
 
 
+def test_json_loads_from_a_table_of_payloads_and_from_lines(run, tmp_path):
+    payload = {"payload_id": 1, "received_at": NOON, "body": body()}
+    write_parquet(tmp_path / "payloads/a.parquet", [payload], PAYLOADS)
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines/a.jsonl").write_text(body())
+    for kind in ("payloads", "lines"):
+        assert run("load", tmp_path / kind, tmp_path / "store", "--format", kind) == counted(1)
+
+
 def test_backfill_and_live_tables(spark, run, inbox, tmp_path):
     assert run("backfill", inbox, tmp_path / "store", "--until=2025-03-10") == []
     assert run("backfill", inbox, tmp_path / "store", "--since=2025-03-10") == counted(2)

@@ -16,20 +16,11 @@ from gaugeyard.sources.payloads import decode_payloads
 from gaugeyard.sources.schemas import PAYLOADS
 from gaugeyard.sources.tables import Inputs
 from gaugeyard.store.wide import WideStore
-from tests.builders import NOON, frame
+from tests.builders import NOON, body, frame
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.plain_decoder import decode_folder
 
 
-def body(point: dict | None = None, value: object = None, **metric: object) -> str:
-    """One gauge point of service 'shop' with the attribute 'k'."""
-    sent = {"asDouble": 1.5, "attributes": [{"key": "k", "value": value}]} | (point or {})
-    resource = {"attributes": [{"key": "service.name", "value": {"stringValue": "shop"}}]}
-    metrics = [{"name": "m", "gauge": {"dataPoints": [sent]}} | metric]
-    entry = {"resource": resource, "scopeMetrics": [{"metrics": metrics}]}
-    return json.dumps({"resourceMetrics": [entry]})
-
-
 def payloads(*bodies: str | None):
     return frame([(i, NOON, text) for i, text in enumerate(bodies)], PAYLOADS)
 

@@ -79,6 +79,20 @@ def test_a_second_stream_into_a_store_is_not_mistaken_for_a_repeat(store, tmp_pa
     assert store.points().count() == 2
 
 
+def test_a_stream_with_an_interval_keeps_taking_new_files(store, tmp_path):
+    (tmp_path / "in").mkdir()
+    feed = Feed(str(tmp_path / "in"), str(tmp_path / "checkpoint"), interval="200 milliseconds")
+    query = stream_requests(store, feed)
+    try:
+        for i in (1, 2):
+            write_parquet(tmp_path / "draft", [request(i, entry(gauge("m", point(i))))], REQUESTS)
+            (tmp_path / "draft").rename(tmp_path / f"in/{i}.parquet")
+            query.processAllAvailable()
+            assert store.points().count() == i
+    finally:
+        query.stop()
+
+
 def test_a_running_stream_can_compact_between_its_batches(store):
     sent = requests(*(request(i, entry(gauge("m", point(i)))) for i in range(3)))
     feed = replace(feed_from(sent, "request_id"), after_batch=lambda _: compact(store, date.max))
