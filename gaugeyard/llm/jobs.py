@@ -1,12 +1,20 @@
 """Ready-made corpus jobs. Each takes a session and a folder of input tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeyard.llm.bpe import encode_documents
+from gaugeyard.llm.examples import is_held_out
 from gaugeyard.llm.fertility import judge_fertility
 from gaugeyard.llm.mixing import plan_mix, repeating_weights
+from gaugeyard.llm.near_duplicates import near_duplicate_classes
+from gaugeyard.llm.pii import PATTERN_KINDS, find_personal_data, train_pii_model
+from gaugeyard.llm.quality import score_quality, train_quality
+from gaugeyard.llm.secret_scan import scan_secrets, train_secret_forest
+from gaugeyard.llm.starter_annotations import starter_annotations
+from gaugeyard.llm.starter_findings import starter_findings
 from gaugeyard.llm.text_counts import Counts
+from gaugeyard.llm.toxicity import score_toxicity, train_toxicity
 from gaugeyard.llm.url_filter import Rule, judge_urls, label_by_rules, train_url_model
 from gaugeyard.llm.vocabularies import vocabulary_path
 from gaugeyard.operators.skew import use_all_cores
@@ -19,6 +27,7 @@ URL_RULES = (
     Rule("block", "net", "/fr/"),
 )
 SOURCE_WEIGHTS = (5, 2, 1)
+GOOD_FROM, TOXIC_FROM = 0.3, 0.5
 ENCODING_VOCABULARY = "word_bpe_49k.json"
 FERTILITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 
@@ -33,6 +42,12 @@ def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, sf_dir, "documents"))
 
 
+def training_labels(spark: SparkSession, sf_dir: str, column: str) -> DataFrame:
+    """One column of the labels as (``doc_id``, ``label``), without the held-out fold."""
+    labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Judge every page's URL by the rules, or by a model trained on the URLs that they decide."""
     pages = read_table(spark, sf_dir, "pages")
@@ -50,6 +65,43 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
     )
 
 
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List every candidate for a credential in the documents, and whether the forest upholds it."""
+    forest = train_secret_forest(starter_findings(spark))
+    return scan_secrets(read_table(spark, sf_dir, "documents"), forest, path="source")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count each document's personal data by pattern, and list that with what the model adds."""
+    docs = read_documents(spark, sf_dir)
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def joined(spans: Column) -> Column:
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
+
+    return find_personal_data(docs, train_pii_model(starter_annotations(docs))).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(joined(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document's quality by the labels of its nearest neighbours."""
+    docs = read_documents(spark, sf_dir)
+    model = train_quality(docs, training_labels(spark, sf_dir, "quality"))
+    return _predictions(score_quality(docs, model), GOOD_FROM)
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give every document its class of exact and near copies, and say which one of each stays."""
+    return near_duplicate_classes(read_documents(spark, sf_dir))
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mix the sources by the weights 5, 2, 1 in turn, and give the words taken of each document."""
     docs = read_table(spark, sf_dir, "documents")
@@ -65,3 +117,15 @@ def fertility_rules(
     judged = judge_fertility(read_documents(spark, sf_dir), vocabularies)
     leading = ["doc_id", *Counts._fields, "base_failed", "kept"]
     return judged.select(*leading, *judged.drop(*leading).columns)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document's toxicity with a factorization machine trained on the labels."""
+    docs = read_documents(spark, sf_dir)
+    model = train_toxicity(docs, training_labels(spark, sf_dir, "toxic"))
+    return _predictions(score_toxicity(docs, model), TOXIC_FROM)
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)

@@ -74,7 +74,7 @@ def train_url_model(
 
 
 def label_by_rules(pages: DataFrame, rules: Iterable[Rule]) -> DataFrame:
-    """The (``url``, ``verdict``) of the pages that a rule fits, to teach a model the rules' drift."""
+    """The (``url``, ``verdict``) of the pages that a rule fits, for a model to learn from."""
     parts = pages.select("url", *_host_and_path())
     return parts.select("url", _best_rule(rules).verdict.alias("verdict")).dropna()
 

@@ -15,6 +15,7 @@ from gaugeyard.llm.ragged import Ragged
 CACHED_WORDS = 400_000
 LONGEST_CACHED_WORD = 32
 WORDS_PER_CALL = 4096
+SHAPE_RUNS = {"a": r"[\p{Ll}\p{Lm}\p{Lo}\pM]+", "A": r"[\p{Lu}\p{Lt}]+", "9": r"\pN+"}
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ class WordCache:
 
 def shapes(words: pa.Array) -> pa.Array:
     """Each run of capitals as A, of other letters as a and of digits as 9: 'Tom2!' is 'Aa9!'."""
-    for run, mark in ((r"[\p{Ll}\p{Lm}\p{Lo}\pM]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"), (r"\pN+", "9")):
+    for mark, run in SHAPE_RUNS.items():
         encoded = words.dictionary_encode()
         words = pc.replace_substring_regex(encoded.dictionary, run, mark).take(encoded.indices)
     return words
