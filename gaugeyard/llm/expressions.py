@@ -1,7 +1,6 @@
 """Column expressions that several operators share."""
 
 import json
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,10 +14,8 @@ def whole_text(column: str = "text") -> Column:
 
 
 def constant(value: list | dict, data_type: str) -> Column:
-    """A nested value, such as a small model, that the optimiser folds into one literal."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
+    """A nested value, such as a small model, that the optimiser folds into one literal.
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once per row however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    Rows held in memory are computed before that, so ``bind`` the value to use it in a loop.
+    """
+    return F.from_json(F.lit(json.dumps(value)), data_type)

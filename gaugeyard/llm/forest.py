@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeyard.functions.columns import bind
 from gaugeyard.llm.expressions import constant
 
 # The lines of a fitted forest's description that state a split or a leaf, in depth-first order.
@@ -26,8 +27,9 @@ class Forest:
 
     def vote(self, features: Column) -> Column:
         """The share of the trees that give label 1 to an array of features."""
-        nodes = constant(self.nodes, NODES_TYPE)
+        return bind(constant(self.nodes, NODES_TYPE), lambda nodes: self._vote(nodes, features))
 
+    def _vote(self, nodes: Column, features: Column) -> Column:
         def descend(node: Column, _: Column) -> Column:
             is_low = features[node.feature] <= node.threshold
             return nodes[F.when(is_low, node.low).otherwise(node.high)]

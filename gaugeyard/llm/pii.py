@@ -105,9 +105,9 @@ def _is_card(digits: list[int]) -> bool:
 
 def _word_labels(text: str, spans: Iterable[Span]) -> Iterator[int]:
     by_char = np.zeros(len(text), np.int64)
-    for span in spans:
-        if span.kind in MODEL_KINDS and None not in span:
-            by_char[span.start : span.end] = LABELS.index(span.kind)
+    for kind, start, end in spans:
+        if kind in MODEL_KINDS and None not in (start, end):
+            by_char[start:end] = LABELS.index(kind)
     return (by_char[slice(*word.span())].max() for word in re.finditer(WORD, text))
 
 

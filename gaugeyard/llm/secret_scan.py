@@ -8,7 +8,8 @@ dictionary coverage, path and neighbouring words. All of that happens within the
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeyard.llm.expressions import let, whole_text
+from gaugeyard.functions.columns import bind
+from gaugeyard.llm.expressions import whole_text
 from gaugeyard.llm.forest import Forest, fit_forest
 from gaugeyard.operators.reuse import cached
 
@@ -127,16 +128,16 @@ def _if_candidates(text: Column, path: Column, forest: Forest) -> Column:
         def piece(gap: Column, position: Column) -> Column:
             value = F.get(values, position)
             features = _features(value, gap, F.get(gaps, position + 1), path)
-            score = F.when(value.isNotNull(), let(features, forest.vote))
+            score = F.when(value.isNotNull(), bind(features, forest.vote))
             return F.struct(gap.alias("gap"), value.alias("value"), score.alias("score"))
 
         return F.transform(gaps, piece)
 
     def if_any(values: Column) -> Column:
-        pieces = let(F.split(text, CANDIDATE), lambda gaps: judged(values, gaps))
+        pieces = bind(F.split(text, CANDIDATE), lambda gaps: judged(values, gaps))
         return F.when(F.size(values) > 0, pieces)
 
-    return let(F.regexp_extract_all(text, F.lit(CANDIDATE), 0), if_any)
+    return bind(F.regexp_extract_all(text, F.lit(CANDIDATE), 0), if_any)
 
 
 def _features(value: Column, before: Column, after: Column, path: Column) -> Column:

@@ -15,7 +15,7 @@ from gaugeyard.llm.expressions import whole_text
 from gaugeyard.llm.pii import MODEL_KINDS, SPANS_TYPE, Span
 from gaugeyard.operators.bounded import local_table
 
-PASSAGE_CHARS = 400
+PASSAGE_CHARS = 250
 # Common given names, and the words that end or begin a street's name, in four languages.
 GIVEN_NAMES = """
     Alice Anna Carlos Carmen Claire Daniel David Elizabeth Emma François Hans James Jean Jennifer
@@ -50,7 +50,7 @@ LOOKALIKES = (
 KINDS = {kind: kind for kind in MODEL_KINDS} | {"surname": "name", "known": "name"}
 
 
-def starter_annotations(docs: DataFrame, passages: int = 600, seed: int = 0) -> DataFrame:
+def starter_annotations(docs: DataFrame, passages: int = 1000, seed: int = 0) -> DataFrame:
     """So many rows of (``text``, ``spans``), on passages that are drawn from ``docs`` by hash."""
     text = whole_text()
     draw = F.xxhash64(F.lit(seed), text)
@@ -95,8 +95,9 @@ def _annotated(background: str, random: Random) -> tuple[str, list[Span]]:
     if random.random() < 0.6:
         phrases.append(pick(DETAILS))
     words = background.split()
-    for phrase in phrases:
-        words.insert(random.randint(0, len(words)), phrase)
+    places = random.sample(range(max(len(words) + 1, len(phrases))), len(phrases))
+    for place, phrase in sorted(zip(places, phrases, strict=True), reverse=True):
+        words.insert(place, phrase)
 
     text, spans = "", []
     for position, part in enumerate(re.split(f"<({'|'.join(values)})>", " ".join(words))):

@@ -54,8 +54,8 @@ class FactorizationMachine:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         buckets, strengths = _features(texts)
-        inputs = strengths.values * self.salience[buckets.values]
-        effects = buckets.holding(self.parameters[buckets.values] * inputs[:, None])
+        inputs = _inputs(strengths, self.salience[buckets.values], self.parameters.shape[1] - 1)
+        effects = buckets.holding(self.parameters[buckets.values] * inputs)
         return _probability(self.bias, effects, effects.sums())
 
 
@@ -116,6 +116,17 @@ def _features(texts: pa.Array) -> tuple[Ragged, Ragged]:
     return buckets, buckets.holding(strengths.astype(np.float32))
 
 
+def _inputs(strengths: Ragged, salience: np.ndarray, rank: int) -> np.ndarray:
+    """What multiplies the weight and the vector of each of the texts' buckets.
+
+    A term that says nothing by itself can still say much in a pair, so the vector of every known
+    term also gets an equal share of a total of length 1.
+    """
+    equal_share = (salience > 0) / np.sqrt(strengths.lengths, dtype=np.float32)[strengths.rows]
+    scales = np.stack([salience, *[salience + equal_share] * rank], axis=1)
+    return scales * strengths.values[:, None]
+
+
 def _probability(bias: float, effects: Ragged, sums: np.ndarray) -> np.ndarray:
     """All pairs' products are half of the squared sum of vectors less the sum of their squares."""
     vectors = effects.values[:, 1:]
@@ -159,15 +170,15 @@ def _fit(
         rows, used = batch.rows, batch.values
         # An example is left out of its own terms' salience, as every new text will be.
         own = labels[chosen][rows]
-        inputs = _salience(toxic[used] - own, clean[used] - (1 - own), prior)
-        inputs *= strengths.take(chosen).values
-        effects = batch.holding(parameters[used] * inputs[:, None])
+        without_own = _salience(toxic[used] - own, clean[used] - (1 - own), prior)
+        inputs = _inputs(strengths.take(chosen), without_own, training.rank)
+        effects = batch.holding(parameters[used] * inputs)
         sums = effects.sums()
         errors = (_probability(bias, effects, sums) - labels[chosen]) / BATCH_EXAMPLES
 
         slopes = sums[rows] - effects.values
         slopes[:, 0] = 1
-        slopes *= (errors[rows] * inputs)[:, None]
+        slopes *= errors[rows, None] * inputs
         touched, places = np.unique(used, return_inverse=True)
         gradient = np.stack([np.bincount(places, slope) for slope in slopes.T], axis=1, dtype=float)
         gradient[:, 1:] += training.factor_penalty * parameters[touched, 1:]

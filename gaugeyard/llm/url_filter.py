@@ -13,6 +13,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeyard.functions.columns import bind
 from gaugeyard.llm.expressions import constant, whole_text
 from gaugeyard.operators.reuse import cached
 
@@ -36,14 +37,14 @@ class UrlModel:
     intercept: float
 
     def block_probability(self, host: Column, path: Column) -> Column:
-        weights = constant(self.weights, "array<double>")
-        log_odds = F.aggregate(
-            _hashed_grams(host, path),
-            F.lit(self.intercept),
-            # The bucket that HashingTF gives an integer in training.
-            lambda total, gram: total + weights[F.pmod(F.hash(gram), len(self.weights))],
-        )
-        return 1 / (1 + F.exp(-log_odds))
+        def log_odds(weights: Column) -> Column:
+            def add_gram(total: Column, gram: Column) -> Column:
+                # This is the bucket that HashingTF gives an integer in training.
+                return total + weights[F.pmod(F.hash(gram), len(self.weights))]
+
+            return F.aggregate(_hashed_grams(host, path), F.lit(self.intercept), add_gram)
+
+        return 1 / (1 + F.exp(-bind(constant(self.weights, "array<double>"), log_odds)))
 
 
 def train_url_model(
