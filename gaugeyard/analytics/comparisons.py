@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeyard.functions.columns import or_empty
+from gaugeyard.functions.columns import hash_first, or_empty
 from gaugeyard.functions.numbers import is_finite
 from gaugeyard.functions.times import day_of, hour_start
 from gaugeyard.operators.bounded import broadcast_if_few
@@ -44,11 +44,16 @@ def correlate_with(points: DataFrame, db: str, metric: str, min_hours: int = 24)
     def varies(name: str) -> Column:
         return F.max(name) - F.min(name) > CONSTANT_WITHIN * F.max(F.abs(name))
 
+    def scaled(name: str) -> Column:
+        """At most 1 in size, so that squares neither overflow nor vanish."""
+        return F.try_divide(name, F.max(F.abs(name)).over(Window.partitionBy(*hash_first(*SERIES))))
+
     pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
+    clamped = F.when(is_finite(pearson), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson)))
     return (
         hourly.withColumn("x", F.col("total") / F.col("n"))
         .join(broadcast_if_few(target), "hour_start")
+        .withColumns({name: scaled(name) for name in ("x", "y")})
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("n_hours"),

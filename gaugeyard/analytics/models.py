@@ -1,13 +1,14 @@
 """Models of series: daily rhythms, anomalies, trends and groups of similar load."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeyard.functions.columns import ColumnLike, or_zero
+from gaugeyard.functions.columns import ColumnLike, bind, hash_first, or_zero
 from gaugeyard.functions.numbers import is_finite
 from gaugeyard.functions.times import DAY, HOUR, hour_of_day, hour_start, micros, micros_between
 from gaugeyard.operators.ordered import with_neighbours
@@ -28,9 +29,8 @@ from gaugeyard.store.group import Layout, TableGroup
 HOURS_PER_DAY = 24
 PROFILES_PER_TASK = 200_000
 
-# The forecast adds values as decimals, which gives the same total in any order. Larger values
-# than this are clipped to fit.
-MAX_LEVEL = 1e15
+# Values are added as decimals in units of 2^(16 k), of which this is the least that a double holds.
+UNIT_BITS, LEAST_UNIT = 16, -67
 
 BASELINES = Layout(
     "seasonal_baselines",
@@ -51,35 +51,22 @@ def forecast_hours(
     """
     if not 1 <= n_hours <= HOURS_PER_DAY:
         raise ValueError(f"n_hours must be from 1 to {HOURS_PER_DAY}, not {n_hours}")
-    clipped = F.greatest(F.lit(-MAX_LEVEL), F.least("val", F.lit(MAX_LEVEL)))
-    hourly = per_series(
-        points.where(is_finite("val") & (F.col("ts") < start + n_hours * HOUR)),
-        hour_start("ts"),
-        n=counting(),
-        total=(F.sum, "val"),
-        level=(F.sum, clipped.cast("decimal(28,12)")),
+    by_hour_of_day = _means_by_hour_of_day(
+        points.where(is_finite("val") & (F.col("ts") < start + n_hours * HOUR)), start
     )
-    is_past = F.col("hour_start") < start
-    by_hour_of_day = hourly.groupBy(*SERIES, hour_of_day("hour_start").alias("hour")).agg(
-        F.count_if(is_past).alias("n_hours"),
-        *(F.sum(F.when(is_past, F.col(name))).alias(name) for name in ("n", "total", "level")),
-        F.max(F.when(~is_past, F.col("total") / F.col("n"))).alias("actual"),
-    )
-    facts = F.struct("n", F.col("level").cast("double").alias("level"), "actual")
+    hours = F.collect_list(F.struct("hour", F.struct("n", "mean", "actual")))
     rhythms = by_hour_of_day.groupBy(*SERIES).agg(
         F.sum("n_hours").alias("n_hours"),
         (F.sum("total") / F.sum("n")).alias("baseline_val"),
-        (F.sum("level").cast("double") / F.sum("n")).alias("usual_level"),
-        F.map_from_entries(F.collect_list(F.struct("hour", facts))).alias("day"),
+        F.map_from_entries(F.sort_array(hours)).alias("day"),
     )
 
     def at(shift: int) -> Column:
         return F.col("day")[F.pmod(hour_of_day("hour_start") + shift, F.lit(HOURS_PER_DAY))]
 
-    def smoothed(name: str) -> Column:
-        return sum(or_zero(at(shift)[name]) * (2 - abs(shift)) for shift in (-1, 0, 1))
-
-    forecast = F.coalesce(F.try_divide(smoothed("level"), smoothed("n")), "usual_level")
+    forecast = F.coalesce(
+        _pooled_mean(F.array(at(-1), at(0), at(0), at(1))), _pooled_mean(F.map_values("day"))
+    )
     return (
         rhythms.where(F.col("n_hours") >= min_hours)
         .withColumn("hour_start", F.explode(F.lit([start + i * HOUR for i in range(n_hours)])))
@@ -203,3 +190,54 @@ def _assign_clusters(profiles: DataFrame, n_clusters: int) -> DataFrame:
 
 def _total(numbers: ColumnLike) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
+def _means_by_hour_of_day(values: DataFrame, start: datetime) -> DataFrame:
+    """Per series and hour of day: the ``mean`` before ``start`` and the ``actual`` one after it.
+
+    Decimals give the same total in any order but have a narrow range. So values are added in a
+    unit of their own size, and those totals in the greatest unit of their hour of day.
+    """
+    size = F.greatest(F.floor(F.log2(F.abs("val")) / UNIT_BITS), F.lit(LEAST_UNIT))
+    unit, is_past = F.pow(2.0, size * UNIT_BITS), F.col("hour_start") < start
+    hourly = per_series(
+        values,
+        hour_start("ts"),
+        unit.alias("unit"),
+        n=counting(),
+        total=(F.sum, "val"),
+        units=(F.sum, (F.col("val") / unit).cast("decimal(28,16)")),
+    ).withColumn("hour", hour_of_day("hour_start"))
+
+    def past(value: Column) -> Column:
+        return F.when(is_past, value)
+
+    def later_sum(name: str) -> Column:
+        return F.sum(F.when(~is_past, F.col(name)))
+
+    greatest = F.max(past(F.col("unit"))).over(Window.partitionBy(*hash_first(*SERIES, "hour")))
+    in_greatest = F.col("units").cast("double") * (F.col("unit") / F.col("greatest"))
+    units, n = F.sum(past(in_greatest).cast("decimal(38,16)")), F.sum(past(F.col("n")))
+    return (
+        hourly.withColumn("greatest", greatest)
+        .groupBy(*SERIES, "hour")
+        .agg(
+            F.size(F.collect_set(past(F.col("hour_start")))).alias("n_hours"),
+            n.alias("n"),
+            F.sum(past(F.col("total"))).alias("total"),
+            (units.cast("double") / n * F.max("greatest")).alias("mean"),
+            (later_sum("total") / later_sum("n")).alias("actual"),
+        )
+    )
+
+
+def _pooled_mean(parts: Column) -> Column:
+    """The mean of all values behind an array of (n, mean); null if there are none."""
+
+    def total(of: Callable[[Column], Column]) -> Column:
+        return F.aggregate(parts, F.lit(0.0), lambda so_far, part: so_far + or_zero(of(part)))
+
+    def pooled(n: Column) -> Column:
+        return F.when(n > 0, total(lambda part: part["mean"] * (part["n"] / n)))
+
+    return bind(total(lambda part: part["n"]), pooled)

@@ -44,3 +44,8 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     twice there would be built twice.
     """
     return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def record(**members: Column) -> Column:
+    """A struct with these members."""
+    return F.struct(*(value.alias(name) for name, value in members.items()))

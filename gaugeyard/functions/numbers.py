@@ -41,7 +41,8 @@ def double_text(value: Column) -> Column:
     size = F.abs(value)
 
     def with_decimals(n: Column) -> Column:
-        return F.printf(F.format_string("%%.%de", n), value)
+        nearest = F.printf(F.format_string("%%.%de", F.abs(n)), value)
+        return F.when(n >= 0, nearest).otherwise(_next_from_zero(nearest))
 
     def in_units_of(unit: Column) -> Column:
         return (F.bround(value.cast("bigint").cast("decimal(20,0)") / unit) * unit).cast("string")
@@ -62,9 +63,19 @@ def double_text(value: Column) -> Column:
 
     # In this range the JVM's formatting can be off in the last digit, but a bigint is exact.
     is_large_integer = (size >= 2.0**53) & (size < 2.0**63)
-    units, decimals = F.lit([10_000, 1000, 100, 10, 1]), F.sequence(F.lit(0), F.lit(16))
+    units = F.lit([10_000, 1000, 100, 10, 1])
+    # Doubles lie twice as far apart above a power of two as below it. So where the nearest text
+    # with 15 decimals does not read back, the next one may; -15 stands for that.
+    decimals = F.concat(F.sequence(F.lit(0), F.lit(15)), F.lit([-15, 16]))
     return (
         F.when(is_large_integer, shortest(units, in_units_of))
         .when((size > 0) & (size < math.inf), shortest(decimals, with_decimals, spelled))
         .otherwise(F.regexp_replace(value.cast("string"), r"\.0$", ""))
     )
+
+
+def _next_from_zero(scientific: Column) -> Column:
+    """A number with 15 decimals and an exponent, made larger in size by one in its last place."""
+    mantissa = F.substring_index(scientific, "e", 1).cast("decimal(17,15)")
+    step = (F.signum(mantissa) * 1e-15).cast("decimal(17,15)")
+    return F.concat_ws("e", mantissa + step, F.substring_index(scientific, "e", -1))

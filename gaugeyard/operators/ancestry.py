@@ -5,6 +5,7 @@ A trace of ordinary size is walked inside one task after a single shuffle. A lar
 gathered: it is walked by joins, with one written table per step.
 """
 
+import math
 import sys
 from collections.abc import Callable
 from functools import reduce
@@ -81,16 +82,31 @@ def _walk_traces(spans: pa.Table, gather: str | None) -> pa.Table:
         "gathered": pa.nulls(len(parent), pa.list_(pa.string())),
     }
     if gather:
-        own_values = np.array([frozenset([value]) for value in spans[gather].to_pylist()])
-        value_sets, _ = _fold(step, own_values, np.bitwise_or)
-        columns["gathered"] = pa.array(map(list, value_sets), pa.list_(pa.string()))
+        columns["gathered"] = _distinct_along(step, spans[gather].combine_chunks())
     return pa.table(dict(zip(spans.column_names, spans.columns, strict=True)) | columns)
 
 
+def _distinct_along(step: np.ndarray, values: pa.Array) -> pa.Array:
+    """The distinct values on each walk. Each value is a bit, and 64 are folded at a time."""
+    encoded = values.cast(pa.string()).dictionary_encode(null_encoding="encode")
+    codes, found = encoded.indices.to_numpy().astype(np.uint64), []
+    for word in range(math.ceil(len(encoded.dictionary) / 64)):
+        own_bit = (codes // 64 == word).astype(np.uint64) << (codes % 64)
+        bits = _fold(step, own_bit, np.bitwise_or)[0].astype("<u8").view(np.uint8)
+        span, bit = np.divmod(np.flatnonzero(np.unpackbits(bits, bitorder="little")), 64)
+        found.append([span, 64 * word + bit])
+    span, code = np.hstack(found)
+    order = np.argsort(span, kind="stable")
+    offsets = pa.array(np.searchsorted(span[order], np.arange(len(step) + 1)), pa.int32())
+    return pa.ListArray.from_arrays(offsets, encoded.dictionary.take(code[order]))
+
+
 def _fold(step: np.ndarray, values: np.ndarray, combine: Callable) -> tuple[np.ndarray, np.ndarray]:
-    """Combine the values along more steps than there are spans; also give where those lead."""
+    """Combine the values along each whole walk; also give a span of the loop that it ends in."""
     for _ in range(len(step).bit_length()):
-        values, step = combine(values, values[step]), step[step]
+        values, before, step = combine(values, values[step]), step, step[step]
+        if np.array_equal(step, before):
+            break
     return values, step
 
 

@@ -1,6 +1,6 @@
 """Move metadata between the application and the executors, always behind a check of its size."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -12,14 +12,28 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_BROADCAST_ROWS = 200_000
 
 
-def collect_metadata(rows: DataFrame, what: str, most: int = MAX_METADATA_ROWS) -> list[Row]:
+def collect_metadata(rows: DataFrame, what: str, most: int | None = None) -> list[Row]:
     """All rows of a list of tables, columns or rules; an error if there are implausibly many."""
+    most = most or MAX_METADATA_ROWS
     found = rows.take(most + 1)
     if len(found) > most:
         raise ValueError(f"more than {most} {what}")
     return found
 
 
+def in_portions(work: Iterable[tuple[list, int]]) -> Iterator[list]:
+    """Join lists of items, each with its rows of metadata, as far as those can be collected."""
+    items, n_rows = [], 0
+    for more, n_more in work:
+        if items and n_rows + n_more > MAX_METADATA_ROWS:
+            yield items
+            items, n_rows = [], 0
+        items += more
+        n_rows += n_more
+    if items:
+        yield items
+
+
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """Metadata as a DataFrame."""
     return spark.createDataFrame(_arrow_table(rows, schema), schema)

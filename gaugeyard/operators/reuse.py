@@ -5,13 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from gaugeyard.files import scratch_folder
+from gaugeyard.files import Files, scratch_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """The rows, written to shared scratch space and read back, which cuts their lineage."""
     path = f"{scratch_folder(rows.sparkSession, 'rows')}/table"
-    rows.write.parquet(path)
+    rows.write.options(**Files(rows.sparkSession, path).write_options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

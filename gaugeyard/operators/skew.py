@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeyard.operators.bounded import MAX_BROADCAST_BYTES
+
 # A key with no more rows than this needs no special treatment.
 HEAVY_ROWS = 20_000
-# At most this many keys get it. Any other key holds less than 1/4096 of the rows.
-MAX_HEAVY_KEYS = 4096
+# As many keys get it as can be broadcast, at 64 bytes each. Any other key then holds less than two
+# millionths of the rows.
+MAX_HEAVY_KEYS = MAX_BROADCAST_BYTES // 64
 MAX_SALTS = 4096
 
 

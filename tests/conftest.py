@@ -27,6 +27,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A folder with a realistic sample of every input table."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

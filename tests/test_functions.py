@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -86,3 +87,9 @@ def test_hours_and_days_are_in_utc_also_before_1970(spark):
             (utc("1969-12-31 00:00"), 0, date(1969, 12, 31)),
         ],
     )
+
+
+def test_every_power_of_two_has_its_shortest_text(spark):
+    powers = frame([(sign * 2.0**n,) for n in range(-1074, 1024) for sign in (1, -1)], "x double")
+    for number, text in rows_of(powers.select("x", double_text(F.col("x")))):
+        assert Decimal(text) == Decimal(repr(number))

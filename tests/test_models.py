@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeyard.analytics.models import CLUSTER_PROFILES, cluster_profiles, forecast_hours
 from gaugeyard.plans.series import cpu_forecast, load_profile_clusters
@@ -93,3 +94,11 @@ def test_clusters_at_least_halve_the_squared_distances(spark, sample_dir):
         assert distance == pytest.approx(np.linalg.norm(offset), abs=1e-9)
     in_one_group = np.var(list(profiles.values()), axis=0).sum() * len(profiles)
     assert sum(row[-1] ** 2 for row in found) <= in_one_group / 2
+
+
+def test_forecasts_are_as_good_at_any_magnitude(spark):
+    levels = (1e-300, 1e-13, 1.0, 65_536.0, 1e16, 1e300)
+    rows = [row for level in levels for row in rhythm(str(level), 3, level, range(-60, 12))]
+    ratio = F.expr("avg(abs(forecast_val - actual_val)) / avg(abs(baseline_val - actual_val))")
+    ratios = rows_of(forecast_hours(points(*rows), NOON).groupBy("tags").agg(ratio))
+    assert len(ratios) == len(levels) and all(ratio < 0.2 for _, ratio in ratios)

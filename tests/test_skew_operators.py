@@ -1,6 +1,6 @@
 """The operators that split heavy keys give what the plain, single-task way gives."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 from random import Random
 
@@ -14,7 +14,7 @@ from gaugeyard.operators.ordered import asof_join, with_neighbours, with_running
 from gaugeyard.operators.ranks import exact_percentiles
 from gaugeyard.operators.skew import salted_join
 from tests.builders import at, frame
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 
 SAMPLES = "key int, ts timestamp, val double"
 
@@ -98,6 +98,14 @@ def test_a_salted_join_spreads_a_heavy_key_and_matches_each_row_once(spark):
     joined = salted_join(frame(facts, "key int, id int"), lookup, ["key"], "id", "left", 50)
     assert_rows(joined, [(key, i, names.get(key)) for key, i in facts])
 
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        tasks = rows_of(joined.select("name", F.spark_partition_id()))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    heavy = Counter(task for name, task in tasks if name == "heavy")
+    assert max(heavy.values()) < 0.4 * heavy.total()
+
 
 @pytest.mark.parametrize("spans_per_task", [10, 1000])
 def test_walks_end_at_roots_and_orphans_and_count_loops_once(spark, spans_per_task):
