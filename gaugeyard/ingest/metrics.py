@@ -14,7 +14,8 @@ from gaugeyard.operators.inference import first_tag_keys
 from gaugeyard.operators.reuse import cached
 from gaugeyard.operators.routing import offered_points
 from gaugeyard.operators.strict import abandon_after_failure, mark_late_tags
-from gaugeyard.sources.payloads import decode_payloads, read_export_lines
+from gaugeyard.sources.lines import as_payloads, with_files
+from gaugeyard.sources.payloads import decode_payloads
 from gaugeyard.store.catalog import TableInfo, TableOptions
 from gaugeyard.store.group import Layout, LoadId
 from gaugeyard.store.wide import RowCounts, WideStore
@@ -23,7 +24,8 @@ log = logging.getLogger(__name__)
 
 DEAD_LETTERS = Layout(
     "dead_letters",
-    "payload_id bigint, received_at timestamp, file_name string, body string, day date",
+    """payload_id bigint, received_at timestamp, file_name string, line_no bigint, body string,
+       day date""",
     partition_by=("day",),
 )
 
@@ -83,7 +85,8 @@ def load_payloads(
     if store.applied(load):
         return {}
     if "file_name" not in payloads.columns:
-        payloads = payloads.withColumn("file_name", F.lit(None).cast("string"))
+        nowhere = {"file_name": F.lit(None).cast("string"), "line_no": F.lit(None).cast("bigint")}
+        payloads = payloads.withColumns(nowhere)
     decoded = decode_payloads(payloads).withColumn("body", F.when(F.col("is_bad"), F.col("body")))
     with store.transaction(load), cached(decoded) as requests:
         bad = requests.where("is_bad").withColumn("day", storage_day("received_at"))
@@ -98,9 +101,28 @@ def load_export_folder(
     options: LoadOptions = LoadOptions(),
     load: LoadId | None = None,
 ) -> RowCounts:
-    """Load a folder of JSON-lines files. Bad lines become dead letters with their file's name."""
-    lines = read_export_lines(store.spark, folder, F.lit(write_time))
-    return load_payloads(store, lines, options, load)
+    """Load a folder of JSON-lines files, in the order of their names and lines."""
+    return load_lines(store, with_files(store.spark.read.text(folder)), write_time, options, load)
+
+
+def load_lines(
+    store: WideStore,
+    lines: DataFrame,
+    write_time: datetime,
+    options: LoadOptions = LoadOptions(),
+    load: LoadId | None = None,
+) -> RowCounts:
+    """Load each line as a request. Bad ones become dead letters with their file and line number.
+
+    Lines are numbered on from those that the store has taken before.
+    """
+    if store.applied(load):
+        return {}
+    with store.transaction(load):
+        first_id = store.properties.get("n_lines", 0)
+        payloads, n_lines = as_payloads(lines, F.lit(write_time), first_id)
+        store.properties["n_lines"] = first_id + n_lines
+        return load_payloads(store, payloads, options)
 
 
 def _judged_strictly(store: WideStore, points: DataFrame, options: LoadOptions) -> DataFrame:

@@ -36,6 +36,7 @@ KIND_MEMBERS = {
 DELTA, CUMULATIVE = 1, 2
 
 PAYLOADS = "payload_id bigint, received_at timestamp, body string"
+CORRECTIONS = "correction_id bigint, payload_id bigint, submitted_at timestamp, body string"
 STORED_POINTS = """db string, metric string, ts timestamp, val double,
     tags map<string,string>, field_values map<string,string>"""
 STORE_TABLES = """db string, metric string, key_tags array<string>, field_names array<string>,

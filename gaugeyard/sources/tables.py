@@ -41,6 +41,9 @@ class Inputs:
     def payloads(self) -> DataFrame:
         return read_payloads(self.spark, self.path("metric_payloads"))
 
+    def corrections(self) -> DataFrame:
+        return use_all_cores(self.table("payload_corrections", schemas.CORRECTIONS))
+
     def stored_points(self) -> DataFrame:
         return read_points(self.spark, self.path("stored_points"))
 
