@@ -48,6 +48,11 @@ class Files:
         paths = (status.getPath().toString() for status in found)
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def size(self, path: str) -> tuple[int, int]:
+        """The number of files below ``path``, and their bytes."""
+        summary = self._fs.getContentSummary(self._path(path))
+        return summary.getFileCount(), summary.getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeyard.functions.times import storage_day
+from gaugeyard.operators.bounded import collect_metadata
 from gaugeyard.operators.reuse import cached
 from gaugeyard.operators.routing import TABLE, accepted_points
 from gaugeyard.operators.series import SERIES_ID, last_arrived, series_id
@@ -24,9 +25,10 @@ def backfill(
 ) -> RowCounts:
     """Merge the requests received in [since, until) into the store; count their points per table.
 
-    ``ts`` is the point's time, or the receive time if it has none. In the days that are touched,
-    one row stays per series and ts: the last to have arrived. Rows keep their place in the order
-    of arrival, so loads may overlap, repeat or run in any order. Other days are not rewritten.
+    ``ts`` is the point's time, or the receive time if it has none. For each series and ts of the
+    load one row stays, the last to have arrived; adopted rows count as the first. Rows keep their
+    place in the order of arrival, so loads may overlap, repeat or run in any order. All other rows
+    stay as they are, repeated or not, and days that the load lacks are not rewritten.
     """
     if since:
         requests = requests.where(F.col("received_at") >= since)
@@ -37,8 +39,17 @@ def backfill(
         counts = store.evolve(points, options)
         located = points.join(store.lookup(), TABLE).withColumn("day", storage_day("ts"))
         touched = store.segments_like(WIDE, located)
-        both = points.unionByName(store.points(touched).select(*points.columns))
-        winners = last_arrived(both.select("*", *series_id()), [*SERIES_ID, "ts"], *TABLE, *_VALUES)
-        store.write_points(winners, counts)
+        with cached(_merged(store.points(touched).select(*points.columns), points)) as rows:
+            totals = collect_metadata(rows.groupBy(*TABLE).count(), "tables in one load")
+            store.write_points(rows, {(db, metric): n_rows for db, metric, n_rows in totals})
         store.drop(touched)
     return counts
+
+
+def _merged(stored: DataFrame, points: DataFrame) -> DataFrame:
+    instant = [*SERIES_ID, "ts"]
+    old, new = (rows.select("*", *series_id()) for rows in (stored, points))
+    loaded = new.select(*instant).distinct()
+    rivals = old.join(loaded, instant, "semi").unionByName(new)
+    winners = last_arrived(rivals, instant, *TABLE, *_VALUES)
+    return old.join(loaded, instant, "anti").unionByName(winners)

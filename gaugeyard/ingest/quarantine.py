@@ -24,13 +24,20 @@ QUARANTINE = Layout(
 def store_or_quarantine(
     store: WideStore, points: DataFrame, options: TableOptions, now: datetime | None = None
 ) -> RowCounts:
-    """Store the points without a ``reason`` and quarantine the others, in one commit."""
-    accepted = points.where(F.col("reason").isNull())
+    """Store the points without a ``reason`` and quarantine the others, in one commit.
+
+    ``points`` is read several times, so cache it if it is costly.
+    """
+    is_accepted = F.col("reason").isNull()
+    accepted, rejected = points.where(is_accepted), points.where(~is_accepted)
     with store.transaction():
-        store.append(QUARANTINE, points.where(F.col("reason").isNotNull()))
         if now:
-            return insert_unexpired(store, accepted, options, now)
-        return store.insert(accepted, options)
+            written = insert_unexpired(store, accepted, options, now)
+        else:
+            written = store.insert(accepted, options)
+        if rejected.count():
+            store.append(QUARANTINE, rejected)
+    return written
 
 
 def replay_quarantine(store: WideStore, options: TableOptions = TableOptions()) -> RowCounts:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeyard.functions.columns import hash_first
+from gaugeyard.operators.flatten import ARRIVAL
 from gaugeyard.operators.routing import TABLE
 
 TIME, VALUE, TAG, FIELD = "time", "value", "tag", "field"
@@ -22,24 +23,32 @@ def infer_columns(points: DataFrame) -> DataFrame:
 
     ``n_points`` counts the points that have the column, or all of the table's, and ``oldest_us``
     is their least ts. The ``first`` of them by arrival gives the ``role``, 'tag' or 'field'. The
-    tags whose first point is also the table's make its hash key.
+    tags whose first point is also the table's make its hash key. ``ever_tag`` tells whether any
+    point has the column as a tag.
     """
-    # Points repeat a few combinations of keys, so only those are exploded.
+    # Points repeat a few combinations of keys at a few positions. Grouping by both leaves only
+    # numbers to aggregate, which needs no sort, and only the combinations are exploded.
+    request_id, *positions = ARRIVAL
     shape = (F.map_keys("tags").alias("tag_keys"), F.map_keys("fields").alias("field_keys"))
-    shapes = points.groupBy(*hash_first(*TABLE, *shape)).agg(
-        F.count("*").alias("n_points"),
-        F.min("arrival").alias("first"),
-        F.min(F.unix_micros("ts")).alias("oldest_us"),
-    )
+    totals = (F.sum("n_points").alias("n_points"), F.min("oldest_us").alias("oldest_us"))
+    first = F.min(F.when(F.col(request_id).isNotNull(), F.struct(*ARRIVAL))).alias("first")
     return (
-        shapes.select("*", F.inline(F.expr(_USES)))
+        points.groupBy(*TABLE, *shape, *(F.col("arrival")[name].alias(name) for name in positions))
+        .agg(
+            F.count("*").alias("n_points"),
+            F.min(F.col("arrival")[request_id]).alias(request_id),
+            F.min(F.unix_micros("ts")).alias("oldest_us"),
+        )
+        .groupBy(*hash_first(*TABLE, "tag_keys", "field_keys"))
+        .agg(*totals, first)
+        .select("*", F.inline(F.expr(_USES)))
         .groupBy(*TABLE, "column_name")
         .agg(
-            F.sum("n_points").alias("n_points"),
+            *totals,
             F.min(F.struct("first", "role")).alias("use"),
-            F.min("oldest_us").alias("oldest_us"),
+            F.bool_or(F.col("role") == TAG).alias("ever_tag"),
         )
-        .select(*TABLE, "column_name", "n_points", "oldest_us", "use.*")
+        .select(*TABLE, "column_name", "n_points", "oldest_us", "use.*", "ever_tag")
     )
 
 

@@ -63,6 +63,9 @@ def per_series(points: DataFrame, *by: Column, **aggregates: Mergeable) -> DataF
 
 
 def last_arrived(points: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
-    """Per key, the ``values`` of the point that arrived last, so that corrections win."""
-    winner = F.max_by(F.struct(*values), "arrival").alias("_winner")
+    """Per key, the ``values`` of the point that arrived last, so that corrections win.
+
+    A point without an order of arrival counts as the earliest.
+    """
+    winner = F.max_by(F.struct(*values), F.struct("arrival")).alias("_winner")
     return points.groupBy(*hash_first(*keys)).agg(winner).select(*keys, "_winner.*")

@@ -35,7 +35,7 @@ class ColumnInfo:
 
 @dataclass
 class TableInfo:
-    """A wide table. Columns are only ever added; the hash key never changes.
+    """A wide table. Loads only ever add columns, and note tags outside the key as ``late_tags``.
 
     Files name the tag and field columns by their position in ``columns``. That way any text can
     be a column name, and names that differ only in case stay apart.
@@ -49,6 +49,7 @@ class TableInfo:
     columns: dict[str, ColumnInfo] = field(default_factory=dict)
     first_request_id: int | None = None
     rows_expired: int = 0
+    late_tags: list[str] = field(default_factory=list)
 
     @classmethod
     def new(

@@ -95,10 +95,12 @@ class TableGroup:
         """The segments of the partitions that ``rows`` belong in."""
         return self._matching(layout, rows, layout.partition_by)
 
-    def segments_holding(self, layout: Layout, keys: DataFrame) -> list[Segment]:
+    def segments_holding(
+        self, layout: Layout, keys: DataFrame, among: Sequence[Segment] | None = None
+    ) -> list[Segment]:
         """The segments that may have a row with one of these ``keys``, judged by their hashes."""
         key_hash = F.xxhash64(*keys.columns).alias("_hash")
-        rows = self.scan(layout, schema=layout.schema.add("write", "string"))
+        rows = self.scan(layout, layout.schema.add("write", "string"), among)
         found = rows.select("*", key_hash).join(keys.select(key_hash), "_hash", "semi")
         return self._matching(layout, found, ("write", *layout.partition_by))
 
@@ -203,6 +205,11 @@ class TableGroup:
                 unused.append(path)
         return self.paths(sorted(unused))
 
+    def leftover_size(self) -> tuple[int, int]:
+        """The number of files in the :meth:`leftovers`, and their bytes."""
+        sizes = [self._files.size(path) for path in self.leftovers()]
+        return sum(n_files for n_files, _ in sizes), sum(n_bytes for _, n_bytes in sizes)
+
     def _matching(self, layout: Layout, rows: DataFrame, names: Sequence[str]) -> list[Segment]:
         segments = self.segments(layout)
         if not segments:

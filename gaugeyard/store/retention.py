@@ -3,16 +3,22 @@
 from collections import Counter
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeyard.functions.columns import or_zero
-from gaugeyard.functions.times import EPOCH, HOUR, micros
-from gaugeyard.operators.bounded import collect_metadata, local_table
+from gaugeyard.operators.bounded import collect_metadata, in_portions, local_table
 from gaugeyard.operators.routing import TABLE
 from gaugeyard.store.catalog import TableOptions
 from gaugeyard.store.group import Segment
-from gaugeyard.store.wide import FOLDERS, WIDE, RowCounts, WideStore, by_width, folders_of
+from gaugeyard.store.wide import (
+    FOLDERS,
+    WIDE,
+    RowCounts,
+    WideStore,
+    by_width,
+    folders_of,
+    is_expired,
+)
 
 _SEGMENT = ["write", *WIDE.partition_by]
 
@@ -22,39 +28,16 @@ def expire(store: WideStore, now: datetime) -> RowCounts:
 
     Segments that start after the cut-off are not opened, those that have wholly expired are
     dropped, and only those that straddle it are rewritten. Emptied tables keep their definition.
+    A very large store is worked through in several commits.
     """
-    tables = {table.folders: table for table in store.tables.values()}
-    now_us = micros(now - EPOCH)
-
-    def may_have_expired(segment: Segment) -> bool:
-        cutoff_us = now_us - tables[folders_of(segment)].ttl_hours * micros(HOUR)
-        return store.none_older_than(segment) < cutoff_us
-
-    suspects = {tuple(s.values.values()): s for s in store.segments(WIDE) if may_have_expired(s)}
-    if not suspects:
-        return {}
-    tallies = (
-        store.scan_wide(0, list(suspects.values()))
-        .join(store.lookup(), FOLDERS)
-        .groupBy(*(F.col(name).cast("string") for name in _SEGMENT))
-        .agg(F.count_if(_is_expired(now_us)).alias("n_expired"), F.count("*").alias("n_rows"))
-        .where(F.col("n_expired") > 0)
-    )
-    expired, surviving, affected, straddling = Counter(), Counter(), [], []
-    for *names, n_expired, n_rows in collect_metadata(tallies, "segments to expire"):
-        segment = suspects[tuple(names)]
-        name = tables[folders_of(segment)].name
-        expired[name] += n_expired
-        affected.append(segment)
-        if n_expired < n_rows:
-            surviving[name] += n_rows - n_expired
-            straddling.append(segment)
-    if affected:
-        with store.transaction():
-            _rewrite_survivors(store, straddling, surviving, now_us)
-            store.drop(affected)
-            for name, n_expired in expired.items():
-                store.tables[name].rows_expired += n_expired
+    cutoffs, expired = store.cutoffs(now), Counter()
+    suspects = [
+        segment
+        for segment in store.segments(WIDE)
+        if store.none_older_than(segment) < cutoffs[folders_of(segment)]
+    ]
+    for segments in in_portions(([segment], 1) for segment in suspects):
+        expired += _expire_segments(store, segments, now)
     return dict(expired)
 
 
@@ -67,7 +50,7 @@ def insert_unexpired(
     """
     with store.transaction():
         offered = store.evolve(points, options)
-        fresh = points.join(store.lookup(), TABLE).where(~_is_expired(micros(now - EPOCH)))
+        fresh = points.join(store.lookup(), TABLE).where(~is_expired(now, F.col("ttl_hours")))
         written = store.insert(fresh.select(*points.columns), options)
         for name, n_points in offered.items():
             store.tables[name].rows_expired += n_points - written.get(name, 0)
@@ -81,21 +64,42 @@ def retention_report(store: WideStore) -> DataFrame:
         ((*table.name, table.ttl_hours, table.rows_expired) for table in store.tables.values()),
         "db string, metric string, ttl_hours int, n_expired bigint",
     )
-    kept = store.points().groupBy(*TABLE).agg(
-        F.count("*").alias("n_kept"), F.min("ts").alias("oldest_ts")
-    )
-    return tables.join(kept, TABLE, "left").withColumn("n_kept", or_zero("n_kept"))
+    return tables.join(store.table_sizes().withColumnRenamed("n_rows", "n_kept"), TABLE)
 
 
-def _is_expired(now_us: int) -> Column:
-    cutoff = now_us - F.col("ttl_hours").cast("bigint") * micros(HOUR)
-    return F.coalesce(F.unix_micros("ts") < cutoff, F.lit(False))
+def _expire_segments(store: WideStore, segments: list[Segment], now: datetime) -> Counter:
+    names = {table.folders: name for name, table in store.tables.items()}
+    by_values = {tuple(segment.values.values()): segment for segment in segments}
+    n_expired = F.count_if(is_expired(now, F.col("ttl_hours"))).alias("n_expired")
+    tallies = (
+        store.scan_wide(0, segments)
+        .join(store.lookup(), FOLDERS)
+        .groupBy(*(F.col(name).cast("string") for name in _SEGMENT))
+        .agg(n_expired, F.count("*").alias("n_rows"))
+        .where(F.col("n_expired") > 0)
+    )
+    expired, surviving, affected, straddling = Counter(), Counter(), [], []
+    for *values, n_gone, n_rows in collect_metadata(tallies, "segments to expire"):
+        segment = by_values[tuple(values)]
+        name = names[folders_of(segment)]
+        expired[name] += n_gone
+        affected.append(segment)
+        if n_gone < n_rows:
+            surviving[name] += n_rows - n_gone
+            straddling.append(segment)
+    if affected:
+        with store.transaction():
+            _rewrite_survivors(store, straddling, surviving, now)
+            store.drop(affected)
+            for name, n_gone in expired.items():
+                store.tables[name].rows_expired += n_gone
+    return expired
 
 
 def _rewrite_survivors(
-    store: WideStore, straddling: list[Segment], counts: RowCounts, now_us: int
+    store: WideStore, straddling: list[Segment], counts: RowCounts, now: datetime
 ) -> None:
     for width, tables in by_width(store.tables[name] for name in counts).items():
         rows = store.scan_wide(width, store.segments_of(tables, straddling)).drop("write")
-        kept = rows.join(store.lookup(tables), FOLDERS).where(~_is_expired(now_us))
-        store.write_wide(store.arranged(kept.select(*rows.columns), counts))
+        kept = rows.join(store.lookup(tables), FOLDERS).where(~is_expired(now, F.col("ttl_hours")))
+        store.append_wide(kept.select(*rows.columns), {t.name: counts[t.name] for t in tables})

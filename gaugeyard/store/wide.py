@@ -9,14 +9,15 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gaugeyard.functions.columns import or_empty
-from gaugeyard.functions.times import EPOCH, micros, storage_day
+from gaugeyard.functions.times import DAY, EPOCH, HOUR, micros, storage_day
 from gaugeyard.operators.bounded import collect_metadata, local_table, lookup_table
 from gaugeyard.operators.flatten import ARRIVAL_TYPE
 from gaugeyard.operators.inference import DATA_TYPES, TAG, TIME, VALUE, infer_columns
@@ -36,9 +37,6 @@ WIDE = Layout(
     partition_by=(*FOLDERS, "day"),
 )
 
-# Up to this many rows, a write takes as long as opening its files does.
-SMALL_WRITE_ROWS = 500_000
-
 RowCounts = dict[tuple[str, str], int]
 
 
@@ -74,7 +72,7 @@ class WideStore(TableGroup):
             return {name: total.n_points for name, total in self._evolve(points, options).items()}
 
     def write_points(self, points: DataFrame, counts: RowCounts) -> list[Segment]:
-        """Append points to the tables named in ``counts``, which have all their columns."""
+        """Append as many points as ``counts`` says to tables that have all their columns."""
 
         def cell(i: int) -> Column:
             name = f"get(columns, {i})"
@@ -82,7 +80,9 @@ class WideStore(TableGroup):
 
         # The lambda also keeps Spark from fusing all cells into one method, which would be too
         # large for the JVM to compile.
-        key_values = F.transform("key_tags", lambda key: or_empty(F.col("tags")[key]))
+        key_values = F.transform(
+            "key_tags", lambda key: or_empty(F.coalesce(F.col("tags")[key], F.col("fields")[key]))
+        )
         added = []
         with self.transaction():
             for width, tables in by_width(self.tables[name] for name in counts).items():
@@ -95,14 +95,14 @@ class WideStore(TableGroup):
                     storage_day("ts").alias("day"),
                     hash_bucket(key_values, F.col("partitions")).alias("bucket"),
                 )
-                added += self.write_wide(self.arranged(wide, counts))
+                added += self.append_wide(wide, {t.name: counts[t.name] for t in tables})
         return added
 
-    def arranged(self, wide: DataFrame, counts: RowCounts) -> DataFrame:
-        """Rows in the form of the files, spread over tasks by their rough ``counts`` per table.
+    def append_wide(self, wide: DataFrame, counts: RowCounts) -> list[Segment]:
+        """Append rows in the form of the files, of which each table has as many as ``counts`` says.
 
         A table with more than one core's share of the rows is salted, since all of them may be
-        one series. In a large write, adaptive execution also splits by size.
+        one series. Adaptive execution then splits and joins the tasks by their bytes.
         """
         cores, n_rows = self.spark.sparkContext.defaultParallelism, sum(counts.values())
         share = max(n_rows / cores, HEAVY_ROWS)
@@ -110,34 +110,67 @@ class WideStore(TableGroup):
         salted = wide.join(
             lookup_table(self.spark, salts, "database string, table string, salt int"), FOLDERS
         ).withColumn("salt", F.spark_partition_id() % F.col("salt"))
-        if n_rows <= SMALL_WRITE_ROWS:
-            return salted.repartition(cores, *FOLDERS, "day", "salt").drop("salt")
-        return salted.hint("rebalance", *LEAF, "salt").drop("salt")
+        return self.write_wide(salted.hint("rebalance", *LEAF, "salt").drop("salt"), n_rows)
 
-    def write_wide(self, wide: DataFrame) -> list[Segment]:
-        """Append rows that are in the form of the files, as they are spread over tasks."""
-        return self.write(WIDE, wide.sortWithinPartitions(*LEAF, "ts"), "bucket")
+    def write_wide(self, wide: DataFrame, n_rows: int) -> list[Segment]:
+        """Append such rows as they are spread over tasks; commit only if ``n_rows`` are written."""
+        written = Observation()
+        counted = wide.observe(written, F.count(F.lit(1)).alias("n_rows"))
+        with self.transaction():
+            added = self.write(WIDE, counted.sortWithinPartitions(*LEAF, "ts"), "bucket")
+            if written.get["n_rows"] != n_rows:
+                raise RuntimeError(f"wrote {written.get['n_rows']} rows instead of {n_rows}")
+        return added
 
     def table(
         self,
         db: str,
         metric: str,
         key: Mapping[str, str] | None = None,
-        segments: Sequence[Segment] | None = None,
+        now: datetime | None = None,
     ) -> DataFrame:
-        """One table in wide form. Given its ``key`` tags' values, only their partition is read."""
+        """One table in wide form. Given its ``key`` tags' values, only their partition is read.
+
+        Given ``now``, the rows that have expired by then are left out, removed or not.
+        """
         table = self.tables[db, metric]
-        rows = self.scan_wide(len(table.columns), self.segments_of([table], segments))
-        cells = {name: F.col(slot(i)) for i, name in enumerate(table.columns)}
+        rows = self.scan_table(table, now=now)
         if key is not None:
             if unknown := set(key) - set(table.key_tags):
                 raise ValueError(f"not key tags of {metric}: {sorted(unknown)}")
-            values = {name: F.lit(key.get(name, "")) for name in table.key_tags}
-            bucket = hash_bucket(F.array(*values.values()), F.lit(table.partitions))
-            rows = rows.where(F.col("bucket") == bucket)
+            values = {name: key.get(name, "") for name in table.key_tags}
+            rows = rows.where(F.col("bucket") == bucket_of(table, values.values()))
             for name, value in values.items():
-                rows = rows.where(cells[name] == value)
-        return rows.select(*self.value_columns, *(cell.alias(name) for name, cell in cells.items()))
+                rows = rows.where(F.col(slots(table)[name]) == value)
+        return self.named(table, rows)
+
+    def scan_table(
+        self, table: TableInfo, among: Sequence[Segment] | None = None, now: datetime | None = None
+    ) -> DataFrame:
+        """One table in the form of the files, without the rows that have expired by ``now``."""
+        segments = self._not_expired(self.segments_of([table], among), now)
+        rows = self.scan_wide(len(table.columns), segments)
+        return rows.where(~is_expired(now, F.lit(table.ttl_hours))) if now else rows
+
+    def named(self, table: TableInfo, rows: DataFrame) -> DataFrame:
+        """A table's rows in the form of the files, as the columns that its users see."""
+        cells = (F.col(cell).alias(name) for name, cell in slots(table).items())
+        return rows.select(*self.value_columns, *cells)
+
+    def table_sizes(self, now: datetime | None = None) -> DataFrame:
+        """``n_rows`` and ``oldest_ts`` of what a read at ``now`` shows of every table."""
+        rows = self.scan_wide(0, self._not_expired(self.segments(WIDE), now))
+        if now:
+            rows = rows.join(self.lookup(), FOLDERS).where(~is_expired(now, F.col("ttl_hours")))
+        tables = self.lookup().select(*FOLDERS, F.lit(0).alias("n"), F.lit(None).alias("ts"))
+        return (
+            rows.select(*FOLDERS, F.lit(1).alias("n"), "ts")
+            .union(tables)
+            .groupBy(*FOLDERS)
+            .agg(F.sum("n").alias("n_rows"), F.min("ts").alias("oldest_ts"))
+            .join(self.lookup(), FOLDERS)
+            .select(*TABLE, "n_rows", "oldest_ts")
+        )
 
     def points(self, segments: Sequence[Segment] | None = None) -> DataFrame:
         """All tables in long form, with ``day`` and ``bucket``. The maps omit empty values."""
@@ -181,11 +214,7 @@ class WideStore(TableGroup):
 
     def scan_wide(self, width: int, segments: Sequence[Segment]) -> DataFrame:
         """Segments in the form of the files, with ``width`` tag and field columns."""
-        schema = WIDE.schema
-        for i in range(width):
-            # A column default, unlike a coalesce, still lets filters reach the Parquet reader.
-            schema.add(slot(i), "string", metadata={"EXISTS_DEFAULT": "''"})
-        return self.scan(WIDE, schema, segments)
+        return self.scan(WIDE, file_schema(width), segments)
 
     def segments_of(
         self, tables: Iterable[TableInfo], among: Sequence[Segment] | None = None
@@ -204,6 +233,11 @@ class WideStore(TableGroup):
         day_start = micros(segment.day() - EPOCH.date())
         return max(day_start, self._oldest_us.get(segment.write_path, day_start))
 
+    def cutoffs(self, now: datetime) -> dict[tuple[str, str], int]:
+        """By each table's folders, the time in microseconds before which its rows have expired."""
+        now_us = micros(now - EPOCH)
+        return {t.folders: now_us - t.ttl_hours * micros(HOUR) for t in self.tables.values()}
+
     def lookup(self, tables: Iterable[TableInfo] | None = None) -> DataFrame:
         """The definitions of some or all tables, to be joined to their rows."""
         rows = (
@@ -229,6 +263,18 @@ class WideStore(TableGroup):
         rows = (row for table in self.tables.values() for row in described(table))
         return local_table(self.spark, rows, schema)
 
+    def _not_expired(self, segments: list[Segment], now: datetime | None) -> list[Segment]:
+        """Without the days that ended before the cut-off, except the day of untimed rows."""
+        if now is None:
+            return segments
+        cutoffs = self.cutoffs(now)
+
+        def may_show_rows(segment: Segment) -> bool:
+            start = segment.day() - EPOCH.date()
+            return not start or micros(start + DAY) > cutoffs[folders_of(segment)]
+
+        return list(filter(may_show_rows, segments))
+
     def _union_by_width(self, read: Callable[[int, list[TableInfo]], DataFrame]) -> DataFrame:
         groups = by_width(self.tables.values()) or {0: []}
         return reduce(DataFrame.unionByName, (read(*group) for group in groups.items()))
@@ -252,10 +298,13 @@ class WideStore(TableGroup):
         if is_new:
             key_tags = [u.column_name for u in uses if first and u.first == first and u.role == TAG]
             self.create_table(TableInfo.new(*name, key_tags, options, first and first.request_id))
+        table = self.tables[name]
         for use in sorted(uses, key=lambda use: (use.first or (), use.column_name)):
             added_later = not is_new or use.first != first
             column = ColumnInfo(use.role, use.first and use.first.request_id, added_later)
-            self.tables[name].add_column(use.column_name, column)
+            table.add_column(use.column_name, column)
+        tags = {use.column_name for use in uses if use.ever_tag}
+        table.late_tags = sorted(tags.union(table.late_tags).difference(table.key_tags))
 
     def _state(self) -> dict:
         writes = {segment.write_path for segment in self.segments(WIDE)}
@@ -271,6 +320,26 @@ class WideStore(TableGroup):
         self.tables = {table.name: table for table in tables}
 
 
+def is_expired(now: datetime, ttl_hours: Column) -> Column:
+    """Whether ``ts`` lies before ``now`` minus the retention. A row without a time never does."""
+    cutoff = micros(now - EPOCH) - ttl_hours.cast("bigint") * micros(HOUR)
+    return F.col("ts").isNotNull() & (F.unix_micros("ts") < cutoff)
+
+
+def file_schema(width: int) -> StructType:
+    """The columns of the files and their folders, with ``width`` tags and fields."""
+    schema = WIDE.schema
+    for i in range(width):
+        # A column default, unlike a coalesce, still lets filters reach the Parquet reader.
+        schema.add(slot(i), "string", metadata={"EXISTS_DEFAULT": "''"})
+    return schema
+
+
+def bucket_of(table: TableInfo, key_values: Iterable[str]) -> Column:
+    """The hash partition, as a constant, of the rows that have these values as their key tags."""
+    return hash_bucket(F.array(*map(F.lit, key_values)), F.lit(table.partitions))
+
+
 def hash_bucket(key_values: Column, partitions: Column) -> Column:
     """The hash partition for an array with the values of a table's key tags, in their order."""
     return F.pmod(F.xxhash64(key_values), partitions).cast("int")
@@ -281,6 +350,11 @@ def slot(position: int) -> str:
     return f"c{position}"
 
 
+def slots(table: TableInfo) -> dict[str, str]:
+    """The name in the files of each of a table's tags and fields."""
+    return {name: slot(position) for position, name in enumerate(table.columns)}
+
+
 def folders_of(segment: Segment) -> tuple[str, str]:
     """The folder names of the database and the table that a segment belongs to."""
     values = segment.values

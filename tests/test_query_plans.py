@@ -5,6 +5,7 @@ import re
 import pytest
 
 from gaugeyard.operators import bounded
+from gaugeyard.operators.inference import infer_columns
 from gaugeyard.operators.routing import accepted_points
 from gaugeyard.plans import readings, requests, series
 from gaugeyard.sources.payloads import decode_payloads
@@ -31,6 +32,14 @@ def test_each_attribute_list_is_turned_into_text_once(spark, sample_dir):
 def test_each_payload_is_parsed_once(spark, sample_dir):
     plan = plan_of(accepted_points(decode_payloads(Inputs(spark, sample_dir).payloads())))
     assert plan.count("from_json(") == 1 and steps(plan, "ArrowEvalPython") == 1
+    assert "lengthOfJsonArray" not in plan
+
+
+def test_schema_inference_reduces_the_points_before_any_sort(spark, sample_dir):
+    scan = Inputs(spark, sample_dir).table("metric_requests", request_schema())
+    plan = plan_of(infer_columns(accepted_points(scan)))
+    names = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert names.index("HashAggregate") < names.index("Exchange") < names.index("Sort")
 
 
 def test_a_report_on_one_metric_pushes_its_filter_and_prunes_columns(spark, sample_dir):
