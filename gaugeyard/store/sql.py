@@ -1,47 +1,88 @@
-"""Run SQL in one database of a store."""
+"""Run SQL over a store.
 
-from collections.abc import Mapping, Sequence
-from datetime import date
+Spark's catalog folds the case of names and refuses dots and hyphens in them. So Spark's parser
+finds the tables that a statement names, and each becomes a temporary view of a private session.
+"""
 
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date, datetime
+
+from py4j.java_gateway import JavaObject
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeyard.operators.bounded import local_table
+from gaugeyard.store import pruning
+from gaugeyard.store.pruning import items, plan_nodes
+from gaugeyard.store.typed import columns_of, read_declared, table_names
 from gaugeyard.store.wide import WideStore
 
+TableName = tuple[str | None, str]
+
+_BOUND_NAME = re.compile(r"IDENTIFIER\s*\(\s*:(\w+)\s*\)", re.IGNORECASE)
+# Where Spark's errors about a missing column give its name.
+_MISSING_COLUMN = {"UNRESOLVED_COLUMN": "objectName", "UNRESOLVED_USING_COLUMN_FOR_JOIN": "colName"}
+
 
 def run_sql(
     store: WideStore,
-    db: str,
+    db: str | None,
     statement: str,
     args: Mapping[str, object] | None = None,
     expects: Mapping[str, Sequence[str]] | None = None,
     days: tuple[date, date] = (date.min, date.max),
+    now: datetime | None = None,
 ) -> DataFrame:
-    """The result of a query in which bare table names are the metrics of ``db``.
+    """The result of a query, or of SHOW DATABASES, SHOW TABLES or DESCRIBE.
 
-    Names match exactly and times are in UTC. ``args`` binds the ``:name`` markers as values.
-    Tables and columns only come into being with their first point, so ``expects`` may name the
-    tables, each with its columns, that should read as empty until then. The tables hold only
-    the rows from the first to the last of ``days``, which spares listing and opening the rest.
+    Tables are named ``db.table``, or bare if they are in ``db``. Names match exactly and times are
+    in UTC. ``args`` binds the ``:name`` markers as values. A missing table reads as empty, with
+    whatever columns the query uses. ``expects`` may name, by table, columns that should read ''
+    until the first point brings them. Rows outside ``days``, or expired at ``now``, are not shown.
+    Only the days and hash partitions that the conditions on ``ts`` and key tags allow are read.
     """
-    session = _private_session(store.spark)
+    session, args = _private_session(store.spark), dict(args or {})
     tables = type(store)(session, store.location)
-    segments, expects = tables.segments_between(*days), expects or {}
-    metrics = {name for database, name in tables.tables if database == db} | set(expects)
-    for metric in (name for name in metrics if _may_use(statement, name)):
-        if (db, metric) in tables.tables:
-            view = tables.table(db, metric, segments=segments)
-        else:
-            view = tables.scan_wide(0, []).select(*tables.value_columns)
-        missing = (name for name in expects.get(metric, ()) if name not in view.columns)
-        view = view.select("*", *(F.lit("").alias(name) for name in missing))
-        view.createTempView(_quoted(metric))
-    result = session.sql(statement, args=dict(args or {}))
+    parsed = _parser(session).parsePlan(statement)
+    if listing := _catalog_answer(tables, db, parsed):
+        return local_table(store.spark, *listing)
+
+    text, views = _with_views(session, statement, parsed, db, args)
+    wide = {view: tables.tables[name] for view, name in views.items() if name in tables.tables}
+    existing = set(table_names(tables))
+
+    def offer(view: str, rows: DataFrame) -> None:
+        _create_view(view, rows, (expects or {}).get(views[view][1], ()))
+
+    for view, name in views.items():
+        if view in wide:
+            offer(view, tables.named(wide[view], pruning.stand_in(session, wide[view], view)))
+        elif name in existing:
+            offer(view, read_declared(tables, *name))
+    missing = [view for view, name in views.items() if name not in existing]
+    conditions = defaultdict(list)
+    for view, condition in pruning.scan_conditions(_resolved(tables, text, args, missing)):
+        conditions[view].append(condition)
+
+    segments = tables.segments_between(*days)
+    for view, table in wide.items():
+        needed = pruning.on_needed_days(tables.segments_of([table], segments), conditions[view])
+        in_buckets = pruning.in_needed_buckets(table, conditions[view])
+        offer(view, tables.named(table, tables.scan_table(table, needed, now).where(in_buckets)))
+    result = session.sql(text, args=args)
     # A union belongs to the session of its left side, so this hands the plan back to the caller's.
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in result.schema)
     return store.spark.range(0).select(*columns).limit(0).union(result)
 
 
+def quoted(*name: str) -> str:
+    """A name, or a database and a table, as SQL."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name)
+
+
 def _private_session(spark: SparkSession) -> SparkSession:
     """A session with the caller's settings, whose views the caller's session does not see."""
     session = spark.newSession()
@@ -53,10 +94,86 @@ def _private_session(spark: SparkSession) -> SparkSession:
     return session
 
 
-def _may_use(statement: str, table: str) -> bool:
-    """A view lists its table's files, so make only those that the statement can possibly name."""
-    return _quoted(table)[1:-1] in statement or "IDENTIFIER" in statement.upper()
+def _parser(session: SparkSession) -> JavaObject:
+    return session._jsparkSession.sessionState().sqlParser()
+
+
+def _catalog_answer(
+    store: WideStore, db: str | None, parsed: JavaObject
+) -> tuple[Iterable[tuple], str] | None:
+    """The rows and schema of a statement about the store's tables; None for any other."""
+
+    def matches(name: str) -> bool:
+        pattern = parsed.pattern().get() if parsed.pattern().isDefined() else "*"
+        choices = (".*".join(map(re.escape, choice.split("*"))) for choice in pattern.split("|"))
+        return bool(re.fullmatch("|".join(choices), name, re.DOTALL))
+
+    kind, names = parsed.nodeName(), table_names(store)
+    if kind.startswith("ShowNamespaces"):
+        return sorted({name[:1] for name in names if matches(name[0])}), "namespace string"
+    if kind == "ShowTables":
+        if parsed.namespace().nodeName() == "UnresolvedNamespace":
+            (db,) = items(parsed.namespace().multipartIdentifier())
+        listed = [name for name in names if db in (None, name[0]) and matches(name[1])]
+        return listed, "namespace string, tableName string"
+    if kind == "DescribeRelation":
+        name = _table_name(db, items(parsed.relation().multipartIdentifier()))
+        columns = columns_of(store, *name) if name in names else []
+        return [column[:2] for column in columns], "col_name string, data_type string"
+    return None
+
+
+def _table_name(db: str | None, parts: list[str]) -> TableName:
+    if len(parts) > 2:
+        raise ValueError(f"{'.'.join(parts)} is not db.table; put names with dots in backticks")
+    return (db, *parts)[-2:]
+
+
+def _with_views(
+    session: SparkSession, statement: str, parsed: JavaObject, db: str | None, args: dict
+) -> tuple[str, dict[str, TableName]]:
+    """The statement with one-part names for all its tables, and the table behind each name."""
+    views, edits, parent = {}, {}, None
+    for node in plan_nodes(parsed):
+        kind = node.nodeName()
+        if kind in ("UnresolvedRelation", "PlanWithUnresolvedIdentifier"):
+            start, end = node.origin().startIndex().get(), node.origin().stopIndex().get() + 1
+            if kind == "UnresolvedRelation":
+                parts = items(node.multipartIdentifier())
+            elif marker := _BOUND_NAME.fullmatch(statement, start, end):
+                parts = items(_parser(session).parseMultipartIdentifier(args[marker[1]]))
+            else:
+                raise ValueError(f"name a table outright or by one marker: {statement[start:end]}")
+            view = parts[0] if len(parts) == 1 else quoted(*parts)
+            views[view] = _table_name(db, parts)
+            if len(parts) > 1:
+                alias = "" if parent in (None, "SubqueryAlias") else f" AS {quoted(parts[1])}"
+                edits[start, end] = quoted(view) + alias
+        parent = kind
+    for (start, end), replacement in sorted(edits.items(), reverse=True):
+        statement = statement[:start] + replacement + statement[end:]
+    return statement, views
+
+
+def _resolved(store: WideStore, text: str, args: dict, missing: list[str]) -> DataFrame:
+    """The query, after giving the views of missing tables each column that it turns out to lack."""
+    empty, columns = store.scan_wide(0, []).select(*store.value_columns), []
+    while True:
+        for view in missing:
+            _create_view(view, empty, columns)
+        try:
+            return store.spark.sql(text, args=args)
+        except AnalysisException as error:
+            detail = _MISSING_COLUMN.get((error.getCondition() or "").split(".")[0])
+            if not missing or not detail:
+                raise
+            name = error.getMessageParameters()[detail]
+            column = items(_parser(store.spark).parseMultipartIdentifier(name))[-1]
+            if column in columns:
+                raise
+            columns.append(column)
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def _create_view(view: str, rows: DataFrame, columns: Iterable[str]) -> None:
+    lacking = (F.lit("").alias(name) for name in columns if name not in rows.columns)
+    rows.select("*", *lacking).createOrReplaceTempView(quoted(view))
