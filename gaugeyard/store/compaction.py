@@ -1,70 +1,177 @@
 """Merge the small files that continuous appends leave behind."""
 
-from collections.abc import Sequence
+import math
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeyard.operators.bounded import collect_metadata, lookup_table
+from gaugeyard.functions.numbers import finite
+from gaugeyard.operators.bounded import collect_metadata, in_portions, lookup_table
+from gaugeyard.operators.routing import TABLE
+from gaugeyard.operators.series import counting, per_series
 from gaugeyard.store.group import Segment
 from gaugeyard.store.wide import FOLDERS, LEAF, WIDE, WideStore, by_width, folders_of
 
 TARGET_FILE_BYTES = 128 * 2**20
+# So many small files may pile up in a hash partition of a day that still gets rows.
+OPEN_DAY_FILES = 3
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 _LEAF_COLUMNS = "database string, table string, day date, bucket int"
 
 
+class Folder(NamedTuple):
+    """One hash partition of a segment."""
+
+    segment: Segment
+    bucket: int
+    n_files: int
+    n_bytes: int
+
+
 def compact(store: WideStore, before: date, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite the fragmented days before ``before``; return how many segments were replaced.
 
-    A table's day is rewritten if it has had a write since it was last compacted, and one of its
+    A table's day is rewritten if it has had a write since it was last looked at, and one of its
     hash partitions has more files than its size calls for. The new files replace the old ones in
     one commit, and a second run leaves them alone.
     """
-    closed = [segment for segment in store.segments(WIDE) if segment.day() < before]
-    compacted = set(store.properties.get("compacted_writes", ()))
-    changed = {s.partition_path for s in closed if s.write_path not in compacted}
-    candidates = [segment for segment in closed if segment.partition_path in changed]
-    if not candidates:
-        return 0
-    n_wanted = F.least("n_files", F.ceil(F.col("n_bytes") / target_bytes)).alias("n_wanted")
-    leaves = collect_metadata(file_counts(store, candidates).select("*", n_wanted), "partitions")
-    days = {(r.database, r.table, r.day) for r in leaves if r.n_wanted < r.n_files}
-    fragmented = [s for s in candidates if (*folders_of(s), s.day()) in days]
-    if fragmented:
+
+    def if_fragmented(day: list[Folder]) -> list[Folder]:
+        return day if _files_wanted(day, target_bytes) != _per_bucket(day, "n_files") else []
+
+    tidy_before = store.properties.get("tidy_before", {})
+    changed = [
+        segments
+        for segments in _by_day(s for s in store.segments(WIDE) if s.day() < before)
+        if any(s.values["day"] >= tidy_before.get(s.write_path, "") for s in segments)
+    ]
+    n_replaced = _merge(store, changed, if_fragmented, target_bytes)
+    if changed:
         with store.transaction():
-            compacted |= {s.write_path for s in _rewrite(store, fragmented, leaves, target_bytes)}
-            store.drop(fragmented)
-            live = {segment.write_path for segment in store.segments(WIDE)}
-            store.properties["compacted_writes"] = sorted(compacted & live)
-    return len(fragmented)
+            store.properties["tidy_before"] = {
+                segment.write_path: max(str(before), tidy_before.get(segment.write_path, ""))
+                for segment in store.segments(WIDE)
+            }
+    return n_replaced
 
 
-def file_counts(store: WideStore, segments: Sequence[Segment] | None = None) -> DataFrame:
-    """``n_files`` and ``n_bytes`` per table, day and hash partition, from a listing alone."""
-    schema = f"{_FILE_COLUMNS}, write string, {_LEAF_COLUMNS}"
-    files = store.scan(WIDE, schema, segments, file_format="binaryFile")
-    counts = files.groupBy(*LEAF).agg(
-        F.count("*").alias("n_files"), F.sum("length").alias("n_bytes")
+def compact_open_days(store: WideStore, since: date, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Keep the small files of the days from ``since`` on few; return the segments replaced.
+
+    Segments whose files are half full or more are left alone, and so is one that outweighs all the
+    other small ones together. So the cost of a call does not grow with the size of the day.
+    """
+
+    def if_piled_up(day: list[Folder]) -> list[Folder]:
+        n_bytes, n_files = Counter(), Counter()
+        for folder in day:
+            n_bytes[folder.segment] += folder.n_bytes
+            n_files[folder.segment] += folder.n_files
+        small = [f for f in day if 2 * n_bytes[f.segment] < n_files[f.segment] * target_bytes]
+        spare_files = _per_bucket(small, "n_files") - _files_wanted(small, target_bytes)
+        if max(spare_files.values(), default=0) < OPEN_DAY_FILES:
+            return []
+        largest = max((folder.segment for folder in small), key=n_bytes.get)
+        rest = [folder for folder in small if folder.segment != largest]
+        is_merged = n_files[largest] == len(small) - len(rest)
+        return rest if is_merged and n_bytes[largest] > sum(f.n_bytes for f in rest) else small
+
+    open_days = _by_day(segment for segment in store.segments(WIDE) if segment.day() >= since)
+    return _merge(store, open_days, if_piled_up, target_bytes)
+
+
+def file_counts(store: WideStore) -> DataFrame:
+    """``n_files`` per table and day, from a listing alone."""
+    days = _listing(store, None).groupBy(*FOLDERS, "day").agg(F.count("*").alias("n_files"))
+    return days.join(store.lookup(), FOLDERS).select(*TABLE, "day", "n_files")
+
+
+def daily_contents(store: WideStore) -> DataFrame:
+    """Per table and ``day_date``, what no compaction may change, and then ``n_files``."""
+    series = per_series(store.points(), F.col("day"), n=counting(), total=(F.sum, finite("val")))
+    return (
+        series.groupBy(*TABLE, "day")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.count("*").alias("n_series"),
+            F.coalesce(F.sum("total"), F.lit(0.0)).alias("sum_val"),
+        )
+        .join(file_counts(store), [*TABLE, "day"])
+        .withColumnRenamed("day", "day_date")
     )
-    return counts.join(store.lookup(), FOLDERS).select("db", "metric", *counts.columns)
 
 
-def _rewrite(
-    store: WideStore, segments: list[Segment], leaves: list[Row], target_bytes: int
-) -> list[Segment]:
+def _listing(store: WideStore, segments: Sequence[Segment] | None) -> DataFrame:
+    schema = f"{_FILE_COLUMNS}, write string, {_LEAF_COLUMNS}"
+    return store.scan(WIDE, schema, segments, file_format="binaryFile")
+
+
+def _by_day(segments: Iterable[Segment]) -> list[list[Segment]]:
+    days = defaultdict(list)
+    for segment in segments:
+        days[segment.partition_path].append(segment)
+    return list(days.values())
+
+
+def _per_bucket(folders: list[Folder], amount: str) -> Counter:
+    totals = Counter()
+    for folder in folders:
+        totals[folder.bucket] += getattr(folder, amount)
+    return totals
+
+
+def _files_wanted(folders: list[Folder], target_bytes: int) -> Counter:
+    sizes = _per_bucket(folders, "n_bytes").items()
+    needed = Counter({bucket: math.ceil(n_bytes / target_bytes) for bucket, n_bytes in sizes})
+    return needed & _per_bucket(folders, "n_files")
+
+
+def _merge(
+    store: WideStore,
+    days: list[list[Segment]],
+    choose: Callable[[list[Folder]], list[Folder]],
+    target_bytes: int,
+) -> int:
+    """Merge the segments that ``choose`` picks from each table's day, in bounded portions."""
+    buckets = {table.folders: table.partitions for table in store.tables.values()}
+    n_replaced = 0
+    for segments in in_portions((day, len(day) * buckets[folders_of(day[0])]) for day in days):
+        by_values = {tuple(segment.values.values()): segment for segment in segments}
+        place = (F.col(name).cast("string") for name in ("write", *WIDE.partition_by))
+        files, folders = _listing(store, segments), defaultdict(list)
+        sizes = files.groupBy(*place, "bucket").agg(F.count("*"), F.sum("length"))
+        for *values, bucket, n_files, n_bytes in collect_metadata(sizes, "folders of one day"):
+            segment = by_values[tuple(values)]
+            folders[segment.partition_path].append(Folder(segment, bucket, n_files, n_bytes))
+        if chosen := list(filter(None, map(choose, folders.values()))):
+            n_replaced += _rewrite(store, chosen, target_bytes)
+    return n_replaced
+
+
+def _rewrite(store: WideStore, days: list[list[Folder]], target_bytes: int) -> int:
     """Deal each hash partition's rows out to no more files than are wanted for it."""
-    plan = ((*(leaf[name] for name in LEAF), leaf.n_wanted) for leaf in leaves)
+    plan = (
+        (*folders_of(day[0].segment), day[0].segment.day(), bucket, n_wanted)
+        for day in days
+        for bucket, n_wanted in _files_wanted(day, target_bytes).items()
+    )
     wanted = lookup_table(store.spark, plan, f"{_LEAF_COLUMNS}, n_wanted bigint")
-    n_full_files = sum(leaf.n_bytes for leaf in leaves) // target_bytes
-    n_tasks, added = max(n_full_files, store.spark.sparkContext.defaultParallelism), []
-    for width, tables in by_width(store.tables.values()).items():
-        if own := store.segments_of(tables, segments):
-            # A row's place in its file spreads even identical rows, the same way on every attempt.
-            place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")
-            rows = store.scan_wide(width, own).select("*", place).join(wanted, LEAF)
-            dealt = rows.repartition(n_tasks, *LEAF, F.pmod("place", "n_wanted"))
-            added += store.write_wide(dealt.drop("write", "place", "n_wanted"))
-    return added
+    segments = sorted({folder.segment for day in days for folder in day})
+    n_full_files = sum(folder.n_bytes for day in days for folder in day) // target_bytes
+    n_tasks = max(n_full_files, store.spark.sparkContext.defaultParallelism)
+    # A row's place in its file spreads even identical rows, the same way on every attempt.
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")
+    with store.transaction():
+        for width, tables in by_width(store.tables.values()).items():
+            if own := store.segments_of(tables, segments):
+                rows = store.scan_wide(width, own)
+                placed = rows.select("*", place).join(wanted, LEAF)
+                dealt = placed.repartition(n_tasks, *LEAF, F.pmod("place", "n_wanted"))
+                store.write_wide(dealt.drop("write", "place", "n_wanted"), rows.count())
+        store.drop(segments)
+    return len(segments)

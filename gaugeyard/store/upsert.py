@@ -1,10 +1,11 @@
 """Keep tables of aggregates up to date without reading their source rows again.
 
-Both upserts combine each column of a stored row and a changed one with the aggregate that is
-passed under the column's name, such as ``n_rows=F.sum``.
+The upserts combine each column of a stored row and a changed one with the aggregate that is passed
+under the column's name, such as ``n_rows=F.sum``.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from gaugeyard.store.group import Layout, TableGroup
 
 Merge = Callable[[Column], Column]
 
+FOLD_WRITES = 8
+
 
 def upsert_in_place(
     tables: TableGroup, layout: Layout, changes: DataFrame, keys: Sequence[str], **merges: Merge
@@ -46,6 +49,25 @@ def upsert_and_refile(
         tables.replace(layout, touched, refiled)
 
 
+def append_and_fold(
+    tables: TableGroup, layout: Layout, changes: DataFrame, fold: Callable[[DataFrame], DataFrame]
+) -> int:
+    """Add changes to a table that is partitioned by ``level`` and read through ``fold``.
+
+    For keys that say nothing about where their row lies. No stored row is looked up. Instead,
+    whenever a level holds eight writes they are folded into one of the next, so a row is rewritten
+    once for every eightfold growth of the history. Returns the level that the changes ended in.
+    """
+    with tables.transaction():
+        for level in count():
+            tables.append(layout, changes.withColumn("level", F.lit(level)))
+            peers = [s for s in tables.segments(layout) if s.values["level"] == str(level)]
+            if len(peers) < FOLD_WRITES:
+                return level
+            changes = fold(tables.read(layout, peers))
+            tables.drop(peers)
+
+
 def _merged(rows: DataFrame, keys: Sequence[str], merges: Mapping[str, Merge]) -> DataFrame:
     combined = (merge(F.col(name)).alias(name) for name, merge in merges.items())
     return rows.groupBy(*keys).agg(*combined)

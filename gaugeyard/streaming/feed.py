@@ -1,4 +1,4 @@
-"""Follow a folder of Parquet files and apply each batch to tables exactly once."""
+"""Follow a folder of files and apply each batch to tables exactly once."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -27,18 +27,23 @@ class Feed:
     interval: str | None = None
     after_batch: Callable[[int], None] | None = None
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+    def read(self, spark: SparkSession, schema: str, file_format: str = "parquet") -> DataFrame:
         """The arriving rows as a streaming DataFrame."""
         reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.max_files)
-        return reader.parquet(self.source)
+        return reader.format(file_format).load(self.source)
 
     def start(
-        self, stream: DataFrame, tables: TableGroup, apply: Callable[[DataFrame], object]
+        self,
+        stream: DataFrame,
+        tables: TableGroup,
+        apply: Callable[[DataFrame], object],
+        tidy_up: Callable[[], None] | None = None,
     ) -> StreamingQuery:
         """Start calling ``apply`` on each batch of a stream, in one transaction of ``tables``.
 
         Spark repeats a batch that was written but not yet recorded in the checkpoint. The
-        tables' commit names the batch, so the repeat is recognised and skipped.
+        tables' commit names the batch, so the repeat is recognised and skipped. ``tidy_up`` follows
+        every batch, repeated or not, and makes its own commits.
         """
 
         def on_batch(batch: DataFrame, batch_no: int) -> None:
@@ -47,6 +52,8 @@ class Feed:
             if not tables.applied(load):
                 with tables.transaction(load):
                     apply(batch)
+            if tidy_up:
+                tidy_up()
             if self.after_batch:
                 self.after_batch(batch_no)
 

@@ -1,8 +1,8 @@
-"""Continuous loads of requests, payloads and spans into their stores."""
+"""Continuous loads of requests, payloads, export files and spans into their stores."""
 
 from collections.abc import Callable
 from dataclasses import replace
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,30 +11,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeyard.functions.columns import or_zero
 from gaugeyard.functions.times import EPOCH, micros
-from gaugeyard.ingest.metrics import LoadOptions, load_payloads, load_requests
+from gaugeyard.ingest.metrics import LoadOptions, load_lines, load_payloads, load_requests
 from gaugeyard.ingest.spans import SpanStore, export_spans
 from gaugeyard.operators.span_routing import SpanRules
 from gaugeyard.sources import schemas
+from gaugeyard.sources.lines import with_files
 from gaugeyard.store.catalog import TableOptions
+from gaugeyard.store.compaction import compact, compact_open_days
 from gaugeyard.store.retention import expire
 from gaugeyard.store.wide import WideStore
 from gaugeyard.streaming.feed import Feed
 
+Clock = Callable[[], datetime]
+wall_clock: Clock = partial(datetime.now, UTC)
+
 
 def stream_requests(
     store: WideStore,
     feed: Feed,
     options: LoadOptions = LoadOptions(),
     expire_every: timedelta | None = None,
+    compacting: bool = False,
 ) -> StreamingQuery:
     """Load arriving requests, and expire old rows whenever ``expire_every`` has passed.
 
     With a span of zero that is with each batch; a longer one rewrites the rows at the cut-off
-    less often. Time goes by the latest receive time seen so far and not by the wall clock, so a
-    stream that is catching up behaves like one that kept up.
+    less often. A ``compacting`` stream merges each day's files when the day closes and after late
+    rows, and keeps those of the open day few. Time goes by the latest receive time seen so far and
+    not by the wall clock, so a stream that is catching up behaves like one that kept up.
     """
-    apply = partial(_load_batch, load_requests, store, options, expire_every)
-    return feed.start(feed.read(store.spark, schemas.request_schema()), store, apply)
+    requests = feed.read(store.spark, schemas.request_schema())
+    return _start(load_requests, store, feed, requests, options, expire_every, compacting)
 
 
 def stream_payloads(
@@ -42,33 +49,92 @@ def stream_payloads(
     feed: Feed,
     options: LoadOptions = LoadOptions(),
     expire_every: timedelta | None = None,
+    compacting: bool = False,
 ) -> StreamingQuery:
     """The same for JSON payloads. Bad bodies become dead letters and do not stop the stream."""
-    apply = partial(_load_batch, load_payloads, store, options, expire_every)
-    return feed.start(feed.read(store.spark, schemas.PAYLOADS), store, apply)
+    payloads = feed.read(store.spark, schemas.PAYLOADS)
+    return _start(load_payloads, store, feed, payloads, options, expire_every, compacting)
+
+
+def stream_lines(
+    store: WideStore,
+    feed: Feed,
+    options: LoadOptions = LoadOptions(),
+    expire_every: timedelta | None = None,
+    compacting: bool = False,
+    clock: Clock = wall_clock,
+) -> StreamingQuery:
+    """The same for JSON-lines files. They have no receive times, so ``clock`` stamps each batch.
+
+    Batches take the files as they appeared, and within a batch lines go by file name and position.
+    """
+
+    def apply(lines: DataFrame) -> None:
+        now = clock()
+        _advance(store, micros(now - EPOCH), expire_every)
+        load_lines(store, lines, now, options)
+
+    lines = with_files(feed.read(store.spark, "value string", "text"))
+    return feed.start(lines, store, apply, _compactor(store, compacting))
 
 
 def stream_spans(
-    store: SpanStore, feed: Feed, rules: SpanRules, options: TableOptions = TableOptions()
+    store: SpanStore,
+    feed: Feed,
+    rules: SpanRules,
+    options: TableOptions = TableOptions(),
+    expire_every: timedelta | None = None,
+    compacting: bool = False,
+    clock: Clock = wall_clock,
 ) -> StreamingQuery:
-    """Export arriving spans to the tables that the rules choose."""
+    """Export arriving spans to the tables that the rules choose, with upkeep by ``clock``."""
+
+    def apply(spans: DataFrame) -> None:
+        export_spans(store, spans, rules, options)
+        _advance(store, micros(clock() - EPOCH), expire_every)
+
     spans = feed.read(store.spark, schemas.SPANS)
-    return feed.start(spans, store, lambda batch: export_spans(store, batch, rules, options))
+    return feed.start(spans, store, apply, _compactor(store, compacting))
+
+
+def stream_time(store: WideStore) -> datetime:
+    """The time that the streams which expire or compact this store have reached."""
+    return EPOCH + timedelta(microseconds=store.properties.get("clock_us", 0))
 
 
-def _load_batch(
+def _start(
     load: Callable,
     store: WideStore,
+    feed: Feed,
+    received: DataFrame,
     options: LoadOptions,
     expire_every: timedelta | None,
-    batch: DataFrame,
-) -> None:
-    saved, now = store.properties, None
-    if expire_every is not None:
-        newest = F.greatest(F.lit(saved.get("clock_us")), F.unix_micros(F.max("received_at")))
-        clock_us = saved["clock_us"] = batch.agg(or_zero(newest)).first()[0]
-        now = EPOCH + timedelta(microseconds=clock_us)
-        if clock_us >= saved.get("next_expiry_us", clock_us):
-            expire(store, now)
-            saved["next_expiry_us"] = clock_us + micros(expire_every)
-    load(store, batch, replace(options, now=now))
+    compacting: bool,
+) -> StreamingQuery:
+    expiring = expire_every is not None
+
+    def apply(batch: DataFrame) -> None:
+        if expiring or compacting:
+            (latest_us,) = batch.agg(or_zero(F.unix_micros(F.max("received_at")))).first()
+            _advance(store, latest_us, expire_every)
+        load(store, batch, replace(options, now=stream_time(store) if expiring else None))
+
+    return feed.start(received, store, apply, _compactor(store, compacting))
+
+
+def _advance(store: WideStore, now_us: int, expire_every: timedelta | None) -> None:
+    """Move the store's clock on, never back, and expire old rows if that is due."""
+    saved = store.properties
+    clock_us = saved["clock_us"] = max(saved.get("clock_us", now_us), now_us)
+    if expire_every is not None and clock_us >= saved.get("next_expiry_us", clock_us):
+        expire(store, stream_time(store))
+        saved["next_expiry_us"] = clock_us + micros(expire_every)
+
+
+def _compactor(store: WideStore, compacting: bool) -> Callable[[], None] | None:
+    def tidy_up() -> None:
+        today = stream_time(store).date()
+        compact(store, today)
+        compact_open_days(store, today)
+
+    return tidy_up if compacting else None

@@ -5,23 +5,24 @@ therefore the written table itself, partitioned so that a batch opens only the p
 """
 
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeyard.functions.columns import or_empty
+from gaugeyard.functions.columns import hash_first, or_empty
 from gaugeyard.functions.labels import as_label
 from gaugeyard.functions.numbers import is_finite
 from gaugeyard.functions.times import HOUR, MINUTE, day_of, micros, micros_between, period_no
+from gaugeyard.operators.bounded import collect_metadata
 from gaugeyard.operators.flatten import ARRIVAL_TYPE, HOST_KEY
 from gaugeyard.operators.reuse import cached
 from gaugeyard.operators.routing import SERIES, TABLE, accepted_points
 from gaugeyard.operators.series import per_series
 from gaugeyard.sources.schemas import request_schema
-from gaugeyard.store.group import Layout, TableGroup
-from gaugeyard.store.upsert import upsert_and_refile, upsert_in_place
+from gaugeyard.store.group import Layout, Segment, TableGroup
+from gaugeyard.store.upsert import append_and_fold, upsert_in_place
 from gaugeyard.streaming.feed import Feed
 
 WINDOWS = Layout(
@@ -46,13 +47,14 @@ LATEST_VALUES = Layout(
     "latest_values",
     f"""db string, metric string, tags string,
         latest struct<point_ts timestamp, arrival {ARRIVAL_TYPE}, val double, fields string>,
-        last_day date""",
-    partition_by=("last_day",),
+        level int""",
+    partition_by=("level",),
 )
 HOST_SESSIONS = Layout(
     "host_sessions",
-    "db string, host string, first_ts timestamp, last_ts timestamp, n_points bigint, last_day date",
-    partition_by=("last_day",),
+    """db string, host string, first_ts timestamp, last_ts timestamp, n_points bigint,
+       first_day date, last_day date""",
+    partition_by=("first_day", "last_day"),
 )
 
 
@@ -130,14 +132,12 @@ def update_latest_values(tables: TableGroup, points: DataFrame) -> None:
     """Keep each series' point with the latest time, so late points never overwrite newer ones."""
     point_ts = F.coalesce("point_ts", "received_at").alias("point_ts")
     latest = F.struct(point_ts, "arrival", "val", as_label("fields"))
-    series = per_series(points, latest=(F.max, latest))
-    last_day = day_of("latest.point_ts")
-    upsert_and_refile(tables, LATEST_VALUES, series, SERIES, last_day, latest=F.max)
+    append_and_fold(tables, LATEST_VALUES, per_series(points, latest=(F.max, latest)), _latest)
 
 
 def read_latest_values(tables: TableGroup) -> DataFrame:
     """The current value of every series."""
-    return tables.read(LATEST_VALUES).select(
+    return _latest(tables.read(LATEST_VALUES)).select(
         *SERIES, "latest.point_ts", "latest.val", "latest.fields", "latest.arrival.request_id"
     )
 
@@ -148,7 +148,8 @@ def update_host_sessions(
     """Extend, add and join the periods in which a host reports with pauses shorter than ``gap``.
 
     The points within one period of ``gap`` always share a session, so they are reduced to one
-    row before any window sees them. Sessions that ended too early to be reached are not opened.
+    row before any window sees them. Only sessions that overlap a day within reach of the points
+    are opened, and only files that hold one of their hosts are rewritten.
     """
     host = or_empty(F.col("tags")[HOST_KEY]).alias("host")
     stretches = (
@@ -162,12 +163,28 @@ def update_host_sessions(
         .drop("period_no")
     )
     with cached(stretches) as batch:
-        reach = F.timestamp_micros(F.unix_micros(F.min("first_ts")) - micros(gap))
-        first_day = batch.agg(day_of(reach)).first()[0] or date.max
-        reachable = [s for s in tables.segments(HOST_SESSIONS) if s.day("last_day") >= first_day]
-        pieces = tables.read(HOST_SESSIONS, reachable).drop("last_day").unionByName(batch)
-        sessions = _join_stretches(pieces, gap).withColumn("last_day", day_of("last_ts"))
-        tables.replace(HOST_SESSIONS, reachable, sessions)
+        hosts = batch.select("db", "host").distinct()
+        touched = tables.segments_holding(HOST_SESSIONS, hosts, _within_reach(tables, batch, gap))
+        pieces = tables.read(HOST_SESSIONS, touched).select(*batch.columns).union(batch)
+        days = {"first_day": day_of("first_ts"), "last_day": day_of("last_ts")}
+        tables.replace(HOST_SESSIONS, touched, _join_stretches(pieces, gap).withColumns(days))
+
+
+def _latest(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*hash_first(*SERIES)).agg(F.max("latest").alias("latest"))
+
+
+def _within_reach(tables: TableGroup, stretches: DataFrame, gap: timedelta) -> list[Segment]:
+    def day_at(ts: str, offset: timedelta) -> Column:
+        return day_of(F.timestamp_micros(F.unix_micros(ts) + micros(offset)))
+
+    reached = F.explode(F.sequence(day_at("first_ts", -gap), day_at("last_ts", gap)))
+    days = [day for (day,) in collect_metadata(stretches.select(reached).distinct(), "days")]
+    return [
+        segment
+        for segment in tables.segments(HOST_SESSIONS)
+        if any(segment.day("first_day") <= day <= segment.day("last_day") for day in days)
+    ]
 
 
 def _join_stretches(pieces: DataFrame, gap: timedelta) -> DataFrame:

@@ -2,19 +2,21 @@
 
 import math
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeyard.files import Files, scratch_folder
+from gaugeyard.store.group import Segment
+from gaugeyard.store.wide import WideStore
 from gaugeyard.streaming.feed import Feed
 
 
 class PlannedStop(Exception):
-    """Ends a stream on purpose between writing a batch and recording it as done."""
+    """Ends a stream on purpose, between writing files and recording them."""
 
 
 def feed_from(archive: DataFrame, *order: str, n_batches: int = 3) -> Feed:
@@ -61,3 +63,26 @@ def run_with_restart(
         if not stopped:
             raise
     start(feed).awaitTermination()
+
+
+def run_with_stop_in_rewrite(
+    spark: SparkSession, location: str, start: Callable[[WideStore], StreamingQuery]
+) -> WideStore:
+    """The same, but stopping when the first rewrite has written its files and not yet committed."""
+
+    class Stopping(WideStore):
+        stopped = False
+
+        def drop(self, segments: Iterable[Segment]) -> None:
+            self.stopped = True
+            raise PlannedStop("in a rewrite")
+
+    first = Stopping(spark, location)
+    try:
+        start(first).awaitTermination()
+    except StreamingQueryException:
+        if not first.stopped:
+            raise
+    store = WideStore(spark, location)
+    start(store).awaitTermination()
+    return store

@@ -1,18 +1,19 @@
 """Assemble spans that arrive late, repeated and out of order into one summary per trace."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeyard.functions.columns import or_zero
-from gaugeyard.functions.times import HOUR, UNTIMED_HOUR, period_no, storage_hour
-from gaugeyard.operators.bounded import broadcast_if_few
+from gaugeyard.functions.times import storage_hour
+from gaugeyard.operators.bounded import broadcast_if_few, collect_metadata
 from gaugeyard.operators.reuse import cached
 from gaugeyard.operators.spans import SPAN, distinct_spans
 from gaugeyard.sources import schemas
-from gaugeyard.store.group import Layout, TableGroup
+from gaugeyard.store.group import Layout, Segment, TableGroup
+from gaugeyard.store.upsert import append_and_fold
 from gaugeyard.streaming.feed import Feed
 
 SEEN_SPANS = Layout(
@@ -21,14 +22,18 @@ SEEN_SPANS = Layout(
        ts timestamp, end_ts timestamp, hour_no bigint""",
     partition_by=("hour_no",),
 )
-AWAITED_PARENTS = Layout("awaited_parents", "trace_id string, span_id string, n_orphans bigint")
+AWAITED_PARENTS = Layout(
+    "awaited_parents",
+    "trace_id string, span_id string, n_orphans bigint, hour_no bigint",
+    partition_by=("hour_no",),
+)
 TRACES = Layout(
     "traces",
-    """trace_id string, n_spans bigint, n_errors bigint, n_roots bigint, n_orphans bigint,
-       services array<string>, start_ts timestamp, end_ts timestamp, hour_no bigint""",
-    partition_by=("hour_no",),
+    """trace_id string, n_spans bigint, n_errors bigint, n_roots bigint, services array<string>,
+       start_ts timestamp, end_ts timestamp, level int""",
+    partition_by=("level",),
 )
-_COUNTS = ("n_spans", "n_errors", "n_roots", "n_orphans")
+_COUNTS = ("n_spans", "n_errors", "n_roots")
 
 
 def follow_traces(tables: TableGroup, feed: Feed) -> StreamingQuery:
@@ -40,63 +45,71 @@ def follow_traces(tables: TableGroup, feed: Feed) -> StreamingQuery:
 def update_traces(tables: TableGroup, rows: DataFrame) -> None:
     """Add the spans that are new to the summaries of their traces.
 
-    A summary is changed by differences and never rebuilt from its spans, so a trace that keeps
-    growing costs no more than its new spans. Children whose parent is missing are counted under
-    the awaited id, and taken off the orphans when a span with that id first arrives.
+    A batch opens only the hours in which its spans start and those next to them. It appends its
+    own part of each summary, and the parts are folded now and then. A child whose parent is not in
+    its hour or the one before is noted under the awaited id, until a span with that id arrives.
     """
-
-    def recorded(layout: Layout, additions: DataFrame) -> DataFrame:
-        return tables.read(layout, tables.append(layout, additions))
-
     spans = distinct_spans(rows, "parent_span_id", "service", "is_error", "ts", "end_ts")
     with tables.transaction(), cached(spans.withColumn("hour_no", storage_hour("ts"))) as batch:
-        same_hours = tables.read(SEEN_SPANS, tables.segments_like(SEEN_SPANS, batch))
-        new = recorded(SEEN_SPANS, batch.join(same_hours, SPAN, "anti"))
-        touched = tables.segments_holding(TRACES, new.select("trace_id").distinct())
-        known = tables.read(TRACES, touched)
+        hours = {hour for (hour,) in collect_metadata(batch.select("hour_no").distinct(), "hours")}
+
+        def near(layout: Layout, *offsets: int) -> list[Segment]:
+            wanted = {str(hour + offset) for hour in hours for offset in offsets}
+            return [s for s in tables.segments(layout) if s.values["hour_no"] in wanted]
+
+        unseen = batch.join(tables.read(SEEN_SPANS, near(SEEN_SPANS, 0)), SPAN, "anti")
+        new = tables.read(SEEN_SPANS, tables.append(SEEN_SPANS, unseen))
+        _retire_parents(tables, new, near(AWAITED_PARENTS, 0, 1))
+        recent = tables.read(SEEN_SPANS, near(SEEN_SPANS, -1, 0))
+        tables.append(AWAITED_PARENTS, _parents_of(new).join(recent, SPAN, "anti"))
 
-        adopted = tables.read(AWAITED_PARENTS).join(new, SPAN, "semi")
-        with cached(_parents_elsewhere(new)) as wanted:
-            missing = wanted.join(_seen_before(tables, known, wanted), SPAN, "anti")
-            orphaned = recorded(AWAITED_PARENTS, missing)
-        fewer_orphans = adopted.withColumn("n_orphans", -F.col("n_orphans"))
-        summaries = _added_up(known, _as_summaries(new), orphaned, fewer_orphans)
-        tables.replace(TRACES, touched, summaries.withColumn("hour_no", storage_hour("end_ts")))
+        top_level = max((int(s.values["level"]) for s in tables.segments(TRACES)), default=0)
+        if append_and_fold(tables, TRACES, _added_up(_as_summaries(new)), _added_up) > top_level:
+            # The history has grown eightfold, which pays for one search of all hours.
+            _retire_parents(tables, _arrived_parents(tables))
 
 
 def read_traces(tables: TableGroup) -> DataFrame:
-    """The current summary of every trace. A complete one has one root and no orphan."""
-    is_complete = (F.col("n_roots") == 1) & (F.col("n_orphans") == 0)
-    return tables.read(TRACES).select(
-        "trace_id",
-        *_COUNTS,
-        F.size("services").cast("bigint").alias("n_services"),
-        "start_ts",
-        "end_ts",
-        is_complete.alias("is_complete"),
+    """The current summary of every trace. A complete one has one root and no orphan.
+
+    Awaited parents are looked for in all hours, so the count of orphans is exact.
+    """
+    missing = tables.read(AWAITED_PARENTS).join(_arrived_parents(tables), SPAN, "anti")
+    orphans = missing.groupBy("trace_id").agg(F.sum("n_orphans").alias("n_orphans"))
+    return (
+        _added_up(tables.read(TRACES))
+        .join(orphans, "trace_id", "left")
+        .select(
+            "trace_id",
+            *_COUNTS,
+            or_zero("n_orphans").alias("n_orphans"),
+            F.size("services").cast("bigint").alias("n_services"),
+            "start_ts",
+            "end_ts",
+            ((F.col("n_roots") == 1) & F.col("n_orphans").isNull()).alias("is_complete"),
+        )
     )
 
 
-def _parents_elsewhere(new: DataFrame) -> DataFrame:
-    """Most parents come in the same batch, so few ids are left to look for in the history."""
+def _parents_of(spans: DataFrame) -> DataFrame:
     return (
-        new.where(F.col("parent_span_id").isNotNull())
-        .groupBy("trace_id", F.col("parent_span_id").alias("span_id"))
+        spans.where(F.col("parent_span_id").isNotNull())
+        .groupBy("trace_id", F.col("parent_span_id").alias("span_id"), "hour_no")
         .agg(F.count("*").alias("n_orphans"))
-        .join(new, SPAN, "anti")
     )
 
 
-def _seen_before(tables: TableGroup, known: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The wanted spans that have arrived. None is older than the known start of its trace."""
-    theirs = known.join(wanted.select("trace_id").distinct(), "trace_id", "semi")
-    (first_hour,) = theirs.agg(period_no(F.min("start_ts"), HOUR)).first()
+def _arrived_parents(tables: TableGroup) -> DataFrame:
+    awaited = broadcast_if_few(tables.read(AWAITED_PARENTS).select(*SPAN))
+    return tables.read(SEEN_SPANS).join(awaited, SPAN, "semi")
 
-    def may_hold_one(hour_no: int) -> bool:
-        return hour_no == UNTIMED_HOUR or (first_hour is not None and hour_no >= first_hour)
 
-    segments = [s for s in tables.segments(SEEN_SPANS) if may_hold_one(int(s.values["hour_no"]))]
-    return tables.read(SEEN_SPANS, segments).join(broadcast_if_few(wanted), SPAN, "semi")
+def _retire_parents(
+    tables: TableGroup, arrived: DataFrame, among: list[Segment] | None = None
+) -> None:
+    if touched := tables.segments_holding(AWAITED_PARENTS, arrived.select(*SPAN), among):
+        still_awaited = tables.read(AWAITED_PARENTS, touched).join(arrived, SPAN, "anti")
+        tables.replace(AWAITED_PARENTS, touched, still_awaited)
 
 
 def _as_summaries(spans: DataFrame) -> DataFrame:
@@ -111,11 +124,10 @@ def _as_summaries(spans: DataFrame) -> DataFrame:
     )
 
 
-def _added_up(*parts: DataFrame) -> DataFrame:
+def _added_up(parts: DataFrame) -> DataFrame:
     once = or_zero("position") == 0
     return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-        .select("*", F.posexplode_outer("services").alias("position", "service"))
+        parts.select("*", F.posexplode_outer("services").alias("position", "service"))
         .groupBy("trace_id")
         .agg(
             *(or_zero(F.sum(F.when(once, F.col(name)))).alias(name) for name in _COUNTS),
