@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeyard.functions.times import utc
 from gaugeyard.ingest.adoption import import_points, import_tables
 from gaugeyard.ingest.backfill import backfill
+from gaugeyard.ingest.dead_letters import replay_dead_letters
 from gaugeyard.ingest.metrics import LoadOptions, load_export_folder, load_payloads, load_requests
 from gaugeyard.ingest.quarantine import replay_quarantine
 from gaugeyard.ingest.spans import SPAN_DATABASE, SpanStore, export_spans
@@ -19,19 +20,24 @@ from gaugeyard.plans.index import jobs
 from gaugeyard.session import build_session
 from gaugeyard.sources import schemas
 from gaugeyard.sources.tables import read_payloads, read_points, read_requests
+from gaugeyard.store.audit import audit
 from gaugeyard.store.catalog import DEFAULT_PARTITIONS, TableOptions
 from gaugeyard.store.compaction import compact
+from gaugeyard.store.export import export_store
 from gaugeyard.store.group import LoadId, TableGroup
+from gaugeyard.store.rekey import rekey
 from gaugeyard.store.retention import expire
 from gaugeyard.store.sql import run_sql
+from gaugeyard.store.typed import TypedColumn, declare_table, insert_batch
 from gaugeyard.store.wide import RowCounts, WideStore
 from gaugeyard.streaming import live_tables
 from gaugeyard.streaming.feed import Feed
-from gaugeyard.streaming.ingest import stream_payloads, stream_requests, stream_spans
+from gaugeyard.streaming.ingest import stream_lines, stream_payloads, stream_requests, stream_spans
 from gaugeyard.streaming.traces import follow_traces
 
 Args = argparse.Namespace
 
+STREAMS = {"requests": stream_requests, "payloads": stream_payloads, "lines": stream_lines}
 LIVE_TABLES = {
     "windows": live_tables.update_windows,
     "first-copies": live_tables.pass_first_copies,
@@ -58,10 +64,9 @@ def _load(spark: SparkSession, args: Args) -> None:
 
 
 def _stream(spark: SparkSession, args: Args) -> None:
-    """Load the requests or payloads that arrive in a folder."""
-    start = stream_payloads if args.format == "payloads" else stream_requests
-    store = WideStore(spark, args.store)
-    start(store, _feed(args), _load_options(args), args.expire_every).awaitTermination()
+    """Load the requests, payloads or JSON-lines files that arrive in a folder."""
+    store, upkeep = WideStore(spark, args.store), (args.expire_every, args.compact)
+    STREAMS[args.format](store, _feed(args), _load_options(args), *upkeep).awaitTermination()
 
 
 def _follow(spark: SparkSession, args: Args) -> None:
@@ -94,7 +99,8 @@ def _spans(spark: SparkSession, args: Args) -> None:
     rules = replace(rules, fallback=fallback)
     store, options = SpanStore(spark, args.store), _table_options(args)
     if args.checkpoint:
-        stream_spans(store, _feed(args), rules, options).awaitTermination()
+        upkeep = args.expire_every, args.compact
+        stream_spans(store, _feed(args), rules, options, *upkeep).awaitTermination()
     else:
         spans = spark.read.schema(schemas.SPANS).parquet(args.source)
         counts = export_spans(store, spans, rules, options)
@@ -106,14 +112,53 @@ def _replay(spark: SparkSession, args: Args) -> None:
     _report(replay_quarantine(WideStore(spark, args.store)))
 
 
+def _correct(spark: SparkSession, args: Args) -> None:
+    """Load corrected bodies in place of dead letters."""
+    corrections = spark.read.schema(schemas.CORRECTIONS).parquet(args.source)
+    _report(replay_dead_letters(WideStore(spark, args.store), corrections, _load_options(args)))
+
+
+def _insert(spark: SparkSession, args: Args) -> None:
+    """Append a typed Parquet batch to any table."""
+    store = WideStore(spark, args.store)
+    with store.transaction():
+        if args.columns:
+            declare_table(store, args.db, args.table, [TypedColumn(**c) for c in args.columns])
+        n_rows = insert_batch(store, args.db, args.table, spark.read.parquet(args.source))
+    _report({(args.db, args.table): n_rows})
+
+
+def _rekey(spark: SparkSession, args: Args) -> None:
+    """Rewrite a table under a new hash key or number of partitions."""
+    store = WideStore(spark, args.store)
+    _report(rekey(store, args.db, args.table, args.key_tags, args.partitions))
+    _report_leftovers(store)
+
+
+def _audit(spark: SparkSession, args: Args) -> None:
+    """Compare a store with archived requests, and write the rows that differ to the findings."""
+    requests, findings = read_requests(spark, args.source), TableGroup(spark, args.findings)
+    _deliver(audit(WideStore(spark, args.store), requests, findings), args)
+
+
+def _export(spark: SparkSession, args: Args) -> None:
+    """Write a store out as JSON-lines requests."""
+    for table in export_store(WideStore(spark, args.store), args.folder, args.max_points).collect():
+        print(json.dumps(table.asDict()))
+
+
 def _expire(spark: SparkSession, args: Args) -> None:
     """Remove the rows that are older than their table's retention."""
-    _report(expire(WideStore(spark, args.store), args.now))
+    store = WideStore(spark, args.store)
+    _report(expire(store, args.now))
+    _report_leftovers(store)
 
 
 def _compact(spark: SparkSession, args: Args) -> None:
     """Merge the small files of closed days."""
-    print(json.dumps({"segments": compact(WideStore(spark, args.store), args.before)}))
+    store = WideStore(spark, args.store)
+    print(json.dumps({"segments": compact(store, args.before)}))
+    _report_leftovers(store)
 
 
 def _leftovers(spark: SparkSession, args: Args) -> None:
@@ -129,9 +174,9 @@ def _describe(spark: SparkSession, args: Args) -> None:
 
 
 def _sql(spark: SparkSession, args: Args) -> None:
-    """Run a query in one database of a store."""
+    """Run a query over a store; bare table names are those of the database, if one is given."""
     store, days = WideStore(spark, args.store), (args.first_day, args.last_day)
-    _deliver(run_sql(store, args.db, args.statement, args.bind, days=days), args)
+    _deliver(run_sql(store, args.db, args.statement, args.bind, days=days, now=args.now), args)
 
 
 def _job(spark: SparkSession, args: Args) -> None:
@@ -157,6 +202,12 @@ def _report(counts: RowCounts) -> None:
         print(json.dumps({"db": db, "table": table, "rows": n_rows}))
 
 
+def _report_leftovers(store: TableGroup) -> None:
+    n_files, n_bytes = store.leftover_size()
+    if n_files:
+        print(json.dumps({"leftover_files": n_files, "leftover_bytes": n_bytes}))
+
+
 def _deliver(result: DataFrame, args: Args) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -185,9 +236,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--load-id", help="skip the load if one of this name was applied before")
 
     add = command(_stream, "source", "store", "checkpoint", groups=[_table_flags, _strict_flags])
-    add("--format", choices=["requests", "payloads"], default="requests")
-    add("--expire-every", type=_minutes, help="minutes between expiries; 0 means every batch")
+    add("--format", choices=list(STREAMS), default="requests")
     _feed_flags(add)
+    _upkeep_flags(add)
 
     add = command(_follow, "source", "store", "checkpoint", groups=[_feed_flags])
     add("--table", choices=[*LIVE_TABLES, "traces"], required=True)
@@ -199,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_spans, "source", "rules", "store", groups=[_table_flags, _feed_flags])
     add("--scope", default="name", help="the key scope whose rules apply")
     add("--checkpoint")
+    _upkeep_flags(add)
     add("--fallback-table", default=SpanRules.fallback.table, help="for spans without a rule")
     add("--dimensions", nargs="*", default=SpanRules.fallback.dimensions, help="its tags")
     add("--fields", nargs="*", default=SpanRules.fallback.fields, help="its fields")
@@ -209,7 +261,20 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_compact, "store")
     add("--before", type=date.fromisoformat, default=now.date(), help="the first open day")
 
-    add = command(_sql, "store", "db", "statement", groups=[_output_flags])
+    add = command(_insert, "source", "store", "db", "table")
+    add("--columns", type=json.loads, help="to create it: [{name, data_type, default, not_null}]")
+
+    add = command(_rekey, "store", "db", "table")
+    add("--key-tags", nargs="*")
+    add("--partitions", type=int)
+
+    add = command(_export, "store", "folder")
+    add("--max-points", type=int, default=10_000, help="the most points in one request")
+
+    add = command(_sql, "store", groups=[_output_flags])
+    add("db", nargs="?")
+    add("statement")
+    add("--now", type=utc, nargs="?", const=now, help="hide the rows that have expired by then")
     add("--bind", type=json.loads, help="a JSON object with the values of the :name markers")
     add("--first-day", type=date.fromisoformat, default=date.min, help="read no earlier day")
     add("--last-day", type=date.fromisoformat, default=date.max, help="read no later day")
@@ -218,6 +283,8 @@ def _parser() -> argparse.ArgumentParser:
     add("name", choices=sorted(jobs()), metavar="name", help="one of: %(choices)s")
     add("data_dir")
 
+    command(_correct, "source", "store", groups=[_table_flags, _strict_flags])
+    command(_audit, "source", "store", "findings", groups=[_output_flags])
     command(_adopt, "source", "tables", "store")
     for run in (_replay, _describe, _leftovers):
         command(run, "store")
@@ -244,5 +311,10 @@ def _feed_flags(add: Callable) -> None:
     add("--interval", help="such as '30 seconds'; without it, stop once caught up")
 
 
+def _upkeep_flags(add: Callable) -> None:
+    add("--expire-every", type=_minutes, help="minutes between expiries; 0 means every batch")
+    add("--compact", action="store_true", help="merge small files between the batches")
+
+
 def _output_flags(add: Callable) -> None:
     add("--output", help="write the result to this new folder instead of showing its first rows")

@@ -1,7 +1,8 @@
 """Jobs that play an input table through a stream, and answer from the tables that it wrote."""
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,21 +12,25 @@ from gaugeyard.files import scratch_folder
 from gaugeyard.functions.columns import or_empty
 from gaugeyard.functions.labels import label
 from gaugeyard.functions.numbers import finite_sum
-from gaugeyard.functions.times import hour_start
+from gaugeyard.functions.times import HOUR, hour_start
 from gaugeyard.ingest.ledger import BAD_BODY, CLASHES, STORED, n_with, outcomes, stored_tables
 from gaugeyard.ingest.metrics import LoadOptions
 from gaugeyard.ingest.spans import SpanStore
 from gaugeyard.operators.routing import TABLE
 from gaugeyard.operators.span_routing import ID_TAGS, rules_of_scope
+from gaugeyard.plans.site import NOW
+from gaugeyard.plans.upkeep import restored_store
 from gaugeyard.sources import schemas
 from gaugeyard.sources.tables import Inputs
+from gaugeyard.store.catalog import TableOptions
+from gaugeyard.store.compaction import daily_contents
 from gaugeyard.store.group import TableGroup
 from gaugeyard.store.retention import retention_report
 from gaugeyard.store.wide import WideStore
 from gaugeyard.streaming import live_tables
 from gaugeyard.streaming.feed import Feed
-from gaugeyard.streaming.ingest import stream_payloads, stream_requests, stream_spans
-from gaugeyard.streaming.replay import feed_from, run_with_restart
+from gaugeyard.streaming.ingest import stream_payloads, stream_requests, stream_spans, stream_time
+from gaugeyard.streaming.replay import feed_from, run_with_restart, run_with_stop_in_rewrite
 from gaugeyard.streaming.traces import follow_traces, read_traces
 
 
@@ -69,6 +74,44 @@ def metrics_stream_retention(spark: SparkSession, data_dir: str, ttl_hours: int
     return retention_report(store).select(*TABLE, "n_kept", "oldest_ts", "n_expired")
 
 
+def stream_compaction(spark: SparkSession, data_dir: str, n_batches: int = 8) -> DataFrame:
+    """Stream and compact the requests, with a stop in a compaction, and count rows and files."""
+    feed = request_feed(spark, data_dir, n_batches)
+    store = run_with_stop_in_rewrite(
+        spark,
+        scratch_folder(spark, "store"),
+        lambda opened: stream_requests(opened, feed, compacting=True),
+    )
+    is_closed = (F.col("day_date") < stream_time(store).date()).alias("is_closed")
+    contents = "n_rows", "n_series", "sum_val", "n_files"
+    return daily_contents(store).select(*TABLE, "day_date", is_closed, *contents)
+
+
+def automatic_retention(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """With no expiry job, tell what each table shows and hides at once, in 6 hours and in 24."""
+    metrics = restored_store(spark, data_dir)
+    spans = SpanStore(spark, scratch_folder(spark, "spans"))
+    rules = rules_of_scope(Inputs(spark, data_dir).span_rules(), "name")
+    feed, options = span_feed(spark, data_dir), TableOptions(ttl_hours=12)
+    stream_spans(spans, feed, rules, options, timedelta(0), clock=lambda: now).awaitTermination()
+
+    def read(store: WideStore, read_at: datetime) -> DataFrame:
+        held = store.table_sizes().select(*TABLE, F.col("n_rows").alias("n_held"))
+        return store.table_sizes(read_at).join(held, TABLE).select(
+            F.lit(read_at).alias("read_at"),
+            F.when(F.lit(store is metrics), F.col("db")).alias("db"),
+            F.col("metric").alias("table_name"),
+            F.col("n_rows").alias("n_shown"),
+            "oldest_ts",
+            (F.col("n_held") - F.col("n_rows")).alias("n_hidden"),
+        )
+
+    routed = [t.metric for t in spans.tables.values() if t.rows_expired or spans.segments_of([t])]
+    reads = (read(store, now + hours * HOUR) for hours in (0, 6, 24) for store in (metrics, spans))
+    is_used = F.col("db").isNotNull() | F.col("table_name").isin(routed)
+    return reduce(DataFrame.union, reads).where(is_used)
+
+
 def payload_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the JSON payloads with a restart, and count bad bodies and stored rows per hour."""
     location = scratch_folder(spark, "store")
@@ -138,7 +181,7 @@ def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each host kept reporting."""
     tables = _followed(spark, data_dir, live_tables.update_host_sessions)
-    return tables.read(live_tables.HOST_SESSIONS).drop("last_day")
+    return tables.read(live_tables.HOST_SESSIONS).drop("first_day", "last_day")
 
 
 def stream_trace_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,10 +197,10 @@ def _followed(spark: SparkSession, data_dir: str, update: Callable) -> TableGrou
     return tables
 
 
-def request_feed(spark: SparkSession, data_dir: str) -> Feed:
+def request_feed(spark: SparkSession, data_dir: str, n_batches: int = 3) -> Feed:
     """The requests in their order of arrival."""
     requests = Inputs(spark, data_dir).table("metric_requests", schemas.request_schema())
-    return feed_from(requests, "request_id")
+    return feed_from(requests, "request_id", n_batches=n_batches)
 
 
 def span_feed(spark: SparkSession, data_dir: str) -> Feed:

@@ -1,10 +1,12 @@
 """Jobs that look at a store after a load: its definitions, its layout and its contents."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeyard.analytics.profiles import column_profile
 from gaugeyard.files import scratch_folder
 from gaugeyard.functions.numbers import finite_sum
 from gaugeyard.functions.times import DAY, HOUR
@@ -23,6 +25,13 @@ from gaugeyard.store.group import TableGroup
 from gaugeyard.store.readings import READINGS, append_readings
 from gaugeyard.store.retention import expire, retention_report
 from gaugeyard.store.sql import run_sql
+from gaugeyard.store.typed import (
+    TypedColumn,
+    UnfitBatch,
+    declare_table,
+    insert_batch,
+    read_declared,
+)
 from gaugeyard.store.wide import WideStore
 from gaugeyard.streaming.ingest import stream_requests
 
@@ -109,6 +118,35 @@ def bulk_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read(READINGS).drop("load_no")
 
 
+def typed_table_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare three tables, insert a typed batch into each, and profile the columns read back."""
+    inputs, store = Inputs(spark, data_dir), WideStore(spark, scratch_folder(spark, "store"))
+
+    def filled(db: str, table: str, source: DataFrame, *added: TypedColumn) -> DataFrame:
+        plain = [(name, kind) for name, kind in source.dtypes if not kind.startswith("map")]
+        columns = [TypedColumn(name, kind, not_null=name == "ts") for name, kind in plain]
+        declare_table(store, db, table, [*columns, *added])
+        batch, n_refused = source.select(*(name for name, _ in reversed(plain))), 0
+        try:
+            n_affected = insert_batch(store, db, table, batch)
+        except UnfitBatch:
+            n_refused += 1
+            n_affected = insert_batch(store, db, table, batch.where(F.col("ts").isNotNull()))
+        return column_profile(read_declared(store, db, table)).select(
+            F.lit(f"{db}.{table}").alias("table_name"),
+            "*",
+            F.lit(n_affected).cast("bigint").alias("affected_rows"),
+            F.lit(n_refused).cast("bigint").alias("n_refused"),
+        )
+
+    profiles = [
+        filled("plant", "readings", inputs.readings()),
+        filled("history", "points", inputs.stored_points()),
+        filled("tracing", "spans", inputs.spans(), TypedColumn("note", "string", default="")),
+    ]
+    return reduce(DataFrame.union, profiles)
+
+
 def sql_query(spark: SparkSession, data_dir: str, db: str = "metrics_auth") -> DataFrame:
     """Ask one service's database, in SQL, which routes answer with which status codes."""
     expects = {site.HTTP_REQUESTS: ["http.route", "http.status_code", HOST_KEY]}

@@ -40,6 +40,8 @@ def write(folder: Path, seed: int, size: float = 1.0) -> str:
         "sensor_readings": (_readings(random), schemas.READINGS),
         "reading_lookups": (_lookups(), schemas.LOOKUPS),
     }
+    corrections = _corrections(Random(seed), contents["metric_payloads"][0])
+    contents["payload_corrections"] = (corrections, schemas.CORRECTIONS)
     for name, (rows, schema) in contents.items():
         shuffled = random.sample(rows, int(len(rows) * size))
         write_parquet(folder / f"{name}.parquet", shuffled, schema)
@@ -162,6 +164,20 @@ def _payloads(random: Random, requests: list[dict]) -> list[dict]:
     return rows
 
 
+def _corrections(random: Random, payloads: list[dict]) -> list[dict]:
+    """Other payloads' bodies, good or corrupted, for sound, broken, unknown and null ids."""
+    ids = [None, 7, *(payload["payload_id"] for payload in payloads)]
+    return [
+        {
+            "correction_id": i,
+            "payload_id": random.choice(ids),
+            "submitted_at": at(3000),
+            "body": random.choice(payloads)["body"],
+        }
+        for i in range(300)
+    ]
+
+
 def _stored_points(random: Random) -> list[dict]:
     tag_sets = [
         {"host.name": "h1", "zone": "north", "http.status_code": "503"},

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 INPUT_TABLES = (
     "metric_requests",
     "metric_payloads",
+    "payload_corrections",
     "stored_points",
     "store_tables",
     "trace_spans",

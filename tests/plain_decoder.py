@@ -3,6 +3,8 @@
 import base64
 import json
 import re
+from collections import defaultdict
+from contextlib import suppress
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,15 +16,25 @@ _LISTS = {"resource_metrics", "scope_metrics", "metrics", "data_points", "attrib
 _OBJECTS = {"resource", "value", "gauge", "histogram", "summary", "exponential_histogram"}
 
 
-def decode_folder(source: str, target: Path) -> str:
-    """A copy of the input tables in which the requests are the good payloads, decoded."""
+def decode_folder(source: str, target: Path, corrected: bool = False) -> str:
+    """A copy of the input tables in which the requests are the good payloads, decoded.
+
+    If ``corrected``, each other payload's last good correction joins them, with its id as sender.
+    """
+
+    def table(name: str) -> list[dict]:
+        return pq.read_table(Path(source, f"{name}.parquet")).to_pylist()
+
+    tries = defaultdict(list)
+    for row in sorted(table("payload_corrections"), key=lambda row: -row["correction_id"]):
+        tries[row["payload_id"]] += [(str(row["correction_id"]), row["body"])] * corrected
     rows = []
-    for payload in pq.read_table(Path(source, "metric_payloads.parquet")).to_pylist():
-        try:
-            decoded = _object(json.loads(payload["body"]))
-        except (ValueError, TypeError, AttributeError):
-            continue
-        rows.append(payload | decoded | {"request_id": payload["payload_id"]})
+    for payload in table("metric_payloads"):
+        for sender, body in [(None, payload["body"]), *tries[payload["payload_id"]]]:
+            with suppress(ValueError, TypeError, AttributeError):
+                decoded = _object(json.loads(body)) | {"sender": sender}
+                rows.append(payload | decoded | {"request_id": payload["payload_id"]})
+                break
     write_parquet(target / "metric_requests.parquet", rows, REQUESTS)
     for name in set(INPUT_TABLES) - {"metric_requests"}:
         (target / f"{name}.parquet").symlink_to(Path(source, f"{name}.parquet"))

@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pytest
 
+from gaugeyard import files
 from gaugeyard.cli import main
 from gaugeyard.plans.index import jobs
-from gaugeyard.sources.schemas import PAYLOADS
+from gaugeyard.sources.schemas import CORRECTIONS, PAYLOADS
 from gaugeyard.store.group import TableGroup
 from gaugeyard.streaming.live_tables import read_latest_values
 from tests.builders import NOON, REQUESTS, body, entry, gauge, point, request, write_parquet
@@ -94,3 +95,32 @@ def test_spans_without_a_rule_go_to_the_configured_fallback(run, awkward_dir, tm
 def test_the_list_of_jobs_is_complete():
     text = (Path(__file__).parents[1] / "JOBS.md").read_text()
     assert set(re.findall(r"^\| `(\w+)` \|", text, re.MULTILINE)) == set(jobs())
+
+
+def test_a_later_run_reports_the_retired_files_it_leaves(run, inbox, tmp_path, monkeypatch):
+    run("load", inbox, tmp_path / "store")
+    sizes = [path.stat().st_size for path in (tmp_path / "store").rglob("*.parquet")]
+    monkeypatch.setattr(files, "_made_by_this_run", set())
+    expired, left = run("expire", tmp_path / "store", "--now=2025-03-12")
+    assert [expired] == counted(2)
+    assert left["leftover_files"] >= len(sizes) and left["leftover_bytes"] == sum(sizes)
+
+
+def test_rekey_audit_export_correct_and_insert(spark, run, inbox, tmp_path):
+    store, answer = tmp_path / "store", tmp_path / "answer"
+    run("load", inbox, store)
+    assert run("rekey", store, "metrics_shop", "m", "--key-tags", "late") == counted(2)
+    run("audit", inbox, store, tmp_path / "findings", "--output", tmp_path / "audit")
+    assert spark.read.parquet(str(tmp_path / "audit")).first().n_missing == 0
+    assert run("export", store, tmp_path / "lines")[0]["n_exported"] == 2
+
+    (tmp_path / "lines/z.jsonl").write_text("not JSON")
+    run("stream", tmp_path / "lines", store, tmp_path / "checkpoint", "--format=lines", "--compact")
+    correction = {"correction_id": 1, "payload_id": 1, "body": body()}
+    corrections = write_parquet(tmp_path / "corrections.parquet", [correction], CORRECTIONS)
+    run("correct", corrections, store)
+    batch = write_parquet(tmp_path / "batch.parquet", [{"n": 5}], "n int")
+    run("insert", batch, store, "plant", "t", '--columns=[{"name": "n", "data_type": "int"}]')
+    statement = "SELECT count(*) >= 2, max(n) FROM metrics_shop.m, plant.t HAVING min(ts) > '2026'"
+    run("sql", store, statement, "--output", answer, "--now")
+    assert_rows(spark.read.parquet(str(answer)), [(True, 5)])

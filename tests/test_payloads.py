@@ -3,23 +3,31 @@
 import json
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from gaugeyard.functions import json_values
 from gaugeyard.functions.nested_values import plain_json
+from gaugeyard.ingest.dead_letters import RECOVERED, replay_dead_letters
 from gaugeyard.ingest.metrics import DEAD_LETTERS, load_export_folder, load_payloads
 from gaugeyard.operators.flatten import long_points
 from gaugeyard.operators.routing import accepted_points
-from gaugeyard.plans.loads import metrics_ingest_payloads
+from gaugeyard.plans.loads import dead_letter_replay, metrics_ingest_payloads
 from gaugeyard.plans.requests import nested_attribute_text
 from gaugeyard.plans.sql import statement
 from gaugeyard.plans.streams import payload_stream_ingest
 from gaugeyard.sources.payloads import decode_payloads
-from gaugeyard.sources.schemas import PAYLOADS
+from gaugeyard.sources.schemas import CORRECTIONS, PAYLOADS
 from gaugeyard.sources.tables import Inputs
+from gaugeyard.sources.unusual_payloads import exact_entries
 from gaugeyard.store.wide import WideStore
-from tests.builders import NOON, body, frame
+from tests.builders import NOON, at, body, frame
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.plain_decoder import decode_folder
 
+JSON_PIECES = [*'[[]]{},:1- "', '"a"', '"]\\""', "NaN"]
+
 
 def payloads(*bodies: str | None):
     return frame([(i, NOON, text) for i, text in enumerate(bodies)], PAYLOADS)
@@ -140,3 +148,86 @@ def test_requests_give_the_same_points_after_a_trip_through_json(spark, awkward_
         for requests in (inputs.requests(), decode_payloads(inputs.payloads()))
     )
     assert_rows(decoded.select(*direct.columns), rows_of(direct))
+
+
+def test_valid_bodies_beyond_the_limits_of_the_usual_parser_load(spark):
+    def nested(depth: int) -> str:
+        deep = '{"arrayValue":{"values":[' * depth + "]}}" * depth
+        return body(value="deep").replace('"deep"', deep)
+
+    lengths = {
+        nested(340): 680,
+        nested(20_000): 40_000,
+        body(value={"stringValue": "x" * 21_000_000}): 21_000_000,
+        body({"u" * 60_000: 1}): 0,
+        body({"unknown": "deep"}).replace('"deep"', "[" * 50_000 + "]" * 50_000): 0,
+    }
+    points = accepted_points(decode_payloads(payloads(*lengths)).drop("body"))
+    assert_rows(points.selectExpr("request_id", "length(tags.k)"), enumerate(lengths.values()))
+
+
+def test_numbers_are_judged_alike_at_the_top_and_nested(spark):
+    def twice(value: dict) -> list[str]:
+        return [body(value=value), body(value={"arrayValue": {"values": [value]}})]
+
+    bodies = [body({"asDouble": spelling}) for spelling in ("+INF", "-INF", "+Infinity")]
+    bodies += [bodies[0].replace("+I", "+\\u0049"), *twice({"intValue": 5.0})]
+    bodies += [text.replace("5.0", "5e0") for text in twice({"intValue": 5.0})]
+    assert verdicts(bodies) == dict.fromkeys(bodies, True)
+    good = [*twice({"doubleValue": -0.0}), body(value={"stringValue": "+INF"})]
+    texts = accepted_points(decode_payloads(payloads(*good))).selectExpr("request_id", "tags.k")
+    assert_rows(texts, enumerate(["-0", "[-0]", "+INF"]))
+
+
+def test_the_exact_reading_agrees_with_the_usual_one(spark, awkward_dir):
+    usual = decode_payloads(Inputs(spark, awkward_dir).payloads())
+    exact = usual.withColumn("resource_metrics", exact_entries(F.col("body")))
+    assert exact.where(F.col("is_bad") != F.col("resource_metrics").isNull()).isEmpty()
+    assert_rows(long_points(exact.drop("body")), rows_of(long_points(usual.drop("body"))))
+
+
+@settings(max_examples=3000, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.sampled_from(JSON_PIECES), max_size=9).map("".join))
+def test_parsing_without_recursion_accepts_exactly_the_same_texts(text):
+    def outcome(parse) -> object:
+        try:
+            return parse(f"[{text}]")
+        except ValueError:
+            return "bad"
+
+    assert outcome(json_values._parse_deep) == outcome(json_values.parse)
+
+
+def test_lines_arrive_by_file_name_and_position_however_files_are_split(spark, store, tmp_path):
+    (tmp_path / "in").mkdir()
+    first = body({"attributes": [{"key": "first"}]})
+    (tmp_path / "in/a +1.jsonl").write_text("\n".join([first, *[body()] * 40, "oops"]))
+    (tmp_path / "in/a!.jsonl").write_text("\n".join([*[body()] * 60, "oops", "oops"]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    try:
+        load_export_folder(store, str(tmp_path / "in"), NOON)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert store.tables["metrics_shop", "m"].key_tags == ["first", "service.name"]
+    ids = store.points().select("arrival.request_id")
+    assert_rows(ids, [(i,) for i in range(102) if i != 41])
+    letters = store.read(DEAD_LETTERS).select("file_name", "line_no")
+    assert_rows(letters, [("a +1.jsonl", 42), ("a!.jsonl", 61), ("a!.jsonl", 62)])
+
+
+def test_a_dead_letter_takes_its_last_good_correction_once(store):
+    load_payloads(store, payloads(body(), "oops", None, "{"))
+    tries = [(0, body()), (1, body()), (1, body({"asDouble": 4})), (1, "no"), (2, "{}"), (3, "no")]
+    rows = [(i, payload_id, at(99), text) for i, (payload_id, text) in enumerate(tries)]
+    corrections = frame([*rows, (9, None, at(99), body())], CORRECTIONS)
+    assert replay_dead_letters(store, corrections) == {("metrics_shop", "m"): 1}
+    assert replay_dead_letters(store, corrections) == {}
+    assert_rows(store.points().select("ts", "val"), [(NOON, 1.5), (NOON, 4.0)])
+    assert_rows(store.read(RECOVERED), [(1, 2), (2, 4)])
+    assert_rows(store.read(DEAD_LETTERS).select("payload_id", "body"), [(3, "{")])
+
+
+def test_the_dead_letter_job_agrees_with_the_plain_decoder(spark, data_dir, tmp_path):
+    decoded = decode_folder(data_dir, tmp_path, corrected=True)
+    expected = statement("partial/corrected_payload_outcomes")
+    assert_matches_sql(dead_letter_replay(spark, data_dir), decoded, expected)

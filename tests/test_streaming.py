@@ -1,5 +1,6 @@
 """Streams: batch boundaries, restarts and late data."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 
@@ -7,20 +8,26 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gaugeyard.functions.times import MINUTE
-from gaugeyard.ingest.metrics import LoadOptions
+from gaugeyard.ingest.metrics import DEAD_LETTERS, LoadOptions
 from gaugeyard.ingest.quarantine import QUARANTINE
+from gaugeyard.ingest.spans import SpanStore
 from gaugeyard.operators.routing import accepted_points
+from gaugeyard.operators.span_routing import SpanRules
+from gaugeyard.plans.sql import statement
+from gaugeyard.plans.streams import stream_compaction
 from gaugeyard.sources.schemas import SPANS
 from gaugeyard.store.compaction import compact
-from gaugeyard.store.wide import WideStore
+from gaugeyard.store.upsert import FOLD_WRITES
+from gaugeyard.store.wide import WIDE, WideStore
 from gaugeyard.streaming import live_tables
 from gaugeyard.streaming.feed import Feed
-from gaugeyard.streaming.ingest import stream_requests
-from gaugeyard.streaming.replay import feed_from, run_with_restart
-from gaugeyard.streaming.traces import read_traces, update_traces
+from gaugeyard.streaming.ingest import stream_lines, stream_requests, stream_spans
+from gaugeyard.streaming.replay import feed_from, run_with_restart, run_with_stop_in_rewrite
+from gaugeyard.streaming.traces import AWAITED_PARENTS, TRACES, read_traces, update_traces
 from tests.builders import (
     REQUESTS,
     at,
+    body,
     data_files,
     entry,
     frame,
@@ -30,7 +37,7 @@ from tests.builders import (
     requests,
     write_parquet,
 )
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
 
 
 def batch_of(*sent: dict, request_id: int = 1, minute: int = 0):
@@ -162,6 +169,100 @@ def test_a_late_parent_adopts_its_orphans_once(tables):
 def test_a_child_finds_a_parent_that_came_earlier_whatever_its_time(tables, parent_ts):
     parent = {"trace_id": "t", "span_id": "p", "ts": parent_ts}
     child = {"trace_id": "t", "span_id": "c", "parent_span_id": "p", "ts": at(0)}
-    for span in (parent, child):
-        update_traces(tables, frame([span], SPANS))
+    for sent in (parent, child):
+        update_traces(tables, frame([sent], SPANS))
     assert_rows(read_traces(tables).select("n_spans", "is_complete"), [(2, True)])
+
+
+def span(trace_id: str, span_id: str, parent: str | None, minute: int) -> dict:
+    return {"trace_id": trace_id, "span_id": span_id, "parent_span_id": parent, "ts": at(minute)}
+
+
+@pytest.fixture
+def opened(tables, monkeypatch) -> list[str]:
+    """The segments that are read, or dropped, from now on."""
+    segments, paths = [], tables.paths
+    monkeypatch.setattr(tables, "paths", lambda some: segments.extend(some) or paths(some))
+    return segments
+
+
+@pytest.mark.parametrize(
+    "update", [live_tables.update_host_sessions, live_tables.update_latest_values]
+)
+def test_one_old_point_neither_reads_nor_rewrites_unrelated_history(tables, opened, update):
+    update(tables, batch_of(*(point(1, {"host.name": str(day)}, 1440 * day) for day in range(5))))
+    before = data_files(tables.location)
+    update(tables, batch_of(point(1, {"host.name": "new"}, -1440), request_id=2))
+    assert not opened and before < data_files(tables.location)
+
+
+def test_one_span_opens_only_its_own_hours_and_retires_the_awaited_parent(tables, opened):
+    update_traces(tables, frame([span(str(i), "child", "root", 300 * i) for i in range(4)], SPANS))
+    opened.clear()
+    update_traces(tables, frame([span("0", "root", None, 0)], SPANS))
+    assert len({segment.partition_path for segment in opened}) == 1
+    assert_rows(tables.read(AWAITED_PARENTS).select("trace_id"), [("1",), ("2",), ("3",)])
+
+
+def test_appended_changes_are_folded_and_distant_parents_retired(tables):
+    for i in range(FOLD_WRITES):
+        update_traces(tables, frame([span("t", str(i), str(i - 1) if i else None, 300 * i)], SPANS))
+        live_tables.update_latest_values(tables, batch_of(point(i, minute=i % 5), request_id=i))
+    assert tables.read(TRACES).count() == tables.read(live_tables.LATEST_VALUES).count() == 1
+    assert not tables.segments(AWAITED_PARENTS)
+    assert_rows(read_traces(tables).select("n_spans", "is_complete"), [(FOLD_WRITES, True)])
+    assert_rows(live_tables.read_latest_values(tables).select("val"), [(4.0,)])
+
+
+def test_a_compacting_stream_keeps_segments_few_across_a_stop_in_a_compaction(spark, tmp_path):
+    minutes = [0] * 5 + [1440] * 4 + [0, 1440]
+    sent = [request(i, entry(gauge("m", point(i))), minute=m) for i, m in enumerate(minutes)]
+    seen = []
+
+    def note_segments(_: int) -> None:
+        seen.append(WideStore(spark, str(tmp_path)).segments(WIDE))
+
+    feed = feed_from(requests(*sent), "request_id", n_batches=len(sent))
+    feed = replace(feed, after_batch=note_segments)
+    store = run_with_stop_in_rewrite(
+        spark, str(tmp_path), lambda opened: stream_requests(opened, feed, compacting=True)
+    )
+    assert_rows(store.points().select("val"), [(float(i),) for i in range(len(sent))])
+    closed = [[s for s in segments if s.day() == date(2025, 3, 10)] for segments in seen]
+    assert list(map(len, closed)) == [1, 2, 3, 1, 2] + [1] * 6
+    assert closed[5] == closed[8] != closed[9] == closed[10]
+    assert all(max(Counter(s.day() for s in segments).values()) <= 3 for segments in seen)
+
+
+def test_the_compacting_stream_job_keeps_every_row_in_few_files(spark, awkward_dir):
+    result = stream_compaction(spark, awkward_dir)
+    expected = statement("partial/loaded_day_contents")
+    assert_matches_sql(result.drop("n_files"), awkward_dir, expected)
+    for is_closed, n_files in rows_of(result.select("is_closed", "n_files")):
+        assert 1 <= n_files <= (4 if is_closed else 12)
+
+
+def test_a_span_stream_removes_expired_spans_and_keeps_untimed_ones(spark, tmp_path):
+    spans = [{"trace_id": "t", "span_id": str(ts), "ts": ts} for ts in (at(-61), at(-60), None)]
+    store, feed = SpanStore(spark, str(tmp_path)), feed_from(frame(spans, SPANS), "span_id")
+    options, rules = LoadOptions(ttl_hours=1), SpanRules("name", ())
+    stream_spans(store, feed, rules, options, 0 * MINUTE, clock=lambda: at(0)).awaitTermination()
+    assert_rows(store.spans().select("ts"), [(at(-60),), (None,)])
+    assert_rows(store.table(*next(iter(store.tables)), now=at(1)).select("ts"), [(None,)])
+
+
+def test_a_stream_of_export_files_takes_each_line_once_and_in_order(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    feed = Feed(str(tmp_path / "in"), str(tmp_path / "checkpoint"))
+
+    def start(feed: Feed):
+        return stream_lines(WideStore(spark, str(tmp_path / "store")), feed, clock=lambda: at(7))
+
+    for name in "ab":
+        (tmp_path / f"in/{name}.jsonl").write_text(f"{body()}\nnot JSON\n{body()}\n")
+        run_with_restart(start, feed)
+    store = WideStore(spark, str(tmp_path / "store"))
+    rows = store.points().select("arrival.request_id", "ts")
+    assert_rows(rows, [(i, at(7)) for i in (0, 2, 3, 5)])
+    letters = store.read(DEAD_LETTERS).select("file_name", "line_no")
+    assert_rows(letters, [("a.jsonl", 2), ("b.jsonl", 2)])

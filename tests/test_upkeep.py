@@ -155,8 +155,9 @@ def test_sql_sees_one_database_with_exact_names_and_bound_values(spark, store):
     assert upper.sparkSession is spark and not spark.catalog.tableExists("`cpu.load`")
 
     assert run_sql(store, "d", "SELECT host FROM absent", expects={"absent": ["host"]}).isEmpty()
+    assert run_sql(store, "other", "SELECT * FROM `CPU.load`").isEmpty()
     with pytest.raises(AnalysisException):
-        run_sql(store, "other", "SELECT * FROM `CPU.load`")
+        run_sql(store, "d", "SELECT host FROM `CPU.load`")
 
 
 def test_sql_over_a_range_of_days_touches_only_their_files(store):
