@@ -86,8 +86,14 @@ def affected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hash_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the requests, and show how evenly rows and series fill the hash partitions."""
-    points = _loaded(spark, data_dir).points()
+    """Load the requests, and show how evenly rows and series fill the hash partitions.
+
+    The hash is over the key columns, so one that a row sent as a field counts as its tag here.
+    """
+    store = _loaded(spark, data_dir)
+    key_fields = F.map_filter("fields", lambda key, _: F.array_contains("key_tags", key))
+    keyed = store.points().join(store.lookup(), TABLE)
+    points = keyed.withColumn("tags", F.map_concat("tags", key_fields))
     return (
         per_series(points, F.col("bucket").alias("bucket_no"), n_rows=counting())
         .groupBy(*TABLE, "bucket_no")

@@ -11,7 +11,7 @@ SETTINGS = {
     # One load generates more classes than the default cache holds, and a stream repeats them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Telemetry shuffles to few bytes, so one task of the usual least size would write all files.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     "spark.ui.enabled": "false",
 }
 

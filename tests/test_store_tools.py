@@ -127,7 +127,7 @@ def test_upkeep_finishes_on_more_segments_than_may_be_collected(store, monkeypat
     monkeypatch.setattr(bounded, "MAX_METADATA_ROWS", 16)
     assert compact(store, NOON.date()) == 18
     monkeypatch.setattr(bounded, "MAX_METADATA_ROWS", 5)
-    assert expire(store, NOON) == {("d", "m"): 9}
+    assert expire(store, NOON) == {("d", "m"): 2 * 9}
 
 
 def test_the_bulk_of_an_open_day_is_not_rewritten_for_a_few_small_files(store):
