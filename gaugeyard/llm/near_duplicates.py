@@ -8,7 +8,10 @@ capped, and yet no task holds a whole bucket and the pairs in a bucket are never
    *anchor*. Families are cut into *blocks* of bounded size, each with a copy of the anchor, and
    every block is linked up exactly. That settles even a huge family in linear time.
 3. Where a bucket still holds texts that are not known to be linked, those outside its largest
-   group *visit* the bucket's other blocks and are compared with the texts there.
+   group *visit* the bucket's other blocks, in *parties* of bounded size, and are compared with the
+   texts there. A visit is spared where the shingles that are a text's own rule a link out, as they
+   do for pages of one template. Only this step can cost more than linear time: it does where very
+   many texts consist almost wholly of shared passages and yet stay below the threshold.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 from gaugeyard.llm.bag_minhash import BagIndex, bag_minhash, packed_bags, shingle_bags
 from gaugeyard.llm.batches import map_texts
 from gaugeyard.llm.components import connected_components
+from gaugeyard.llm.own_shingles import count_own_shingles
 from gaugeyard.llm.words import mixed, python_values
 from gaugeyard.operators.bounded import broadcast_if_few
 from gaugeyard.operators.reuse import materialize
@@ -33,7 +37,8 @@ from gaugeyard.operators.skew import salted_join
 
 BLOCK = ["anchor", "part"]
 # However short a text is, it takes up as much of a block as so many shingles.
-LEAST_SHINGLES = 64
+LEAST_SHINGLES = 512
+PARTY_VISITORS = 256
 
 
 @dataclass(frozen=True)
@@ -56,6 +61,7 @@ class Entry(NamedTuple):
 
     anchor: int
     part: int
+    party: int
     visitor: bool
     id: int
     label: int
@@ -95,9 +101,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
         .where(~F.col("kept") | (F.col("n_rows") > 1))
     )
-    ordinary = docs.join(broadcast_if_few(exceptions), "doc_id", "left_anti")
-    repeated = docs.join(broadcast_if_few(exceptions.where("kept")), "doc_id", "left_semi")
-    return ordinary.union(repeated.dropDuplicates(["doc_id", "text"])).to(docs.schema.toNullable())
+    same_id = docs["doc_id"] == exceptions["doc_id"]
+    ordinary = docs.join(broadcast_if_few(exceptions), same_id, "left_anti")
+    repeated = docs.join(broadcast_if_few(exceptions.where("kept")), same_id, "left_semi")
+    return ordinary.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _sketch(texts: pa.Array, similarity: Similarity) -> list:
@@ -140,14 +147,15 @@ def _links(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> Da
 
     homes = _homes(candidates, similarity.block_shingles)
     with_anchors = homes.union(homes.withColumn("id", F.col("anchor"))).distinct()
-    unlinked = with_anchors.withColumn("label", F.col("id")).join(bags, "id")
-    linked = _in_blocks(unlinked, partial(_link_block, threshold=similarity.threshold))
+    unlinked = with_anchors.withColumns({"label": F.col("id"), "party": F.lit(0)})
+    linked = _in_blocks(unlinked, bags, partial(_link_block, threshold=similarity.threshold))
     residents = materialize(linked.join(homes, [*BLOCK, "id"], "left_semi"))
 
-    visits = materialize(_visits(_by_bucket(candidates.join(residents, "id"))))
-    hosts = residents.join(visits.select(*BLOCK).distinct(), BLOCK, "left_semi")
-    meetings = hosts.unionByName(visits, allowMissingColumns=True).join(bags, "id")
-    met = _in_blocks(meetings, partial(_link_visitors, threshold=similarity.threshold))
+    unsettled = _in_unsettled_buckets(_by_bucket(candidates.join(residents, "id")))
+    visits = _in_parties(_visits(unsettled, bags, similarity.threshold))
+    hosts = residents.join(visits.select(*BLOCK, "party").distinct(), BLOCK)
+    meetings = hosts.unionByName(visits, allowMissingColumns=True)
+    met = _in_blocks(meetings, bags, partial(_link_visitors, threshold=similarity.threshold))
     return residents.unionByName(met).select("id", "label")
 
 
@@ -168,8 +176,8 @@ def _homes(candidates: DataFrame, block_shingles: int) -> DataFrame:
     return materialize(sized.select("anchor", part, "id"))
 
 
-def _visits(members: DataFrame) -> DataFrame:
-    """(anchor, part, id): the blocks other than its own that a text must still be compared with."""
+def _in_unsettled_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several labels, each with its bucket's ``largest`` group."""
     unsettled = (
         members.groupBy("bucket", "label")
         .count()
@@ -177,36 +185,61 @@ def _visits(members: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "label")).label.alias("largest"), F.count("*").alias("groups"))
         .where(F.col("groups") > 1)
     )
-    present = materialize(salted_join(members, unsettled, ["bucket"], "id"))
-    outsiders = present.where(F.col("label") != F.col("largest"))
-    return (
-        outsiders.select("bucket", "id", F.struct(*BLOCK).alias("home"))
-        .join(present.select("bucket", *BLOCK).distinct(), "bucket")
+    return materialize(salted_join(members, unsettled, ["bucket"], "id"))
+
+
+def _visits(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """(anchor, part, id): the blocks other than its own that a text must still be compared with.
+
+    A text of n shingles, u of them its own, is at most (n - u) / n like any other. Of two linked
+    texts, the one with the smaller u even reaches the threshold with (n - u) / (n + u). Such a text
+    is a *hub*, and one that is none need only visit blocks that hold one.
+    """
+    sizes = broadcast_if_few(members.select("id", "n_shingles").distinct())
+    n_shared = F.col("n_shingles") - F.col("n_own")
+    able = materialize(
+        members.join(count_own_shingles(bags.join(sizes, "id")), "id", "left")
+        .fillna({"n_own": 0})
+        .where(n_shared / F.col("n_shingles") >= threshold)
+        .withColumn("is_hub", n_shared / (F.col("n_shingles") + F.col("n_own")) >= threshold)
+    )
+    admitted = F.explode(F.array(F.lit(True), ~F.col("is_hub"))).alias("is_hub")
+    return materialize(
+        able.where(F.col("label") != F.col("largest"))
+        .select("bucket", "is_hub", "id", F.struct(*BLOCK).alias("home"))
+        .join(able.select("bucket", admitted, *BLOCK).distinct(), ["bucket", "is_hub"])
         .where(F.struct(*BLOCK) != F.col("home"))
         .select(*BLOCK, "id")
         .distinct()
     )
 
 
+def _in_parties(visits: DataFrame) -> DataFrame:
+    sizes = visits.groupBy(*BLOCK).agg(F.ceil(F.count("*") / PARTY_VISITORS).alias("n_parties"))
+    party = F.pmod(F.hash("id"), "n_parties").alias("party")
+    return salted_join(visits, sizes, BLOCK, "id").select(*BLOCK, party, "id")
+
+
 def _in_blocks(
-    entries: DataFrame, link: Callable[[Iterator[Entry]], Iterable[tuple[int, int]]]
+    entries: DataFrame, bags: DataFrame, link: Callable[[Iterator[Entry]], Iterable[tuple]]
 ) -> DataFrame:
     """(anchor, part, id, label) from ``link``, which reads each block with its visitors last."""
     names = [*BLOCK, "id", "label"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (Entry(*row) for batch in batches for row in zip(*map(python_values, batch.columns)))
-        blocks = groupby(rows, lambda entry: (entry.anchor, entry.part))
-        found = ((*block, *pair) for block, inside in blocks for pair in link(inside))
+        blocks = groupby(rows, lambda entry: (entry.anchor, entry.part, entry.party))
+        found = ((*block, *pair) for (*block, _), inside in blocks for pair in link(inside))
         while some := list(islice(found, 10_000)):
             yield pa.record_batch(list(np.array(some, np.int64).T), names)
 
     return (
-        entries.withColumn("visitor", F.col("label").isNull())
+        bags.join(broadcast_if_few(materialize(entries)), "id")
+        .withColumn("visitor", F.col("label").isNull())
         .fillna({"label": 0})
         .select(*Entry._fields)
-        .repartition(*BLOCK)
-        .sortWithinPartitions(*BLOCK, "visitor")
+        .repartition(*BLOCK, "party")
+        .sortWithinPartitions(*BLOCK, "party", "visitor")
         .mapInArrow(run, ", ".join(f"{name} long" for name in names))
     )
 

@@ -70,14 +70,30 @@ def test_repeats_weigh_and_the_threshold_itself_is_enough(spark):
     assert_rows(classes, enumerate([0, 0, 2, 3, 3, 5]))
 
 
-def test_a_large_family_is_settled_in_its_blocks_without_visits(spark, monkeypatch):
-    visits, plan = [], near_duplicates._visits
-    monkeypatch.setattr(near_duplicates, "_visits", lambda rows: visits.append(plan(rows)) or visits[0])
-    original = prose("family", 200)
+@pytest.fixture
+def visits(monkeypatch) -> list:
+    """The visits that are planned during a test."""
+    planned, deal = [], near_duplicates._in_parties
+    monkeypatch.setattr(
+        near_duplicates, "_in_parties", lambda rows: planned.extend(rows.collect()) or deal(rows)
+    )
+    return planned
+
+
+def test_large_families_and_pages_of_one_template_need_no_visits(spark, visits):
+    original, template = prose("family", 200), prose("template", 160)
     texts = [with_words(original, seed, f"new{seed}") for seed in range(1500)] + [original] * 500
+    texts += [f"{template} {prose(seed, 30 + seed % 40)}" for seed in range(1000)]
     classes = near_duplicate_classes(documents(*texts), Similarity(block_shingles=10_000))
-    assert_rows(classes.groupBy("class_id").count(), [(0, 2000)])
-    assert visits[0].isEmpty()
+    sizes = classes.groupBy("class_id").count()
+    assert_rows(sizes.groupBy("count").count(), [(2000, 1), (1, 1000)])
+    assert not visits
+
+
+def test_pages_that_are_linked_only_through_their_bare_template_find_it(spark):
+    template = prose("template", 160)
+    texts = [f"{template} {prose(seed, 30 + seed % 20)}" for seed in range(60)]
+    assert_classes([*texts, f"Now {template}"], Similarity(block_shingles=1))
 
 
 def test_odd_rows_each_get_a_class_and_one_of_each_stays(spark):
