@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeyard.llm.expressions import whole_text
+from gaugeyard.llm.sampling import hash_sample
 from gaugeyard.operators.bounded import lookup_table
+from gaugeyard.operators.reuse import materialize
 
 
 def is_held_out(folds: int = 5) -> Column:
@@ -24,15 +26,14 @@ def labelled_sample(
     spark, schema = docs.sparkSession, "draw long, label int"
     draw = F.xxhash64(F.col("doc_id").cast("string")).alias("draw")
     texts = docs.where(F.col("doc_id").isNotNull()).select(draw, whole_text().alias("text"))
-    drawn = (
+    labelled = (
         labels.select(draw, F.col("label").cast("int"))
         .where(F.col("label").isin(0, 1))
         .groupBy("draw")
-        .agg(F.max("label"))
+        .agg(F.max("label").alias("label"))
         .join(texts.select("draw").distinct(), "draw")
-        .orderBy("draw")
-        .take(max_examples)
     )
+    drawn = hash_sample(materialize(labelled), max_examples, "draw").collect()
     if max_bytes is not None:
         found = texts.join(lookup_table(spark, drawn, schema), "draw")
         sizes = found.groupBy("draw", "label").agg(F.max(F.octet_length("text"))).collect()

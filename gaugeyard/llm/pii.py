@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gaugeyard.llm.batches import map_texts, share
 from gaugeyard.llm.expressions import WORD, whole_text
+from gaugeyard.llm.sampling import hash_sample
 from gaugeyard.llm.skip_chain import PUNCTUATION, Graph, SkipChainModel, fit_skip_chain
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
@@ -45,12 +46,9 @@ def train_pii_model(
     ``MODEL_KINDS`` has that label, and null spans are none. Without examples, nothing is found.
     """
     spans = F.array_compact(F.coalesce("spans", F.array()))
-    examples = (
-        annotated.select(whole_text().alias("text"), spans.alias("spans"))
-        .where(F.length("text") <= max_chars)
-        .orderBy(F.xxhash64("text", "spans"))
-        .take(max_examples)
-    )
+    passages = annotated.select(whole_text().alias("text"), spans.alias("spans"))
+    short = passages.where(F.length("text") <= max_chars)
+    examples = hash_sample(short, max_examples, "text").collect()
     graph = Graph.of(pa.array([example.text for example in examples], pa.string()))
     labels = [label for example in examples for label in _word_labels(*example)]
     return fit_skip_chain(graph, np.array(labels, np.int64), len(LABELS))

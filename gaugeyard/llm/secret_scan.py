@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gaugeyard.functions.columns import bind
 from gaugeyard.llm.expressions import whole_text
 from gaugeyard.llm.forest import Forest, fit_forest
+from gaugeyard.llm.sampling import hash_sample
 from gaugeyard.operators.reuse import cached
 
 # How the access tokens of widely used services begin.
@@ -57,13 +58,8 @@ def train_secret_forest(
     rows count once and unlabelled ones not at all. Without any, every candidate is a secret.
     """
     parts = ["value", "before", "after", "path"]
-    sample = (
-        findings.where(F.col("is_secret").isNotNull())
-        .select(*(whole_text(part).alias(part) for part in parts), "is_secret")
-        .distinct()
-        .orderBy(F.xxhash64(*parts), "is_secret")
-        .limit(max_examples)
-    )
+    filled = findings.select(*(whole_text(part).alias(part) for part in parts), "is_secret")
+    sample = hash_sample(filled.dropna(), max_examples, *parts)
     label = F.col("is_secret").cast("int").alias("label")
     with cached(sample.select(_features(*map(F.col, parts)).alias("features"), label)) as examples:
         return fit_forest(examples, trees, depth, seed)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gaugeyard.llm.expressions import whole_text
 from gaugeyard.llm.pii import MODEL_KINDS, SPANS_TYPE, Span
+from gaugeyard.llm.sampling import hash_sample
 from gaugeyard.operators.bounded import local_table
 
 PASSAGE_CHARS = 250
@@ -53,10 +54,10 @@ KINDS = {kind: kind for kind in MODEL_KINDS} | {"surname": "name", "known": "nam
 def starter_annotations(docs: DataFrame, passages: int = 1000, seed: int = 0) -> DataFrame:
     """So many rows of (``text``, ``spans``), on passages that are drawn from ``docs`` by hash."""
     text = whole_text()
-    draw = F.xxhash64(F.lit(seed), text)
-    start = F.pmod(draw, F.greatest(F.length(text) - PASSAGE_CHARS, F.lit(1))).cast("int") + 1
-    drawn = docs.select(draw.alias("draw"), F.substring(text, start, PASSAGE_CHARS))
-    backgrounds = [passage for _, passage in drawn.orderBy("draw").take(passages)] or [""]
+    start = F.pmod(F.hash(F.lit(seed), text), F.greatest(F.length(text) - PASSAGE_CHARS, F.lit(1)))
+    offered = docs.select(F.substring(text, start + 1, PASSAGE_CHARS).alias("passage"))
+    drawn = hash_sample(offered, passages, "passage")
+    backgrounds = [row.passage for row in drawn.collect()] or [""]
     random = Random(seed)
     rows = [_annotated(backgrounds[n % len(backgrounds)], random) for n in range(passages)]
     return local_table(docs.sparkSession, rows, f"text string, spans {SPANS_TYPE}")

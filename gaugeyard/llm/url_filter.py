@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gaugeyard.functions.columns import bind
 from gaugeyard.llm.expressions import constant, whole_text
+from gaugeyard.llm.sampling import hash_sample
 from gaugeyard.operators.reuse import cached
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -55,13 +56,9 @@ def train_url_model(
     Repeated rows count once, and verdicts other than 'allow' and 'block' not at all. With only
     one verdict among the examples, the model always gives it; with no examples, it allows.
     """
-    sample = (
-        labelled.where(F.col("verdict").isin("allow", "block"))
-        .select(*_host_and_path(), (F.col("verdict") == "block").cast("int").alias("label"))
-        .distinct()
-        .orderBy(F.xxhash64("host", "path"), "host", "path", "label")
-        .limit(max_examples)
-    )
+    label = (F.col("verdict") == "block").cast("int").alias("label")
+    usable = labelled.where(F.col("verdict").isin("allow", "block"))
+    sample = hash_sample(usable.select(*_host_and_path(), label), max_examples, "host", "path")
     with cached(sample):
         labels = {row.label for row in sample.select("label").distinct().collect()}
         if len(labels) < 2:

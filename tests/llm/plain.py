@@ -71,7 +71,7 @@ def capped_targets(sizes: dict, weights: dict, repeats: int = 3) -> dict:
         free = {source: weight for source, weight in weights.items() if source not in capped}
         left = sum(sizes.values()) - sum(capped.values())
         targets = {source: left * weight / sum(free.values()) for source, weight in free.items()}
-        over = {s: repeats * sizes[s] for s, target in targets.items() if target > repeats * sizes[s]}
+        over = {s: repeats * sizes[s] for s in targets if targets[s] > repeats * sizes[s]}
         if not over:
             return {source: float(target) for source, target in (targets | capped).items()}
         capped |= over

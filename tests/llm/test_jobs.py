@@ -86,7 +86,8 @@ def test_scores_are_right_on_the_held_out_fold(spark, sample_dir, texts, job, la
     assert {row.doc_id: row.held_out for row in rows} == {
         doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in texts
     }
-    pairs = [(r.predicted, known[r.doc_id][label]) for r in rows if r.held_out and r.doc_id in known]
+    tested = [row for row in rows if row.held_out and row.doc_id in known]
+    pairs = [(row.predicted, known[row.doc_id][label]) for row in tested]
     errors_of_guessing = min(Counter(truth for _, truth in pairs).values())
     assert sum(predicted != truth for predicted, truth in pairs) <= errors_of_guessing / 2
     learned_from = jobs.training_labels(spark, sample_dir, label).collect()

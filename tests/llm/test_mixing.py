@@ -36,7 +36,7 @@ def mix(spark):
 
 
 def test_excess_is_reshared_until_no_target_is_above_its_cap(mix):
-    assert [source for source in TARGETS if TARGETS[source] == 3 * SIZES[source]] == ["B", "c", None]
+    assert [s for s, target in TARGETS.items() if target == 3 * SIZES[s]] == ["B", "c", None]
     found = mix.documents.select("source", "source_size", "target").distinct()
     assert_rows(found, [(source, SIZES[source], TARGETS[source]) for source in WEIGHTS])
 
@@ -80,7 +80,8 @@ def test_documents_come_out_whole_and_as_often_as_they_are_taken(mix):
 
 
 def test_sources_without_a_positive_weight_give_nothing(spark):
-    weights = frame([("b", 1.0), ("c", -1.0), ("d", None), ("x", 9.0)], "source string, weight double")
+    given = [("b", 1.0), ("c", -1.0), ("d", None), ("x", 9.0)]
+    weights = frame(given, "source string, weight double")
     mix = plan_mix(frame(ROWS, SCHEMA), weights, MixOptions(block_words=1))
     taken = mix.documents.where("taken > 0").groupBy("source").sum("taken")
     assert_rows(taken, [("b", 3 * SIZES["b"])])

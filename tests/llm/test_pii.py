@@ -84,7 +84,7 @@ def test_a_distant_mention_is_found_only_through_the_skip_edge(model):
 
 
 def test_the_model_adds_its_kinds_after_those_of_the_patterns(model):
-    text = "🙂 ka Maria Kowalski, de lives at 12 Rosewood Street and passport X1234567 or m@k.example"
+    text = "🙂 ka Maria Kowalski, de lives at 12 Rosewood Street and passport X1234567 m@k.example"
     assert found_in(model, text)[0] == [
         ("email", "m@k.example"),
         ("name", "Maria Kowalski"),

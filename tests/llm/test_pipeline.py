@@ -41,11 +41,13 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     known = [{"doc_id": i, "toxic": int(i in toxic)} for i in range(120)]
     write_parquet(tmp_path / "labels.parquet", known, LABELS)
 
-    polite, single, masked, mixed, encoded = after_each_stage(spark, frame(rows, DOCUMENTS), tmp_path)
+    docs = frame(rows, DOCUMENTS)
+    polite, single, masked, mixed, encoded = after_each_stage(spark, docs, tmp_path)
     assert {row.doc_id for row in polite} == texts.keys() - toxic
     assert {row.doc_id for row in single} == texts.keys() - toxic - {200, 201}
     final = {row.doc_id: row.text.replace(TOKEN, MASK) for row in single}
-    assert {(r.doc_id, r.text, r.n_chars) for r in masked} == {(i, t, len(t)) for i, t in final.items()}
+    assert {row.doc_id: row.text for row in masked} == final
+    assert all(row.n_chars == len(row.text) for row in masked)
     times = Counter(row.doc_id for row in mixed)
     assert times[202] == 3 and len(times) < len(masked) and set(mixed) <= set(masked)
     library = Tokenizer.from_file(vocabulary_path(ENCODING_VOCABULARY))
