@@ -20,7 +20,7 @@ from gaugeyard.llm.words import Words, hashes, mixed, shapes
 PUNCTUATION = string.punctuation + "«»‘’“”„¿¡…"
 # The words, relative to a word, whose features bear on its label.
 CONTEXT = (-2, -1, 0, 1, 2)
-ROUNDS = 6
+SWEEPS = 6
 MIN_TEXTS = 3
 FIRST_RATE = 0.3
 # Log potentials stay within these limits, so that products of messages fit in single precision.
@@ -116,7 +116,7 @@ class SkipChainModel:
         local = evidence
         from_previous, from_next = np.ones_like(evidence), np.ones_like(evidence)
         from_earlier = from_later = np.ones_like(evidence[:, graph.later])
-        for _ in range(ROUNDS):
+        for _ in range(SWEEPS):
             without_next, without_previous = local * from_previous, local * from_next
             from_previous[:, 1:] = _normalised(chain.T @ without_next)[:, :-1]
             from_next[:, :-1] = _normalised(chain @ without_previous)[:, 1:]

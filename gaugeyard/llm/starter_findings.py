@@ -21,10 +21,10 @@ LIVE_PATHS = ("", "web", "src/app.py", "lib/client.js", ".env", "config/prod.yam
 SAMPLE_PATHS = ("tests/test_login.py", "docs/setup.md", "examples/demo.js", "package-lock.json")
 
 
-def starter_findings(spark: SparkSession, rounds: int = 80, seed: int = 0) -> DataFrame:
-    """So many ``rounds`` of one finding of each common kind of secret and of false alarm."""
+def starter_findings(spark: SparkSession, per_kind: int = 80, seed: int = 0) -> DataFrame:
+    """So many findings of each common kind of secret and of false alarm."""
     random = Random(seed)
-    findings = [finding for _ in range(rounds) for finding in _one_of_each_kind(random)]
+    findings = [finding for _ in range(per_kind) for finding in _one_of_each_kind(random)]
     return spark.range(1).select(F.inline(constant(findings, FINDINGS_TYPE)))
 
 

@@ -64,7 +64,7 @@ def test_false_positives_are_proposed_but_not_upheld(forest):
 
 
 def test_the_forest_is_right_on_held_out_findings(spark, forest):
-    findings = starter_findings(spark, rounds=20, seed=1)
+    findings = starter_findings(spark, per_kind=20, seed=1)
     lines = findings.withColumn("text", F.concat("before", "value", "after"))
     lines = lines.where(~F.col("before").endswith("app:"))
     right = F.col("text").contains(MASK) == F.col("is_secret")
