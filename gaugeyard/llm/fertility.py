@@ -5,6 +5,7 @@ bytes, and use many different tokens. A document is rejected if one of those thr
 outside the band that is usual for its language or, failing that, its script.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeyard.functions.columns import record
 from gaugeyard.llm.batches import map_texts, share
 from gaugeyard.llm.text_counts import COUNTS_SCHEMA, count_text
 from gaugeyard.llm.vocabularies import Vocabulary, load_vocabulary
@@ -22,6 +24,8 @@ from gaugeyard.operators.bounded import broadcast_if_few
 from gaugeyard.operators.reuse import materialize
 
 MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
+# Rare fallbacks and varied tokens are no faults, so those two bands are open at one end.
+OPEN_BELOW, OPEN_ABOVE = "fallback_share", "token_entropy"
 # Unicode script names. Letters of any other script, and texts without letters, count as 'Other'.
 SCRIPTS = "Latin Greek Cyrillic Hebrew Arabic Devanagari Thai Hangul Hiragana Katakana Han".split()
 # Entropy is given as a share of what so many different tokens would have, or as many as there are.
@@ -144,7 +148,10 @@ def _bands(measured: DataFrame, rules: Rules) -> DataFrame:
     least = F.map_from_arrays(F.lit(list(MEASURES)), F.lit(list(rules.least_margins)))
     deviation = (upper - lower) / QUARTILE_RANGE
     margin = F.greatest(rules.deviations * deviation, least[F.col("measure")])
-    band = F.struct((median - margin).alias("low"), (median + margin).alias("high"))
+    band = record(
+        low=F.when(F.col("measure") == OPEN_BELOW, -math.inf).otherwise(median - margin),
+        high=F.when(F.col("measure") == OPEN_ABOVE, math.inf).otherwise(median + margin),
+    )
     return (
         ranked.where(F.col("size") >= rules.min_documents)
         .groupBy("group", "measure")

@@ -57,7 +57,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, options: MixOptions = MixOptio
 
     Sizes are numbers of words. A target stops at ``max_repeats`` times its source's size, and the
     excess goes to the other sources by weight. Each source gives its target to within about a
-    block. The same documents and seed give the same mix, however they are partitioned.
+    block. The same documents and seed give the same mix, however they are partitioned. No task
+    holds a source's documents; one does hold the list of sources, at a row each.
 
     Null is a source and an id like any other. A null or empty text has size 0, and a source
     without a positive weight has target 0; neither is taken. Rows of one id and source are one

@@ -150,7 +150,7 @@ def _features(value: Column, before: Column, after: Column, path: Column) -> Col
     features = [
         length,
         F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+")) / length,
-        covered(r"(.)\1++"),
+        covered(r"(.)\1{4,}+"),
         covered("[0-9]+"),
         covered("[/_.-]+"),
         value.rlike("^[0-9a-fA-F-]++$"),

@@ -16,6 +16,7 @@ from gaugeyard.llm.secret_scan import DICTIONARY, HARMLESS_WORDS, SECRET_WORDS,
 FINDINGS_TYPE = (
     "array<struct<before string, value string, after string, path string, is_secret boolean>>"
 )
+HEX = "0123456789abcdef"
 BASE62 = string.ascii_letters + string.digits
 LIVE_PATHS = ("", "web", "src/app.py", "lib/client.js", ".env", "config/prod.yaml", "deploy/run.sh")
 SAMPLE_PATHS = ("tests/test_login.py", "docs/setup.md", "examples/demo.js", "package-lock.json")
@@ -35,7 +36,7 @@ def _one_of_each_kind(random: Random) -> list[dict]:
         return "".join(random.choices(alphabet, k=random.randint(least, most or least)))
 
     def digest() -> str:
-        return chars("0123456789abcdef", pick([32, 40, 64]))
+        return chars(HEX, pick([32, 40, 64]))
 
     def identifier() -> str:
         words = random.sample(DICTIONARY.split(), random.randint(3, 5))
@@ -70,6 +71,7 @@ def _one_of_each_kind(random: Random) -> list[dict]:
         finding(True, anywhere, prefix + chars(BASE62, 20, 48)),
         finding(True, anywhere, pick([key_block, "eyJ" + ".".join([chars(BASE62, 20, 40)] * 3)])),
         finding(True, secret, digest()),
+        finding(True, secret, chars(HEX, 12, 31)),
         finding(True, secret, chars(pick([BASE62, BASE62 + "+/", BASE62 + "-_"]), 20, 64)),
         finding(True, "", chars(BASE62, 32, 48), LIVE_PATHS),
         finding(True, pick([secret, "postgres://app:"]), password(), LIVE_PATHS),

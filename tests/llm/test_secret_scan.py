@@ -24,6 +24,8 @@ SECRETS = [
     ('token = "', HEX, '"'),
     ("hash API_KEY=", TOKEN, ""),
     ("", "AKIA" + TOKEN[:16].upper(), ","),
+    ("", "AKIA" + "".join(2 * char for char in TOKEN[:8].upper()), ""),
+    ("password=", HEX[:18], ""),
     ("see ", "ghp_" + TOKEN, "."),
     ("mysql://root:", "t7#Kq9zLw2Xe", "@db.example"),
     ("\n", KEY_BLOCK, "\n"),
