@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeyard.functions.attributes import attribute_map
-from gaugeyard.functions.columns import bind, concatenated, or_empty
+from gaugeyard.functions.columns import bind, concatenated, or_empty, record
 from gaugeyard.functions.times import from_nanos
 from gaugeyard.sources.schemas import KIND_MEMBERS, KINDS, POINT_MEMBERS, VALUES_ONLY, Detail
 
@@ -103,12 +103,12 @@ def _entries() -> Column:
 def _metrics() -> Column:
     metrics = concatenated(F.col("scopes.metrics"))
 
-    def described(names: Column) -> Column:
+    def described(repeats: Column) -> Column:
         return F.transform(
             metrics,
             lambda metric, i: F.struct(
-                names[i].alias("metric"),
-                (F.array_position(names, names[i]) <= i).alias("shadowed"),
+                or_empty(metric["name"]).alias("metric"),
+                repeats[i].alias("shadowed"),
                 or_empty(metric["unit"]).alias("unit"),
                 F.coalesce(*(F.when(metric[k].isNotNull(), k) for k in KINDS)).alias("kind"),
                 attribute_map(metric["metadata"]).alias("metadata"),
@@ -116,7 +116,21 @@ def _metrics() -> Column:
             ),
         )
 
-    return bind(F.transform(metrics["name"], lambda name: or_empty(name)), described)
+    return bind(_repeats_an_earlier(metrics["name"]), described)
+
+
+def _repeats_an_earlier(names: Column) -> Column:
+    """One flag per name. Sorting keeps this fast for an entry with very many metrics."""
+
+    def flagged(by_name: Column) -> Column:
+        def flag(item: Column, i: Column) -> Column:
+            is_repeat = item["name"].eqNullSafe(F.get(by_name, i - 1)["name"])
+            return record(place=item["place"], is_repeat=is_repeat)
+
+        return F.sort_array(F.transform(by_name, flag))["is_repeat"]
+
+    placed = F.transform(names, lambda name, i: record(name=or_empty(name), place=i))
+    return bind(F.sort_array(placed), flagged)
 
 
 @cache

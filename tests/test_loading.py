@@ -8,6 +8,7 @@ from gaugeyard.ingest.backfill import backfill
 from gaugeyard.ingest.metrics import LoadOptions, load_requests
 from gaugeyard.ingest.quarantine import QUARANTINE, replay_quarantine
 from gaugeyard.ingest.spans import SPAN_DATABASE, SpanStore, export_spans
+from gaugeyard.operators.routing import accepted_points
 from gaugeyard.operators.span_routing import SpanRules, Target
 from gaugeyard.sources.schemas import SPANS
 from gaugeyard.store.group import LoadId
@@ -172,3 +173,9 @@ def test_spans_go_to_one_wide_table_per_target(spark, tmp_path):
 def test_unknown_scopes_and_repeats_in_span_rules_are_refused(make):
     with pytest.raises(ValueError):
         make()
+
+
+def test_an_entry_with_very_many_metrics_keeps_the_first_of_each_name(spark):
+    metrics = (gauge(f"m{i % 30_000}", point(i)) for i in range(40_000))
+    kept = accepted_points(requests(request(1, entry(*metrics))))
+    assert_rows(kept.selectExpr("count(*)", "max(val)"), [(30_000, 29_999.0)])
