@@ -50,6 +50,8 @@ def run_sql(
     if listing := _catalog_answer(tables, db, parsed):
         return local_table(store.spark, *listing)
 
+    # Anything but a query would take effect as soon as it is planned, and so is refused here.
+    _parser(session).parseQuery(statement)
     text, views = _with_views(session, statement, parsed, db, args)
     wide = {view: tables.tables[name] for view, name in views.items() if name in tables.tables}
     existing = set(table_names(tables))
