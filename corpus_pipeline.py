@@ -11,7 +11,7 @@ from gaugeyard.llm import jobs
 from gaugeyard.llm.bpe import encode_documents
 from gaugeyard.llm.mixing import mixed_documents, plan_mix, repeating_weights
 from gaugeyard.llm.near_duplicates import drop_near_duplicates
-from gaugeyard.llm.secret_scan import redact_secrets, train_secret_forest
+from gaugeyard.llm.secret_scan import MASK, redact_secrets, train_secret_forest
 from gaugeyard.llm.starter_findings import starter_findings
 from gaugeyard.llm.toxicity import drop_toxic, train_toxicity
 from gaugeyard.llm.vocabularies import vocabulary_path
@@ -30,10 +30,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials in every text, and count its characters anew. No document goes."""
+    """Mask the credentials in the texts that have any, and correct their length. None goes."""
     forest = train_secret_forest(starter_findings(spark))
     masked = redact_secrets(docs, forest, path="source")
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    n_chars = F.when(F.col("text").contains(MASK), F.length("text")).otherwise(F.col("n_chars"))
+    return masked.withColumn("n_chars", n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
