@@ -5,6 +5,8 @@ of their vectors to its log-odds. So the model can learn that an insult beside t
 is worse than the two apart, at a cost that is linear in the number of terms (Rendle, 2010).
 """
 
+import pickle
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,16 +48,21 @@ class Training:
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """Row b of ``parameters`` is bucket b's weight and then its vector; ``salience`` scales it."""
+    """A ``salience`` and a row of ``parameters``, the weight and then the vector, per bucket.
+
+    They are listed for the ``known`` buckets, and then once more, without effect, for all others.
+    """
 
     bias: float
-    parameters: np.ndarray
+    known: np.ndarray
     salience: np.ndarray
+    parameters: np.ndarray
 
     def score(self, texts: pa.Array) -> np.ndarray:
         buckets, strengths = _features(texts)
-        inputs = _inputs(strengths, self.salience[buckets.values], self.parameters.shape[1] - 1)
-        effects = buckets.holding(self.parameters[buckets.values] * inputs)
+        rows = _rows_of(buckets, self.known).values
+        inputs = _inputs(strengths, self.salience[rows], self.parameters.shape[1] - 1)
+        effects = buckets.holding(self.parameters[rows] * inputs)
         return _probability(self.bias, effects, effects.sums())
 
 
@@ -65,25 +72,30 @@ def train_toxicity(
     """Fit the model to a bounded sample of the documents that have a (``doc_id``, ``label``).
 
     Label 1 means toxic. Without examples of both labels the model gives every text one score,
-    which is high only if all examples are toxic.
+    which is high only if all examples are toxic. The sample stays on the executors, where one task
+    fits the model.
     """
 
     def featurise(texts: pa.Array) -> list[pa.Array]:
         return [part.to_arrow() for part in _features(texts)]
 
+    def fit(examples: pa.Table) -> pa.Table:
+        examples = examples.sort_by("draw")
+        lists = (Ragged.of_arrow(examples[name].chunk(0)) for name in ("buckets", "strengths"))
+        model = _fit(*lists, examples["label"].to_numpy(), training)
+        return pa.table({"model": [pickle.dumps(vars(model))]})
+
     sample = labelled_sample(docs, labels, training.max_examples, training.max_bytes)
-    examples = (
+    fitted = (
         map_texts(sample, featurise, "buckets array<int>, strengths array<float>")
         .groupBy("label", F.slice("buckets", 1, COPY_BUCKETS))
         .agg(F.min(F.struct("draw", "buckets", "strengths")).alias("first"))
         .select("label", "first.*")
-        .toArrow()
-        .sort_by("draw")
-    )
-    buckets, strengths = (
-        Ragged.of_arrow(examples[name].combine_chunks()) for name in ("buckets", "strengths")
+        .groupBy()
+        .applyInArrow(fit, "model binary")
+        .collect()
     )
-    return _fit(buckets, strengths, examples["label"].to_numpy(), training)
+    return FactorizationMachine(**pickle.loads(fitted[0].model)) if fitted else _constant([])
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
@@ -141,26 +153,41 @@ def _salience(toxic: np.ndarray, clean: np.ndarray, prior: float) -> np.ndarray:
     error = z * np.sqrt(toxic * clean / np.maximum(seen, 1) + z**2 / 4)
     lower_bound = (toxic + z**2 / 2 - error) / (seen + z**2)
     excess = np.maximum(lower_bound - prior, 0) / (1 - prior)
-    return (excess + LEAST_SALIENCE * (seen > 0)).astype(np.float32)
+    return (excess + LEAST_SALIENCE).astype(np.float32)
+
+
+def _rows_of(buckets: Ragged, known: np.ndarray) -> Ragged:
+    rows = np.full(BUCKETS, len(known), np.int32)
+    rows[known] = np.arange(len(known))
+    return buckets.looked_up(rows)
+
+
+def _prior(labels: Sequence[int]) -> float:
+    return (np.sum(labels) + 0.1) / (len(labels) + 1)
+
+
+def _constant(labels: Sequence[int]) -> FactorizationMachine:
+    bias = np.log(_prior(labels) / (1 - _prior(labels)))
+    return FactorizationMachine(bias, np.zeros(0, np.int32), np.zeros(1), np.zeros((1, 1)))
 
 
 def _fit(
     buckets: Ragged, strengths: Ragged, labels: np.ndarray, training: Training
 ) -> FactorizationMachine:
-    """Minimise the log loss with AdaGrad."""
-    parameters = np.zeros((BUCKETS, 1 + training.rank), np.float32)
-    prior = (labels.sum() + 0.1) / (len(labels) + 1)
-    bias = np.log(prior / (1 - prior))
+    """Minimise the log loss with AdaGrad. Buckets of a single example teach nothing."""
     if len(set(labels)) < 2:
-        return FactorizationMachine(bias, parameters, np.zeros(BUCKETS, np.float32))
-
+        return _constant(labels)
+    known = np.flatnonzero(np.bincount(buckets.values) > 1).astype(np.int32)
+    buckets, prior, bias = _rows_of(buckets, known), _prior(labels), _constant(labels).bias
     is_toxic = np.repeat(labels == 1, buckets.lengths)
-    toxic = np.bincount(buckets.values[is_toxic], minlength=BUCKETS)
-    clean = np.bincount(buckets.values[~is_toxic], minlength=BUCKETS)
-    salience = _salience(toxic, clean, prior)
+    toxic = np.bincount(buckets.values[is_toxic], minlength=len(known) + 1)
+    clean = np.bincount(buckets.values[~is_toxic], minlength=len(known) + 1)
+    is_known = np.arange(len(known) + 1) < len(known)
+    salience = _salience(toxic, clean, prior) * is_known
+
     random = np.random.default_rng(training.seed)
+    parameters = 0.05 * random.standard_normal((len(salience), 1 + training.rank), np.float32)
     parameters[:, 0] = FIRST_WEIGHT * (1 - LEAST_SALIENCE / np.maximum(salience, LEAST_SALIENCE))
-    parameters[:, 1:] = 0.05 * random.standard_normal((BUCKETS, training.rank), np.float32)
     rates = np.array([training.weight_rate, *[training.factor_rate] * training.rank])
     history, bias_history = np.full_like(parameters, 1e-4), 1e-2
 
@@ -171,7 +198,7 @@ def _fit(
         # An example is left out of its own terms' salience, as every new text will be.
         own = labels[chosen][rows]
         without_own = _salience(toxic[used] - own, clean[used] - (1 - own), prior)
-        inputs = _inputs(strengths.take(chosen), without_own, training.rank)
+        inputs = _inputs(strengths.take(chosen), without_own * is_known[used], training.rank)
         effects = batch.holding(parameters[used] * inputs)
         sums = effects.sums()
         errors = (_probability(bias, effects, sums) - labels[chosen]) / BATCH_EXAMPLES
@@ -186,4 +213,4 @@ def _fit(
         parameters[touched] -= rates * gradient / np.sqrt(history[touched])
         bias_history += errors.sum() ** 2
         bias -= 0.3 * errors.sum() / np.sqrt(bias_history)
-    return FactorizationMachine(float(bias), parameters, salience)
+    return FactorizationMachine(float(bias), known, salience, parameters)
