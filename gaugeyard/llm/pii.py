@@ -20,6 +20,12 @@ PATTERN_KINDS = ("email", "ip", "card", "phone")
 MODEL_KINDS = ("name", "address", "account")
 LABELS = (None, *MODEL_KINDS)
 SPANS_TYPE = "array<struct<kind string, start long, end long>>"
+# Common given names in four languages. The model learns what being on this list means.
+GIVEN_NAMES = """
+    Alice Anna Carlos Carmen Claire Daniel David Elizabeth Emma François Hans James Jean Jennifer
+    John José Juan Julia Klaus Laura Linda Lucía Maria Marie Mary Michael Paul Peter Pierre Robert
+    Sarah Sophie Stefan Susan Thomas William
+""".split()
 
 # A run of address characters that no domain follows is matched too, and so is not tried again from
 # each of its characters. That keeps the search linear in the length of the text.
@@ -49,18 +55,19 @@ def train_pii_model(
     passages = annotated.select(whole_text().alias("text"), spans.alias("spans"))
     short = passages.where(F.length("text") <= max_chars)
     examples = hash_sample(short, max_examples, "text").collect()
-    graph = Graph.of(pa.array([example.text for example in examples], pa.string()))
+    graph = Graph.of(pa.array([example.text for example in examples], pa.string()), GIVEN_NAMES)
     labels = [label for example in examples for label in _word_labels(*example)]
     return fit_skip_chain(graph, np.array(labels, np.int64), len(LABELS))
 
 
 def find_personal_data(
-    docs: DataFrame, model: SkipChainModel, confidence: float = 0.7
+    docs: DataFrame, model: SkipChainModel, confidence: float = 0.85
 ) -> DataFrame:
     """For each (``doc_id``, ``text``): doc_id and its ``spans``, by kind and then by start.
 
-    Spans of different kinds may overlap; the model never removes one that a pattern found. Texts
-    are read whole, null and empty ones have no spans, and every input row gives one output row.
+    The model adds the words of whose label it is at least ``confidence`` sure, and never removes a
+    span that a pattern found, so spans of different kinds may overlap. Texts are read whole, null
+    and empty ones have no spans, and every input row gives one output row.
     """
     shared = share(docs.sparkSession, model)
 
@@ -68,7 +75,7 @@ def find_personal_data(
         spans = [[] for _ in range(len(texts))]
         for row in np.flatnonzero(pc.match_substring_regex(texts, "[0-9@]")):
             spans[row] += pattern_spans(texts[row].as_py())
-        labels = shared.value.labels(Graph.of(texts), confidence)
+        labels = shared.value.labels(Graph.of(texts, GIVEN_NAMES), confidence)
         for row in np.flatnonzero(labels.sums()):
             spans[row] += _labelled_spans(texts[row].as_py(), labels[row])
         return [spans]

@@ -7,6 +7,7 @@ belief propagation. Arrays over words have one row per label and one column per
 """
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -41,14 +42,16 @@ class Graph:
     later: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Self:
+    def of(cls, texts: pa.Array, gazetteer: Sequence[str] = ()) -> Self:
+        """A word's features are its term, its shape, and whether the gazetteer lists it."""
         words = Words.of(texts)
-        trimmed = pc.utf8_lower(pc.utf8_trim(words.vocabulary, PUNCTUATION))
-        terms = hashes(pc.replace_substring_regex(trimmed, "['’]s$", ""))
+        trimmed = pc.utf8_trim(words.vocabulary, PUNCTUATION)
+        terms = hashes(pc.replace_substring_regex(pc.utf8_lower(trimmed), "['’]s$", ""))
+        listed = np.asarray(pc.is_in(trimmed, pa.array(gazetteer, trimmed.type))).astype(np.uint64)
         encoded = shapes(words.vocabulary).dictionary_encode()
         forms, form_of = encoded.dictionary, encoded.indices.to_numpy()
         bare, ending = pc.utf8_trim(forms, PUNCTUATION), pc.utf8_slice_codeunits(forms, -1)
-        columns = [terms, *(hashes(feature)[form_of] for feature in (forms, bare, ending))]
+        columns = [terms, listed, *(hashes(feature)[form_of] for feature in (forms, bare, ending))]
         features = np.pad(np.stack(columns, axis=1), (0, 1))
 
         notable = np.asarray(pc.match_substring_regex(forms, "[A9]"), bool)[form_of]

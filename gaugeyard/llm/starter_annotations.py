@@ -12,17 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeyard.llm.expressions import whole_text
-from gaugeyard.llm.pii import MODEL_KINDS, SPANS_TYPE, Span
+from gaugeyard.llm.pii import GIVEN_NAMES, MODEL_KINDS, SPANS_TYPE, Span
 from gaugeyard.llm.sampling import hash_sample
 from gaugeyard.operators.bounded import local_table
 
 PASSAGE_CHARS = 250
-# Common given names, and the words that end or begin a street's name, in four languages.
-GIVEN_NAMES = """
-    Alice Anna Carlos Carmen Claire Daniel David Elizabeth Emma François Hans James Jean Jennifer
-    John José Juan Julia Klaus Laura Linda Lucía Maria Marie Mary Michael Paul Peter Pierre Robert
-    Sarah Sophie Stefan Susan Thomas William
-""".split()
+# How a street address is written, in four languages.
 STREETS = (
     "{number} {word} Street|{number} {word} Road|{number} {word} Avenue|{number} {word} Lane"
     "|{number} rue {word}|{number} avenue {word}|{word} Straße {number}|Calle {word} {number}"
