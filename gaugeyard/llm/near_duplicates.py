@@ -203,11 +203,12 @@ def _visits(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
         .where(n_shared / F.col("n_shingles") >= threshold)
         .withColumn("is_hub", n_shared / (F.col("n_shingles") + F.col("n_own")) >= threshold)
     )
-    admitted = F.explode(F.array(F.lit(True), ~F.col("is_hub"))).alias("is_hub")
+    blocks = able.groupBy("bucket", *BLOCK).agg(F.bool_or("is_hub").alias("has_hub"))
+    admitted = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("has_hub"))))
     return materialize(
         able.where(F.col("label") != F.col("largest"))
         .select("bucket", "is_hub", "id", F.struct(*BLOCK).alias("home"))
-        .join(able.select("bucket", admitted, *BLOCK).distinct(), ["bucket", "is_hub"])
+        .join(blocks.withColumn("is_hub", admitted), ["bucket", "is_hub"])
         .where(F.struct(*BLOCK) != F.col("home"))
         .select(*BLOCK, "id")
         .distinct()

@@ -22,8 +22,8 @@ def count_own_shingles(bags: DataFrame) -> DataFrame:
     weighs no more than any other. The entries travel in lists, one per range of hashes.
     """
     (n_shingles,) = bags.agg(or_zero(F.sum("n_shingles"))).first()
-    n_partitions = int(bags.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_ranges = max(n_partitions, n_shingles // SHINGLES_PER_TASK)
+    cores = bags.sparkSession.sparkContext.defaultParallelism
+    n_ranges = max(2 * cores, n_shingles // SHINGLES_PER_TASK)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
