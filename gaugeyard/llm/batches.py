@@ -1,12 +1,18 @@
-"""Run vectorised Python over whole texts, a few megabytes at a time."""
+"""Run vectorised Python over whole texts, about a megabyte at a time.
 
+Spark's usual Arrow batch of 64 MB exists in several copies per task, all outside the heap. So in a
+session that does not set that size itself, these functions lower it. No result depends on it.
+"""
+
+import operator
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
+from pyspark import Broadcast
+from pyspark.cloudpickle import dumps
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -14,12 +20,14 @@ from pyspark.sql.types import StructType
 
 from gaugeyard.llm.expressions import whole_text
 
-SLICE_BYTES = 2 * 2**20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+SLICE_BYTES = 2**20
 SLICE_ROWS = 1024
 
 
 def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:
     """Replace ``text`` by the columns of ``schema``, which ``compute`` makes from a slice of it."""
+    _use_small_batches(rows.sparkSession)
     carried = rows.drop("text").schema
     result = StructType(carried.fields + StructType.fromDDL(schema).fields)
     arrow_schema = to_arrow_schema(result)
@@ -29,12 +37,14 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], schema:
             for part in _slices(batch["text"]):
                 *others, texts = batch[part].columns
                 yield pa.RecordBatch.from_arrays([*others, *compute(texts)], schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.select(*carried.names, whole_text().alias("text")).mapInArrow(run, result)
 
 
 def text_score(spark: SparkSession, score: Callable[[pa.Array], np.ndarray]) -> Column:
     """A model's ``score`` of the column ``text``, for use in a projection or a filter."""
+    _use_small_batches(spark)
     shared = share(spark, score)
 
     @F.arrow_udf("double")
@@ -49,15 +59,27 @@ def text_score(spark: SparkSession, score: Callable[[pa.Array], np.ndarray]) ->
 
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model of bounded size with its code. Each Python worker unpacks it once."""
-    return spark.sparkContext.broadcast(_WithCode(model))
+    return share_made(spark, lambda: model)
+
+
+def share_made(spark: SparkSession, make: Callable[[], object]) -> Broadcast:
+    """The same for a model that only the workers build, each once, by calling ``make``."""
+    return spark.sparkContext.broadcast(_Call(operator.call, _Call(pickle.loads, dumps(make))))
 
 
-class _WithCode:
-    def __init__(self, model: object):
-        self._payload = cloudpickle.dumps(model)
+class _Call:
+    """Turns into ``function(argument)`` when it is unpickled."""
+
+    def __init__(self, function: Callable, argument: object):
+        self._call = function, (argument,)
 
     def __reduce__(self) -> tuple:
-        return pickle.loads, (self._payload,)
+        return self._call
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def _slices(texts: pa.Array) -> Iterator[slice]:

@@ -10,16 +10,19 @@ it are the encoding of their own text.
 import os
 import unicodedata
 from collections.abc import Iterator, Sequence
+from functools import partial
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gaugeyard.llm.batches import map_texts, share
+from gaugeyard.llm.batches import map_texts, share_made
 from gaugeyard.llm.expressions import whole_text
 from gaugeyard.llm.ragged import Ragged
 from gaugeyard.llm.words import WordCache, Words, python_values
@@ -30,10 +33,10 @@ AGREEING_TOKENS = 8
 
 
 class Codec:
-    """A vocabulary file of the ``tokenizers`` library, applied to batches."""
+    """The text of a vocabulary file of the ``tokenizers`` library, applied to batches."""
 
-    def __init__(self, path: str):
-        self._tokenizer = tokenizer = Tokenizer.from_file(path)
+    def __init__(self, definition: str):
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokens = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())))
@@ -81,7 +84,7 @@ def encode_documents(
     shuffled. Null and empty texts have no ids. Every input row gives one output row, also if it
     is repeated or has a null id. Only the submitting machine needs the ``vocabulary`` file.
     """
-    codec = share(docs.sparkSession, Codec(vocabulary))
+    codec = _shared_codec(docs.sparkSession, vocabulary)
     schema = "ids array<int>, decoded string" if decode else "ids array<int>"
 
     def columns(ids: Ragged) -> dict[str, pa.Array]:
@@ -119,7 +122,7 @@ def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
     Ids that are null or not in the vocabulary are skipped, and a null list gives ''.
     """
-    codec = share(encoded.sparkSession, Codec(vocabulary))
+    codec = _shared_codec(encoded.sparkSession, vocabulary)
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
@@ -137,6 +140,10 @@ def concatenate(codec: Codec, parts: Sequence[Encoded]) -> Encoded:
     return _join(codec, concatenate(codec, parts[:middle]), concatenate(codec, parts[middle:]))
 
 
+def _shared_codec(spark: SparkSession, vocabulary: str) -> Broadcast:
+    return share_made(spark, partial(Codec, Path(vocabulary).read_text(encoding="utf-8")))
+
+
 def _leaves(texts: DataFrame, leaf_chars: int) -> DataFrame:
     """Each text halved until its parts fit, spread by a shuffle that also folds repeated rows."""
     halvings = F.ceil(F.log2(F.length("text") / leaf_chars))

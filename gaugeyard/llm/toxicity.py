@@ -80,7 +80,7 @@ def train_toxicity(
         return [part.to_arrow() for part in _features(texts)]
 
     def fit(examples: pa.Table) -> pa.Table:
-        examples = examples.sort_by("draw")
+        examples = examples.sort_by("draw").combine_chunks()
         lists = (Ragged.of_arrow(examples[name].chunk(0)) for name in ("buckets", "strengths"))
         model = _fit(*lists, examples["label"].to_numpy(), training)
         return pa.table({"model": [pickle.dumps(vars(model))]})

@@ -37,7 +37,7 @@ def library(name: str) -> Tokenizer:
 
 @cache
 def codec(name: str) -> Codec:
-    return Codec(vocabulary_path(name))
+    return Codec(library(name).to_str())
 
 
 def expected(name: str, doc_id: int | None, text: str | None) -> tuple:
