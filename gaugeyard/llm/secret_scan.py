@@ -36,8 +36,11 @@ DICTIONARY = """
 _TOKEN_CHAR = "[A-Za-z0-9+/_-]"
 _ASSIGNS = "[=:] ?[\"']?"
 _PLAIN_WORD = f"(?:[A-Z]?[a-z/-]++|[A-Z-]++)(?!{_TOKEN_CHAR})"
+_WHOLE_KEY = r"(?:[^-]++|-(?!----))*+-----END [A-Z ]+-----"
+# A key without its closing line reaches only as far as its encoded lines do.
+_CUT_OFF_KEY = r"(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=_-]{16,}+)++"
 _SHAPES = (
-    r"-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*-----(?:[^-]++|-(?!----))*+(?:-----END [A-Z ]+-----)?",
+    rf"-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*-----(?:{_WHOLE_KEY}|{_CUT_OFF_KEY})",
     r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
     r"A[KS]IA[A-Z0-9]{16}\b",
     rf"(?<={_ASSIGNS})(?<=(?i:{'|'.join(SECRET_WORDS.split())})[\"']? ?{_ASSIGNS})[^\s\"']{{6,}}+",

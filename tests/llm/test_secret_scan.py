@@ -65,6 +65,14 @@ def test_false_positives_are_proposed_but_not_upheld(forest):
     assert_rows(redact_secrets(docs, forest, "source"), rows_of(docs))
 
 
+def test_a_key_header_without_an_end_does_not_take_the_prose_after_it(forest):
+    header, rest = "-----BEGIN RSA PRIVATE KEY-----", " and so on." * 50
+    mention = f"Such a file starts with {header}{rest}"
+    cut_off = [f"{header}{line_end}{TOKEN}{line_end}{TOKEN}{rest}" for line_end in ("\n", "\\n")]
+    masked = redact_secrets(documents(mention, *cut_off), forest, "source").select("text")
+    assert_rows(masked, [(mention,), (MASK + rest,), (MASK + rest,)])
+
+
 def test_the_forest_is_right_on_held_out_findings(spark, forest):
     findings = starter_findings(spark, per_kind=20, seed=1)
     lines = findings.withColumn("text", F.concat("before", "value", "after"))
