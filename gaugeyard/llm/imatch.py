@@ -19,6 +19,7 @@ from gaugeyard.llm.batches import map_texts, share
 from gaugeyard.llm.ragged import Ragged
 from gaugeyard.llm.words import Words, hashes, mixed
 from gaugeyard.operators.reuse import materialize
+from gaugeyard.operators.skew import salted_join
 
 MAX_BROADCAST_TERMS = 4_000_000
 NO_TERMS = 0
@@ -129,17 +130,23 @@ def _signatures(terms: Ragged, shares: tuple[float, ...]) -> pa.Array:
 
 
 def _fingerprint_by_join(rows: DataFrame, lexicon: DataFrame, subsets: Subsets) -> DataFrame:
+    """Sign each distinct set of terms once. Common terms and large groups of copies are salted."""
+
     @F.arrow_udf("array<long>")
     def sign(terms: pa.Array) -> pa.Array:
         return _signatures(Ragged.of_arrow(terms), subsets.shares)
 
-    texts = materialize(_with_terms(rows).withColumn("term_set", F.md5(F.to_json("terms"))))
-    in_lexicon = materialize(
-        texts.select("term_set", F.explode("terms").alias("term"))
-        .join(lexicon, "term", "left_semi")
+    keys = {"term_set": F.md5(F.to_json("terms")), "_row": F.monotonically_increasing_id()}
+    texts = materialize(_with_terms(rows).withColumns(keys))
+    term_sets = materialize(texts.select("term_set", "terms").distinct())
+    members = term_sets.select("term_set", F.explode("terms").alias("term"))
+    in_lexicon = (
+        salted_join(members, lexicon.select("term"), ["term"], "term_set")
         .groupBy("term_set")
         .agg(F.sort_array(F.collect_set("term")).alias("in_lexicon"))
         .where(F.size("in_lexicon") >= subsets.min_terms)
     )
-    chosen = F.coalesce("in_lexicon", "terms")
-    return texts.join(in_lexicon, "term_set", "left").withColumn("signatures", sign(chosen))
+    signed = term_sets.join(in_lexicon, "term_set", "left").select(
+        "term_set", sign(F.coalesce("in_lexicon", "terms")).alias("signatures")
+    )
+    return salted_join(texts.drop("terms"), materialize(signed), ["term_set"], "_row")

@@ -5,8 +5,10 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeyard.llm.imatch import Subsets, build_lexicon, fingerprint, likeness
+from gaugeyard.operators.skew import HEAVY_ROWS
 from tests.builders import frame
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, odd_documents, prose, with_words
@@ -68,6 +70,23 @@ def test_a_joined_lexicon_gives_the_same_as_a_broadcast_one(lexicon):
     assert_rows(fingerprint(docs, lexicon, max_broadcast_terms=0), broadcast)
 
 
+def test_a_joined_lexicon_spreads_a_large_group_of_copies(spark, lexicon):
+    text = " ".join(IN_BAND[:8])
+    copies = spark.range(8 * HEAVY_ROWS).toDF("doc_id").withColumn("text", F.lit(text))
+    settings = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        signed = fingerprint(copies, lexicon, max_broadcast_terms=0)
+        tasks = signed.groupBy("signatures", F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert [task.signatures for task in tasks] == signatures(lexicon, text) * len(tasks)
+    sizes = [task["count"] for task in tasks]
+    assert sum(sizes) == 8 * HEAVY_ROWS and max(sizes) < 0.6 * sum(sizes)
+
+
 def test_an_empty_corpus_has_an_empty_lexicon_that_still_serves(spark):
     nothing = build_lexicon(documents())
     assert nothing.isEmpty() and fingerprint(documents(), nothing).isEmpty()
