@@ -74,7 +74,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     A class is all texts that a chain of links connects. Its least id names it and is the one kept.
     Texts are compared whole, without regard to case and spacing. Null and empty texts are copies
     of each other, and a text shorter than a shingle is linked only to its copies. Every input row
-    gives one output row. A row with a null id links nothing and is kept.
+    gives one output row. A row with a null id links nothing and is kept. Links are made between
+    ids, so if different texts share an id, a near copy of one can draw in the others too.
     """
     sketch = partial(_sketch, similarity=similarity)
     schema = "digest binary, n_shingles long, buckets array<long>"
@@ -94,7 +95,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each class, with all its columns. Of repeated rows, too, one stays."""
+    """One row of each class, with all its columns. Of repeated rows, too, one stays.
+
+    Different texts that share an id go only together: all stay if any of them is kept.
+    """
     exceptions = materialize(
         near_duplicate_classes(docs, similarity)
         .groupBy("doc_id")

@@ -107,6 +107,12 @@ def test_odd_rows_each_get_a_class_and_one_of_each_stays(spark):
     assert_rows(drop_near_duplicates(docs.select(text_first)), rows_of(kept.select(text_first)))
 
 
+def test_different_texts_of_one_id_stay_or_go_together(spark):
+    first, second = prose(1), prose(2)
+    staying, going = [(1, first), (2, first), (2, second)], [(3, first), (3, second)]
+    assert_rows(drop_near_duplicates(frame(staying + going, "doc_id long, text string")), staying)
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert drop_near_duplicates(documents()).isEmpty()
 
