@@ -15,10 +15,12 @@ from pyspark.sql.types import TimestampType
 
 from gaugeyard.functions.columns import ColumnLike, column, hash_first
 from gaugeyard.functions.numbers import floor_div
-from gaugeyard.functions.times import MINUTE, micros, micros_between, period_no
+from gaugeyard.functions.times import SECOND, micros, micros_between, period_no
 from gaugeyard.operators.reuse import materialize
 
-SLICE_TIME = MINUTE
+# A slice has room for four million distinct microseconds, and a year for eight million slices, so
+# neither the densest burst nor a long history makes a task large.
+SLICE_TIME = 4 * SECOND
 SLICE_IDS = 2**16
 
 # An aggregate that also merges its own results (sum, min or max), and the column it takes.

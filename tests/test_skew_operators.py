@@ -1,16 +1,16 @@
 """The operators that split heavy keys give what the plain, single-task way gives."""
 
 from collections import Counter, defaultdict
+from datetime import datetime
 from itertools import accumulate
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeyard.functions.times import MINUTE
 from gaugeyard.operators.ancestry import with_ancestry
 from gaugeyard.operators.bounded import collect_metadata
-from gaugeyard.operators.ordered import asof_join, with_neighbours, with_running
+from gaugeyard.operators.ordered import SLICE_TIME, asof_join, with_neighbours, with_running
 from gaugeyard.operators.ranks import exact_percentiles
 from gaugeyard.operators.skew import salted_join
 from tests.builders import at, frame
@@ -19,11 +19,16 @@ from tests.comparison import assert_rows, rows_of
 SAMPLES = "key int, ts timestamp, val double"
 
 
+def tick(number: int) -> datetime:
+    """One of the instants of which every slice has four."""
+    return at(0) + number * SLICE_TIME / 4
+
+
 def random_series(seed: int) -> dict[int, list[tuple]]:
-    """Series from a single row to dozens in every slice, as (key, ts, val) in order of time."""
+    """Series from a single row to several in every slice, as (key, ts, val) in order of time."""
     random = Random(seed)
     return {
-        key: [(key, at(t / 4), random.random()) for t in sorted(random.sample(range(600), n_rows))]
+        key: [(key, tick(t), random.random()) for t in sorted(random.sample(range(600), n_rows))]
         for key, n_rows in enumerate([1, 2, 6, 30, 90, 500])
     }
 
@@ -56,17 +61,32 @@ def test_running_aggregates_carry_across_slices(spark):
     assert_rows(found, expected)
 
 
-@pytest.mark.parametrize("minutes", [0, 2, 5, 32])
-def test_asof_join_takes_the_latest_sample_within_the_tolerance(spark, minutes):
-    samples = flat(random_series(3))
-    events = [(key, at(t / 4)) for key in range(7) for t in range(0, 800, 3)]
+def test_a_burst_within_one_minute_of_one_series_is_spread_over_tasks(spark):
+    n_rows = 60_000
+    ts = F.timestamp_millis("id").alias("ts")
+    burst = spark.range(n_rows).select("id", ts, F.lit(0).alias("key"))
+    counted = with_running(burst, ["key"], "ts", position=(F.sum, F.lit(1)))
+    placed = counted.where("position = id + 1").select(F.spark_partition_id())
+
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        tasks = Counter(rows_of(placed))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert tasks.total() == n_rows and max(tasks.values()) < 0.4 * n_rows
+
+
+@pytest.mark.parametrize("slices", [0, 2, 5, 32])
+def test_asof_join_takes_the_latest_sample_within_the_tolerance(spark, slices):
+    samples, tolerance = flat(random_series(3)), slices * SLICE_TIME
+    events = [(key, tick(t)) for key in range(7) for t in range(0, 800, 3)]
 
     def match(key, ts):
-        usable = [(t, v) for k, t, v in samples if k == key and ts - minutes * MINUTE <= t <= ts]
+        usable = [(t, v) for k, t, v in samples if k == key and ts - tolerance <= t <= ts]
         return max(usable, default=(None, None))
 
     left = frame(events, "key int, ts timestamp")
-    joined = asof_join(left, frame(samples, SAMPLES), ["key"], minutes * MINUTE)
+    joined = asof_join(left, frame(samples, SAMPLES), ["key"], tolerance)
     assert_rows(joined.select("key", "ts", "match.*"), [(*e, *match(*e)) for e in events])
 
 
