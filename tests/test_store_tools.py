@@ -121,6 +121,22 @@ def test_an_export_bounds_its_requests_and_sets_aside_what_no_point_can_carry(st
     assert sum(sizes) == 200 and max(sizes) == 10 and len(sizes) <= 28
 
 
+def test_an_export_bounds_the_bytes_of_a_request_and_still_carries_a_larger_point(store, tmp_path):
+    lengths = [*[100_000] * 200, 2**21]
+    rows = (stored(0, float(i), db="metrics_a", note="x" * n) for i, n in enumerate(lengths))
+    import_points(store, points(*rows))
+    export_store(store, str(tmp_path / "out"))
+    lines = [line for path in tmp_path.glob("out/part-*") for line in path.read_text().splitlines()]
+    assert [line.count("asDouble") for line in lines if len(line) > 2**20] == [1]
+    values = [
+        sent["asDouble"]
+        for line in lines
+        for item in json.loads(line)["resourceMetrics"]
+        for sent in item["scopeMetrics"][0]["metrics"][0]["gauge"]["dataPoints"]
+    ]
+    assert sorted(values) == list(range(201)) and len(lines) <= 30
+
+
 def test_upkeep_finishes_on_more_segments_than_may_be_collected(store, monkeypatch):
     for _ in range(2):
         import_points(store, points(*(stored(-day * DAY, 1.0) for day in range(2, 11))))
