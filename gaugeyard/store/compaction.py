@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -19,6 +19,8 @@ from gaugeyard.store.wide import FOLDERS, LEAF, WIDE, WideStore, by_width, folde
 TARGET_FILE_BYTES = 128 * 2**20
 # So many small files may pile up in a hash partition of a day that still gets rows.
 OPEN_DAY_FILES = 3
+# Rows are dozens of times larger in a sort than in their files, so tasks are sized by rows too.
+TASK_ROWS = 250_000
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 _LEAF_COLUMNS = "database string, table string, day date, bucket int"
@@ -154,24 +156,39 @@ def _merge(
 
 
 def _rewrite(store: WideStore, days: list[list[Folder]], target_bytes: int) -> int:
-    """Deal each hash partition's rows out to no more files than are wanted for it."""
-    plan = (
-        (*folders_of(day[0].segment), day[0].segment.day(), bucket, n_wanted)
-        for day in days
-        for bucket, n_wanted in _files_wanted(day, target_bytes).items()
-    )
-    wanted = lookup_table(store.spark, plan, f"{_LEAF_COLUMNS}, n_wanted bigint")
-    segments = sorted({folder.segment for day in days for folder in day})
-    n_full_files = sum(folder.n_bytes for day in days for folder in day) // target_bytes
-    n_tasks = max(n_full_files, store.spark.sparkContext.defaultParallelism)
+    """Replace the segments of these days by merged ones, in one commit."""
+    folders = [folder for day in days for folder in day]
+    segments = sorted({folder.segment for folder in folders})
+    cores = store.spark.sparkContext.defaultParallelism
+    n_full_files = sum(folder.n_bytes for folder in folders) // target_bytes
     # A row's place in its file spreads even identical rows, the same way on every attempt.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")
+    task = F.get("tasks", F.pmod("place", F.size("tasks")).cast("int"))
     with store.transaction():
         for width, tables in by_width(store.tables.values()).items():
-            if own := store.segments_of(tables, segments):
-                rows = store.scan_wide(width, own)
-                placed = rows.select("*", place).join(wanted, LEAF)
-                dealt = placed.repartition(n_tasks, *LEAF, F.pmod("place", "n_wanted"))
-                store.write_wide(dealt.drop("write", "place", "n_wanted"), rows.count())
+            if own := set(store.segments_of(tables, segments)):
+                rows = store.scan_wide(width, sorted(own))
+                n_rows = rows.count()
+                n_tasks = max(n_full_files, cores, n_rows // TASK_ROWS)
+                plan = _tasks([day for day in days if day[0].segment in own], target_bytes, n_tasks)
+                tasks = lookup_table(store.spark, plan, f"{_LEAF_COLUMNS}, tasks array<int>")
+                placed = rows.select("*", place).join(tasks, LEAF).withColumn("task", task)
+                dealt = placed.drop("write", "place", "tasks").repartitionById(n_tasks, "task")
+                store.write_wide(dealt.drop("task"), n_rows)
         store.drop(segments)
     return len(segments)
+
+
+def _tasks(days: list[list[Folder]], target_bytes: int, n_tasks: int) -> Iterator[tuple]:
+    """Each hash partition with a task for every file that is wanted for it.
+
+    Tasks take the files in turn, so none gets more than an even share of the bytes and one file.
+    """
+    total, dealt = sum(folder.n_bytes for day in days for folder in day), 0
+    for day in days:
+        segment, sizes = day[0].segment, _per_bucket(day, "n_bytes")
+        for bucket, n_wanted in _files_wanted(day, target_bytes).items():
+            starts = (dealt + i * sizes[bucket] // n_wanted for i in range(n_wanted))
+            tasks = [start * n_tasks // total for start in starts]
+            yield *folders_of(segment), segment.day(), bucket, tasks
+            dealt += sizes[bucket]

@@ -7,10 +7,11 @@ import pytest
 from gaugeyard.operators import bounded
 from gaugeyard.operators.inference import infer_columns
 from gaugeyard.operators.routing import accepted_points
-from gaugeyard.plans import readings, requests, series
+from gaugeyard.plans import readings, requests, series, upkeep
 from gaugeyard.sources.payloads import decode_payloads
 from gaugeyard.sources.schemas import request_schema
 from gaugeyard.sources.tables import Inputs
+from gaugeyard.store.wide import WideStore
 from tests.comparison import plan_of
 
 
@@ -75,3 +76,26 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, monkeypatch):
     assert "BroadcastHashJoin" in plan_of(joined())
     monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 8)
     assert "BroadcastHashJoin" not in plan_of(joined())
+
+
+@pytest.fixture
+def write_plans(monkeypatch) -> list[str]:
+    """The plans of the writes to any store, as they happen."""
+    plans, write = [], WideStore.write
+
+    def recorded(store, layout, rows, *subfolders):
+        plans.append(plan_of(rows))
+        return write(store, layout, rows, *subfolders)
+
+    monkeypatch.setattr(WideStore, "write", recorded)
+    return plans
+
+
+def test_compaction_caches_no_points_and_sizes_its_tasks_by_rows(
+    spark, awkward_dir, write_plans, monkeypatch
+):
+    monkeypatch.setattr("gaugeyard.store.compaction.TASK_ROWS", 2, raising=False)
+    upkeep.store_compaction(spark, awkward_dir)
+    assert not any(steps(plan, "InMemoryRelation") for plan in write_plans)
+    n_tasks = re.search(r"partition_id\(task#\d+\), (\d+)\)", write_plans[-1])[1]
+    assert int(n_tasks) > spark.sparkContext.defaultParallelism
