@@ -3,11 +3,9 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import functions as F
-
 from gaugeyard.operators.bounded import collect_metadata
 from gaugeyard.store.catalog import TableInfo
-from gaugeyard.store.wide import FOLDERS, RowCounts, WideStore, by_width, hash_bucket, slot
+from gaugeyard.store.wide import FOLDERS, RowCounts, WideStore, by_width
 
 
 def rekey(
@@ -60,12 +58,8 @@ def _rewrite(store: WideStore, wanted: Iterable[TableInfo]) -> RowCounts:
             rows = store.scan_wide(width, segments).drop("write", "bucket")
             totals = collect_metadata(rows.groupBy(*FOLDERS).count(), "tables")
             counts = {names[database, table]: n_rows for database, table, n_rows in totals}
-            cells = f"cast(array({', '.join(map(slot, range(width)))}) AS array<string>)"
-            key = f"transform(key_tags, k -> coalesce({cells}[array_position(columns, k) - 1], ''))"
-            bucket = hash_bucket(F.expr(key), F.col("partitions")).alias("bucket")
-            placed = rows.join(store.lookup(tables), FOLDERS).select(*rows.columns, bucket)
             if counts:
-                store.append_wide(placed, counts)
+                store.append_wide(store.with_buckets(rows, width, tables), counts)
             store.drop(segments)
             rewritten |= counts
     return rewritten

@@ -99,3 +99,9 @@ def test_compaction_caches_no_points_and_sizes_its_tasks_by_rows(
     assert not any(steps(plan, "InMemoryRelation") for plan in write_plans)
     n_tasks = re.search(r"partition_id\(task#\d+\), (\d+)\)", write_plans[-1])[1]
     assert int(n_tasks) > spark.sparkContext.defaultParallelism
+
+
+def test_a_rekey_hashes_without_a_lambda_and_labels_only_groups(spark, awkward_dir, write_plans):
+    report = plan_of(upkeep.table_rekey(spark, awkward_dir))
+    assert not any("xxhash64(transform(" in plan for plan in write_plans)
+    assert report.index("partial_count") < report.index("map_from_arrays")
