@@ -5,15 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeyard.functions.labels import fingerprint
 from gaugeyard.functions.times import storage_day
 from gaugeyard.operators.bounded import collect_metadata
 from gaugeyard.operators.reuse import cached
 from gaugeyard.operators.routing import TABLE, accepted_points
-from gaugeyard.operators.series import SERIES_ID, last_arrived, series_id
-from gaugeyard.store.catalog import TableOptions
-from gaugeyard.store.wide import WIDE, RowCounts, WideStore
+from gaugeyard.operators.series import SERIES_ID, last_arrived
+from gaugeyard.store.catalog import TableInfo, TableOptions
+from gaugeyard.store.group import Segment
+from gaugeyard.store.wide import FOLDERS, WIDE, RowCounts, WideStore, by_width, with_cells
 
 _VALUES = ("val", "tags", "fields", "arrival")
+# Within its table, a series is told by its cells with those of the fields left blank.
+_TAG_CELLS = "zip_with(columns, cells, (k, v) -> if(array_contains(field_keys, k), '', v))"
 
 
 def backfill(
@@ -35,21 +39,37 @@ def backfill(
     if until:
         requests = requests.where(F.col("received_at") < until)
     timed = accepted_points(requests).withColumn("ts", F.coalesce("point_ts", "received_at"))
-    with store.transaction(), cached(timed.select(*TABLE, "ts", *_VALUES)) as points:
+    with store.transaction(), store.staged(timed.select(*TABLE, "ts", *_VALUES)) as points:
         counts = store.evolve(points, options)
         located = points.join(store.lookup(), TABLE).withColumn("day", storage_day("ts"))
         touched = store.segments_like(WIDE, located)
-        with cached(_merged(store.points(touched).select(*points.columns), points)) as rows:
-            totals = collect_metadata(rows.groupBy(*TABLE).count(), "tables in one load")
-            store.write_points(rows, {(db, metric): n_rows for db, metric, n_rows in totals})
+        for width, tables in by_width(store.tables[name] for name in counts).items():
+            names = {table.folders: table.name for table in tables}
+            with cached(_merged(store, touched, points, width, tables)) as rows:
+                totals = collect_metadata(rows.groupBy(*FOLDERS).count(), "tables in one load")
+                store.append_wide(rows, {names[db, table]: n_rows for db, table, n_rows in totals})
         store.drop(touched)
     return counts
 
 
-def _merged(stored: DataFrame, points: DataFrame) -> DataFrame:
-    instant = [*SERIES_ID, "ts"]
-    old, new = (rows.select("*", *series_id()) for rows in (stored, points))
-    loaded = new.select(*instant).distinct()
-    rivals = old.join(loaded, instant, "semi").unionByName(new)
-    winners = last_arrived(rivals, instant, *TABLE, *_VALUES)
-    return old.join(loaded, instant, "anti").unionByName(winners)
+def _merged(
+    store: WideStore, touched: list[Segment], points: DataFrame, width: int, tables: list[TableInfo]
+) -> DataFrame:
+    """What the touched days of some tables hold after the load, in the form of the files."""
+    wide, instant = store.wide_form(points, width, tables), [*SERIES_ID, "ts"]
+    series_id = dict(zip(SERIES_ID, fingerprint(*FOLDERS, "tag_cells"), strict=True))
+
+    def identified(rows: DataFrame) -> DataFrame:
+        described = with_cells(rows, width).join(store.lookup(tables), FOLDERS)
+        hashed = described.withColumn("tag_cells", F.expr(_TAG_CELLS)).withColumns(series_id)
+        return hashed.select(*wide.columns, *SERIES_ID)
+
+    def winners(rivals: DataFrame) -> DataFrame:
+        return last_arrived(rivals, instant, *wide.drop("ts").columns).select(*wide.columns)
+
+    new, segments = identified(wide), store.segments_of(tables, touched)
+    if not segments:
+        return winners(new)
+    old, loaded = identified(store.scan_wide(width, segments)), new.select(*instant).distinct()
+    uncontested = old.join(loaded, instant, "anti").select(*wide.columns)
+    return uncontested.union(winners(old.join(loaded, instant, "semi").unionByName(new)))

@@ -37,6 +37,19 @@ def test_points_that_share_a_write_time_survive_the_backfill_of_another_host(sto
     assert_rows(contents(store).drop("ts"), [("a", 1.0), ("a", 2.0), ("a", 2.0), ("b", 9.0)])
 
 
+def test_stored_rows_are_matched_by_their_tags_without_being_turned_into_maps(store, monkeypatch):
+    def sent(request_id: int, val: float, tags: dict, fields: dict) -> dict:
+        return request(request_id, entry(gauge("m", point(val, tags, minute=0), fields=fields)))
+
+    backfill(store, requests(sent(1, 1.0, {"k": "x"}, {}), sent(2, 2.0, {}, {"k": "x"})))
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "points", lambda *_: pytest.fail("read in long form"))
+        later = sent(3, 3.0, {"new": ""}, {"k": "y"}), sent(4, 4.0, {"new": "x"}, {})
+        backfill(store, requests(*later))
+    found = store.points().selectExpr("val", "tags.k", "tags.new", "fields.k AS field")
+    assert_rows(found, [(1.0, "x", None, None), (3.0, None, None, "y"), (4.0, None, "x", None)])
+
+
 def test_a_large_day_is_rewritten_by_several_tasks_for_one_point(spark, store):
     day = spark.range(120_000, numPartitions=8).select(
         *(F.lit(value).alias(name) for name, value in {"db": SHOP["db"], "metric": "m"}.items()),
