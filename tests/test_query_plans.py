@@ -8,6 +8,7 @@ from gaugeyard.operators import bounded
 from gaugeyard.operators.inference import infer_columns
 from gaugeyard.operators.routing import accepted_points
 from gaugeyard.plans import readings, requests, series, upkeep
+from gaugeyard.plans.index import jobs
 from gaugeyard.sources.payloads import decode_payloads
 from gaugeyard.sources.schemas import request_schema
 from gaugeyard.sources.tables import Inputs
@@ -105,3 +106,17 @@ def test_a_rekey_hashes_without_a_lambda_and_labels_only_groups(spark, awkward_d
     report = plan_of(upkeep.table_rekey(spark, awkward_dir))
     assert not any("xxhash64(transform(" in plan for plan in write_plans)
     assert report.index("partial_count") < report.index("map_from_arrays")
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "affected_rows",
+    ],
+)
+def test_a_load_neither_caches_its_points_nor_unnests_them_again(
+    spark, awkward_dir, write_plans, name
+):
+    jobs()[name](spark, awkward_dir)
+    assert write_plans
+    assert not any(steps(plan, "(InMemoryRelation|Generate)") for plan in write_plans)

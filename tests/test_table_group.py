@@ -107,3 +107,12 @@ def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
+
+
+def test_staged_rows_are_compact_and_go_even_if_their_block_fails(spark, tables):
+    rows = spark.range(20_000).selectExpr("id", "map('note', repeat('x', 1000)) AS tags")
+    with pytest.raises(ZeroDivisionError), tables.staged(rows) as staged:
+        assert staged.where("length(tags.note) = 1000").count() == 20_000
+        assert 0 < sum(path.stat().st_size for path in data_files(tables.location)) < 200_000
+        raise ZeroDivisionError
+    assert not data_files(tables.location) and tables.leftovers() == []
