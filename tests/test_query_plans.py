@@ -115,6 +115,7 @@ def test_a_rekey_hashes_without_a_lambda_and_labels_only_groups(spark, awkward_d
         "append_rows",
         "create_on_write",
         "evolve_on_write",
+        "hash_partition",
     ],
 )
 def test_a_load_neither_caches_its_points_nor_unnests_them_again(
