@@ -121,6 +121,7 @@ def test_a_rekey_hashes_without_a_lambda_and_labels_only_groups(spark, awkward_d
         "metrics_ingest_strict",
         "quarantine_replay",
         "store_audit",
+        "ttl_retention",
     ],
 )
 def test_a_load_neither_caches_its_points_nor_unnests_them_again(
