@@ -25,15 +25,19 @@ def resample(
     ``carried_val`` is that sample's value. ``interpolated_val`` lies on the line to the next
     sample, if that follows within ``max_age``. Only the first and last sample before each grid
     time matter, so a series enters the window with one row per step however dense it is.
+    Samples are sorted under their series' id, and get its long name only after the last sort.
     """
     cell_no = floor_div(F.unix_micros("ts") + (micros(step) - 1), micros(step)).alias("cell_no")
-    cells = per_series(
-        points.where(is_finite("val")),
-        cell_no,
-        first=(F.min, F.struct("ts", (-F.col("val")).alias("negated"))),
-        last=(F.max, F.struct("ts", "val")),
+    usable = points.where(is_finite("val"))
+    cells = (
+        usable.select(*series_id(), cell_no, "ts", "val")
+        .groupBy(*SERIES_ID, "cell_no")
+        .agg(
+            F.min(F.struct("ts", (-F.col("val")).alias("negated"))).alias("first"),
+            F.max(F.struct("ts", "val")).alias("last"),
+        )
     )
-    following = F.lead("first").over(_along_series("cell_no"))
+    following = F.lead("first").over(Window.partitionBy(*SERIES_ID).orderBy("cell_no"))
     reached = F.sequence("cell_no", F.col("cell_no") + max_age // step)
     age, distance = micros_between("last.ts", "grid_ts"), micros_between("last.ts", "next.ts")
     value, next_value = F.col("last.val"), -F.col("next.negated")
@@ -42,6 +46,7 @@ def resample(
     )
     return (
         cells.withColumn("next", following)
+        .join(series_names(usable).hint("merge"), SERIES_ID)
         .withColumn("grid_no", F.explode(reached))
         .withColumn("grid_ts", F.timestamp_micros(F.col("grid_no") * micros(step)))
         .where(age < micros(max_age))

@@ -130,3 +130,10 @@ def test_a_load_neither_caches_its_points_nor_unnests_them_again(
     jobs()[name](spark, awkward_dir)
     assert write_plans
     assert not any(steps(plan, "(InMemoryRelation|Generate)") for plan in write_plans)
+
+
+def test_resampling_sorts_its_samples_without_their_tags(spark, awkward_dir):
+    plan = plan_of(series.series_resample(spark, awkward_dir))
+    sorted_columns = re.findall(r"^\(\d+\) Sort\b.*\nInput .*: (.*)", plan, re.MULTILINE)
+    of_samples = [columns for columns in sorted_columns if re.search("val#|cell_no#", columns)]
+    assert of_samples and not any(re.search("metric#|tags#", columns) for columns in of_samples)
