@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from gaugeyard.ingest.adoption import import_points
 from gaugeyard.operators import bounded
 from gaugeyard.operators.inference import infer_columns
 from gaugeyard.operators.routing import accepted_points
@@ -13,7 +15,8 @@ from gaugeyard.sources.payloads import decode_payloads
 from gaugeyard.sources.schemas import request_schema
 from gaugeyard.sources.tables import Inputs
 from gaugeyard.store.wide import WideStore
-from tests.comparison import plan_of
+from tests.builders import points, stored
+from tests.comparison import plan_of, rows_of
 
 
 def steps(plan: str, name: str) -> int:
@@ -132,6 +135,17 @@ def test_a_load_neither_caches_its_points_nor_unnests_them_again(
     assert not any(steps(plan, "(InMemoryRelation|Generate)") for plan in write_plans)
 
 
+@pytest.mark.parametrize("n_days", [12, 24])
+def test_a_larger_store_is_read_in_more_tasks_and_not_in_larger_ones(spark, store, n_days):
+    rows = (stored(day * 24 * 60, float(i)) for day in range(n_days) for i in range(240))
+    import_points(store, points(*rows))
+    one_file_per_split = spark.newSession()
+    one_file_per_split.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    read = WideStore(one_file_per_split, store.location).points()
+    per_task = [n_rows for _, n_rows in rows_of(read.groupBy(F.spark_partition_id()).count())]
+    assert (sum(per_task), max(per_task)) == (240 * n_days, 120)
+
+
 def test_resampling_sorts_its_samples_without_their_tags(spark, awkward_dir):
     plan = plan_of(series.series_resample(spark, awkward_dir))
     sorted_columns = re.findall(r"^\(\d+\) Sort\b.*\nInput .*: (.*)", plan, re.MULTILINE)
