@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeyard.functions.labels import fingerprint
-from gaugeyard.functions.times import storage_day
-from gaugeyard.operators.bounded import collect_metadata
-from gaugeyard.operators.reuse import cached
+from gaugeyard.operators.bounded import MAX_BROADCAST_ROWS, collect_metadata
+from gaugeyard.operators.reuse import cached, cached_on_disk
 from gaugeyard.operators.routing import TABLE, accepted_points
 from gaugeyard.operators.series import SERIES_ID, last_arrived
 from gaugeyard.store.catalog import TableInfo, TableOptions
-from gaugeyard.store.group import Segment
 from gaugeyard.store.wide import FOLDERS, WIDE, RowCounts, WideStore, by_width, with_cells
 
 _VALUES = ("val", "tags", "fields", "arrival")
 # Within its table, a series is told by its cells with those of the fields left blank.
 _TAG_CELLS = "zip_with(columns, cells, (k, v) -> if(array_contains(field_keys, k), '', v))"
+# Stands for the ts of a stored row that has none. It lies before any day that can be stored.
+_NO_TIME_US = -(2**63)
 
 
 def backfill(
@@ -41,23 +41,18 @@ def backfill(
     timed = accepted_points(requests).withColumn("ts", F.coalesce("point_ts", "received_at"))
     with store.transaction(), store.staged(timed.select(*TABLE, "ts", *_VALUES)) as points:
         counts = store.evolve(points, options)
-        located = points.join(store.lookup(), TABLE).withColumn("day", storage_day("ts"))
-        touched = store.segments_like(WIDE, located)
         for width, tables in by_width(store.tables[name] for name in counts).items():
-            names = {table.folders: table.name for table in tables}
-            with cached(_merged(store, touched, points, width, tables)) as rows:
-                totals = collect_metadata(rows.groupBy(*FOLDERS).count(), "tables in one load")
-                store.append_wide(rows, {names[db, table]: n_rows for db, table, n_rows in totals})
-        store.drop(touched)
+            _merge(store, points, width, tables, sum(counts[table.name] for table in tables))
     return counts
 
 
-def _merged(
-    store: WideStore, touched: list[Segment], points: DataFrame, width: int, tables: list[TableInfo]
-) -> DataFrame:
-    """What the touched days of some tables hold after the load, in the form of the files."""
+def _merge(
+    store: WideStore, points: DataFrame, width: int, tables: list[TableInfo], n_points: int
+) -> None:
+    """Rewrite the days of some tables that their ``n_points`` points fall into."""
     wide, instant = store.wide_form(points, width, tables), [*SERIES_ID, "ts"]
     series_id = dict(zip(SERIES_ID, fingerprint(*FOLDERS, "tag_cells"), strict=True))
+    names = {table.folders: table.name for table in tables}
 
     def identified(rows: DataFrame) -> DataFrame:
         described = with_cells(rows, width).join(store.lookup(tables), FOLDERS)
@@ -67,9 +62,34 @@ def _merged(
     def winners(rivals: DataFrame) -> DataFrame:
         return last_arrived(rivals, instant, *wide.drop("ts").columns).select(*wide.columns)
 
-    new, segments = identified(wide), store.segments_of(tables, touched)
-    if not segments:
-        return winners(new)
-    old, loaded = identified(store.scan_wide(width, segments)), new.select(*instant).distinct()
-    uncontested = old.join(loaded, instant, "anti").select(*wide.columns)
-    return uncontested.union(winners(old.join(loaded, instant, "semi").unionByName(new)))
+    def append(merged: DataFrame) -> None:
+        with cached(merged) as rows:
+            totals = collect_metadata(rows.groupBy(*FOLDERS).count(), "tables in one load")
+            store.append_wide(rows, {names[db, table]: n_rows for db, table, n_rows in totals})
+
+    if not store.segments_of(tables):
+        append(winners(identified(wide)))
+        return
+    with cached_on_disk(identified(wide)) as new:
+        if touched := store.segments_like(WIDE, new):
+            old = identified(store.scan_wide(width, touched))
+            contested, others = _split_by_load(old, new, n_points)
+            append(others.select(*wide.columns).union(winners(contested.unionByName(new))))
+            store.drop(touched)
+        else:
+            append(winners(new))
+
+
+def _split_by_load(old: DataFrame, new: DataFrame, n_new: int) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose series and ts occur in the load, and all the others.
+
+    The two joins share one scan and shuffle of the stored rows only while none of their keys can
+    be null. Otherwise Spark filters the nulls out for the semi join, and reads the files again.
+    """
+    loaded = new.select(*SERIES_ID, F.unix_micros("ts").alias("loaded_us")).distinct()
+    if n_new > MAX_BROADCAST_ROWS:
+        # Spark would judge the keys by their share of the compressed cache, which is far too low.
+        loaded = loaded.hint("merge")
+    same_time = F.coalesce(F.unix_micros("ts"), F.lit(_NO_TIME_US)) == F.col("loaded_us")
+    same_instant = [*(old[half] == loaded[half] for half in SERIES_ID), same_time]
+    return old.join(loaded, same_instant, "semi"), old.join(loaded, same_instant, "anti")

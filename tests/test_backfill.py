@@ -50,6 +50,33 @@ def test_stored_rows_are_matched_by_their_tags_without_being_turned_into_maps(st
     assert_rows(found, [(1.0, "x", None, None), (3.0, None, None, "y"), (4.0, None, "x", None)])
 
 
+def test_a_large_load_reads_each_stored_row_and_widens_each_point_once(spark, store, monkeypatch):
+    def rows_taken_from(method: str):
+        n_rows, make = spark.sparkContext.accumulator(0), getattr(store, method)
+        tally = F.udf(lambda cell: n_rows.add(1) or cell, "string")
+        monkeypatch.setattr(store, method, lambda *args: make(*args).withColumn("c0", tally("c0")))
+        return n_rows
+
+    monkeypatch.setattr("gaugeyard.ingest.backfill.MAX_BROADCAST_ROWS", 0, raising=False)
+    import_points(store, points(*(stored(0, 1.0, host=host, **SHOP) for host in "abc")))
+    read, widened = rows_taken_from("scan_wide"), rows_taken_from("wide_form")
+    backfill(store, one_point(9.0, "a"))
+    assert (read.value, widened.value) == (3, 1)
+    assert_rows(contents(store).drop("ts"), [("a", 9.0), ("b", 1.0), ("c", 1.0)])
+
+
+def test_untimed_rows_are_never_contested_and_other_days_keep_their_files(store):
+    untimed = stored(0, 1.0, host="a", **SHOP) | {"ts": None}
+    import_points(store, points(untimed, untimed))
+    sent = request(1, entry(gauge("m", point(2.0), point(3.0)), host="a")) | {"received_at": None}
+    backfill(store, requests(sent, sent))
+    files = data_files(store.location)
+    assert backfill(store, requests()) == {}
+    backfill(store, one_point(9.0, "a"))
+    assert files < data_files(store.location)
+    assert_rows(contents(store), [*[("a", None, 1.0)] * 2, ("a", None, 3.0), ("a", at(0), 9.0)])
+
+
 def test_a_large_day_is_rewritten_by_several_tasks_for_one_point(spark, store):
     day = spark.range(120_000, numPartitions=8).select(
         *(F.lit(value).alias(name) for name, value in {"db": SHOP["db"], "metric": "m"}.items()),
