stream_dedup_points: search a batch for copies in one pass

Symptom: Each batch was read from its cache three times, and shuffled and sorted again to be compared with earlier points.
Evidence: Three batches of 7,000 requests in all took 8 cache scans, 16 exchanges and 21 sorts. Timed and untimed points went through separate branches, and the join's keys differed from those of the grouping.
Fix: Group and join on the same exact keys, let untimed points through that one anti join, and append straight away while the table is empty.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 972 -> 913 s, shuffle 3.24 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 4.00 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 260 -> 151 MB; at 6 GB of input CPU 3618 -> 3355 s, shuffle 18.24 -> 15.09 GB, spill 0.00 -> 0.00 GB, read 37.66 -> 23.85 GB, longest task 51 -> 56 s, peak JVM execution memory of a task 805 -> 738 MB; with hot keys, at 1 GB of input CPU 994 -> 933 s, shuffle 3.24 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 4.00 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 260 -> 151 MB.

@@ -110,22 +110,30 @@ def pass_first_copies(tables: TableGroup, points: DataFrame) -> None:
     """Append the points whose series, point time and value have not been seen before.
 
     A point without a time always passes. A copy has the point time of its original, so only the
-    hours that occur in the batch are searched, however long the history is.
+    hours that occur in the batch are searched, however long the history is. The search joins on
+    the very keys that the batch is grouped by, so one shuffle of the batch serves both.
     """
-    identity = [*SERIES, "point_ts", "val"]
-    hour_no = period_no(F.coalesce("point_ts", "received_at"), HOUR).alias("hour_no")
-    untimed_arrival = F.when(F.col("point_ts").isNull(), F.col("arrival"))
+    identity = [*SERIES, "point_ts", "hour_no", "copy_key"]
+    hour_no = period_no(F.coalesce("point_ts", "received_at"), HOUR)
+    # Spark shuffles anew for any join on a double. Its text is as exact; adding 0 unsigns a zero.
+    val_text = (F.col("val") + 0.0).cast("string")
+    untimed_arrival = F.col("arrival").cast("string")
+    copy_key = F.when(F.col("point_ts").isNull(), untimed_arrival).otherwise(val_text)
     firsts = (
-        points.withColumn("tags", as_label("tags"))
-        .groupBy(*identity, hour_no, untimed_arrival)
-        .agg(F.min_by(F.struct("val", "request_id", as_label("fields")), "arrival").alias("first"))
-        .select(*SERIES, "point_ts", "first.*", "hour_no")
+        points.withColumns({"tags": as_label("tags"), "fields": as_label("fields")})
+        .withColumns({"hour_no": hour_no, "copy_key": copy_key})
+        .groupBy(*identity)
+        .agg(F.min_by(F.struct("val", "request_id", "fields"), "arrival").alias("first"))
+        .select(*identity, "first.*")
     )
+    if not tables.segments(PASSED_POINTS):
+        tables.append(PASSED_POINTS, firsts)
+        return
     with cached(firsts) as batch:
         seen = tables.read(PASSED_POINTS, tables.segments_like(PASSED_POINTS, batch))
-        is_timed = F.col("point_ts").isNotNull()
-        unseen = batch.where(is_timed).join(seen, identity, "anti")
-        tables.append(PASSED_POINTS, unseen.unionByName(batch.where(~is_timed)))
+        # A null point time equals none, so the join lets the points without a time through.
+        unseen = batch.join(seen.withColumn("copy_key", val_text), identity, "anti")
+        tables.append(PASSED_POINTS, unseen)
 
 
 def update_latest_values(tables: TableGroup, points: DataFrame) -> None:

@@ -1,5 +1,7 @@
 """Streams: batch boundaries, restarts and late data."""
 
+import math
+import re
 from collections import Counter
 from dataclasses import replace
 from datetime import date
@@ -37,7 +39,7 @@ from tests.builders import (
     requests,
     write_parquet,
 )
-from tests.comparison import assert_matches_sql, assert_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, plan_of, rows_of
 
 
 def batch_of(*sent: dict, request_id: int = 1, minute: int = 0):
@@ -266,3 +268,36 @@ def test_a_stream_of_export_files_takes_each_line_once_and_in_order(spark, tmp_p
     assert_rows(rows, [(i, at(7)) for i in (0, 2, 3, 5)])
     letters = store.read(DEAD_LETTERS).select("file_name", "line_no")
     assert_rows(letters, [("a.jsonl", 2), ("b.jsonl", 2)])
+
+
+def test_a_batch_is_searched_for_copies_in_one_pass_without_another_shuffle(tables, monkeypatch):
+    plans, read, write = [], tables.read, tables.write
+    # A long history is too large to broadcast.
+    monkeypatch.setattr(tables, "read", lambda *args: read(*args).hint("merge"))
+    monkeypatch.setattr(tables, "write", lambda *a: plans.append(plan_of(a[1])) or write(*a))
+    for request_id in (1, 2):
+        batch = batch_of(point(1.0, minute=0), point(2.0), request_id=request_id)
+        live_tables.pass_first_copies(tables, batch)
+    first, second = (re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE) for plan in plans)
+    assert (first.count("InMemoryTableScan"), second.count("InMemoryTableScan")) == (0, 1)
+    batch_side = plans[1].split("SortMergeJoin")[1].split("InMemoryTableScan")[0]
+    assert "Exchange" not in batch_side and "Sort" not in batch_side
+
+
+@pytest.mark.parametrize("in_one_batch", [False, True])
+def test_copies_are_told_by_their_exact_value_and_untimed_points_all_pass(tables, in_one_batch):
+    def sent(request_id: int, *values: float):
+        timed = (point(value, minute=0) for value in values)
+        once = batch_of(*timed, point(1.0), point(1.0), request_id=request_id)
+        return once.union(once)
+
+    close = math.nextafter(0.1, 1)
+    batches = [sent(1, math.nan, -0.0, 0.1, math.inf), sent(2, math.nan, 0.0, close, -math.inf)]
+    for batch in [batches[0].union(batches[1])] if in_one_batch else [*batches, batch_of()]:
+        live_tables.pass_first_copies(tables, batch)
+    passed = tables.read(live_tables.PASSED_POINTS).select("point_ts", "request_id", "val")
+    timed = [(1, "nan"), (1, "-0.0"), (1, "0.1"), (1, "inf"), (2, repr(close)), (2, "-inf")]
+    assert_rows(
+        [(point_ts, request_id, repr(val)) for point_ts, request_id, val in rows_of(passed)],
+        [*((at(0), *row) for row in timed), *[(None, 1, "1.0"), (None, 2, "1.0")] * 2],
+    )
