@@ -168,9 +168,13 @@ def _rewrite(store: WideStore, days: list[list[Folder]], target_bytes: int) -> i
         for width, tables in by_width(store.tables.values()).items():
             if own := set(store.segments_of(tables, segments)):
                 rows = store.scan_wide(width, sorted(own))
-                n_rows = rows.count()
-                n_tasks = max(n_full_files, cores, n_rows // TASK_ROWS)
-                plan = _tasks([day for day in days if day[0].segment in own], target_bytes, n_tasks)
+                counts = collect_metadata(rows.groupBy(*LEAF).count(), "hash partitions")
+                leaf_rows = Counter({tuple(leaf): n for *leaf, n in counts})
+                n_rows = leaf_rows.total()
+                n_shares = max(n_full_files, cores, n_rows // TASK_ROWS)
+                own_days = [day for day in days if day[0].segment in own]
+                plan = list(_tasks(own_days, leaf_rows, target_bytes, n_shares))
+                n_tasks = 1 + max(max(numbers) for *_, numbers in plan)
                 tasks = lookup_table(store.spark, plan, f"{_LEAF_COLUMNS}, tasks array<int>")
                 placed = rows.select("*", place).join(tasks, LEAF).withColumn("task", task)
                 dealt = placed.drop("write", "place", "tasks").repartitionById(n_tasks, "task")
@@ -179,16 +183,26 @@ def _rewrite(store: WideStore, days: list[list[Folder]], target_bytes: int) -> i
     return len(segments)
 
 
-def _tasks(days: list[list[Folder]], target_bytes: int, n_tasks: int) -> Iterator[tuple]:
+def _tasks(
+    days: list[list[Folder]], leaf_rows: Counter, target_bytes: int, n_shares: int
+) -> Iterator[tuple]:
     """Each hash partition with a task for every file that is wanted for it.
 
-    Tasks take the files in turn, so none gets more than an even share of the bytes and one file.
+    A task sorts all its rows at once. So it takes a further file only if it then stays within
+    ``TASK_ROWS`` and an even share of the bytes, and a larger file has a task to itself.
     """
-    total, dealt = sum(folder.n_bytes for day in days for folder in day), 0
+    share = sum(folder.n_bytes for day in days for folder in day) / n_shares
+    task, task_rows, task_bytes = 0, 0, 0
     for day in days:
         segment, sizes = day[0].segment, _per_bucket(day, "n_bytes")
         for bucket, n_wanted in _files_wanted(day, target_bytes).items():
-            starts = (dealt + i * sizes[bucket] // n_wanted for i in range(n_wanted))
-            tasks = [start * n_tasks // total for start in starts]
-            yield *folders_of(segment), segment.day(), bucket, tasks
-            dealt += sizes[bucket]
+            leaf, tasks = (*folders_of(segment), segment.day(), bucket), []
+            n_rows, n_bytes = leaf_rows[leaf] / n_wanted, sizes[bucket] / n_wanted
+            for _ in range(n_wanted):
+                fits = task_rows + n_rows <= TASK_ROWS and task_bytes + n_bytes <= share
+                # Two files of a partition would become one if they shared a task.
+                if tasks or (task_bytes and not fits):
+                    task, task_rows, task_bytes = task + 1, 0, 0
+                task_rows, task_bytes = task_rows + n_rows, task_bytes + n_bytes
+                tasks.append(task)
+            yield *leaf, tasks

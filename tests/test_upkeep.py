@@ -1,8 +1,9 @@
 """Retention, compaction, hash partitions, SQL and the table of readings."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -96,6 +97,33 @@ def test_compaction_that_stops_midway_loses_and_doubles_nothing(spark, fragmente
     assert_rows(again.points(), rows)
 
 
+def test_no_compaction_task_sorts_more_than_its_rows_or_a_single_file(store, monkeypatch):
+    # Repeated rows take no room in a file, so its size does not tell how many it has.
+    sizes = [100, *[20] * 6, *[1] * 20]
+    rows = [stored(-DAY * (i + 1), 1.0) for i, n_rows in enumerate(sizes) for _ in range(n_rows)]
+    for _ in range(2):
+        import_points(store, points(*rows))
+    monkeypatch.setattr("gaugeyard.store.compaction.TASK_ROWS", 50)
+    compact(store, TODAY)
+    per_task = defaultdict(list)
+    for path in data_files(store.location):
+        per_task[path.name.split("-")[1]].append(pq.read_metadata(path).num_rows)
+    assert all(len(files) == 1 or sum(files) <= 50 for files in per_task.values())
+    assert sorted(n for files in per_task.values() for n in files) == sorted(2 * n for n in sizes)
+    assert len(per_task) < len(sizes)
+
+
+def test_compaction_keeps_repeated_rows_and_those_without_a_time_value_or_tags(store):
+    plain = stored(-DAY, 1.0, host="a")
+    odd = [{"ts": None}, {"val": None}, {"tags": None}, {"tags": {"host": None, "": ""}}, {}, {}]
+    for _ in range(2):
+        import_points(store, points(*(plain | changes for changes in odd)))
+    rows = rows_of(store.points())
+    assert compact(store, TODAY) == 4
+    assert files_by_day(store) == {"day=1970-01-01": 1, "day=2025-03-09": 1}
+    assert_rows(store.points(), rows)
+
+
 def test_the_compaction_job_keeps_every_row(spark, awkward_dir):
     result = store_compaction(spark, awkward_dir)
     expected = statement("partial/daily_table_contents")
